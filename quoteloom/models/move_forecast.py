@@ -2,17 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.models.linear import fit_linear
 from quoteloom.operators.rate_history import along_pair, daily_returns
 from quoteloom.sources.scratch import stage_measured
 
 # Added to a move, in percent, before its logarithm is taken, because pegged pairs often do not move at all.
 _SMALL_MOVE = 0.01
 
+# No two storable rates are further apart than this, on the log scale of moves.
+_LOG_CEILING = 9.0
+
 _FEATURES = ["long_run", "short_run", "log_gap", "is_first"]
 
 
@@ -43,15 +46,13 @@ def forecast_moves(rates: DataFrame, cutoff: date) -> DataFrame:
     """
     is_past = F.col("rate_date") < cutoff
     rows, seen = stage_measured(moves(rates), past=F.count_if(is_past))
-    rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
-    later = rows.where(~is_past).withColumn("predicted_move", F.lit(0.0))
+    forecast = F.lit(0.0)
     if seen["past"]:
-        training = rows.where(is_past).withColumn("label", _on_log_scale(F.col("actual_move")))
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
-        errors = model.transform(training).agg(F.percentile_approx(F.col("label") - F.col("prediction"), 0.5))
-        median_move = F.exp(F.least(F.col("prediction") + errors.first()[0], F.lit(100.0))) - _SMALL_MOVE
-        later = model.transform(later).withColumn("predicted_move", F.greatest(median_move, F.lit(0.0)))
-    return later.select("currency_pair", "rate_date", "actual_move", "predicted_move")
+        training, label = rows.where(is_past), _on_log_scale(F.col("actual_move"))
+        fitted = fit_linear(LinearRegression(regParam=1e-3, solver="normal"), training, list(map(F.col, _FEATURES)), label)
+        median_error = training.agg(F.percentile_approx(label - fitted, 0.5)).first()[0]
+        forecast = F.greatest(F.exp(F.least(fitted + median_error, F.lit(_LOG_CEILING))) - _SMALL_MOVE, forecast)
+    return rows.where(~is_past).select("currency_pair", "rate_date", "actual_move", forecast.alias("predicted_move"))
 
 
 def _on_log_scale(move: Column) -> Column:

@@ -3,13 +3,12 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import price_ratio
 from quoteloom.functions.times import MINUTE, instant
+from quoteloom.models.linear import fit_linear
 from quoteloom.operators.rolling import with_rolling_mean
 from quoteloom.operators.signals import is_followed_within
 from quoteloom.operators.slices import tick_slices
@@ -42,17 +41,13 @@ def score_next_moves(ticks: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the outcomes known before ``cutoff``, and give each later example its ``p_up``."""
     is_known = F.col("next_time") < instant(cutoff)
     rows, seen = stage_measured(examples(ticks), share_up=F.avg(F.when(is_known, F.col("went_up").cast("int"))))
-    squashed = {
-        f"{signal}_{index}": F.tanh(F.zeroifnull(signal) / scale) for signal in _SIGNALS for index, scale in enumerate(_SCALES)
-    }
-    rows = VectorAssembler(inputCols=list(squashed), outputCol="features").transform(rows.withColumns(squashed))
-    later = rows.where(F.col("event_time") >= instant(cutoff))
-
     if seen["share_up"] in (None, 0.0, 1.0):
         # With no outcome, or only one kind, there is nothing to tell apart.
-        scored = later.withColumn("p_up", F.lit(0.5 if seen["share_up"] is None else seen["share_up"]))
+        p_up = F.lit(0.5 if seen["share_up"] is None else seen["share_up"])
     else:
-        training = rows.where(is_known).withColumn("label", F.col("went_up").cast("double"))
-        model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4).fit(training)
-        scored = model.transform(later).withColumn("p_up", vector_to_array("probability")[1])
-    return scored.select("id", "coin", "event_time", "went_up", "p_up")
+        features = [F.tanh(F.zeroifnull(signal) / scale) for signal in _SIGNALS for scale in _SCALES]
+        regression = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4)
+        log_odds = fit_linear(regression, rows.where(is_known), features, F.col("went_up").cast("double"))
+        p_up = 1 / (1 + F.exp(-log_odds))
+    later = rows.where(F.col("event_time") >= instant(cutoff))
+    return later.select("id", "coin", "event_time", "went_up", p_up.alias("p_up"))

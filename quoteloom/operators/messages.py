@@ -13,8 +13,8 @@ TICK_FIELDS = ["coin", "pair", "price_usd", "event_time", "source"]
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Add the typed fields of each ``payload``; a field is null where it is absent or of the wrong kind.
 
-    ``is_object`` tells whether the payload is one JSON object and ``is_complete`` whether it has every
-    required key. Only an absent ``source`` gets the default; an explicit null stays null.
+    ``is_object`` tells whether the payload is one JSON object, ``is_complete`` whether it has every required
+    key, and ``has_source`` whether it has that optional one.
     """
     tick = F.col("tick")
     parsed = with_json_object(messages, "payload", "tick", ["coin", "price_usd", "pair", "timestamp", "source"])
@@ -22,13 +22,12 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     fields = F.struct(
         tick.isNotNull().alias("is_object"),
         (has_keys & tick["pair"].isNotNull()).alias("is_complete"),
+        tick["source"].isNotNull().alias("has_source"),
         json_string(tick["coin"]).alias("coin"),
         json_string(tick["pair"]).alias("pair"),
         json_number(tick["price_usd"]).alias("price_usd"),
         json_string(tick["timestamp"]).alias("timestamp"),
-        F.when(tick["source"].isNull() & tick.isNotNull(), TICK_SOURCE)
-        .otherwise(json_string(tick["source"]))
-        .alias("source"),
+        json_string(tick["source"]).alias("source"),
     )
     # Behind a generator the fields are worked out once, not again in every filter that reads them.
     decoded = parsed.select(*messages.columns, F.inline(F.array(fields)))
@@ -38,7 +37,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
 def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:
     """Add to each message either its tick's fields or the first ``reject_reason`` that applies.
 
-    It works alike on a table and on a stream.
+    Only an absent ``source`` gets the default; an explicit null stays null. It works on a stream too.
     """
     price = F.col("price_usd")
     reason = (
@@ -50,7 +49,9 @@ def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
     listed = listed_coins.select("coin", F.lit(True).alias("is_listed"))
-    judged = decode_ticks(messages).join(listed, "coin", "left").withColumn("reject_reason", reason)
+    judged = decode_ticks(messages).join(listed, "coin", "left")
+    source = F.when(F.col("has_source"), F.col("source")).otherwise(TICK_SOURCE)
+    judged = judged.withColumns({"reject_reason": reason, "source": source})
     if_valid = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TICK_FIELDS)
     return judged.select(*messages.columns, "reject_reason", *if_valid)
 

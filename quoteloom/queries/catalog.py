@@ -7,9 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.queries import daily, dashboard, forecasts, live, monitoring, rates, ticks, upkeep
+from quoteloom.queries import daily, dashboard, forecasts, live, monitoring, rates, steps, ticks, upkeep
 
-AREAS = (daily, upkeep, live, dashboard, monitoring, rates, ticks, forecasts)
+AREAS = (daily, upkeep, live, dashboard, monitoring, rates, ticks, forecasts, steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,0 +1,5 @@
+-- The valid ticks, with their prices rounded to six places and in whole millionths.
+SELECT seq AS id, coin, pair, event_time, source, try_cast(price_usd::VARCHAR AS DECIMAL(18, 6)) AS price,
+    (least(price_usd, 1e22)::VARCHAR::DECIMAL(38, 6) * 1000000)::HUGEINT AS units
+FROM {{validate_ticks}}
+WHERE reject_reason IS NULL

@@ -26,7 +26,8 @@ def monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_status(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The health panel: recent writes, latest times, delay, lag and statuses."""
-    return health.health_status(*_stored_tables(spark, data_dir), as_of)
+    tables = (read_or_empty(spark, data_dir, table) for table in (RAW_TICKS, PROCESSED_TICKS, RATES))
+    return health.health_status(*tables, as_of)
 
 
 def enriched_recent_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -74,7 +75,3 @@ def distinct_payload_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that hold at least one percent of the topic."""
     return topic_stats.busiest_keys(read(spark, data_dir, TICK_MESSAGES))
-
-
-def _stored_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_or_empty(spark, data_dir, table) for table in (RAW_TICKS, PROCESSED_TICKS, RATES)]

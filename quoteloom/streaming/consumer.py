@@ -18,7 +18,7 @@ from quoteloom.functions.times import instant, utc_date
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.messages import accepted_ticks, validate_ticks, without_valid_payloads
 from quoteloom.operators.rolling import live_means
-from quoteloom.sources.scratch import stage_measured
+from quoteloom.sources.scratch import stage, stage_measured
 from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import add_counts, start_job
 from quoteloom.tables import ENRICHED_TICKS, STORED_RAW_TICKS, Table
@@ -67,7 +67,8 @@ def start_consumer(
         ticks = accepted_ticks(checked).drop("received_at").withColumn("price_usd", price)
         enriched = _advance_queues(change, CONSUMER_QUEUES, ticks, window).withColumn("reject_reason", _write_failure())
         enriched, ticks_seen = stage_measured(enriched, unwritten=F.count("reject_reason"))
-        write_tick_tables(change, enriched.where(F.col("reject_reason").isNull()))
+        storable = enriched.where(F.col("reject_reason").isNull())
+        write_tick_tables(change, storable.withColumn("ingested_at", instant(datetime.now(UTC))))
 
         rejected, unwritten = messages_seen["rejected"], ticks_seen["unwritten"]
         if rejected or unwritten:
@@ -81,12 +82,19 @@ def start_consumer(
     return start_job("consumer", without_valid_payloads(validate_ticks(messages, listed_coins)), store, apply, every)
 
 
-def write_tick_tables(change: Change, enriched: DataFrame, now: datetime | None = None) -> None:
-    """Append ticks to the raw and the enriched table. The change shows them in both or in neither."""
-    stamp = instant(now or datetime.now(UTC))
+def write_tick_tables(change: Change, enriched: DataFrame) -> None:
+    """Append ticks to the raw and the enriched table. They reach both at once, at their ``ingested_at``."""
     stored = enriched.withColumns({"price_usd": F.col("price_usd").cast(PRICE), "event_date": utc_date("event_time")})
-    change.append(STORED_RAW_TICKS, stored.withColumn("ingested_at", stamp))
-    change.append(ENRICHED_TICKS, stored.withColumn("processed_at", stamp))
+    change.append(STORED_RAW_TICKS, stored)
+    change.append(ENRICHED_TICKS, stored.withColumnRenamed("ingested_at", "processed_at"))
+
+
+def adopt_ticks(store: Store, raw: DataFrame, window: timedelta = MEAN_WINDOW) -> None:
+    """Start both tick tables and the queues from existing raw ticks, so that the consumer carries on from them."""
+    with store.change() as change:
+        if change.has(STORED_RAW_TICKS):
+            raise FileExistsError(f"{store.path(STORED_RAW_TICKS)} exists already")
+        write_tick_tables(change, stage(_advance_queues(change, CONSUMER_QUEUES, raw, window)))
 
 
 def start_mean_replay(
