@@ -13,13 +13,17 @@ from quoteloom.functions.numbers import finite_or_null, parse_number
 def with_json_object(rows: DataFrame, text: str, name: str, keys: list[str]) -> DataFrame:
     """Add the struct ``name`` with a variant for each key; it is null unless the text is one JSON object.
 
-    Bare ``NaN`` and ``Infinity`` are allowed, as the feeds write them.
+    Bare ``NaN`` and ``Infinity`` are allowed, as the feeds write them. A variant cannot hold an object
+    that has a key twice, so such an object under one of the keys makes the text unreadable.
     """
     fields = ", ".join(f"`{key}` variant" for key in keys)
-    # Spark stops reading after the first value. Inside an array, trailing text is a syntax error.
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
-    only_value = F.when(F.size(name) == 2, F.slice(name, 1, 1))
+    # Spark stops reading after the first value and salvages what it can of a broken one. Inside an array,
+    # trailing text is a syntax error too, and the corrupt-record field tells of every error.
+    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(",null]}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(wrapped, f"values array<struct<{fields}>>, broken string", options)
+    values = F.col(name)["values"]
+    only_value = F.when(F.col(name)["broken"].isNull() & (F.size(values) == 2), F.slice(values, 1, 1))
     # Filters cannot be pushed through a generator, so none of them parses the text a second time.
     return rows.withColumn(name, parsed).withColumn(name, F.explode_outer(only_value))
 

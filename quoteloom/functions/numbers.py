@@ -47,9 +47,10 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 def to_price(number: Column, decimal_type: str = PRICE) -> Column:
     """A double rounded to a decimal type; null if it is not finite or does not fit.
 
-    A quotient that is a half on paper can fall a bit short in binary, so the last bits are rounded up.
+    A quotient that is a half on paper can fall a bit short in binary, so its last two bits are rounded up.
+    That is done only for numbers small enough that those bits lie far below the sixth place.
     """
-    return (number * (1 + 2**-51)).try_cast(decimal_type)
+    return (number * F.when(F.abs(number) < 1e4, 1 + 2**-51).otherwise(1)).try_cast(decimal_type)
 
 
 def micro_units(price: Column) -> Column:

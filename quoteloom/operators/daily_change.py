@@ -29,7 +29,7 @@ def daily_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     The run is the ``snapshot_date``; the rate's own date plays no part. So a missing day gives no
     change, and a day that is stored twice gives two rows. A previous rate counts only if positive.
     """
-    paired = incoming.join(_as_previous(stored), _PAIR_AND_RUN, "left")
+    paired = incoming.join(_as_previous(stored), _PAIR_AND_RUN, "left").select(*incoming.columns, "prev_rate")
     return paired.withColumn("pct_change", percent_change(F.col("rate"), F.col("prev_rate")))
 
 

@@ -105,7 +105,8 @@ def load_unified_rates(change: Change, changed: DataFrame, runs: list[date], now
     """Clear the run dates and insert the rows that fit the table; the others go to ``rejected_rates``."""
     rows, seen = stamp_new_rows(change, fit_to_table(changed), now, rejected=F.count("reject_reason"))
     fits = F.col("reject_reason").isNull()
-    change.replace_days(RATES, runs, as_stored(rows.where(fits)))
+    is_cleared_later = F.col("rate_date").isin(runs) & (F.col("rate_date") > F.col("snapshot_date"))
+    change.replace_days(RATES, runs, as_stored(rows.where(fits & ~is_cleared_later)))
     change.drop_days(REJECTED_RATES, runs)
     if seen["rejected"]:
         change.append(REJECTED_RATES, rows.where(~fits))

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import utc_date
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.rate_history import monthly_summary
 from quoteloom.operators.tick_quality import TICK_KEY
@@ -34,10 +33,8 @@ MONTHLY_RATES = Table(
 )
 
 PAYLOAD_SKETCHES = Table(
-    "payload_sketches",
-    ("hour_start timestamp", "messages bigint", "sketch binary", "received_date date"),
-    day="received_date",
-)
+    "payload_sketches", ("hour_start timestamp", "messages bigint", "sketch binary")
+).split_by("received_date", of="hour_start")
 
 
 def archive_ticks(store: Store, ticks: DataFrame) -> None:
@@ -46,8 +43,7 @@ def archive_ticks(store: Store, ticks: DataFrame) -> None:
     Only the event dates of these ticks are rewritten, and repeating a load changes nothing.
     """
     with store.change() as change:
-        dated = ticks.withColumn("event_date", utc_date("event_time"))
-        change.merge(TICK_ARCHIVE, dated, lambda rows: last_per_key(rows, TICK_KEY, [F.bitwise_not("id")]))
+        change.merge(TICK_ARCHIVE, ticks, lambda rows: last_per_key(rows, TICK_KEY, [F.bitwise_not("id")]))
 
 
 def summarise_months(store: Store, rates: DataFrame, month: date | None = None) -> None:
@@ -64,5 +60,4 @@ def summarise_months(store: Store, rates: DataFrame, month: date | None = None)
 def sketch_payloads(store: Store, messages: DataFrame) -> None:
     """Store the hourly sketches for whole days of messages, replacing those days."""
     with store.change() as change:
-        hours = hourly_payload_sketches(messages).withColumn("received_date", utc_date("hour_start"))
-        change.overwrite_days(PAYLOAD_SKETCHES, hours)
+        change.overwrite_days(PAYLOAD_SKETCHES, hourly_payload_sketches(messages))

@@ -37,4 +37,4 @@ def tick_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
         change.overwrite(PROFILES, learn_profiles(folder.read(RAW_TICKS)))
     messages = folder.replay(TICK_MESSAGES, ["seq"])
     start_anomaly_alerts(messages, folder.read(LISTED_COINS), store.read(PROFILES), store).awaitTermination()
-    return store.read(ANOMALY_ALERTS)
+    return store.read(ANOMALY_ALERTS).drop("event_date")

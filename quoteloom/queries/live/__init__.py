@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.operators import messages, responses
+from quoteloom.operators import messages
 from quoteloom.plans.drills import restart_drill
 from quoteloom.queries.workspace import new_store, read
 from quoteloom.sources.folder import DataFolder
@@ -66,7 +66,7 @@ def tick_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are left when every redelivered payload is removed."""
     store = new_store(spark)
     dedup.start_dedup(DataFolder(spark, data_dir).replay(TICK_MESSAGES, ["seq"]), store).awaitTermination()
-    return store.read(dedup.FORWARDED).drop("payload")
+    return store.read(dedup.FORWARDED).drop("payload", "received_date")
 
 
 def tick_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +80,14 @@ def rolling_vwap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored tick's rolling mean as the live consumer saw it, in order of arrival."""
     store = new_store(spark)
     consumer.start_mean_replay(DataFolder(spark, data_dir).replay(RAW_TICKS, ["id"]), store).awaitTermination()
-    return store.read(consumer.REPLAYED_MEANS)
+    return store.read(consumer.REPLAYED_MEANS).drop("event_date")
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each jump of one percent or more, at most one per coin in five minutes."""
     store = new_store(spark)
     alerts.start_jump_alerts(DataFolder(spark, data_dir).replay(RAW_TICKS, ["id"]), store).awaitTermination()
-    return store.read(alerts.JUMP_ALERTS)
+    return store.read(alerts.JUMP_ALERTS).drop("event_date")
 
 
 def live_quote_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-WITH ticks AS (
-    SELECT response_id AS id, coin, event_time, price_usd::VARCHAR::DECIMAL(18, 6) AS price,
-        (price::DECIMAL(38, 6) * 1000000)::HUGEINT AS units
+WITH accepted AS (
+    SELECT row_number() OVER (ORDER BY event_time, response_id) AS id, *
     FROM {{tick_publish}} SEMI JOIN listed_coins USING (coin)
     WHERE pair IS NOT NULL AND price_usd > 0
 )
-SELECT coin, count(*) OVER (PARTITION BY coin) AS ticks, price AS price_usd, vwap_1min, pct_from_vwap, event_time
-FROM {{event_time_means}}
-QUALIFY row_number() OVER (PARTITION BY coin ORDER BY event_time DESC, id DESC) = 1
+SELECT coin, count(*) OVER (PARTITION BY coin) AS ticks, price_usd, vwap_1min, pct_from_vwap, event_time
+FROM {{written_ticks}}
+QUALIFY seq = max(seq) OVER (PARTITION BY coin)

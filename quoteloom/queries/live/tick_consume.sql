@@ -1,5 +1,2 @@
-WITH ticks AS {{accepted_ticks}}
-SELECT id AS seq, coin, pair, price AS price_usd, vwap_1min, pct_from_vwap, event_time, source
-FROM {{arrival_order_means}}
-WHERE length(pair) <= 20 AND coalesce(length(source), 0) <= 50 AND price IS NOT NULL
-    AND (mean_units IS NULL OR vwap_1min IS NOT NULL) AND (pct_units IS NULL OR pct_from_vwap IS NOT NULL)
+WITH accepted AS (SELECT seq AS id, * EXCLUDE (seq) FROM {{validate_ticks}} WHERE reject_reason IS NULL)
+FROM {{written_ticks}}

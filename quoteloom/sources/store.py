@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.times import utc_date
 from quoteloom.sources.files import Files
 from quoteloom.sources.folder import empty_table
 from quoteloom.tables import Table
@@ -27,6 +28,9 @@ from quoteloom.tables import Table
 # Spark's folder name for a null date. It also stands for the whole of a table that has no day column.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# A stream adds a folder with every batch. A day with more than this many is merged once it goes quiet.
+_MOST_FOLDERS_PER_DAY = 32
+
 Days = Iterable[date | str]
 
 
@@ -41,6 +45,11 @@ def days_in(rows: DataFrame, column: str) -> list[str]:
     return sorted(rows_by_day(rows, column))
 
 
+def _shaped(table: Table, rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn(table.day, utc_date(table.dated_by)) if table.dated_by else rows
+    return dated.select(table.columns)
+
+
 class Snapshot:
     """Every table of a store as of one commit, with the ``notes`` that jobs keep about their progress."""
 
@@ -75,8 +84,12 @@ class Change(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         stored = self.tables.setdefault(table.name, {})
-        for day, folders in self.store.write_files(table, rows).items():
+        written = self.store.write_files(table, rows)
+        for day, folders in written.items():
             stored.setdefault(day, []).extend(folders)
+        scattered = [day for day in stored.keys() - written.keys() if len(stored[day]) > _MOST_FOLDERS_PER_DAY]
+        if scattered:
+            self.overwrite_days(table, self.read(table, scattered))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -99,17 +112,17 @@ class Change(Snapshot):
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the days that the rows touch, as ``combine`` of the stored and the new rows."""
         days = self._touched(table, rows)
-        self.replace_days(table, days, combine(self.read(table, days).union(rows.select(table.columns))))
+        self.replace_days(table, days, combine(self.read(table, days).union(_shaped(table, rows))))
 
     def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Put the rows in place of all stored rows with their keys. A key must fix its row's day."""
         days = self._touched(table, rows)
         kept = self.read(table, days).join(rows.select(keys), keys, "left_anti")
-        self.replace_days(table, days, kept.unionByName(rows.select(table.columns)))
+        self.replace_days(table, days, kept.unionByName(_shaped(table, rows)))
 
     @staticmethod
     def _touched(table: Table, rows: DataFrame) -> list[str]:
-        return days_in(rows, table.day) if table.day else [UNDATED]
+        return days_in(_shaped(table, rows), table.day) if table.day else [UNDATED]
 
 
 class Store:
@@ -150,7 +163,7 @@ class Store:
         target = f"{self.path(table)}/{write}"
         by_day = [table.day] if table.day else []
         # Rebalancing gathers a small day into one file and spreads a large day over many tasks.
-        laid_out = rows.select(table.columns).hint("rebalance", *by_day)
+        laid_out = _shaped(table, rows).hint("rebalance", *by_day)
         if table.sort_by:
             laid_out = laid_out.sortWithinPartitions(*by_day, *table.sort_by)
         laid_out.write.format(table.format).partitionBy(*by_day).save(target)

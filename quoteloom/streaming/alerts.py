@@ -26,7 +26,7 @@ JUMP_ALERTS = Table(
         "prev_price decimal(18,6)",
         "jump_pct double",
     ),
-)
+).split_by("event_date", of="event_time")
 JUMP_QUOTES = Table("jump_last_quotes", ("coin string", "event_time timestamp", "price_usd decimal(18,6)"))
 LAST_ALERTS = Table("jump_last_alerts", ("coin string", "last_alert timestamp"))
 
@@ -42,7 +42,7 @@ ANOMALY_ALERTS = Table(
         "usual_limit double",
         "score double",
     ),
-)
+).split_by("event_date", of="event_time")
 ANOMALY_QUOTES = Table("anomaly_last_quotes", ("coin string", "event_time timestamp", "price_usd double"))
 
 

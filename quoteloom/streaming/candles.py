@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.numbers import to_price
-from quoteloom.functions.times import utc_date
 from quoteloom.operators.candles import PRICE_COLUMNS, combine_candles, minute_candles, with_prices
 from quoteloom.operators.messages import accepted_ticks, validate_ticks
 from quoteloom.sources.scratch import stage
@@ -32,11 +31,8 @@ LIVE_CANDLES = Table(
         "low_price decimal(18,6)",
         "price_sum decimal(38,6)",
         "ticks bigint",
-        "event_date date",
     ),
-    day="event_date",
-    sort_by=("coin", "period_start"),
-)
+).split_by("event_date", of="period_start", sort_by=("coin", "period_start"))
 
 
 def start_candles(
@@ -45,8 +41,8 @@ def start_candles(
     """Validate messages and merge their ticks into the stored candles. A price too large to store is skipped."""
 
     def apply(change: Change, ticks: DataFrame) -> None:
-        partials = stage(minute_candles(ticks).withColumn("event_date", utc_date("period_start")))
-        change.merge(LIVE_CANDLES, partials, lambda rows: combine_candles(rows, ["coin", "period_start", "event_date"]))
+        partials = stage(minute_candles(ticks))
+        change.merge(LIVE_CANDLES, partials, lambda rows: combine_candles(rows, ["coin", "period_start"]))
 
     ticks = accepted_ticks(validate_ticks(messages, listed_coins))
     priced = ticks.select("id", "coin", "event_time", to_price(F.col("price_usd")).alias("price_usd"))

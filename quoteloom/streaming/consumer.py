@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.numbers import PRICE, to_price
 from quoteloom.functions.text import is_too_long
-from quoteloom.functions.times import instant, utc_date
+from quoteloom.functions.times import instant
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.messages import accepted_ticks, validate_ticks, without_valid_payloads
 from quoteloom.operators.rolling import live_means
@@ -30,7 +30,9 @@ CONSUMER_QUEUES = Table("consumer_queues", _QUEUE_FIELDS)
 REPLAY_QUEUES = Table("replay_queues", _QUEUE_FIELDS)
 
 # Messages that reached neither tick table. A tick that was valid but could not be stored has no payload here.
-DROPPED_TICKS = Table("dropped_ticks", ("seq bigint", "reject_reason string", "payload string"))
+DROPPED_TICKS = Table(
+    "dropped_ticks", ("seq bigint", "reject_reason string", "payload string", "dropped_at timestamp")
+).split_by("dropped_date", of="dropped_at")
 
 REPLAYED_MEANS = Table(
     "replayed_means",
@@ -42,7 +44,7 @@ REPLAYED_MEANS = Table(
         "vwap_1min decimal(18,6)",
         "pct_from_vwap decimal(10,4)",
     ),
-)
+).split_by("event_date", of="event_time")
 
 # A price too large to store still enters its queue. From this ceiling up, it overflows every mean alike.
 _QUEUED_PRICE = "decimal(28,6)"
@@ -67,13 +69,13 @@ def start_consumer(
         ticks = accepted_ticks(checked).drop("received_at").withColumn("price_usd", price)
         enriched = _advance_queues(change, CONSUMER_QUEUES, ticks, window).withColumn("reject_reason", _write_failure())
         enriched, ticks_seen = stage_measured(enriched, unwritten=F.count("reject_reason"))
-        storable = enriched.where(F.col("reject_reason").isNull())
-        write_tick_tables(change, storable.withColumn("ingested_at", instant(datetime.now(UTC))))
+        now = instant(datetime.now(UTC))
+        write_tick_tables(change, enriched.where(F.col("reject_reason").isNull()).withColumn("ingested_at", now))
 
         rejected, unwritten = messages_seen["rejected"], ticks_seen["unwritten"]
         if rejected or unwritten:
             failures = enriched.select(F.col("id").alias("seq"), "reject_reason")
-            dropped = checked.unionByName(failures, allowMissingColumns=True)
+            dropped = checked.unionByName(failures, allowMissingColumns=True).withColumn("dropped_at", now)
             change.append(DROPPED_TICKS, dropped.where(F.col("reject_reason").isNotNull()))
         written = ticks_seen["count"] - unwritten
         add_counts(change, written_ticks=written, rejected_ticks=rejected, unwritten_ticks=unwritten)
@@ -84,7 +86,7 @@ def start_consumer(
 
 def write_tick_tables(change: Change, enriched: DataFrame) -> None:
     """Append ticks to the raw and the enriched table. They reach both at once, at their ``ingested_at``."""
-    stored = enriched.withColumns({"price_usd": F.col("price_usd").cast(PRICE), "event_date": utc_date("event_time")})
+    stored = enriched.withColumn("price_usd", F.col("price_usd").cast(PRICE))
     change.append(STORED_RAW_TICKS, stored)
     change.append(ENRICHED_TICKS, stored.withColumnRenamed("ingested_at", "processed_at"))
 

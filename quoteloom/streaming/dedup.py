@@ -10,7 +10,7 @@ from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import start_job, state_on_disk
 from quoteloom.tables import TICK_MESSAGES, Table
 
-FORWARDED = Table("forwarded_messages", TICK_MESSAGES.fields)
+FORWARDED = Table("forwarded_messages", TICK_MESSAGES.fields).split_by("received_date", of="received_at")
 
 
 def first_arrivals(stream: DataFrame, key: str, order: str) -> DataFrame:

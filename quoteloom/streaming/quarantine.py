@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.functions.times import floor_time, utc_date
+from quoteloom.functions.times import floor_time
 from quoteloom.operators.messages import validate_ticks, without_valid_payloads
 from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Store
@@ -16,14 +16,12 @@ from quoteloom.tables import TICK_MESSAGES, Table
 COUNT_WINDOW = timedelta(minutes=5)
 
 QUARANTINE = Table(
-    "quarantined_messages", (*TICK_MESSAGES.fields, "reject_reason string", "received_date date"), day="received_date"
-)
+    "quarantined_messages", (*TICK_MESSAGES.fields, "reject_reason string")
+).split_by("received_date", of="received_at")
 
 OUTCOME_COUNTS = Table(
-    "outcome_counts",
-    ("window_start timestamp", "outcome string", "messages bigint", "first_seq bigint", "received_date date"),
-    day="received_date",
-)
+    "outcome_counts", ("window_start timestamp", "outcome string", "messages bigint", "first_seq bigint")
+).split_by("received_date", of="window_start")
 
 
 def start_quarantine(
@@ -39,13 +37,11 @@ def start_quarantine(
             F.coalesce("reject_reason", F.lit("valid")).alias("outcome"),
             F.lit(1).alias("messages"),
             F.col("seq").alias("first_seq"),
-            "received_date",
         )
         change.merge(OUTCOME_COUNTS, ones, _added_up)
 
     validated = without_valid_payloads(validate_ticks(messages, listed_coins))
-    dated = validated.withColumn("received_date", utc_date("received_at")).select(QUARANTINE.columns)
-    return start_job(QUARANTINE.name, dated, store, apply, every)
+    return start_job(QUARANTINE.name, validated.select(*messages.columns, "reject_reason"), store, apply, every)
 
 
 def outcome_shares(store: Store) -> DataFrame:
@@ -55,6 +51,6 @@ def outcome_shares(store: Store) -> DataFrame:
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", "outcome", "received_date").agg(
+    return counts.groupBy("window_start", "outcome").agg(
         F.sum("messages").alias("messages"), F.min("first_seq").alias("first_seq")
     )

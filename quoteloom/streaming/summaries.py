@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.functions.times import utc_date
 from quoteloom.operators.documents import clean_rates
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.health import minute_timeline, price_stats
@@ -25,16 +24,12 @@ CURRENT_RATES = Table(
 )
 
 LIVE_TIMELINE = Table(
-    "live_timeline",
-    ("minute_start timestamp", "ingest_lag_s double", "writes_per_min bigint", "processed_date date"),
-    day="processed_date",
-)
+    "live_timeline", ("minute_start timestamp", "ingest_lag_s double", "writes_per_min bigint")
+).split_by("processed_date", of="minute_start")
 
 SLIDING_STATS = Table(
-    "sliding_stats",
-    ("coin string", "window_start timestamp", "ticks bigint", "avg_price decimal(18,2)", "processed_date date"),
-    day="processed_date",
-)
+    "sliding_stats", ("coin string", "window_start timestamp", "ticks bigint", "avg_price decimal(18,2)")
+).split_by("processed_date", of="window_start")
 
 
 def start_live_quotes(ticks: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -55,13 +50,12 @@ def start_current_rates(documents: DataFrame, store: Store, every: timedelta | N
 
 def start_timeline(processed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep the mean lag and the number of writes for every minute of processing."""
-    minutes = minute_timeline(processed).withColumn("processed_date", utc_date("minute_start"))
-    return start_upserts(LIVE_TIMELINE, ["minute_start"], minutes, store, every)
+    return start_upserts(LIVE_TIMELINE, ["minute_start"], minute_timeline(processed), store, every)
 
 
 def start_sliding_stats(processed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each coin's tick count and mean price for the five minutes of processing that start at each minute."""
     windows = processed.groupBy("coin", F.window("processed_at", "5 minutes", "1 minute")).agg(*price_stats())
-    dated = windows.withColumns({"window_start": F.col("window.start"), "processed_date": utc_date("window.start")})
+    stats = windows.withColumn("window_start", F.col("window.start")).drop("window")
     with state_on_disk(processed.sparkSession):
-        return start_upserts(SLIDING_STATS, ["coin", "window_start"], dated.drop("window"), store, every)
+        return start_upserts(SLIDING_STATS, ["coin", "window_start"], stats, store, every)

@@ -20,13 +20,12 @@ from quoteloom.tables import TICK_FIELDS, Table
 DEADLINE = timedelta(minutes=5)
 
 TICK_WRITES = Table(
-    "tick_writes",
-    (*TICK_FIELDS, "is_raw boolean", "written_at timestamp", "written_date date"),
-    day="written_date",
-    sort_by=("written_at",),
-)
+    "tick_writes", (*TICK_FIELDS, "is_raw boolean", "written_at timestamp")
+).split_by("written_date", of="written_at")
 
-WRITE_MATCHES = Table("write_matches", ("raw_id bigint", "processed_id bigint", "delay_s double"))
+WRITE_MATCHES = Table(
+    "write_matches", ("raw_id bigint", "processed_id bigint", "ingested_at timestamp", "delay_s double")
+).split_by("ingested_date", of="ingested_at")
 
 
 def start_write_match(
@@ -40,7 +39,7 @@ def start_write_match(
             return
         bounds = [F.timestamp_micros(F.lit(at)) for at in (first - micros(deadline), last + micros(deadline))]
         is_near = F.col("written_at").between(*bounds) & F.col("written_date").between(*map(utc_date, bounds))
-        earlier = change.read(TICK_WRITES).where(is_near).withColumn("is_new", F.lit(False))
+        earlier = change.read(TICK_WRITES).where(is_near).drop("written_date").withColumn("is_new", F.lit(False))
         change.append(WRITE_MATCHES, _new_matches(earlier.unionByName(batch.withColumn("is_new", F.lit(True))), deadline))
         change.append(TICK_WRITES, batch)
 
@@ -56,8 +55,8 @@ def write_matches(store: Store) -> DataFrame:
 
 
 def _writes(ticks: DataFrame, written: str, is_raw: bool) -> DataFrame:
-    stamps = {"is_raw": F.lit(is_raw), "written_at": F.col(written), "written_date": utc_date(written)}
-    return ticks.where(F.col(written).isNotNull()).withColumns(stamps).select(TICK_WRITES.columns)
+    stamped = ticks.select("id", *TICK_KEY, F.lit(is_raw).alias("is_raw"), F.col(written).alias("written_at"))
+    return stamped.where(F.col("written_at").isNotNull())
 
 
 def _new_matches(writes: DataFrame, deadline: timedelta) -> DataFrame:
@@ -74,6 +73,7 @@ def _new_matches(writes: DataFrame, deadline: timedelta) -> DataFrame:
         .select(
             F.col("raw.id").alias("raw_id"),
             F.col("done.id").alias("processed_id"),
+            F.col("raw.written_at").alias("ingested_at"),
             seconds_between("raw.written_at", "done.written_at").alias("delay_s"),
         )
     )
