@@ -15,6 +15,7 @@ from quoteloom.plans import daily_load, daily_run, dashboard, imports, monitor,
 from quoteloom.plans.ingest import ingest
 from quoteloom.queries.catalog import all_queries
 from quoteloom.session import build_session
+from quoteloom.sources.database import Database
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.landing import LandingZone
 from quoteloom.sources.store import Store
@@ -43,6 +44,10 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def open_tables(spark: SparkSession, address: str) -> DataFolder | Database:
+    return Database(spark, address) if address.startswith("jdbc:") else DataFolder(spark, address)
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """``kafka://host:port/name`` is a Kafka topic; any other address is a folder."""
     if address.startswith("kafka://"):
@@ -54,6 +59,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 # Options that name a place, with what opens it.
 PLACES = {
     "data": (DataFolder, "folder of input tables"),
+    "source": (open_tables, "folder of exported tables, or a jdbc: address"),
     "landing": (LandingZone, "folder of landed daily documents"),
     "rates": (Store, "store of the rates table"),
     "ticks": (Store, "store of the raw and enriched tick tables"),
@@ -81,12 +87,12 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def run_adopt(data: DataFolder, rates: Store | None = None, ticks: Store | None = None) -> None:
-    """Start new stores from exported rates and raw ticks."""
+def run_adopt(source: DataFolder | Database, rates: Store | None = None, ticks: Store | None = None) -> None:
+    """Start new stores from existing rates and raw ticks."""
     if rates:
-        rate_table.adopt_rates(rates, data.read(RATES))
+        rate_table.adopt_rates(rates, source.read(RATES))
     if ticks:
-        adopt_ticks(ticks, data.read(RAW_TICKS))
+        adopt_ticks(ticks, source.read(RAW_TICKS))
 
 
 @command
@@ -182,7 +188,8 @@ def run_monitor(ticks: Store, as_of: datetime | None = None) -> None:
 @command
 def run_refresh(data: DataFolder, rates: Store, ticks: Store, target: Store, as_of: datetime | None = None) -> None:
     """Rewrite the dashboard's serving tables."""
-    dashboard.refresh_dashboard(target, StoredTicks.in_store(ticks), rates.read(RATES), data.read(CROSS_FORMULAS), as_of)
+    formulas = data.read(CROSS_FORMULAS)
+    dashboard.refresh_dashboard(target, StoredTicks.in_store(ticks), rates.read(RATES), formulas, as_of)
 
 
 @command

@@ -7,6 +7,7 @@ from an absent key, and one bad value never costs its neighbours.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.numbers import finite_or_null, parse_number
 
 
@@ -23,9 +24,8 @@ def with_json_object(rows: DataFrame, text: str, name: str, keys: list[str]) ->
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
     parsed = F.from_json(wrapped, f"values array<struct<{fields}>>, broken string", options)
     values = F.col(name)["values"]
-    only_value = F.when(F.col(name)["broken"].isNull() & (F.size(values) == 2), F.slice(values, 1, 1))
-    # Filters cannot be pushed through a generator, so none of them parses the text a second time.
-    return rows.withColumn(name, parsed).withColumn(name, F.explode_outer(only_value))
+    only_value = F.when(F.col(name)["broken"].isNull() & (F.size(values) == 2), F.get(values, 0))
+    return with_computed_once(rows.withColumn(name, parsed), **{name: only_value})
 
 
 def json_string(value: Column) -> Column:
@@ -35,9 +35,8 @@ def json_string(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """The value if it is a finite JSON number, else null."""
-    kind = F.schema_of_variant(value)
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE")
-    return F.when(is_number, finite_or_null(value.try_cast("double")))
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return finite_or_null(F.when(is_number, value.try_cast("double")))
 
 
 def json_amount(value: Column) -> Column:

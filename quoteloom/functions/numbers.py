@@ -34,7 +34,7 @@ def is_missing_text(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal text as a double, else null. A bare cast would also take ``1d`` or ``0x1p3``."""
-    return F.when(is_decimal_text(text), text.try_cast("double"))
+    return F.regexp_extract(text, _DECIMAL_TEXT, 0).try_cast("double")
 
 
 def parse_decimal(text: Column, decimal_type: str) -> Column:

@@ -23,6 +23,11 @@ class Limit(NamedTuple):
     headroom: float
     floor: float
 
+    def learn(self, values: Column) -> Column:
+        """Aggregate: the limit for these values; null if there are none."""
+        learnt = F.percentile_approx(values, self.quantile, 1_000) * self.headroom
+        return F.when(learnt < self.floor, self.floor).otherwise(learnt)
+
 
 LIMITS = {
     "price_move": Limit(quantile=0.95, headroom=4.0, floor=0.01),
@@ -42,9 +47,8 @@ def learn_profiles(history: DataFrame, min_ticks: int = 100) -> DataFrame:
     ticks = history.where(F.col("price_usd") > 0).select(
         "id", "coin", "event_time", F.col("price_usd").cast("double"), F.col("ingested_at").alias("received_at")
     )
-    learnt = {kind: F.percentile_approx(kind, limit.quantile, 1_000) * limit.headroom for kind, limit in LIMITS.items()}
-    floored = (F.when(value < LIMITS[kind].floor, LIMITS[kind].floor).otherwise(value).alias(kind) for kind, value in learnt.items())
-    profiles = with_last_quote(ticks).withColumns(_measures()).rollup("coin").agg(F.count("*").alias("ticks"), *floored)
+    limits = (limit.learn(F.col(kind)).alias(kind) for kind, limit in LIMITS.items())
+    profiles = with_last_quote(ticks).withColumns(_measures()).rollup("coin").agg(F.count("*").alias("ticks"), *limits)
     return profiles.where(F.col("coin").isNull() | (F.col("ticks") >= min_ticks))
 
 

@@ -49,7 +49,8 @@ def forecast_moves(rates: DataFrame, cutoff: date) -> DataFrame:
     forecast = F.lit(0.0)
     if seen["past"]:
         training, label = rows.where(is_past), _on_log_scale(F.col("actual_move"))
-        fitted = fit_linear(LinearRegression(regParam=1e-3, solver="normal"), training, list(map(F.col, _FEATURES)), label)
+        regression = LinearRegression(regParam=1e-3, solver="normal")
+        fitted = fit_linear(regression, training, [F.col(name) for name in _FEATURES], label)
         median_error = training.agg(F.percentile_approx(label - fitted, 0.5)).first()[0]
         forecast = F.greatest(F.exp(F.least(fitted + median_error, F.lit(_LOG_CEILING))) - _SMALL_MOVE, forecast)
     return rows.where(~is_past).select("currency_pair", "rate_date", "actual_move", forecast.alias("predicted_move"))

@@ -24,8 +24,8 @@ def risk_tiers(rates: DataFrame, tiers: int = 4, min_moves: int = 10) -> DataFra
     pairs = daily_returns(rates).groupBy("currency_pair").agg(
         F.avg(F.abs("log_return")).alias("mean_move"), F.count("log_return").alias("moves")
     )
-    pairs = pairs.where((F.col("moves") >= min_moves) & (F.col("mean_move") > 0)).withColumn("level", F.log("mean_move"))
-    pairs, seen = stage_measured(pairs, low=F.min("level"), high=F.max("level"))
+    pairs = pairs.where((F.col("moves") >= min_moves) & (F.col("mean_move") > 0))
+    pairs, seen = stage_measured(pairs.withColumn("level", F.log("mean_move")), low=F.min("level"), high=F.max("level"))
     starts = _tier_starts(pairs, tiers, seen["low"], seen["high"]) if seen["count"] else []
     tier = sum(((F.col("level") >= start).cast("int") for start in starts), F.lit(1))
     return pairs.select("currency_pair", "mean_move", tier.alias("tier"))

@@ -22,7 +22,9 @@ def overview(latest_ticks: DataFrame, latest_rates: DataFrame) -> DataFrame:
             mean_abs(F.col("pct_change")).alias("avg_batch_change"),
             F.min_by("rate_date", F.struct(*display_order())).alias("latest_batch_date"),
         ),
-    ).select("live_assets", "batch_pairs", "avg_stream_gap", "avg_batch_change", "latest_stream_time", "latest_batch_date")
+    ).select(
+        "live_assets", "batch_pairs", "avg_stream_gap", "avg_batch_change", "latest_stream_time", "latest_batch_date"
+    )
 
 
 def market_board(tick_snapshot: DataFrame, latest_rates: DataFrame, live: int = 3, daily: int = 6) -> DataFrame:

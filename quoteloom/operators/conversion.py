@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.rate_views import RECENCY
 from quoteloom.settings import LINKS_PER_TASK
-from quoteloom.sources.scratch import broadcast_if_small, stage, stage_measured
+from quoteloom.sources.scratch import stage, stage_measured
 
 _PATH_SCHEMA = "symbol string, hops int, via string, usd_value double"
 _DAY_SYMBOL = ["rate_date", "symbol"]
@@ -32,10 +32,10 @@ def usd_conversion_paths(rates: DataFrame) -> DataFrame:
     reached = [frontier]
     while width:
         previous_width = width
-        frontier, seen = stage_measured(_next_hop(links, broadcast_if_small(frontier, width)))
+        frontier, seen = stage_measured(_next_hop(links, frontier))
         width = seen["count"]
         reached.append(frontier)
-        links, seen = stage_measured(links.join(broadcast_if_small(frontier, width), "symbol", "left_anti"))
+        links, seen = stage_measured(links.join(frontier, "symbol", "left_anti"))
         if 0 < width <= previous_width and seen["count"] <= LINKS_PER_TASK.get(spark):
             reached.append(_remaining_hops(links, frontier))
             break

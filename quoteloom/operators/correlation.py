@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import price_ratio
@@ -52,28 +52,33 @@ def coin_correlation(
 def _tile_moments() -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     """The task's work as a closure, which Spark ships whole: executors need not have this package."""
 
+    def side_moments(side: str, series: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, dict]:
+        """One side's centred returns and their summary, with a row for each partner."""
+        mean = series.mean(axis=1, where=shared)
+        centred = np.where(shared, series - mean[:, None], 0.0)
+        return centred, {
+            f"mean_{side}": mean,
+            f"squares_{side}": (centred**2).sum(axis=1),
+            f"low_{side}": series.min(axis=1, where=shared, initial=np.inf),
+            f"high_{side}": series.max(axis=1, where=shared, initial=-np.inf),
+        }
+
     def moments(task: tuple, returns: pd.DataFrame) -> pd.DataFrame:
         _, first_tile, second_tile = task
         grid = returns.pivot(index=["coin", "tile"], columns="minute", values="log_return").sort_index()
         coins, tiles = (grid.index.get_level_values(name).to_numpy() for name in ("coin", "tile"))
-        values = grid.to_numpy()
-        present = ~np.isnan(values)
-        parts = []
+        values, parts = grid.to_numpy(), []
         for row, coin in enumerate(coins):
-            overlap = present[:, present[row]]
-            is_ours = (tiles != tiles[row]) | (first_tile == second_tile)
-            partners = np.flatnonzero((np.arange(len(coins)) > row) & is_ours & overlap.any(axis=1))
+            in_own_minutes = values[:, ~np.isnan(values[row])]
+            overlap = ~np.isnan(in_own_minutes)
+            is_for_this_task = (tiles != tiles[row]) | (first_tile == second_tile)
+            partners = np.flatnonzero((np.arange(len(coins)) > row) & is_for_this_task & overlap.any(axis=1))
             shared = overlap[partners]
-            sides = {"a": np.broadcast_to(values[row, present[row]], shared.shape), "b": values[partners][:, present[row]]}
-            part = {"coin_a": np.full(len(partners), coin, object), "coin_b": coins[partners], "minutes": shared.sum(axis=1)}
-            centred = {}
-            for side, series in sides.items():
-                part[f"mean_{side}"] = series.sum(axis=1, where=shared) / part["minutes"]
-                centred[side] = np.where(shared, series - part[f"mean_{side}"][:, None], 0.0)
-                part[f"squares_{side}"] = (centred[side] ** 2).sum(axis=1)
-                part[f"low_{side}"] = series.min(axis=1, where=shared, initial=np.inf)
-                part[f"high_{side}"] = series.max(axis=1, where=shared, initial=-np.inf)
-            parts.append({**part, "products": (centred["a"] * centred["b"]).sum(axis=1)})
+            centred_a, side_a = side_moments("a", np.broadcast_to(in_own_minutes[row], shared.shape), shared)
+            centred_b, side_b = side_moments("b", in_own_minutes[partners], shared)
+            names = {"coin_a": np.full(len(partners), coin, object), "coin_b": coins[partners]}
+            joint = {"minutes": shared.sum(axis=1), "products": (centred_a * centred_b).sum(axis=1)}
+            parts.append(names | joint | side_a | side_b)
         return pd.DataFrame({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
 
     return moments
@@ -81,13 +86,14 @@ def _tile_moments() -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
 
 def _combined(parts: DataFrame) -> DataFrame:
     """Shift each period's moments from its own means to the overall means, and add them up."""
-    minutes, of_coins = F.col("minutes"), Window.partitionBy(*_COINS)
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.sum(minutes * F.col(f"mean_{side}")).over(of_coins) / F.sum(minutes).over(of_coins)
-        for side in "ab"
-    }
+    minutes, all_periods = F.col("minutes"), Window.partitionBy(*_COINS)
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(minutes * mean).over(all_periods) / F.sum(minutes).over(all_periods)
+
+    shifted = parts.withColumns({f"shift_{side}": shift(F.col(f"mean_{side}")) for side in "ab"})
     squares = {side: F.sum(F.col(f"squares_{side}") + minutes * F.col(f"shift_{side}") ** 2) for side in "ab"}
     products = F.sum(F.col("products") + minutes * F.col("shift_a") * F.col("shift_b"))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     correlation = F.when(both_vary, F.round(F.try_divide(products, F.sqrt(squares["a"] * squares["b"])), 6))
-    return parts.withColumns(shifts).groupBy(*_COINS).agg(F.sum(minutes).alias("shared_minutes"), correlation.alias("correlation"))
+    return shifted.groupBy(*_COINS).agg(F.sum(minutes).alias("shared_minutes"), correlation.alias("correlation"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import PERCENT, PRICE, nan_to_null, percent_change, price_ratio, to_price
 from quoteloom.market import ANCHOR_PAIR, IMPLIED_CROSS_SOURCE, LOADED_CROSS_SOURCE
 from quoteloom.operators.documents import DOCUMENT_COLUMNS, RATE_COLUMNS
+from quoteloom.operators.joins import prefilter
 from quoteloom.operators.slices import Slices, running_sum
 from quoteloom.settings import ROWS_PER_SLICE
 
@@ -66,7 +67,7 @@ def derived_rate_series(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     """
     leg_day = ["currency_pair", "rate_date"]
     legs = rates.where(F.col("rate_date").isNotNull()).select(*leg_day, "id", "rate")
-    legs = legs.join(_legs(formulas).select(F.col("leg").alias("currency_pair")), "currency_pair", "left_semi")
+    legs = prefilter(legs, _legs(formulas).select(F.col("leg").alias("currency_pair")))
     divides = (F.col("rate") != 0).cast("int")
     numbered = Slices(legs, leg_day, ["id"]).with_running(legs, row=running_sum(F.lit(1)), divisor=running_sum(divides))
 

@@ -10,6 +10,7 @@ from quoteloom.market import FOREX_SOURCE
 from quoteloom.operators.cross_rates import derive_cross_rates
 from quoteloom.operators.documents import clean_rates
 from quoteloom.operators.grouping import last_per_key
+from quoteloom.operators.joins import left_join_many
 from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.operators.rate_views import LOAD_ORDER
 from quoteloom.sources.scratch import stage, stage_measured
@@ -20,7 +21,7 @@ _PAIR_AND_RUN = ["currency_pair", "snapshot_date"]
 def unify_rates(documents: DataFrame, formulas: DataFrame) -> DataFrame:
     """Every rate that the documents bring: forex, crypto, and the cross rates within each forex document."""
     clean = stage(clean_rates(documents))
-    return clean.unionByName(derive_cross_rates(clean.where(F.col("source") == FOREX_SOURCE), formulas))
+    return clean.unionByName(stage(derive_cross_rates(clean.where(F.col("source") == FOREX_SOURCE), formulas)))
 
 
 def daily_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def daily_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     The run is the ``snapshot_date``; the rate's own date plays no part. So a missing day gives no
     change, and a day that is stored twice gives two rows. A previous rate counts only if positive.
     """
-    paired = incoming.join(_as_previous(stored), _PAIR_AND_RUN, "left").select(*incoming.columns, "prev_rate")
+    paired = left_join_many(incoming, _as_previous(stored), _PAIR_AND_RUN)
     return paired.withColumn("pct_change", percent_change(F.col("rate"), F.col("prev_rate")))
 
 
@@ -51,10 +52,10 @@ def history_seen_by_runs(incoming: DataFrame, stored: DataFrame, runs: list[date
     surviving = stored.where(is_looked_at & ~is_cleared).select("currency_pair", "rate_date", "rate")
 
     quote = [*_PAIR_AND_RUN, "rate_date", "rate"]
-    stored_rows = _as_previous(surviving).groupBy(*_PAIR_AND_RUN, "prev_rate").agg(F.count("*").alias("rows"))
-    fitting_rows = F.when(_fits(percent_change(F.col("rate"), F.col("prev_rate"))), F.col("rows")).otherwise(0)
-    quotes = incoming.groupBy(*quote).agg(F.count("*").alias("repeats")).join(stored_rows, _PAIR_AND_RUN, "left")
-    quotes = quotes.groupBy(*quote, "repeats").agg(F.sum(fitting_rows).alias("stored_matches"))
+    quotes = incoming.groupBy(*quote).agg(F.count("*").alias("repeats"))
+    against_stored = incoming.select(quote).distinct().join(_as_previous(surviving), _PAIR_AND_RUN).groupBy(*quote)
+    fitting = F.count_if(_fits(percent_change(F.col("rate"), F.col("prev_rate"))))
+    quotes = quotes.join(against_stored.agg(fitting.alias("stored_matches")), quote, "left")
 
     age = F.datediff("snapshot_date", "rate_date")
     lasting = quotes.withColumn("price", to_price(F.col("rate")))

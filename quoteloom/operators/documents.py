@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.json_text import json_amount, json_entries, json_member, json_string, with_json_object
 from quoteloom.functions.times import parse_date, parse_timestamp, utc_wall_time
 from quoteloom.market import CRYPTO_QUOTE, CRYPTO_SOURCE, FOREX_BASE, FOREX_SOURCE
@@ -21,16 +22,15 @@ def document_entries(documents: DataFrame) -> DataFrame:
     is_crypto = F.col("source") == CRYPTO_SOURCE
     stated_date = F.col("document.date")
     rate_date = F.when(is_crypto | stated_date.isNull(), F.col("snapshot_date"))
-    dated = with_json_object(documents, "body", "document", ["rates", "date", "_ingested_at"]).select(
-        *DOCUMENT_COLUMNS,
-        "source",
-        rate_date.otherwise(parse_date(json_string(stated_date))).alias("rate_date"),
-        utc_wall_time(parse_timestamp(json_string(F.col("document._ingested_at")))).alias("ingested_at"),
-        json_entries(F.col("document.rates")).alias("rates"),
+    parsed = with_json_object(documents, "body", "document", ["rates", "date", "_ingested_at"])
+    dated = with_computed_once(
+        parsed.select(*DOCUMENT_COLUMNS, "source", "document"),
+        rate_date=rate_date.otherwise(parse_date(json_string(stated_date))),
+        ingested_at=utc_wall_time(parse_timestamp(json_string(F.col("document._ingested_at")))),
     )
     value = F.when(is_crypto, json_member(F.col("entry"), "amount")).otherwise(F.col("entry"))
-    entries = dated.select("*", F.explode("rates").alias("symbol", "entry"))
-    return entries.withColumn("amount", json_amount(value)).drop("rates", "entry")
+    entries = dated.select("*", F.explode(json_entries(F.col("document.rates"))).alias("symbol", "entry"))
+    return with_computed_once(entries.drop("document"), amount=json_amount(value)).drop("entry")
 
 
 def clean_rates(documents: DataFrame) -> DataFrame:

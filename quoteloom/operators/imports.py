@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.numbers import (
     PERCENT,
     PRICE,
@@ -40,25 +41,24 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({**numbers, "bad_values": sum(failures, F.lit(0))})
 
 
-def with_reject_reason(imports: DataFrame) -> DataFrame:
-    """Add the first reason why the rates table cannot take a line; null if it can."""
-    given = {name: ~is_missing_text(F.col(name)) for name in NUMBER_TYPES}
-    not_numbers = (given[name] & ~is_decimal_text(F.col(name)) for name in NUMBER_TYPES)
-    too_large = (given[name] & parse_decimal(F.col(name), kind).isNull() for name, kind in NUMBER_TYPES.items())
+def check_lines(imports: DataFrame) -> DataFrame:
+    """Add each line's ``typed`` numbers and date, and the first ``reject_reason`` why the table cannot take it."""
+    numbers = (parse_decimal(F.col(name), kind).alias(name) for name, kind in NUMBER_TYPES.items())
+    typed = with_computed_once(imports, typed=F.struct(*numbers, parse_date(F.col("rate_date")).alias("rate_date")))
+    failed = {name: F.col("typed")[name].isNull() & ~is_missing_text(F.col(name)) for name in NUMBER_TYPES}
     reason = (
         F.when(is_too_long("currency_pair", "base", "quote", "source"), "too_long")
-        .when(reduce(or_, not_numbers), "bad_number")
-        .when(reduce(or_, too_large), "overflow")
-        .when(F.col("rate_date").isNotNull() & parse_date(F.col("rate_date")).isNull(), "bad_date")
+        .when(reduce(or_, (failed[name] & ~is_decimal_text(F.col(name)) for name in failed)), "bad_number")
+        .when(reduce(or_, failed.values()), "overflow")
+        .when(F.col("rate_date").isNotNull() & F.col("typed.rate_date").isNull(), "bad_date")
     )
-    return imports.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason)
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
-    """The lines without a ``reject_reason``, with their numbers and date typed."""
-    typed = {name: parse_decimal(F.col(name), kind) for name, kind in NUMBER_TYPES.items()}
-    accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return accepted.withColumns({**typed, "rate_date": parse_date(F.col("rate_date"))})
+    """The lines without a ``reject_reason``, with their typed values in place of the text."""
+    typed = {name: F.col("typed")[name] for name in (*NUMBER_TYPES, "rate_date")}
+    return checked.where(F.col("reject_reason").isNull()).withColumns(typed).drop("typed", "reject_reason")
 
 
 def plan_merge(accepted: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,10 +67,10 @@ def plan_merge(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     A line fills a hole or replaces rows that have no positive rate. It never overwrites a good rate.
     """
     candidates = last_per_key(accepted.where(F.col("rate") > 0).dropna(subset=RATE_KEY), RATE_KEY, ["line_id"])
-    held = stored.join(accepted.select(RATE_KEY), RATE_KEY, "left_semi").groupBy(*RATE_KEY)
-    held = held.agg(F.count("*").alias("stored_rows"), F.max("rate").alias("best_rate"))
+    held = stored.groupBy(*RATE_KEY).agg(F.count("*").alias("stored_rows"), F.max("rate").alias("best_rate"))
     action = F.when(F.col("stored_rows") == 0, "inserted").when(F.col("best_rate") > 0, "skipped").otherwise("mended")
-    return candidates.join(held, RATE_KEY, "left").fillna(0, ["stored_rows"]).withColumn("action", action).drop("best_rate")
+    compared = candidates.join(held, RATE_KEY, "left").fillna(0, ["stored_rows"])
+    return compared.withColumn("action", action).drop("best_rate")
 
 
 def _infinity(text: Column) -> Column:

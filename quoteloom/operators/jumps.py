@@ -35,8 +35,8 @@ def last_quotes(ticks: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
 def price_jumps(quoted: DataFrame, threshold_pct: Decimal = Decimal(1)) -> DataFrame:
     """The ticks that are newer than their last quote and at least the threshold away from it, judged exactly."""
     move = F.col("price_usd") - F.col("last_price")
-    is_jump = (F.col("event_time") > F.col("last_time")) & (F.abs(move) * 100 >= F.col("last_price") * F.lit(threshold_pct))
-    return quoted.where(is_jump).select(
+    is_newer = F.col("event_time") > F.col("last_time")
+    return quoted.where(is_newer & (F.abs(move) * 100 >= F.col("last_price") * F.lit(threshold_pct))).select(
         "id",
         "coin",
         "event_time",
@@ -68,8 +68,10 @@ def spaced_out(jumps: DataFrame, last_alerts: DataFrame, quiet: timedelta) -> Da
             yield batch.take(pa.array(alerts, pa.int64()))
 
     free_from = F.coalesce(F.unix_micros("last_alert") + quiet_micros, F.unix_micros("event_time"))
-    timed = jumps.join(last_alerts, "coin", "left").withColumns({"at": F.unix_micros("event_time"), "free_from": free_from})
-    return timed.repartition("coin").sortWithinPartitions("coin", "at").mapInArrow(leap, timed.schema).select(jumps.columns)
+    timed = jumps.join(last_alerts, "coin", "left")
+    timed = timed.withColumns({"at": F.unix_micros("event_time"), "free_from": free_from})
+    in_order = timed.repartition("coin").sortWithinPartitions("coin", "at")
+    return in_order.mapInArrow(leap, timed.schema).select(jumps.columns)
 
 
 def _after(quotes: DataFrame | None, ticks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.json_text import json_number, json_string, with_json_object
 from quoteloom.functions.times import parse_timestamp
 from quoteloom.market import TICK_SOURCE
@@ -19,19 +20,15 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     tick = F.col("tick")
     parsed = with_json_object(messages, "payload", "tick", ["coin", "price_usd", "pair", "timestamp", "source"])
     has_keys = tick["coin"].isNotNull() & tick["price_usd"].isNotNull() & tick["timestamp"].isNotNull()
-    fields = F.struct(
-        tick.isNotNull().alias("is_object"),
-        (has_keys & tick["pair"].isNotNull()).alias("is_complete"),
-        tick["source"].isNotNull().alias("has_source"),
-        json_string(tick["coin"]).alias("coin"),
-        json_string(tick["pair"]).alias("pair"),
-        json_number(tick["price_usd"]).alias("price_usd"),
-        json_string(tick["timestamp"]).alias("timestamp"),
-        json_string(tick["source"]).alias("source"),
+    decoded = with_computed_once(
+        parsed,
+        is_object=tick.isNotNull(),
+        is_complete=has_keys & tick["pair"].isNotNull(),
+        has_source=tick["source"].isNotNull(),
+        price_usd=json_number(tick["price_usd"]),
+        **{key: json_string(tick[key]) for key in ("coin", "pair", "timestamp", "source")},
     )
-    # Behind a generator the fields are worked out once, not again in every filter that reads them.
-    decoded = parsed.select(*messages.columns, F.inline(F.array(fields)))
-    return decoded.withColumn("event_time", parse_timestamp(F.col("timestamp")))
+    return with_computed_once(decoded.drop("tick"), event_time=parse_timestamp(F.col("timestamp")))
 
 
 def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def calendar_fill(rates: DataFrame, today: date) -> DataFrame:
     return (
         daily_rates(rates.where(F.col("rate_date") <= today))
         .withColumn("last_day", last_day)
-        .select("currency_pair", F.explode(F.sequence("rate_date", "last_day")).alias("calendar_date"), "rate", "rate_date")
+        .withColumn("calendar_date", F.explode(F.sequence("rate_date", "last_day")))
+        .select("currency_pair", "calendar_date", "rate", "rate_date")
         .withColumn("age_days", F.datediff("calendar_date", "rate_date"))
     )
 

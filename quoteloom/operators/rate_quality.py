@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import finite_or_null, is_finite, nan_to_null, price_ratio
 from quoteloom.market import WATCHED_PAIRS
 from quoteloom.operators.grouping import last_per_key, overall
+from quoteloom.operators.joins import prefilter
 from quoteloom.operators.rate_history import RATE_KEY, along_pair, daily_rates, usable_rates
 from quoteloom.operators.rate_views import LOAD_ORDER, on_latest_date, watched
 
@@ -68,7 +69,7 @@ def cross_rate_drift(rates: DataFrame, formulas: DataFrame, tolerance_pct: Decim
     """Dates on which a stored cross rate is further than the tolerance from the ratio of its legs."""
     roles = {"stored_rate": "currency_pair", "above": "numerator_pair", "below": "denominator_pair"}
     needed = formulas.withColumn("needed", F.explode(F.array(*roles.values())))
-    relevant = rates.join(needed.select(F.col("needed").alias("currency_pair")), "currency_pair", "left_semi")
+    relevant = prefilter(rates, needed.select(F.col("needed").alias("currency_pair")))
     quoted = daily_rates(relevant).withColumnRenamed("currency_pair", "needed").join(needed, "needed")
     days = quoted.groupBy("currency_pair", "rate_date").agg(
         *(F.max(F.when(F.col("needed") == F.col(pair), F.col("rate"))).alias(role) for role, pair in roles.items())

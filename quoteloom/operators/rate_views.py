@@ -73,10 +73,11 @@ def rate_series_or_derived(
     stored = recent.where(is_wanted)
     unstored = formulas.where(is_wanted).join(stored.select("currency_pair").distinct(), "currency_pair", "left_anti")
 
-    shown = ["currency_pair", "position", F.col("rate").cast("double"), "prev_rate", "pct_change", "rate_date", "source"]
     numbered = with_position(stored, ["currency_pair"], ["rate_date", "id"])
-    derived = derived_rate_series(recent, stage(unstored))
-    return numbered.select(*shown, F.lit(False).alias("is_derived")).union(derived.select(*shown, F.lit(True)))
+    numbered = numbered.withColumns({"rate": F.col("rate").cast("double"), "is_derived": F.lit(False)})
+    derived = derived_rate_series(recent, stage(unstored)).withColumn("is_derived", F.lit(True))
+    shown = ["currency_pair", "position", "rate", "prev_rate", "pct_change", "rate_date", "source", "is_derived"]
+    return numbered.select(shown).union(derived.select(shown))
 
 
 def watched(rates: DataFrame, pairs: Sequence[str] = WATCHED_PAIRS) -> DataFrame:

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from quoteloom.functions.numbers import PRICE, mean_price, percent_deviation
 from quoteloom.functions.times import floor_time, micros, shifted
 from quoteloom.market import MEAN_WINDOW
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.slices import Slices, running_max, tick_slices
-from quoteloom.sources.scratch import broadcast_if_small, stage, stage_measured
+from quoteloom.sources.folder import empty_table
+from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.tables import Table
 
 SIGNAL_COLUMNS = ["id", "coin", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"]
 
+# Queued ticks with one clock leave together, so they are kept as one row.
+QUEUES = Table("queues", ("coin string", "clock timestamp", "ticks bigint", "price_sum decimal(38,6)"))
+
 
 class LiveMeans(NamedTuple):
     """Ticks with their means, and the coins' queues after them."""
@@ -35,22 +41,17 @@ def with_rolling_mean(ticks: DataFrame, window: timedelta = MEAN_WINDOW, slices:
 def with_rolling_mean_of(chosen: DataFrame, ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:
     """``with_rolling_mean`` for a few ``chosen`` ticks per coin, without sorting all the ``ticks``."""
     chosen, seen = stage_measured(chosen, earliest=F.min(F.unix_micros("event_time")))
-    start = shifted("event_time", -window)
-    periods = F.explode(F.array(floor_time(start, window), floor_time("event_time", window)))
-    spans = chosen.withColumn("period", periods)
-    nearby = ticks.where(F.col("event_time") >= F.timestamp_micros(F.lit((seen["earliest"] or 0) - micros(window))))
-    nearby = nearby.select(
-        "coin",
-        floor_time("event_time", window).alias("period"),
-        F.struct("event_time", "id").alias("member"),
-        F.col("price_usd").alias("member_price"),
-    )
-    members = nearby.join(broadcast_if_small(spans, 2 * seen["count"]), ["coin", "period"])
-    members = members.where((F.col("member.event_time") >= start) & (F.col("member") <= F.struct("event_time", "id")))
-    sums = members.groupBy(*chosen.columns).agg(
-        F.sum("member_price").alias("window_total"), F.count("*").alias("window_ticks")
-    )
-    return _with_signal(sums).drop("window_ticks")
+    start = shifted("tick.event_time", -window)
+    periods = F.explode(F.array(floor_time(start, window), floor_time("tick.event_time", window)))
+    spans = chosen.select("coin", F.struct(*chosen.columns).alias("tick")).withColumn("period", periods)
+    earliest = F.timestamp_micros(F.lit((seen["earliest"] or 0) - micros(window)))
+    nearby = ticks.where(F.col("event_time") >= earliest).withColumn("period", floor_time("event_time", window))
+
+    is_no_later = F.struct("event_time", "id") <= F.struct("tick.event_time", "tick.id")
+    members = join_lookup(nearby, spans, ["coin", "period"], 2 * seen["count"])
+    members = members.where((F.col("event_time") >= start) & is_no_later)
+    sums = members.groupBy("tick").agg(F.sum("price_usd").alias("window_total"), F.count("*").alias("window_ticks"))
+    return _with_signal(sums.select("tick.*", "window_total", "window_ticks")).drop("window_ticks")
 
 
 def live_means(ticks: DataFrame, queues: DataFrame | None = None, window: timedelta = MEAN_WINDOW) -> LiveMeans:
@@ -63,22 +64,24 @@ def live_means(ticks: DataFrame, queues: DataFrame | None = None, window: timede
     holds exactly the earlier ticks whose clock is within ``window`` of the new tick's clock, and the mean
     is a trailing sum over the clock.
 
-    ``queues`` carries on from earlier ticks. It holds ``ticks`` and ``price_sum`` by ``coin`` and ``clock``.
+    ``queues`` is what an earlier call left, and lets these ticks carry on from those.
     """
-    entries = ticks.withColumns({"is_new": F.lit(True), "ticks": F.lit(1), "price_sum": F.col("price_usd")})
-    if queues is not None:
-        waiting = queues.withColumns({"is_new": F.lit(False), "id": F.unix_micros("clock")})
-        entries = entries.unionByName(waiting.withColumnRenamed("clock", "event_time"), allowMissingColumns=True)
+    if queues is None:
+        queues = empty_table(ticks.sparkSession, QUEUES)
+    waiting = queues.withColumns({"is_new": F.lit(False), "id": F.unix_micros("clock")})
+    waiting = waiting.withColumnRenamed("clock", "event_time")
+    entries = ticks.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
     arrival = ["is_new", "id"]
-    clocked = stage(Slices(entries, ["coin"], arrival).with_running(entries, clock=running_max(F.col("event_time"))))
-
-    sums = {"window_total": F.col("price_sum"), "window_ticks": F.col("ticks")}
-    summed = Slices(clocked, ["coin"], ["clock", *arrival]).with_trailing_sums(clocked, window, **sums)
-    enriched = _with_signal(summed.where("is_new").select(*ticks.columns, *sums))
-
-    fronts = clocked.groupBy("coin").agg(shifted(F.max("clock"), -window).alias("front"))
-    queued = clocked.join(fronts, "coin").where(F.col("clock") >= F.col("front")).groupBy("coin", "clock")
-    return LiveMeans(enriched, queued.agg(F.sum("ticks").alias("ticks"), F.sum("price_sum").alias("price_sum")))
+    slices = Slices(entries, ["coin"], arrival)
+    clocked = slices.with_running(entries, clock=running_max(F.col("event_time")))
+    clocked, slices = slices.reordered(clocked, ["clock", *arrival])
+    weight, price = F.coalesce("ticks", F.lit(1)), F.coalesce("price_sum", "price_usd")
+    summed = stage(_with_signal(slices.with_trailing_sums(clocked, window, window_total=price, window_ticks=weight)))
+    enriched = summed.where("is_new").select(*ticks.columns, "window_ticks", "vwap_1min", "pct_from_vwap")
+
+    fronts = summed.groupBy("coin").agg(shifted(F.max("clock"), -window).alias("front"))
+    queued = summed.join(fronts, "coin").where(F.col("clock") >= F.col("front")).groupBy("coin", "clock")
+    return LiveMeans(enriched, queued.agg(F.sum(weight).alias("ticks"), F.sum(price).alias("price_sum")))
 
 
 def restatements(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:

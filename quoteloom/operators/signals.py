@@ -26,7 +26,8 @@ def reversion_fit(ticks: DataFrame, horizon: timedelta = MINUTE, min_samples: in
     """Each coin's least-squares line of the next tick's move on the deviation; a slope of -1 undoes it fully."""
     slices = tick_slices(ticks)
     price = F.col("price_usd")
-    followed = slices.with_next(with_rolling_mean(ticks, slices=slices), next_time=F.col("event_time"), next_price=price)
+    enriched = with_rolling_mean(ticks, slices=slices)
+    followed = slices.with_next(enriched, next_time=F.col("event_time"), next_price=price)
     samples = followed.where(
         (price > 0) & (F.col("next_price") > 0) & F.col("pct_from_vwap").isNotNull() & is_followed_within(horizon)
     ).select(

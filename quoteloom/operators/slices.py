@@ -8,6 +8,7 @@ per-slice totals. The cuts decide only where work is split: every result equals
 """
 
 from collections.abc import Callable
+from copy import copy
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import micros, shifted
 from quoteloom.settings import ROWS_PER_SLICE
-from quoteloom.sources.scratch import stage_measured
+from quoteloom.sources.scratch import stage
 
 # Several draws for each cut, and several slices for each shuffle partition, even out the tasks.
 _DRAWS_PER_CUT = 4
@@ -64,15 +65,17 @@ class Slices:
         self.order = order
         spark = rows.sparkSession
         wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MOST_CUTS)
-        # The limit on the draws bounds everything that this class broadcasts or sorts in one task.
+        # The limit on the draws bounds everything that this class fetches, broadcasts or sorts in one task.
         chance = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
         drawn = rows.select(*keys, *order).where(chance <= _DRAWS_PER_CUT / ROWS_PER_SLICE.get(spark))
         drawn = drawn.orderBy(chance).limit(wanted * _DRAWS_PER_CUT)
         in_order = F.sort_array(F.collect_list(F.struct(*order)))
         spaced = F.filter(in_order, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
         cuts = drawn.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
-        self._cuts, seen = stage_measured(cuts, longest=F.max(F.size("_cuts")))
-        self.most_cuts = seen["longest"] or 0
+        # Fetching the cuts fixes them, so every pass over the rows and every rerun task slices alike.
+        fixed = cuts.toArrow()
+        self.most_cuts = max(map(len, fixed["_cuts"]), default=0)
+        self._cuts = spark.createDataFrame(fixed, cuts.schema) if self.most_cuts else None
 
     def with_previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value as it is in the key's row just before; null in the first."""
@@ -123,6 +126,15 @@ class Slices:
         """Add the number of each row's slice within its key, for work that joins up the slices itself."""
         return self._sliced(rows).drop("_cuts").withColumnRenamed("_slice", name)
 
+    def reordered(self, rows: DataFrame, order: list[str]) -> tuple[DataFrame, "Slices"]:
+        """The result of one method, and its slices in another order. Small keys need no new look."""
+        if self.most_cuts:
+            rows = stage(rows)
+            return rows, Slices(rows, self.keys, order)
+        uncut = copy(self)
+        uncut.order = order
+        return rows, uncut
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of the key's cuts up to and including the row."""
         if self.most_cuts and self.keys:

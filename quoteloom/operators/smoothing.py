@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import mean_price, micro_units
 from quoteloom.functions.times import HOUR, MINUTE, SECOND, floor_time, micros, micros_between, shifted
+from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.slices import tick_slices
-from quoteloom.sources.scratch import broadcast_if_small, stage_measured
+from quoteloom.sources.scratch import stage_measured
 
 # Weights within an era stay far inside the range of a double, and a price from
 # two eras back weighs less than a double can show beside the smallest price.
@@ -75,7 +76,7 @@ def spike_free_price(ticks: DataFrame, sigmas: float = 4.0) -> DataFrame:
     What is left of an hour is always a range of prices. So a pass is one aggregate over the hours that
     are still shrinking, and no hour's ticks are ever gathered in one place.
     """
-    hourly = priced(ticks).select("coin", floor_time("event_time", HOUR).alias("hour_start"), "price_usd")
+    hourly = priced(ticks).withColumn("hour_start", floor_time("event_time", HOUR))
     units = micro_units(F.col("price_usd"))
     # Whole millionths measured from the median keep the sums of squares free of cancellation.
     first = hourly.groupBy(*_COIN_HOUR).agg(
@@ -88,7 +89,7 @@ def spike_free_price(ticks: DataFrame, sigmas: float = 4.0) -> DataFrame:
 
     settled = []
     for removals in count():
-        left = hourly.join(broadcast_if_small(ranges, seen["shrinking"]), _COIN_HOUR)
+        left = join_lookup(hourly, ranges, _COIN_HOUR, seen["shrinking"])
         left = left.withColumn("offset", (units - F.col("centre")).cast("double"))
         trimmed = _narrowed(left.where(F.col("offset").between(F.col("floor"), F.col("ceiling"))), sigmas)
         hours, seen = stage_measured(trimmed, shrinking=F.count_if("has_spike"))
@@ -107,6 +108,7 @@ def _narrowed(left: DataFrame, sigmas: float) -> DataFrame:
     variance = F.greatest(F.try_divide(F.sum(offset * offset) - F.sum(offset) * mean, size - 1), F.lit(0.0))
     # The margin lets a tick at exactly the limit stay despite binary noise.
     reach = sigmas * F.sqrt(variance) * (1 + 1e-12)
+    has_outlier = (F.min(offset) < mean - reach) | (F.max(offset) > mean + reach)
     return left.groupBy(*_COIN_HOUR, "ticks", "centre").agg(
         size.alias("kept_ticks"),
         F.min("price_usd").alias("low_price"),
@@ -114,5 +116,5 @@ def _narrowed(left: DataFrame, sigmas: float) -> DataFrame:
         mean_price(F.sum("price_usd"), size).alias("mean_price"),
         (mean - reach).alias("floor"),
         (mean + reach).alias("ceiling"),
-        ((F.min(offset) < F.max(offset)) & ((F.min(offset) < mean - reach) | (F.max(offset) > mean + reach))).alias("has_spike"),
+        ((F.min(offset) < F.max(offset)) & has_outlier).alias("has_spike"),
     )

@@ -64,7 +64,8 @@ def daily_rate_tick_check(rates: DataFrame, ticks: DataFrame, reach: timedelta =
     block = ["currency_pair", "block", "direction"]
     nearby = ticks.where(F.col("price_usd") > 0).withColumnsRenamed({"pair": "currency_pair", "id": "tick_id"})
     nearby = nearby.withColumn("block", floor_time("event_time", 2 * reach))
-    nearby = nearby.join(probes.select(block).distinct(), block[:2]).select(*block, "event_time", "tick_id", "price_usd")
+    nearby = nearby.join(probes.select(block).distinct(), ["currency_pair", "block"])
+    nearby = nearby.select(*block, "event_time", "tick_id", "price_usd")
 
     # A tick has no rate `id`, so it sorts before a probe at the same instant and counts for it.
     rows = probes.unionByName(nearby, allowMissingColumns=True)
@@ -90,7 +91,8 @@ def _joined_runs(pieces: DataFrame, keys: list[str], longest_gap: timedelta) ->
     """Join consecutive pieces of one price into runs, and mark the run that ``opens`` or ``closes`` its key."""
     in_order = Window.partitionBy(*keys).orderBy("run_start", "first_id")
     last_end = F.lag("run_end").over(in_order)
-    goes_on = (F.col("price_usd") == F.lag("price_usd").over(in_order)) & (F.col("run_start") <= shifted(last_end, longest_gap))
+    is_same_price = F.col("price_usd") == F.lag("price_usd").over(in_order)
+    goes_on = is_same_price & (F.col("run_start") <= shifted(last_end, longest_gap))
     marked = pieces.withColumns(
         {
             "starts": ~F.coalesce(F.col("may_go_on") & goes_on, F.lit(False)),

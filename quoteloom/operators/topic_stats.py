@@ -45,4 +45,5 @@ def busiest_keys(messages: DataFrame, share: Fraction = Fraction(1, 100)) -> Dat
     counts = messages.where(F.col("msg_key").isNotNull()).groupBy("msg_key")
     counts = counts.agg(F.count("*").alias("estimated_messages"))
     with_total = counts.withColumn("total_messages", overall(counts, F.sum("estimated_messages")))
-    return with_total.where(F.col("estimated_messages") * share.denominator >= F.col("total_messages") * share.numerator)
+    is_busy = F.col("estimated_messages") * share.denominator >= F.col("total_messages") * share.numerator
+    return with_total.where(is_busy)

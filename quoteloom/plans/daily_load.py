@@ -13,7 +13,6 @@ from quoteloom.operators.daily_change import daily_change, fit_to_table, history
 from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
 from quoteloom.sources.landing import SOURCES, LandingZone
-from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Store
 from quoteloom.tables import RATES, Table
 
@@ -93,7 +92,7 @@ def catch_up(
     reports = []
     for runs in map(list, batched(sorted(day for day in landed if str(day) not in finished), days_per_commit)):
         with store.change() as change:
-            incoming = stage(unify_rates(landing.read(runs), formulas))
+            incoming = unify_rates(landing.read(runs), formulas)
             history = history_seen_by_runs(incoming, change.read(RATES, [run - DAY for run in runs]), runs)
             # Readers settle a repeated date by id, so the ids must rise with the runs.
             changed = daily_change(incoming, history).orderBy("snapshot_date", "currency_pair")

@@ -19,7 +19,9 @@ from quoteloom.tables import CROSS_FORMULAS, FEED_SYMBOLS, FOREX_RESPONSES, SPOT
 
 log = logging.getLogger(__name__)
 
-MISSING_DOCUMENTS = Table("missing_documents", ("feed_id bigint", "source string", "snapshot_date date"), day="snapshot_date")
+MISSING_DOCUMENTS = Table(
+    "missing_documents", ("feed_id bigint", "source string", "snapshot_date date"), day="snapshot_date"
+)
 
 
 @dataclass(frozen=True)

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.imports import accepted_lines, plan_merge, with_reject_reason
+from quoteloom.operators.imports import accepted_lines, check_lines, plan_merge
 from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
-from quoteloom.sources.store import Change, Store
+from quoteloom.sources.store import Change, Store, days_in
 from quoteloom.tables import RATE_IMPORTS, RATES, Table
 
 TYPED_IMPORTS = Table(
@@ -39,13 +39,15 @@ def merge_imports(store: Store, lines: DataFrame, now: datetime | None = None) -
     """Fill holes and mend bad rates from an import, all or nothing; return each key's line and ``action``."""
     with store.change() as change:
         _conform(change, lines)
-        planned, _ = stamp_new_rows(change, plan_merge(change.read(TYPED_IMPORTS), change.read(RATES)), now)
+        accepted = change.read(TYPED_IMPORTS)
+        stored = change.read(RATES, days_in(accepted, "rate_date"))
+        planned, _ = stamp_new_rows(change, plan_merge(accepted, stored), now)
         taken = planned.where(F.col("action") != "skipped").withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
         change.upsert(RATES, as_stored(taken), RATE_KEY)
     return planned
 
 
 def _conform(change: Change, lines: DataFrame) -> None:
-    checked = with_reject_reason(lines)
+    checked = check_lines(lines)
     change.overwrite(TYPED_IMPORTS, accepted_lines(checked))
     change.overwrite(REJECTED_IMPORTS, checked.where(F.col("reject_reason").isNotNull()))

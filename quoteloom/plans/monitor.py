@@ -1,6 +1,7 @@
 """The stream monitor, meant to be run every few minutes by a scheduler that alerts on failure."""
 
 import logging
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -15,18 +16,27 @@ class StreamUnhealthyError(RuntimeError):
     """The monitor's verdict is not ``healthy``."""
 
 
-def check_stream(ticks: StoredTicks, as_of: datetime | None = None) -> DataFrame:
-    """Log each recently processed coin's tick count and mean price, and return the one-row verdict."""
+@dataclass(frozen=True)
+class MonitorReport:
+    """The one-row verdict, and the tick count and mean price of each recently processed coin."""
+
+    verdict: DataFrame
+    coins: DataFrame
+
+
+def check_stream(ticks: StoredTicks, as_of: datetime | None = None) -> MonitorReport:
+    """Judge whether the raw table exists, ticks are arriving and the consumer is enriching them."""
     as_of = as_of or datetime.now(UTC)
-    if log.isEnabledFor(logging.INFO):
-        # One line for each listed coin at most.
-        for coin in enriched_recent_stats(ticks.processed, as_of).orderBy("coin").collect():
-            log.info("%s had %d ticks at a mean price of %s", coin.coin, coin.ticks, coin.avg_price)
-    return stream_verdict(ticks.raw, ticks.processed, as_of, ticks.raw_exists)
+    verdict = stream_verdict(ticks.raw, ticks.processed, as_of, ticks.raw_exists)
+    return MonitorReport(verdict, enriched_recent_stats(ticks.processed, as_of))
 
 
-def require_healthy(ticks: StoredTicks, as_of: datetime | None = None) -> None:
-    """Raise unless the raw table exists, ticks are arriving and the consumer is enriching them."""
-    verdict = check_stream(ticks, as_of).first()
+def require_healthy(ticks: StoredTicks, as_of: datetime | None = None) -> MonitorReport:
+    """Log the report, a line for each coin, and raise unless the stream is healthy."""
+    report = check_stream(ticks, as_of)
+    for coin in report.coins.orderBy("coin").toLocalIterator():
+        log.info("%s had %d ticks at a mean price of %s", coin.coin, coin.ticks, coin.avg_price)
+    verdict = report.verdict.first()
     if verdict.status != HEALTHY:
         raise StreamUnhealthyError(", ".join(f"{name}={value}" for name, value in verdict.asDict().items()))
+    return report

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import PERCENT
-from quoteloom.operators import cross_rates, documents, responses
-from quoteloom.operators import daily_change as incoming_rates
+from quoteloom.operators import cross_rates, documents
 from quoteloom.plans import daily_load, daily_run, drills
 from quoteloom.plans.ingest import ingest
 from quoteloom.queries.defaults import NEXT_RUN, TODAY
@@ -88,7 +87,8 @@ def daily_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rates table after merging every landed document by key, with what happened to each row."""
     store = rates_copy(spark, data_dir)
     old_id = stored_id(store)
-    merged = daily_load.upsert_archive(store, read(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, CROSS_FORMULAS))
+    archive, formulas = read(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, CROSS_FORMULAS)
+    merged = daily_load.upsert_archive(store, archive, formulas)
     table = store.read(RATES).join(merged.select("id", "action"), "id", "left").fillna("kept", ["action"])
     return table.select(old_id, "currency_pair", "rate_date", "source", "rate", "action")
 

@@ -9,7 +9,8 @@ WITH responses AS (
     WHERE json_type(doc, if(poller IS NULL, '$.rates', '$.data')) = 'OBJECT' AND coalesce(poller, 'daily') = 'daily'
     QUALIFY row_number() OVER (PARTITION BY feed_id, snapshot_date, coin ORDER BY fetched DESC, response_id DESC) = 1
 ), bodies AS (
-    SELECT 'frankfurter' AS source, feed_id, snapshot_date, json_merge_patch(doc, json_object('_ingested_at', fetched)) AS body
+    SELECT 'frankfurter' AS source, feed_id, snapshot_date,
+        json_merge_patch(doc, json_object('_ingested_at', fetched)) AS body
     FROM latest
     WHERE poller IS NULL
     UNION ALL

@@ -17,7 +17,9 @@ from quoteloom.sources.stored import StoredTicks
 from quoteloom.tables import CROSS_FORMULAS, PROCESSED_TICKS, RATES
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, coins: int | None = None, pairs: int | None = None) -> DataFrame:
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, coins: int | None = None, pairs: int | None = None
+) -> DataFrame:
     """The headline figures over every coin and pair, or over the first ``coins`` and ``pairs`` on display."""
     return boards.overview(*_snapshots(spark, data_dir, coins, pairs))
 
@@ -86,7 +88,9 @@ def latest_date_snapshot(spark: SparkSession, data_dir: str, limit: int | None =
     return rate_views.latest_date_snapshot(read_or_empty(spark, data_dir, RATES), limit)
 
 
-def rate_series(spark: SparkSession, data_dir: str, pair: str = "EUR/USD", days: int = 30, today: date = TODAY) -> DataFrame:
+def rate_series(
+    spark: SparkSession, data_dir: str, pair: str = "EUR/USD", days: int = 30, today: date = TODAY
+) -> DataFrame:
     """One pair's stored rates over a lookback."""
     return rate_views.rate_series(read_or_empty(spark, data_dir, RATES), pair, today, days)
 
@@ -112,5 +116,9 @@ def _rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_or_empty(spark, data_dir, RATES), read_or_empty(spark, data_dir, CROSS_FORMULAS)
 
 
-def _snapshots(spark: SparkSession, data_dir: str, coins: int | None = None, pairs: int | None = None) -> list[DataFrame]:
-    return concurrently(spark, partial(stream_snapshot, spark, data_dir, coins), partial(rate_snapshot, spark, data_dir, pairs))
+def _snapshots(
+    spark: SparkSession, data_dir: str, coins: int | None = None, pairs: int | None = None
+) -> list[DataFrame]:
+    return concurrently(
+        spark, partial(stream_snapshot, spark, data_dir, coins), partial(rate_snapshot, spark, data_dir, pairs)
+    )

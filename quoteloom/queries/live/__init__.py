@@ -27,7 +27,8 @@ def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the captured responses, and decode what it published."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     start_producer(DataFolder(spark, data_dir).stream(SPOT_RESPONSES), topic, new_store(spark)).awaitTermination()
-    return messages.decode_ticks(topic.read()).select("response_id", "coin", "price_usd", "pair", "event_time", "source")
+    decoded = messages.decode_ticks(topic.read())
+    return decoded.select("response_id", "coin", "price_usd", "pair", "event_time", "source")
 
 
 def tick_consume(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import health, tick_quality, topic_stats
-from quoteloom.plans.monitor import check_stream
+from quoteloom.plans.monitor import check_stream, require_healthy
 from quoteloom.plans.warehouse import PAYLOAD_SKETCHES, sketch_payloads
 from quoteloom.queries.defaults import AS_OF
 from quoteloom.queries.workspace import new_store, read, read_or_empty
@@ -14,9 +14,10 @@ from quoteloom.sources.stored import StoredTicks
 from quoteloom.tables import PROCESSED_TICKS, RATES, RAW_TICKS, TICK_MESSAGES
 
 
-def stream_monitor(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The monitor's verdict: healthy, stalled, consumer down or table missing."""
-    return check_stream(StoredTicks.in_folder(DataFolder(spark, data_dir)), as_of)
+def stream_monitor(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, strict: bool = False) -> DataFrame:
+    """The monitor's verdict on the tick stream. If ``strict``, any verdict but healthy is raised as an error."""
+    check = require_healthy if strict else check_stream
+    return check(StoredTicks.in_folder(DataFolder(spark, data_dir)), as_of).verdict
 
 
 def monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:

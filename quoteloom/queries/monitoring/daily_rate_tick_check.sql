@@ -3,6 +3,7 @@ SELECT r.id, currency_pair, rate, count(*) AS ticks, min(price_usd) AS tick_low,
     rate BETWEEN tick_low AND tick_high AS in_range
 FROM unified_rates r
 JOIN {{raw_ticks}} t
-    ON pair = currency_pair AND event_time BETWEEN r.ingested_at - INTERVAL 5 MINUTE AND r.ingested_at + INTERVAL 5 MINUTE
+    ON pair = currency_pair
+    AND event_time BETWEEN r.ingested_at - INTERVAL 5 MINUTE AND r.ingested_at + INTERVAL 5 MINUTE
 WHERE r.source = 'coinbase' AND rate > 0 AND price_usd > 0
 GROUP BY 1, 2, 3

@@ -6,7 +6,9 @@ WITH current_rows AS (
     ) = 1
 )
 SELECT rate_date, source, if(pct_change > 0, 'up', 'down') AS direction,
-    row_number() OVER (PARTITION BY rate_date, source, direction ORDER BY abs(pct_change) DESC, currency_pair) AS position,
+    row_number() OVER (
+        PARTITION BY rate_date, source, direction ORDER BY abs(pct_change) DESC, currency_pair
+    ) AS position,
     currency_pair, rate, pct_change
 FROM current_rows
 WHERE isfinite(pct_change) AND pct_change <> 0

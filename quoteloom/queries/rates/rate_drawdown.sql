@@ -1,5 +1,6 @@
 WITH days AS {{daily_rates}}, falls AS (
-    SELECT *, max(rate) OVER (PARTITION BY currency_pair ORDER BY rate_date) AS peak, 100 * ((peak - rate) / peak) AS fall
+    SELECT *, max(rate) OVER (PARTITION BY currency_pair ORDER BY rate_date) AS peak,
+        100 * ((peak - rate) / peak) AS fall
     FROM days
 ), troughs AS (
     FROM falls QUALIFY row_number() OVER (PARTITION BY currency_pair ORDER BY round(fall, 11) DESC, rate_date) = 1

@@ -34,7 +34,8 @@ def stamp_forex_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_crypto_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crypto documents that the ingest job would land."""
-    return responses.assemble_crypto_snapshots(read(spark, data_dir, SPOT_RESPONSES), read(spark, data_dir, FEED_SYMBOLS))
+    captured, symbols = read(spark, data_dir, SPOT_RESPONSES), read(spark, data_dir, FEED_SYMBOLS)
+    return responses.assemble_crypto_snapshots(captured, symbols)
 
 
 def land_raw_snapshots(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -120,4 +121,5 @@ def raw_recent_count(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def health_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The counts and latest times behind the health panel."""
-    return health.health_counts(*(read_or_empty(spark, data_dir, table) for table in (RAW_TICKS, PROCESSED_TICKS, RATES)), as_of)
+    tables = (read_or_empty(spark, data_dir, table) for table in (RAW_TICKS, PROCESSED_TICKS, RATES))
+    return health.health_counts(*tables, as_of)

@@ -60,7 +60,9 @@ def rate_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(RATES).select("id", *RATE_KEY, "rate").join(counts, "id")
 
 
-def coerce_numeric(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(imports.NUMBER_TYPES)) -> DataFrame:
+def coerce_numeric(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(imports.NUMBER_TYPES)
+) -> DataFrame:
     """The number columns of the imported lines as doubles, with a count of each line's unreadable values."""
     numbers = imports.coerce_numeric(read(spark, data_dir, RATE_IMPORTS), columns)
     return numbers.select("line_id", *(name for name in columns if name in numbers.columns), "bad_values")
@@ -78,6 +80,6 @@ def rate_import_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the import does for each of its keys, with the key's stored rows before and after."""
     store = rates_copy(spark, data_dir)
     planned = merge_imports(store, read(spark, data_dir, RATE_IMPORTS))
-    after = store.read(RATES).join(planned, RATE_KEY, "left_semi").groupBy(*RATE_KEY).agg(F.count("*").alias("rows_after"))
+    after = store.read(RATES).groupBy(*RATE_KEY).agg(F.count("*").alias("rows_after"))
     shown = planned.select(*RATE_KEY, "line_id", F.col("rate").alias("import_rate"), "stored_rows", "action")
     return shown.join(after, RATE_KEY, "left")

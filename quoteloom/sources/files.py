@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import json
+import time
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,13 @@ class Files:
         """Bytes in a file or under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def first_sizes(self, path: str, count: int) -> list[int]:
+        """The sizes of up to ``count`` files at or under a path, without listing the rest."""
+        listing, sizes = self._fs.listFiles(self._path(path), True), []
+        while len(sizes) < count and listing.hasNext():
+            sizes.append(listing.next().getLen())
+        return sizes
+
     def names(self, folder: str, prefix: str) -> list[str]:
         """The sorted names in a folder that start with ``prefix``."""
         listed = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
@@ -46,15 +54,16 @@ class Files:
         if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"another writer got to {target} first")
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
-    def modified_ms(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
-
     def set_modified_ms(self, path: str, millis: int) -> None:
         self._fs.setTimes(self._path(path), millis, -1)
 
+    def can_set_times(self, folder: str) -> bool:
+        """Whether ``set_modified_ms`` has any effect here; on an object store it has none."""
+        location, now = self._path(folder), time.time_ns() // 1_000_000 | 1
+        self._fs.mkdirs(location)
+        self._fs.setTimes(location, now, -1)
+        return self._fs.getFileStatus(location).getModificationTime() == now
+
 
 class OwnFolder:
     """A new folder made by this process. It is the only kind of path that the library ever removes."""

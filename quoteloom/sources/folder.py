@@ -6,7 +6,11 @@ from quoteloom.settings import BATCH_BYTES_PER_CORE
 from quoteloom.sources.files import Files
 from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.topic import stream_in_order, write_in_order
-from quoteloom.tables import Table
+from quoteloom.tables import RATE_IMPORTS, RAW_SNAPSHOTS, SPOT_RESPONSES, TICK_MESSAGES, Table
+
+_SLOW_TO_PARSE = (RATE_IMPORTS, RAW_SNAPSHOTS, SPOT_RESPONSES, TICK_MESSAGES)
+_LEAST_SPREAD_BYTES = 256 * 1024
+_SPLIT_BYTES = 8 * 1024 * 1024
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -21,12 +25,14 @@ class DataFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._files = Files(spark, self.root)
+        self._cores = spark.sparkContext.defaultParallelism
 
     def has(self, table: Table) -> bool:
-        return Files(self.spark, self.root).exists(self._path(table))
+        return self._files.exists(self._path(table))
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._path(table))
+        return self._spread(table, self.spark.read.schema(table.schema).parquet(self._path(table)))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """An absent table reads as empty, as on a new installation. Any other failure is raised."""
@@ -36,19 +42,25 @@ class DataFolder:
         """The table's files, present and future, in bounded micro-batches of no particular order."""
         reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", self._batch_bytes())
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        return self._spread(table, reader.parquet(f"{self.root}/{{{table.name}.parquet}}"))
 
     def replay(self, table: Table, order: list[str], min_batches: int = 2) -> DataFrame:
         """The table as a stream whose micro-batches follow ``order``, served from a sorted scratch copy."""
-        size = Files(self.spark, self.root).size(self._path(table))
-        batches = max(min_batches, size // self._batch_bytes() + 1)
-        cores = self.spark.sparkContext.defaultParallelism
-        copy = f"{scratch_folder(self.spark, 'replay')}/{table.name}"
-        stamp = write_in_order(self.read(table).repartitionByRange(batches * cores, *order), copy)
-        return stream_in_order(self.spark, copy, table, cores if stamp else None)
+        batches = max(min_batches, self._files.size(self._path(table)) // self._batch_bytes() + 1)
+        root = scratch_folder(self.spark, "replay")
+        write_in_order(self.read(table).repartitionByRange(batches * self._cores, *order), f"{root}/{table.name}")
+        return stream_in_order(self.spark, root, table.name, table, self._cores)
+
+    def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Share out a table that is slow to parse but too small for Spark to give every core a part of it."""
+        if table not in _SLOW_TO_PARSE or not self.has(table):
+            return rows
+        sizes = self._files.first_sizes(self._path(table), self._cores)
+        is_narrow = len(sizes) < self._cores and _LEAST_SPREAD_BYTES < sum(sizes) < _SPLIT_BYTES * self._cores
+        return rows.repartition(self._cores) if is_narrow else rows
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 
     def _batch_bytes(self) -> int:
-        return BATCH_BYTES_PER_CORE.get(self.spark) * self.spark.sparkContext.defaultParallelism
+        return BATCH_BYTES_PER_CORE.get(self.spark) * self._cores

@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.settings import BROADCAST_ROWS
 from quoteloom.sources.files import OwnFolder
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
@@ -57,12 +56,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage`` the rows, and take their ``count`` and any further aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in {"count": F.count("*"), **measures}.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+    """``stage`` the rows, and ``measure`` what was written."""
+    staged = stage(rows)
+    return staged, measure(staged, **measures)
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark counted rows for broadcast if they are few; otherwise Spark shuffles and splits skewed keys."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS.get(rows.sparkSession) else rows
+def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """The ``count`` of the rows and any further aggregates, by name."""
+    named = (value.alias(name) for name, value in measures.items())
+    return rows.agg(F.count("*").alias("count"), *named).first().asDict()

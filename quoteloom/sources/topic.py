@@ -30,27 +30,29 @@ class Topic(Protocol):
         """All messages from the earliest on; ``seq`` gives the order in which a key's messages came."""
 
 
-def write_in_order(ranges: DataFrame, folder: str, after_ms: int = 0) -> int | None:
+def write_in_order(ranges: DataFrame, folder: str, after_ms: int = 0) -> int:
     """Write range-partitioned rows so that a file stream, which goes by file age, meets them in order.
 
-    Returns the time given to the last file, or None on a file system that cannot set times.
+    Returns the time given to the last file.
     """
     ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
     files = Files(ranges.sparkSession, folder)
     names = sorted(files.names(folder, "part-"), key=lambda name: int(name.split("-")[1]))
-    stamp = max(after_ms, time.time_ns() // 1_000_000 - len(names))
-    for name in names:
-        stamp += 1
+    start = max(after_ms, time.time_ns() // 1_000_000 - len(names))
+    for stamp, name in enumerate(names, start + 1):
         files.set_modified_ms(f"{folder}/{name}", stamp)
-        if files.modified_ms(f"{folder}/{name}") != stamp:
-            return None
-    return stamp
+    return start + len(names)
 
 
-def stream_in_order(spark: SparkSession, path: str, table: Table, files_per_batch: int | None) -> DataFrame:
-    """Stream files oldest first. Without a limit, a micro-batch takes all there is, so age plays no part."""
+def stream_in_order(spark: SparkSession, root: str, folders: str, table: Table, files_per_batch: int) -> DataFrame:
+    """Stream the files of some folders under ``root``, oldest first.
+
+    Where file ages could not be set, each micro-batch takes all the files there are, so that none overtakes another.
+    """
     reader = spark.readStream.schema(table.schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    if Files(spark, root).can_set_times(f"{root}/_probe"):
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root}/{folders}")
 
 
 class FolderTopic:
@@ -78,14 +80,12 @@ class FolderTopic:
         )
         draft = f"{self.root}/draft-{uuid4().hex}"
         stamp = write_in_order(numbered.select(PUBLISHED.columns), draft, end["stamp"])
-        if stamp is None:
-            raise OSError(f"{self.root} cannot keep files in order; use a Kafka topic instead")
         next_seq = end["seq"] + self.files_per_batch * _IDS_PER_PARTITION
         self._files.write_json(f"{draft}/_end.json", {"seq": next_seq, "stamp": stamp})
         self._files.publish(draft, self._segment(batch_id))
 
     def stream(self) -> DataFrame:
-        return stream_in_order(self.spark, f"{self.root}/segment-*", PUBLISHED, self.files_per_batch)
+        return stream_in_order(self.spark, self.root, "segment-*", PUBLISHED, self.files_per_batch)
 
     def read(self) -> DataFrame:
         """Everything published so far."""

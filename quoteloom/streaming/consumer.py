@@ -5,8 +5,10 @@ a hot coin's whole batch through one task; ``live_means`` spreads it over the cl
 """
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,17 @@ from quoteloom.functions.text import is_too_long
 from quoteloom.functions.times import instant
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.messages import accepted_ticks, validate_ticks, without_valid_payloads
-from quoteloom.operators.rolling import live_means
-from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.operators.rolling import QUEUES, live_means
+from quoteloom.session import concurrently
+from quoteloom.sources.scratch import measure, stage
 from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import add_counts, start_job
 from quoteloom.tables import ENRICHED_TICKS, STORED_RAW_TICKS, Table
 
 log = logging.getLogger(__name__)
 
-_QUEUE_FIELDS = ("coin string", "clock timestamp", "ticks bigint", "price_sum decimal(38,6)")
-CONSUMER_QUEUES = Table("consumer_queues", _QUEUE_FIELDS)
-REPLAY_QUEUES = Table("replay_queues", _QUEUE_FIELDS)
+CONSUMER_QUEUES = replace(QUEUES, name="consumer_queues")
+REPLAY_QUEUES = replace(QUEUES, name="replay_queues")
 
 # Messages that reached neither tick table. A tick that was valid but could not be stored has no payload here.
 DROPPED_TICKS = Table(
@@ -46,6 +48,9 @@ REPLAYED_MEANS = Table(
     ),
 ).split_by("event_date", of="event_time")
 
+# A stored tick's id is its message's `seq`, moved past the ids of any ticks that the store was started with.
+_ID_OFFSET = "tick_id_offset"
+
 # A price too large to store still enters its queue. From this ceiling up, it overflows every mean alike.
 _QUEUED_PRICE = "decimal(28,6)"
 _PRICE_CEILING = Decimal(10**22 - 1)
@@ -62,26 +67,8 @@ def start_consumer(
 
     The store's notes keep the totals ``written_ticks``, ``rejected_ticks`` and ``unwritten_ticks``.
     """
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        checked, messages_seen = stage_measured(batch, rejected=F.count("reject_reason"))
-        price = F.coalesce(to_price(F.col("price_usd"), _QUEUED_PRICE), F.lit(_PRICE_CEILING))
-        ticks = accepted_ticks(checked).drop("received_at").withColumn("price_usd", price)
-        enriched = _advance_queues(change, CONSUMER_QUEUES, ticks, window).withColumn("reject_reason", _write_failure())
-        enriched, ticks_seen = stage_measured(enriched, unwritten=F.count("reject_reason"))
-        now = instant(datetime.now(UTC))
-        write_tick_tables(change, enriched.where(F.col("reject_reason").isNull()).withColumn("ingested_at", now))
-
-        rejected, unwritten = messages_seen["rejected"], ticks_seen["unwritten"]
-        if rejected or unwritten:
-            failures = enriched.select(F.col("id").alias("seq"), "reject_reason")
-            dropped = checked.unionByName(failures, allowMissingColumns=True).withColumn("dropped_at", now)
-            change.append(DROPPED_TICKS, dropped.where(F.col("reject_reason").isNotNull()))
-        written = ticks_seen["count"] - unwritten
-        add_counts(change, written_ticks=written, rejected_ticks=rejected, unwritten_ticks=unwritten)
-        log.info("wrote %d ticks, rejected %d and could not store %d", written, rejected, unwritten)
-
-    return start_job("consumer", without_valid_payloads(validate_ticks(messages, listed_coins)), store, apply, every)
+    validated = without_valid_payloads(validate_ticks(messages, listed_coins))
+    return start_job("consumer", validated, store, partial(_consume, window=window), every)
 
 
 def write_tick_tables(change: Change, enriched: DataFrame) -> None:
@@ -96,7 +83,10 @@ def adopt_ticks(store: Store, raw: DataFrame, window: timedelta = MEAN_WINDOW) -
     with store.change() as change:
         if change.has(STORED_RAW_TICKS):
             raise FileExistsError(f"{store.path(STORED_RAW_TICKS)} exists already")
-        write_tick_tables(change, stage(_advance_queues(change, CONSUMER_QUEUES, raw, window)))
+        means = live_means(raw, window=window)
+        write_tick_tables(change, means.ticks)
+        change.overwrite(CONSUMER_QUEUES, means.queues)
+        change.notes[_ID_OFFSET] = max(raw.agg(F.max("id")).first()[0] or 0, 0) + 1
 
 
 def start_mean_replay(
@@ -105,15 +95,47 @@ def start_mean_replay(
     """Give stored ticks, streamed in id order, the means that the live consumer saw."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(REPLAYED_MEANS, _advance_queues(change, REPLAY_QUEUES, batch, window))
+        means = live_means(batch, change.read(REPLAY_QUEUES), window)
+        concurrently(
+            store.spark,
+            partial(change.append, REPLAYED_MEANS, means.ticks),
+            partial(change.overwrite, REPLAY_QUEUES, means.queues),
+        )
 
     return start_job(REPLAYED_MEANS.name, ticks.select("id", "coin", "price_usd", "event_time"), store, apply, every)
 
 
-def _advance_queues(change: Change, queues: Table, ticks: DataFrame, window: timedelta) -> DataFrame:
-    means = live_means(ticks, change.read(queues), window)
-    change.overwrite(queues, means.queues)
-    return means.ticks
+def _consume(change: Change, validated: DataFrame, window: timedelta) -> None:
+    """Handle one micro-batch."""
+    checked, now = stage(validated), instant(datetime.now(UTC))
+    price = F.coalesce(to_price(F.col("price_usd"), _QUEUED_PRICE), F.lit(_PRICE_CEILING))
+    ticks = accepted_ticks(checked).drop("received_at").withColumn("price_usd", price)
+    means = live_means(ticks, change.read(CONSUMER_QUEUES), window)
+    enriched = means.ticks.withColumns({"reject_reason": _write_failure(), "ingested_at": now})
+    storable = enriched.where(F.col("reject_reason").isNull())
+    concurrently(
+        change.store.spark,
+        partial(write_tick_tables, change, storable.withColumn("id", F.col("id") + change.notes.get(_ID_OFFSET, 0))),
+        partial(change.overwrite, CONSUMER_QUEUES, means.queues),
+        partial(_report_dropped, change, checked, enriched, now),
+    )
+
+
+def _report_dropped(change: Change, checked: DataFrame, enriched: DataFrame, now: Column) -> None:
+    is_dropped = F.col("reject_reason").isNotNull()
+    rejected = checked.where(is_dropped).select("seq", "reject_reason", "payload")
+    valid = enriched.select(F.col("id").alias("seq"), "reject_reason", F.lit(True).alias("is_valid"))
+    outcomes = rejected.unionByName(valid, allowMissingColumns=True)
+    seen = measure(outcomes, valid=F.count("is_valid"), written=F.count_if(~is_dropped))
+    if seen["written"] < seen["count"]:
+        change.append(DROPPED_TICKS, outcomes.where(is_dropped).withColumn("dropped_at", now))
+    counts = {
+        "written_ticks": seen["written"],
+        "rejected_ticks": seen["count"] - seen["valid"],
+        "unwritten_ticks": seen["valid"] - seen["written"],
+    }
+    add_counts(change, **counts)
+    log.info("consumed a batch: %s", counts)
 
 
 def _write_failure() -> Column:

@@ -20,7 +20,14 @@ LIVE_QUOTES = Table(
 
 CURRENT_RATES = Table(
     "current_rates",
-    ("currency_pair string", "rate double", "rate_date date", "source string", "object_key string", "quotes_seen bigint"),
+    (
+        "currency_pair string",
+        "rate double",
+        "rate_date date",
+        "source string",
+        "object_key string",
+        "quotes_seen bigint",
+    ),
 )
 
 LIVE_TIMELINE = Table(

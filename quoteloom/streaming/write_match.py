@@ -24,7 +24,7 @@ TICK_WRITES = Table(
 ).split_by("written_date", of="written_at")
 
 WRITE_MATCHES = Table(
-    "write_matches", ("raw_id bigint", "processed_id bigint", "ingested_at timestamp", "delay_s double")
+    "write_matches", ("raw_id bigint", "processed_id bigint", "coin string", "ingested_at timestamp", "delay_s double")
 ).split_by("ingested_date", of="ingested_at")
 
 
@@ -40,7 +40,8 @@ def start_write_match(
         bounds = [F.timestamp_micros(F.lit(at)) for at in (first - micros(deadline), last + micros(deadline))]
         is_near = F.col("written_at").between(*bounds) & F.col("written_date").between(*map(utc_date, bounds))
         earlier = change.read(TICK_WRITES).where(is_near).drop("written_date").withColumn("is_new", F.lit(False))
-        change.append(WRITE_MATCHES, _new_matches(earlier.unionByName(batch.withColumn("is_new", F.lit(True))), deadline))
+        writes = earlier.unionByName(batch.withColumn("is_new", F.lit(True)))
+        change.append(WRITE_MATCHES, _new_matches(writes, deadline))
         change.append(TICK_WRITES, batch)
 
     both = _writes(raw, "ingested_at", is_raw=True).union(_writes(processed, "processed_at", is_raw=False))
@@ -51,7 +52,9 @@ def write_matches(store: Store) -> DataFrame:
     """Every match so far, and once each raw tick that has none."""
     snapshot = store.snapshot()
     raw = snapshot.read(TICK_WRITES).where("is_raw").select(F.col("id").alias("raw_id"), "coin")
-    return raw.join(snapshot.read(WRITE_MATCHES), "raw_id", "left").select("raw_id", "processed_id", "coin", "delay_s")
+    matches = snapshot.read(WRITE_MATCHES).select("raw_id", "processed_id", "coin", "delay_s")
+    unmatched = raw.join(matches.select("raw_id").distinct(), "raw_id", "left_anti")
+    return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _writes(ticks: DataFrame, written: str, is_raw: bool) -> DataFrame:
@@ -63,9 +66,10 @@ def _new_matches(writes: DataFrame, deadline: timedelta) -> DataFrame:
     """Matches with at least one new side. Joining by period too keeps far-apart repeats from being compared."""
     period = 4 * deadline
     write = F.struct("id", "written_at", "is_new")
-    reached = F.array(floor_time("written_at", period), floor_time(shifted("written_at", deadline), period))
-    raw = writes.where("is_raw").select(*TICK_KEY, write.alias("raw"), F.explode(F.array_distinct(reached)).alias("period"))
-    done = writes.where("NOT is_raw").select(*TICK_KEY, write.alias("done"), floor_time("written_at", period).alias("period"))
+    own_period = floor_time("written_at", period)
+    reached = F.explode(F.array_distinct(F.array(own_period, floor_time(shifted("written_at", deadline), period))))
+    raw = writes.where("is_raw").select(*TICK_KEY, write.alias("raw"), reached.alias("period"))
+    done = writes.where("NOT is_raw").select(*TICK_KEY, write.alias("done"), own_period.alias("period"))
     in_time = F.col("done.written_at").between(F.col("raw.written_at"), shifted("raw.written_at", deadline))
     return (
         raw.join(done, [*TICK_KEY, "period"])
@@ -73,6 +77,7 @@ def _new_matches(writes: DataFrame, deadline: timedelta) -> DataFrame:
         .select(
             F.col("raw.id").alias("raw_id"),
             F.col("done.id").alias("processed_id"),
+            "coin",
             F.col("raw.written_at").alias("ingested_at"),
             seconds_between("raw.written_at", "done.written_at").alias("delay_s"),
         )

@@ -63,7 +63,8 @@ def _amount(random: Random):
 
 
 def _damaged(random: Random, text: str) -> str:
-    return _usually(random, text, [text[:-1], text[: len(text) // 2], text + "}", f"[{text}]", f" {text}\n", "", "null"])
+    variants = [text[:-1], text[: len(text) // 2], text + "}", f"[{text}]", f" {text}\n", "", "null"]
+    return _usually(random, text, variants)
 
 
 def _later(random: Random, time: datetime | None, seconds: list) -> datetime | None:
@@ -78,7 +79,8 @@ def _raw_ticks(random: Random) -> list[dict]:
             units = level
             for _ in range(60 if coin == "BTC" else 35):
                 time += timedelta(seconds=_usually(random, random.choice([0, 5, 10, 15]), [60, 120, 125], 0.05))
-                units = _usually(random, units, [level, level + 1, level - 1, level * 101 // 100, level * 99 // 100], 0.3)
+                nearby = [level, level + 1, level - 1, level * 101 // 100, level * 99 // 100]
+                units = _usually(random, units, nearby, 0.3)
                 price = Decimal(_usually(random, units, [0, units * 3, units * 50], 0.04)).scaleb(-6)
                 stamp = time + timedelta(microseconds=_usually(random, 0, [-1, 1]))
                 arrival = time + timedelta(seconds=_usually(random, 0, [20, 90, 4000, -200]))
@@ -119,7 +121,8 @@ def _messages(random: Random, raw: list[dict]) -> list[dict]:
         )
         key = _usually(random, coin, [None, "rare"], 0.015)
         body = _usually(random, _damaged(random, text), [None, "ping", "ping", "ping"])
-        messages.append({"seq": tick["id"], "msg_key": key, "payload": body, "received_at": tick["ingested_at"] or time})
+        received = tick["ingested_at"] or time
+        messages.append({"seq": tick["id"], "msg_key": key, "payload": body, "received_at": received})
     return messages
 
 
@@ -145,7 +148,8 @@ def _rates(random: Random) -> list[dict]:
             ingested_at=_later(random, loaded, [0, 0, 5, 300, -120]),
             transformed_at=_later(random, loaded, [0, 0, 60, -60, 2 * 86_400]),
         )
-        rows.append({name: value if name == "id" else _usually(random, value, [None], 0.02) for name, value in row.items()})
+        with_holes = {name: _usually(random, value, [None], 0.02) for name, value in row.items() if name != "id"}
+        rows.append({**with_holes, "id": id})
     return rows
 
 
@@ -156,9 +160,12 @@ def _documents(random: Random) -> list[dict]:
             odd_dates = [str(day + timedelta(days=shift)) for shift in (-1, -1, -2, 1, 2)] + [ABSENT, None, "latest"]
             forex = {name: _amount(random) for name in [*currencies, f"x{feed}"]}
             stamp = _usually(random, f"{day}T08:00:00.5", [ABSENT, "never"])
+            rates = _usually(random, forex, [None, {}, ABSENT, [1]])
+            dated = _usually(random, str(day), odd_dates, 0.4)
+            amounts = {name: _amount(random) for name in coins}
             made = [
-                forex_document(day, _usually(random, forex, [None, {}, ABSENT, [1]]), feed, date=_usually(random, str(day), odd_dates, 0.4)),
-                crypto_document(day, {name: _amount(random) for name in coins}, feed, _ingested_at=stamp, date="2001-01-01"),
+                forex_document(day, rates, feed, date=dated),
+                crypto_document(day, amounts, feed, _ingested_at=stamp, date="2001-01-01"),
             ]
             documents += [{**one, "body": _damaged(random, one["body"])} for one in made if random.random() < 0.93]
     return documents
@@ -183,7 +190,8 @@ def _forex_responses(random: Random) -> list[dict]:
     for feed, (currencies, _) in FEEDS.items():
         for time in _fetch_times():
             rates = _usually(random, {name: _amount(random) for name in currencies}, [None, {}, "none"])
-            body = json.dumps({"date": random.choice(["2025-03-12", "2025-03-13"]), "rates": rates}, indent=feed % 2 or None)
+            content = {"date": random.choice(["2025-03-12", "2025-03-13"]), "rates": rates}
+            body = json.dumps(content, indent=feed % 2 or None)
             requests.append(({"feed_id": feed, "fetched_at": time}, body))
     return _responses(random, requests)
 
@@ -199,7 +207,8 @@ def _spot_responses(random: Random) -> list[dict]:
         {
             "poller": _usually(random, "stream", ["legacy", "other"]),
             "coin": random.choice(list(COINS)),
-            "fetched_at": datetime(2025, 3, 12, 13) + timedelta(seconds=random.randrange(0, 400, 5), microseconds=_usually(random, 0, [1])),
+            "fetched_at": datetime(2025, 3, 12, 13)
+            + timedelta(seconds=random.randrange(0, 400, 5), microseconds=_usually(random, 0, [1])),
         }
         for _ in range(250)
     ]
@@ -209,13 +218,16 @@ def _spot_responses(random: Random) -> list[dict]:
 
 def _imports(random: Random) -> list[dict]:
     def number() -> str | None:
-        odd = [None, "", " ", " NaN ", "inf", "-Infinity", "1,5", "5%", "1.2.3", "1e13", "999999999999.9999995", "-2", "0"]
+        odd = [None, "", " ", " NaN ", "inf", "-Infinity", "1,5", "5%", "1.2.3"]
+        odd += ["1e13", "999999999999.9999995", "-2", "0"]
         return _usually(random, random.choice(["1.5", " 2.0000005 ", "+.5", "3.", "1.25E1", "0.0000004"]), odd, 0.15)
 
     return [
         {
             "line_id": line,
-            "currency_pair": _usually(random, random.choice(["EUR/USD", "EUR/GBP", "EUR/CHF"]), [None, "é" * 20, "é" * 21]),
+            "currency_pair": _usually(
+                random, random.choice(["EUR/USD", "EUR/GBP", "EUR/CHF"]), [None, "é" * 20, "é" * 21]
+            ),
             "base": _usually(random, "EUR", [None, "x" * 11], 0.03),
             "quote": "USD",
             "rate": number(),

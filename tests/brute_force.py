@@ -66,7 +66,10 @@ def ewma(ticks: list[dict], half_life: timedelta = MINUTE) -> list[tuple]:
 
 
 def spike_free_prices(ticks: list[dict]) -> list[tuple]:
-    hours = grouped(priced(ticks), lambda tick: (tick["coin"], tick["event_time"].replace(minute=0, second=0, microsecond=0)))
+    def coin_and_hour(tick: dict) -> tuple:
+        return tick["coin"], tick["event_time"].replace(minute=0, second=0, microsecond=0)
+
+    hours = grouped(priced(ticks), coin_and_hour)
     results = []
     for key, hour in hours.items():
         left, removals = [Fraction(tick["price_usd"]) for tick in hour], -1
@@ -75,7 +78,8 @@ def spike_free_prices(ticks: list[dict]) -> list[tuple]:
             size, removals, mean = len(left), removals + 1, sum(left) / len(left)
             squares = sum((price - mean) ** 2 for price in left)
             left = [price for price in left if (price - mean) ** 2 * (size - 1) <= 16 * squares]
-        results.append((*key, len(hour), size, removals, rounded(min(left), 6), rounded(max(left), 6), rounded(mean, 6)))
+        prices = (rounded(price, 6) for price in (min(left), max(left), mean))
+        results.append((*key, len(hour), size, removals, *prices))
     return results
 
 

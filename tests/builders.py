@@ -70,7 +70,8 @@ def deliver(folder: Path, table: Table, rows: list[dict]) -> None:
 
 
 def tick(id: int, seconds: float, price, coin: str = "BTC", **others) -> dict:
-    return {"id": id, "coin": coin, "pair": f"{coin}/USD", "price_usd": exact(price), "event_time": at(seconds), **others}
+    known = {"id": id, "coin": coin, "pair": f"{coin}/USD", "price_usd": exact(price), "event_time": at(seconds)}
+    return {**known, **others}
 
 
 def rate(id: int, pair: str, day: date | None, value, **others) -> dict:
@@ -109,7 +110,8 @@ def forex_document(day: date, rates, feed_id: int = 1, **members) -> dict:
 
 def crypto_document(day: date, amounts: dict, feed_id: int = 1, **members) -> dict:
     rates = {coin: {"amount": amount} for coin, amount in amounts.items()}
-    return document("coinbase", day, json_text(**{"rates": rates, "_ingested_at": f"{day}T08:00:00", **members}), feed_id)
+    body = json_text(**{"rates": rates, "_ingested_at": f"{day}T08:00:00", **members})
+    return document("coinbase", day, body, feed_id)
 
 
 def payload(seconds: float = 0, price=100.0, **members) -> str:

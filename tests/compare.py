@@ -22,14 +22,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns), strict=True)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
+) -> None:
     """Doubles may differ in their last digits. Everything else, NaN and null included, must be equal."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
     wanted = [tuple(map(plain, row)) for row in expected]
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     wrong = [(left, right) for left, right in zip(found, wanted) if not _same_row(left, right)]
-    assert not wrong and len(found) == len(wanted), f"{len(found)} rows for {len(wanted)}; {len(wrong)} differ: {wrong[:3]}"
+    summary = f"{len(found)} rows for {len(wanted)}; {len(wrong)} differ: {wrong[:3]}"
+    assert not wrong and len(found) == len(wanted), summary
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -22,7 +22,7 @@ def run(spark, awkward_dir, tmp_path):
 
 
 def test_the_daily_commands(spark, run, tmp_path):
-    assert run("adopt --data @data --rates @rates") == 0
+    assert run("adopt --source @data --rates @rates") == 0
     assert run("load --data @data --landing @landing --rates @rates --day 2025-03-13") == 1
     for line in (
         "daily --data @data --landing @landing --rates @rates --day 2025-03-13 --retry-delay 0",
@@ -55,7 +55,8 @@ def test_the_live_commands(spark, run, awkward_dir, tmp_path):
         assert run(line) == 0
     board = f"SELECT coin, price_usd, vwap_1min FROM ({sql_for('spot_to_live_board')})"
     columns, expected = run_sql(awkward_dir, board)
-    assert_same_rows(read_view(Store(spark, tmp_path / "serving").snapshot(), "stream_snapshot").select(columns), expected)
+    served = read_view(Store(spark, tmp_path / "serving").snapshot(), "stream_snapshot")
+    assert_same_rows(served.select(columns), expected)
     assert Store(spark, tmp_path / "warehouse").read(TICK_ARCHIVE).count() > 0
 
 

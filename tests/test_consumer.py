@@ -87,7 +87,7 @@ def test_a_stop_between_the_two_writes_shows_in_neither_table(store, consume):
 
 def test_the_consumer_carries_on_from_adopted_ticks_with_its_own_window(spark, store, consume):
     window = timedelta(seconds=10)
-    adopt_ticks(store, frame(spark, RAW_TICKS, [tick(1, 0, 10), tick(2, 5, 20)]), window)
+    adopt_ticks(store, frame(spark, RAW_TICKS, [tick(1, 0, 10), tick(500, 5, 20)]), window)
     consume(payload(11, 40), window=window)
     assert means(store) == [None, exact(15), exact(30)]
 

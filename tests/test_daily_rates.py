@@ -127,7 +127,8 @@ def test_a_rerun_replaces_its_own_date_but_adds_older_rates_again(spark, landing
 
 def test_a_load_stamps_new_rows_and_reports_those_that_overflow(spark, landing, store):
     adopt_rates(store, frame(spark, RATES, [rate(500, "BTC/USD", on(-1), 0.000001), rate(9, "OLD/USD", DAY, 1)]))
-    landing.land(documents(spark, forex_document(DAY, {"USD": 1e12, "CHF": 1.0000005}), crypto_document(DAY, {"BTC": 5})))
+    landed = forex_document(DAY, {"USD": 1e12, "CHF": 1.0000005}), crypto_document(DAY, {"BTC": 5})
+    landing.land(documents(spark, *landed))
     report = load_day(landing, store, formulas(spark), DAY, now=START)
     assert (report.inserted_rows, report.rejected_rows) == (1, 2)
     today = store.read(RATES, [DAY]).select(F.col("id") > 500, "currency_pair", "rate", "transformed_at")
@@ -172,7 +173,9 @@ def tangled_backlog(seed: int) -> tuple[list[dict], list[dict], list[date]]:
             amounts = {f"C{number}": random.choice(values) for number in random.sample(range(16), 12)}
             landed += [forex_document(day, euro, feed, date=str(dated)), crypto_document(day, amounts, feed)]
     pairs = ["EUR/USD", "GBP/USD", *(f"C{number}/USD" for number in range(8))]
-    stored = [rate(id, random.choice(pairs), on(random.randint(-1, 4)), random.choice([0, 1, 1, 0.00001])) for id in range(80)]
+    stored = [
+        rate(id, random.choice(pairs), on(random.randint(-1, 4)), random.choice([0, 1, 1, 0.00001])) for id in range(80)
+    ]
     return landed, stored, days
 
 
@@ -211,7 +214,8 @@ def test_the_catch_up_query_lists_each_distinct_row_with_its_run(spark, tmp_path
 
 
 def test_an_upsert_adds_no_copies_and_rewrites_no_other_date(spark, store):
-    adopt_rates(store, frame(spark, RATES, [rate(1, "EUR/USD", on(-1), 1), *(rate(id, "EUR/USD", DAY, 3) for id in (2, 3))]))
+    stored = [rate(1, "EUR/USD", on(-1), 1), rate(2, "EUR/USD", DAY, 3), rate(3, "EUR/USD", DAY, 3)]
+    adopt_rates(store, frame(spark, RATES, stored))
     untouched = store.read(RATES, [on(-1)]).inputFiles()
     for _ in range(2):
         upsert_archive(store, documents(spark, *usual_day(on(1), dated=DAY)), formulas(spark))
@@ -227,10 +231,12 @@ def test_the_daily_run_retries_only_the_failed_stage(spark, awkward_dir, landing
 
     def flaky_load(landing, store, *others):
         attempts.append(landing.store.snapshot().version)
-        return daily_load.load_day(landing, StoppingStore(store, RATES) if len(attempts) <= failures else store, *others)
+        target = StoppingStore(store, RATES) if len(attempts) <= failures else store
+        return daily_load.load_day(landing, target, *others)
 
     def run():
-        return daily_run.run_day(DataFolder(spark, awkward_dir), landing, store, date(2025, 3, 13), retry_delay=timedelta(0))
+        inputs = DataFolder(spark, awkward_dir)
+        return daily_run.run_day(inputs, landing, store, date(2025, 3, 13), retry_delay=timedelta(0))
 
     monkeypatch.setattr(daily_run, "load_day", flaky_load)
     if failures > 2:

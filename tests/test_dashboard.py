@@ -33,8 +33,9 @@ def ticks(spark) -> StoredTicks:
 
 
 def test_the_monitor_leaves_out_the_first_instant_of_a_lookback(ticks, caplog):
-    with caplog.at_level(logging.INFO, "quoteloom"):
-        assert rows_of(check_stream(ticks, NOW)) == [("stalled", 0, 2, 2)]
+    assert rows_of(check_stream(ticks, NOW).verdict) == [("stalled", 0, 2, 2)]
+    with caplog.at_level(logging.INFO, "quoteloom"), pytest.raises(StreamUnhealthyError, match="stalled"):
+        require_healthy(ticks, NOW)
     assert "BTC had 1 ticks at a mean price of 102.00" in caplog.messages
 
 
@@ -75,7 +76,8 @@ def test_an_absent_table_gives_an_empty_view_with_the_usual_columns(spark, tmp_p
 
 
 def test_views_of_the_consumers_table_serve_the_means_that_it_stored(spark, store):
-    adopt_ticks(store, frame(spark, RAW_TICKS, [tick(1, 200, 120), tick(2, 100, 90), tick(3, 210, 123), tick(4, 0, 1, "ETH")]))
+    arrivals = [tick(1, 200, 120), tick(2, 100, 90), tick(3, 210, 123), tick(4, 0, 1, "ETH")]
+    adopt_ticks(store, frame(spark, RAW_TICKS, arrivals))
     enriched = store.read(ENRICHED_TICKS)
     assert rows_of(tick_views.stream_snapshot(enriched, limit=1), "id", "vwap_1min") == [(3, exact(111))]
     assert rows_of(tick_views.stream_timeseries(enriched, NOW), "vwap_1min") == [(exact(105),), (None,), (exact(111),)]

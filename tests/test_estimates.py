@@ -18,7 +18,8 @@ def crowded_dir(spark, awkward_rows, tmp_path_factory) -> str:
     many = [tick(id, id / 50, 100 + id**2 % 997, processed_at=at(id / 50 + id**2 % 9_973 / 99)) for id in numbers]
     repeating = [message(seq, f"text {seq % 41_000}") for seq in numbers]
     extra = {RAW_TICKS: many, PROCESSED_TICKS: many, TICK_MESSAGES: repeating}
-    return write_folder(tmp_path_factory.mktemp("crowded"), {table: awkward_rows[table] + rows for table, rows in extra.items()})
+    tables = {table: awkward_rows[table] + rows for table, rows in extra.items()}
+    return write_folder(tmp_path_factory.mktemp("crowded"), tables)
 
 
 def assert_quantiles(estimates, sorted_values: list[tuple]) -> None:
@@ -52,6 +53,7 @@ def test_distinct_payloads(spark, crowded_dir):
         WHERE payload IS NOT NULL
         GROUP BY grain, date_trunc(unit, received_at)"""
     found = sorted(rows_of(monitoring.distinct_payload_rollup(spark, crowded_dir)))
-    for (*period, estimate), (*exact_period, distinct) in zip(found, sorted(run_sql(crowded_dir, counts)[1]), strict=True):
+    exact = sorted(run_sql(crowded_dir, counts)[1])
+    for (*period, estimate), (*exact_period, distinct) in zip(found, exact, strict=True):
         assert period == exact_period
         assert abs(estimate - distinct) <= max(0.05 * distinct, 3) and estimate <= period[-1]

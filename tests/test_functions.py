@@ -23,7 +23,8 @@ def assert_maps(spark, kind: str, function, expected: dict) -> None:
 def test_timestamps_are_read_in_every_iso_form_and_no_other(spark):
     refused = [
         *("junk", "", "2024", "08:00:00", "2024-1-5", "2024-02-30", "0000-01-01", "2024-01-15Z", " 2024-01-15"),
-        *(f"2024-01-15T{rest}" for rest in ("08:00", "24:00:00", "08:00:60", "08:00:00.", "08:00:00\n", "08:00:00+0200")),
+        *(f"2024-01-15T{time}" for time in ("08:00", "24:00:00", "08:00:60", "08:00:00.", "08:00:00\n")),
+        "2024-01-15T08:00:00+0200",
         "2024-01-15T08:00:00+xx:yy",
     ]
     read = {
@@ -52,7 +53,9 @@ def test_time_arithmetic_is_in_utc_through_daylight_saving_and_before_1970(spark
         times.ceil_time("value", times.HOUR),
     )
     hours = [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]
-    expected = [(time, time, time.date(), time.isoformat(), hour, hour + times.HOUR) for time, hour in zip(moments, hours)]
+    expected = [
+        (time, time, time.date(), time.isoformat(), hour, hour + times.HOUR) for time, hour in zip(moments, hours)
+    ]
     assert_same_rows(worked_out, expected)
 
 
@@ -126,10 +129,11 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark):
     # A made-up message, corrupted at random on purpose.
     sound = '{"a": 12.5, "n": {"x": [1, null, "}"], "y": NaN}, "b": "t\\"u", "z": [{}, true]}'
     random = Random(2)
-    texts = {sound, f"{sound} {sound}", f"{sound},{sound}", f"{sound}]", f"{sound},null", f"[{sound}]", "{'a': 1}", "{}"}
+    texts = {sound + tail for tail in ("", f" {sound}", f",{sound}", "]", ",null")} | {f"[{sound}]", "{'a': 1}", "{}"}
     while len(texts) < 4_000:
         cut = random.randrange(len(sound) + 1)
-        texts.add(sound[:cut] + random.choice(["", *'{}[]",: \n0.e-x\\']) + sound[cut + random.choice([0, 1, 2, 7, 99]) :])
+        inserted, removed = random.choice(["", *'{}[]",: \n0.e-x\\']), random.choice([0, 1, 2, 7, 99])
+        texts.add(sound[:cut] + inserted + sound[cut + removed :])
 
     def without_repeated_keys(members: list[tuple]) -> dict:
         if len(dict(members)) < len(members):

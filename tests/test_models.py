@@ -1,7 +1,6 @@
 """The models beat their baselines on held-out rows and never look ahead."""
 
 import math
-from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
 from statistics import fmean, median
@@ -27,7 +26,10 @@ EXAMPLES = f"""
     QUALIFY lead(price_usd) OVER in_order <> price_usd
         AND epoch_us(lead(event_time) OVER in_order) - epoch_us(event_time) BETWEEN 1 AND 60000000"""
 
-MOVES = f"""SELECT currency_pair, rate_date, 100 * abs(log_return) AS size FROM ({sql_for("daily_returns")}) WHERE size >= 0"""
+MOVES = f"""
+    SELECT currency_pair, rate_date, 100 * abs(log_return) AS size
+    FROM ({sql_for("daily_returns")})
+    WHERE log_return IS NOT NULL"""
 
 
 @pytest.fixture(params=["export_dir", "awkward_dir"])
@@ -47,7 +49,8 @@ def test_the_next_move_is_scored_for_every_later_example_and_beats_the_base_rate
     assert all(0 <= p_up <= 1 for _, _, p_up in scored)
     if len(scored) >= 1_000:
         base_rate = fmean(went_up for _, went_up, is_known, _ in examples if is_known)
-        assert fmean((p_up - up) ** 2 for _, up, p_up in scored) <= 0.97 * fmean((base_rate - up) ** 2 for _, up, _ in scored)
+        error = fmean((p_up - went_up) ** 2 for _, went_up, p_up in scored)
+        assert error <= 0.97 * fmean((base_rate - went_up) ** 2 for _, went_up, _ in scored)
 
 
 def test_a_next_move_score_does_not_depend_on_later_prices(spark):
@@ -69,7 +72,8 @@ def test_every_later_move_is_forecast_and_beats_the_median(spark, data_dir):
     assert all(0 <= forecast < math.inf for *_, forecast in found)
     if len(found) >= 1_000:
         usual = median(size for _, day, size in moves if day < RATE_CUTOFF)
-        assert fmean(abs(forecast - size) for *_, size, forecast in found) <= 0.95 * fmean(abs(usual - row[2]) for row in found)
+        error = fmean(abs(forecast - size) for *_, size, forecast in found)
+        assert error <= 0.95 * fmean(abs(usual - size) for *_, size, _ in found)
 
 
 def test_a_forecast_does_not_depend_on_the_move_that_it_predicts(spark):
@@ -123,7 +127,10 @@ def test_anomalies_are_judged_by_each_coins_own_history(spark, tmp_path):
         return round(100 + random.uniform(-1, 1) * noise[coin], 6)
 
     past = [(step, coin) for step in range(300) for coin in ("CALM", "WILD")]
-    history = [tick(id, 10 * step, 900 if step == 77 else price(coin), coin, ingested_at=at(10 * step + 1)) for id, (step, coin) in enumerate(past)]
+    history = [
+        tick(id, 10 * step, 900 if step == 77 else price(coin), coin, ingested_at=at(10 * step + 1))
+        for id, (step, coin) in enumerate(past)
+    ]
 
     messages = [message(-1, "ping")]
     for seq, (step, coin) in enumerate((step, coin) for step in range(400, 500) for coin in noise):

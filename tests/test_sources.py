@@ -7,10 +7,13 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from quoteloom.settings import BATCH_BYTES_PER_CORE
 from quoteloom.sources import scratch
+from quoteloom.sources.database import Database
+from quoteloom.sources.files import Files
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.store import UNDATED, Store
 from quoteloom.sources.topic import PUBLISHED, FolderTopic, from_kafka_records, to_kafka_records
@@ -31,7 +34,11 @@ def ids(rows) -> list[int]:
 
 def batches_of(stream, column: str, checkpoint: Path) -> list[list]:
     seen = []
-    writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(sorted(row[column] for row in batch.collect())))
+
+    def record(batch, _batch_id: int) -> None:
+        seen.append(sorted(row[column] for row in batch.collect()))
+
+    writer = stream.writeStream.foreachBatch(record)
     writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start().awaitTermination()
     return seen
 
@@ -91,7 +98,8 @@ def test_a_scattered_day_is_merged_once_it_goes_quiet(spark, store, monkeypatch)
 def test_a_filter_on_the_day_prunes_folders(spark, store):
     with store.change() as change:
         change.append(RATES, rates(spark, (1, on(0)), (2, on(1))))
-    scan = store.read(RATES).where(F.col("rate_date") == on(1))._jdf.queryExecution().executedPlan().collectLeaves().head()
+    one_day = store.read(RATES).where(F.col("rate_date") == on(1))
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert "rate_date" in scan.metadata().apply("PartitionFilters")
 
 
@@ -150,6 +158,25 @@ def test_a_replay_comes_in_order_and_in_bounded_batches(spark, awkward_dir, awkw
     assert len(batches) > 2 and sum(batches, []) == sorted(row["id"] for row in awkward_rows[RAW_TICKS])
 
 
+def test_a_replay_is_one_batch_where_file_ages_cannot_be_set(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "can_set_times", lambda *_: False)
+    assert len(batches_of(DataFolder(spark, awkward_dir).replay(RAW_TICKS, ["id"]), "id", tmp_path)) == 1
+
+
+@pytest.mark.parametrize(("bounds", "ranges"), [("5, 9", (5, 10, 16)), ("NULL, NULL", (None, None, None))])
+def test_a_database_table_is_requested_in_ranges_of_its_ids(spark, monkeypatch, bounds, ranges):
+    requests = []
+
+    def answer(_reader, _url, table, **options):
+        requests.append(options)
+        return rates(spark, (5, on(0))) if table == RATES.name else spark.sql(f"SELECT {bounds}")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    assert ids(Database(spark, "jdbc:made-up").read(RATES)) == [5]
+    assert tuple(map(requests[-1].get, ["lowerBound", "upperBound", "numPartitions"])) == ranges
+    assert "prev_rate double" in requests[-1]["properties"]["customSchema"]
+
+
 def test_only_an_absent_table_reads_as_empty(spark, tmp_path):
     folder = DataFolder(spark, tmp_path)
     assert folder.read_or_empty(RATES).count() == 0
@@ -176,4 +203,5 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert scratch.shared_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
+    assert scratch.shared_root(configured) == "/shared"

@@ -17,7 +17,11 @@ from tests.builders import DAY, INF, NAN, START, at, column, exact, forex_docume
 from tests.compare import assert_same_rows, rows_of
 
 # Three days of legs. The yen is missing on the last, and only the middle day knows its previous rates.
-LEGS = {-4: {"USD": 1.0, "GBP": 0.8, "JPY": 160.0}, -3: {"USD": 1.2, "GBP": 0.8, "JPY": 150.0}, 0: {"USD": 1.08, "GBP": 0.9}}
+LEGS = {
+    -4: {"USD": 1.0, "GBP": 0.8, "JPY": 160.0},
+    -3: {"USD": 1.2, "GBP": 0.8, "JPY": 150.0},
+    0: {"USD": 1.08, "GBP": 0.9},
+}
 
 
 @pytest.fixture
@@ -62,7 +66,8 @@ def test_a_repair_is_all_or_nothing_and_a_second_one_changes_nothing(spark, stor
 
     assert repair_rates(store, formulas(spark), now=START) == RepairReport(5, 5, DAY)
     added = store.read(RATES).where("id >= 8").select("currency_pair", "pct_change", "ingested_at", "transformed_at")
-    changes = [("GBP/USD", None, 0), ("GBP/USD", 20.0, 3), ("GBP/USD", None, 6), ("USD/JPY", None, 0), ("USD/JPY", -21.875, 3)]
+    changes = [("GBP/USD", None, 0), ("GBP/USD", 20.0, 3), ("GBP/USD", None, 6)]
+    changes += [("USD/JPY", None, 0), ("USD/JPY", -21.875, 3)]
     assert_same_rows(added, [(pair, change, at(dollar_leg), START) for pair, change, dollar_leg in changes])
 
     version = store.snapshot().version
@@ -135,6 +140,10 @@ def test_of_two_equal_drawdowns_the_earlier_counts(spark):
 
 
 def test_a_drift_of_exactly_the_tolerance_is_not_reported(spark):
-    quotes = [(day, pair, value) for day, own in enumerate([1.1011, 1.101101]) for pair, value in [("GBP/USD", own), ("EUR/USD", 0.33), ("EUR/GBP", 0.3)]]
+    quotes = [
+        (day, pair, value)
+        for day, own in enumerate([1.1011, 1.101101])
+        for pair, value in [("GBP/USD", own), ("EUR/USD", 0.33), ("EUR/GBP", 0.3)]
+    ]
     rates = frame(spark, RATES, [rate(id, pair, on(day), value) for id, (day, pair, value) in enumerate(quotes)])
     assert rows_of(rate_quality.cross_rate_drift(rates, formulas(spark)), "rate_date") == [(on(1),)]

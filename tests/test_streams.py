@@ -32,7 +32,9 @@ class Job(NamedTuple):
 
 JOBS = {
     "tick_dedup_stream": Job(dedup.start_dedup, [TICK_MESSAGES], dedup.FORWARDED, "seq"),
-    "tick_quarantine_stream": Job(quarantine.start_quarantine, [TICK_MESSAGES], quarantine.outcome_shares, needs_coins=True),
+    "tick_quarantine_stream": Job(
+        quarantine.start_quarantine, [TICK_MESSAGES], quarantine.outcome_shares, needs_coins=True
+    ),
     "tick_candles_stream": Job(candles.start_candles, [TICK_MESSAGES], candles.live_candles, needs_coins=True),
     "rolling_vwap_stream": Job(consumer.start_mean_replay, [RAW_TICKS], consumer.REPLAYED_MEANS, "id"),
     "live_quote_upsert_stream": Job(summaries.start_live_quotes, [RAW_TICKS], summaries.LIVE_QUOTES),
@@ -40,7 +42,9 @@ JOBS = {
     "ops_timeline_stream": Job(summaries.start_timeline, [PROCESSED_TICKS], summaries.LIVE_TIMELINE),
     "recent_stats_stream": Job(summaries.start_sliding_stats, [PROCESSED_TICKS], summaries.SLIDING_STATS),
     "tick_sessions_stream": Job(sessions.start_sessions, [RAW_TICKS], sessions.sessions),
-    "tick_write_match_stream": Job(write_match.start_write_match, [RAW_TICKS, PROCESSED_TICKS], write_match.write_matches),
+    "tick_write_match_stream": Job(
+        write_match.start_write_match, [RAW_TICKS, PROCESSED_TICKS], write_match.write_matches
+    ),
 }
 
 
@@ -71,8 +75,9 @@ def test_a_job_run_in_parts_gives_the_result_of_its_sql(spark, awkward_rows, awk
     columns, expected = run_sql(awkward_dir, sql_for(name))
     assert_same_rows(run_in_parts(spark, JOBS[name], awkward_rows, store, tmp_path).select(columns), expected)
     if name == "tick_quarantine_stream":
-        rejected = f"SELECT seq, payload, reject_reason FROM tick_messages JOIN ({sql_for('validate_ticks')}) USING (seq)"
-        columns, expected = run_sql(awkward_dir, f"{rejected} WHERE reject_reason IS NOT NULL")
+        rejected = f"""SELECT seq, payload, reject_reason
+            FROM tick_messages JOIN ({sql_for("validate_ticks")}) USING (seq) WHERE reject_reason IS NOT NULL"""
+        columns, expected = run_sql(awkward_dir, rejected)
         assert_same_rows(store.read(quarantine.QUARANTINE).select(columns), expected)
 
 
@@ -103,7 +108,8 @@ def test_a_late_tick_unites_two_sessions_across_midnight(spark, store, tmp_path)
 
 def test_current_rates_follow_a_landing_zone_and_an_older_document_overwrites_nothing(spark, landing, store):
     # The second document is unreadable on purpose.
-    for landed in (crypto_document(DAY, {"BTC": 2}), document("frankfurter", DAY, "{"), crypto_document(on(-1), {"BTC": 1})):
+    arrivals = crypto_document(DAY, {"BTC": 2}), document("frankfurter", DAY, "{"), crypto_document(on(-1), {"BTC": 1})
+    for landed in arrivals:
         landing.land(frame(spark, RAW_SNAPSHOTS, [landed]))
         summaries.start_current_rates(landing.stream(), store).awaitTermination()
     assert rows_of(store.read(summaries.CURRENT_RATES), "rate", "rate_date", "quotes_seen") == [(2.0, DAY, 2)]

@@ -19,6 +19,8 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 # Seconds and prices in order of arrival: a tick exactly a minute old, two at one instant, a gap, a late one.
 ARRIVALS = [(0, 100), (10, 102), (60, 104), (61, 106), (61, 110), (200, 120), (100, 90), (210, 123)]
 
+STEP_AND_PRICE = st.tuples(st.integers(0, 12), st.integers(0, 3))
+
 
 def series(points, coin: str = "BTC", first_id: int = 0) -> list[dict]:
     return [tick(id, seconds, price, coin) for id, (seconds, price) in enumerate(points, first_id)]
@@ -38,7 +40,7 @@ def test_event_time_and_arrival_order_differ_only_from_the_late_tick_on(spark, e
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 3)), min_size=6, max_size=25), min_size=4, max_size=8))
+@given(st.lists(st.lists(STEP_AND_PRICE, min_size=6, max_size=25), min_size=4, max_size=8))
 def test_live_means_equal_a_queue_in_any_order_of_arrival(spark, as_if_large, coins):
     rows = [
         row
@@ -61,7 +63,8 @@ def test_ewma_equals_the_recurrence(spark, awkward_dir, awkward_rows, either_siz
 
 def test_ewma_carries_on_over_thousands_of_half_lives(spark, either_size):
     random, half_life = Random(3), timedelta(seconds=1)
-    rows = series((random.choice([random.randrange(3_000), 5_000]), random.choice([0.000001, 3, 7e11])) for _ in range(900))
+    times = [random.choice([random.randrange(3_000), 5_000]) for _ in range(900)]
+    rows = series((seconds, random.choice([0.000001, 3, 7e11])) for seconds in times)
     found = dict(rows_of(smoothing.ewma(frame(spark, RAW_TICKS, rows), half_life), "id", "ewma"))
     assert found == pytest.approx(dict(brute_force.ewma(rows, half_life)), rel=1e-9, abs=0)
 
@@ -80,7 +83,8 @@ def test_spikes_are_removed_as_a_loop_removes_them(spark, awkward_rows, tmp_path
 
 
 def test_correlation_does_not_depend_on_the_tiles(spark, awkward_dir, awkward_rows):
-    tiled = correlation.coin_correlation(frame(spark, RAW_TICKS, awkward_rows[RAW_TICKS]), coins_per_tile=2, minutes_per_tile=4)
+    ticks = frame(spark, RAW_TICKS, awkward_rows[RAW_TICKS])
+    tiled = correlation.coin_correlation(ticks, coins_per_tile=2, minutes_per_tile=4)
     assert_same_rows(tiled, run_sql(awkward_dir, sql_for("coin_correlation"))[1])
 
 
@@ -92,12 +96,13 @@ def test_a_hold_is_capped_and_split_at_the_hour(spark):
 def test_a_stuck_run_spans_many_slices_and_any_other_price_ends_it(spark, either_size):
     points = [(second, 5) for second in range(300)] + [(299, 6), (299, 5), (358, 5), (479, 5), (599, 5)]
     runs = tick_quality.stuck_price_runs(frame(spark, RAW_TICKS, series(points)))
-    assert_same_rows(runs.select("first_id", "run_start", "run_end", "ticks"), [(0, at(0), at(299), 300), (303, at(479), at(599), 2)])
+    expected = [(0, at(0), at(299), 300), (303, at(479), at(599), 2)]
+    assert_same_rows(runs.select("first_id", "run_start", "run_end", "ticks"), expected)
 
 
 def test_a_tick_never_sees_a_euro_rate_that_was_loaded_later(spark, either_size):
     loads = [(DAY, 2, 10), (on(-1), 9, 20), (DAY, 4, 30), (DAY, 5, 30), (on(1), 0, 35)]
-    rates = [rate(id, "EUR/USD", day, value, transformed_at=at(seconds)) for id, (day, value, seconds) in enumerate(loads)]
+    rates = [rate(id, "EUR/USD", day, value, transformed_at=at(time)) for id, (day, value, time) in enumerate(loads)]
     ticks = frame(spark, RAW_TICKS, series((seconds, 100) for seconds in (9, 10, 25, 30, 99)))
     priced = repricing.ticks_in_euro(ticks, frame(spark, RATES, rates)).orderBy("id")
     assert rows_of(priced, "price_eur") == [(None,), (50.0,), (50.0,), (20.0,), (20.0,)]
@@ -107,6 +112,7 @@ def test_the_archive_rewrites_only_touched_dates_and_a_repeated_load_changes_not
     archive_ticks(store, frame(spark, RAW_TICKS, [tick(5, 0, 1), tick(6, 86_400, 1)]))
     next_day = store.read(TICK_ARCHIVE, [on(1)]).inputFiles()
     for _ in range(2):
-        archive_ticks(store, frame(spark, RAW_TICKS, [tick(2, 0, 1, source="earlier copy"), tick(7, 1, 1), tick(8, 1, 1)]))
+        late = [tick(2, 0, 1, source="earlier copy"), tick(7, 1, 1), tick(8, 1, 1)]
+        archive_ticks(store, frame(spark, RAW_TICKS, late))
         assert_same_rows(store.read(TICK_ARCHIVE).select("id", "source"), [(2, "earlier copy"), (6, None), (7, None)])
     assert store.read(TICK_ARCHIVE, [on(1)]).inputFiles() == next_day
