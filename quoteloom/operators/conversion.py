@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.rate_views import RECENCY
-from quoteloom.settings import LINKS_PER_TASK
+from quoteloom.settings import PYTHON_TASK_ROWS
 from quoteloom.sources.scratch import stage, stage_measured
 
 _PATH_SCHEMA = "symbol string, hops int, via string, usd_value double"
@@ -36,7 +36,7 @@ def usd_conversion_paths(rates: DataFrame) -> DataFrame:
         width = seen["count"]
         reached.append(frontier)
         links, seen = stage_measured(links.join(frontier, "symbol", "left_anti"))
-        if 0 < width <= previous_width and seen["count"] <= LINKS_PER_TASK.get(spark):
+        if 0 < width <= previous_width and seen["count"] <= PYTHON_TASK_ROWS.get(spark):
             reached.append(_remaining_hops(links, frontier))
             break
     return all_links.select("symbol").distinct().join(reduce(DataFrame.union, reached), "symbol", "left")
@@ -105,7 +105,7 @@ def _components(links: DataFrame) -> DataFrame:
     connect. A symbol that lands in several shards links the roots it got there, and those links are the
     next pass's graph. Roots are drawn by a fresh hash, so even a long chain shrinks by a steady share.
     """
-    per_task = LINKS_PER_TASK.get(links.sparkSession)
+    per_task = PYTHON_TASK_ROWS.get(links.sparkSession)
     passes = []
     for attempt in count():
         links, seen = stage_measured(links)

@@ -13,6 +13,7 @@ from quoteloom.operators.documents import DOCUMENT_COLUMNS, RATE_COLUMNS
 from quoteloom.operators.joins import prefilter
 from quoteloom.operators.slices import Slices, running_sum
 from quoteloom.settings import ROWS_PER_SLICE
+from quoteloom.sources.scratch import stage
 
 SERVED_COLUMNS = ["currency_pair", "base", "quote", "rate", "prev_rate", "pct_change", "rate_date", "source"]
 
@@ -69,9 +70,10 @@ def derived_rate_series(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     legs = rates.where(F.col("rate_date").isNotNull()).select(*leg_day, "id", "rate")
     legs = prefilter(legs, _legs(formulas).select(F.col("leg").alias("currency_pair")))
     divides = (F.col("rate") != 0).cast("int")
-    numbered = Slices(legs, leg_day, ["id"]).with_running(legs, row=running_sum(F.lit(1)), divisor=running_sum(divides))
+    numbers = {"row": running_sum(F.lit(1)), "divisor": running_sum(divides)}
+    numbered = stage(Slices(legs, leg_day, ["id"]).with_running(legs, **numbers))
 
-    counts = legs.groupBy(*leg_day).agg(F.count("*").alias("rows"), F.sum(divides).alias("divisors"))
+    counts = numbered.groupBy(*leg_day).agg(F.max("row").alias("rows"), F.max("divisor").alias("divisors"))
     above = counts.drop("divisors").withColumnRenamed("currency_pair", "numerator_pair")
     below = counts.drop("rows").withColumnRenamed("currency_pair", "denominator_pair")
     days = formulas.join(above, "numerator_pair").join(below, ["denominator_pair", "rate_date"])

@@ -64,8 +64,8 @@ def snapshot_coverage(documents: DataFrame, feed_symbols: DataFrame) -> DataFram
     """How much of its symbol list each feed delivered on every day that the archive spans."""
     feed, day = ["source", "feed_id"], ["source", "feed_id", "snapshot_date"]
     calendar = overall(documents, F.sequence(F.min("snapshot_date"), F.max("snapshot_date")))
-    due = feed_symbols.groupBy(*feed).agg(F.count("*").alias("expected")).withColumn("snapshot_date", calendar)
-    due = due.withColumn("snapshot_date", F.explode("snapshot_date"))
+    due = feed_symbols.groupBy(*feed).agg(F.count("*").alias("expected"))
+    due = due.withColumn("snapshot_date", F.explode(calendar))
 
     usable = document_entries(documents).where(F.col("amount") > 0).select(*day, "symbol")
     marked = usable.join(feed_symbols.withColumn("is_expected", F.lit(True)), [*feed, "symbol"], "left")

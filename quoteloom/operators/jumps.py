@@ -1,6 +1,5 @@
 """Sudden price moves between ticks, in arrival order."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
 
@@ -11,7 +10,12 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import price_ratio
 from quoteloom.functions.times import micros
-from quoteloom.operators.slices import Slices, running_max
+from quoteloom.operators.slices import Slices, running_max, running_min
+from quoteloom.settings import PYTHON_TASK_ROWS
+from quoteloom.sources.scratch import stage, stage_measured
+
+# A jump is known by its coin and its event time in microseconds.
+_JUMP = ["coin", "at"]
 
 
 def with_last_quote(ticks: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
@@ -49,29 +53,44 @@ def price_jumps(quoted: DataFrame, threshold_pct: Decimal = Decimal(1)) -> DataF
 def spaced_out(jumps: DataFrame, last_alerts: DataFrame, quiet: timedelta) -> DataFrame:
     """The jumps that come at least ``quiet`` after the coin's last alert, each of which is an alert itself.
 
-    This rule is sequential by nature. Only jumps reach it, never all ticks, and a task passes over them
-    one Arrow batch at a time, leaping from alert to alert.
+    A coin's jumps all have different times, and each alert leads to exactly one next alert. That chain is
+    followed in one task for each coin if the jumps are few, and otherwise by joins that double its length.
     """
     quiet_micros = max(micros(quiet), 1)
-
-    def leap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coin, free_from = None, 0
-        for batch in batches:
-            coins, times, starts = (batch[name].to_numpy(zero_copy_only=False) for name in ("coin", "at", "free_from"))
-            alerts, row = [], 0
-            for end in [*(np.flatnonzero(coins[1:] != coins[:-1]) + 1), len(coins)]:
-                if coins[row] != coin:
-                    coin, free_from = coins[row], starts[row]
-                while (row := row + np.searchsorted(times[row:end], free_from)) < end:
-                    alerts.append(row)
-                    free_from = times[row] + quiet_micros
-            yield batch.take(pa.array(alerts, pa.int64()))
-
-    free_from = F.coalesce(F.unix_micros("last_alert") + quiet_micros, F.unix_micros("event_time"))
-    timed = jumps.join(last_alerts, "coin", "left")
-    timed = timed.withColumns({"at": F.unix_micros("event_time"), "free_from": free_from})
-    in_order = timed.repartition("coin").sortWithinPartitions("coin", "at")
-    return in_order.mapInArrow(leap, timed.schema).select(jumps.columns)
+    timed = jumps.join(last_alerts, "coin", "left").withColumn("at", F.unix_micros("event_time"))
+    free = stage(timed.where(F.isnull("last_alert") | (F.col("at") >= F.unix_micros("last_alert") + quiet_micros)))
+    is_few = free.groupBy("coin").count().where(F.col("count") > PYTHON_TASK_ROWS.get(free.sparkSession)).isEmpty()
+    chain = _chain_by_leaping if is_few else _chain_by_doubling
+    return free.join(chain(free.select(_JUMP), quiet_micros), _JUMP, "left_semi").select(jumps.columns)
+
+
+def _chain_by_leaping(jumps: DataFrame, quiet_micros: int) -> DataFrame:
+    def leap(of_coin: pa.Table) -> pa.Table:
+        in_order = of_coin.sort_by("at")
+        times = in_order["at"].to_numpy()
+        following, alerts = np.searchsorted(times, times + quiet_micros), [0]
+        while following[alerts[-1]] < len(times):
+            alerts.append(following[alerts[-1]])
+        return in_order.take(alerts)
+
+    return jumps.groupBy("coin").applyInArrow(leap, jumps.schema)
+
+
+def _chain_by_doubling(jumps: DataFrame, quiet_micros: int) -> DataFrame:
+    """Start from each coin's first jump. Every pass finds as many alerts again, and makes each hop twice as long."""
+    # Going backward in time, the least time seen by the end of a jump's quiet period is where it leads.
+    marks = F.stack(F.lit(2), -F.col("at"), F.lit(False), -F.col("at") - quiet_micros, F.lit(True))
+    marked = jumps.select(*_JUMP, marks.alias("step", "is_end"))
+    leads_to = running_min(F.when(~F.col("is_end"), F.col("at")))
+    hops = Slices(marked, ["coin"], ["step", "is_end"]).with_running(marked, to=leads_to).where("is_end")
+    alerts = jumps.groupBy("coin").agg(F.min("at").alias("at"))
+    while True:
+        hops = stage(hops.select(*_JUMP, "to").dropna())
+        later, seen = stage_measured(alerts.join(hops, _JUMP).select("coin", "to"))
+        if not seen["count"]:
+            return alerts
+        alerts = alerts.union(later)
+        hops = hops.withColumnRenamed("to", "via").join(hops.withColumnRenamed("at", "via"), ["coin", "via"])
 
 
 def _after(quotes: DataFrame | None, ticks: DataFrame) -> DataFrame:

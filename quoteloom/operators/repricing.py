@@ -22,8 +22,10 @@ def ticks_in_euro(ticks: DataFrame, rates: DataFrame) -> DataFrame:
     updates, seen = stage_measured(loads.agg(F.max(F.struct(*RECENCY, "rate")).alias("known")))
 
     ticks = ticks.select(_TICK_COLUMNS)
-    is_small = seen["count"] <= BROADCAST_ROWS.get(ticks.sparkSession)
-    matched = _as_of_by_lookup(ticks, updates, seen["count"]) if is_small else _as_of_by_merge(ticks, updates)
+    if seen["count"] <= BROADCAST_ROWS.get(ticks.sparkSession):
+        matched = _known_by_lookup(ticks, updates, seen["count"])
+    else:
+        matched = _known_by_sorting(ticks.unionByName(updates, allowMissingColumns=True))
     return matched.select(
         *_TICK_COLUMNS,
         "known.rate_date",
@@ -35,10 +37,10 @@ def ticks_in_euro(ticks: DataFrame, rates: DataFrame) -> DataFrame:
 def ticks_in_btc(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     """Every other coin's tick at the latest positive BTC price, unless that is older than ``max_age``."""
     is_btc = F.col("coin") == "BTC"
-    quote = F.struct("event_time", "id", "price_usd")
-    updates = ticks.where(is_btc & (F.col("price_usd") > 0)).select("id", "event_time", quote.alias("known"))
+    quote = F.when(is_btc, F.struct("event_time", "id", "price_usd"))
+    rows = ticks.where(~is_btc | (F.col("price_usd") > 0)).select(*_TICK_COLUMNS, quote.alias("known"))
     partner = F.when(F.col("known.event_time") >= shifted("event_time", -max_age), F.col("known"))
-    return _as_of_by_merge(ticks.where(~is_btc).select(_TICK_COLUMNS), updates).select(
+    return _known_by_sorting(rows).select(
         *_TICK_COLUMNS,
         partner["id"].alias("btc_id"),
         partner["price_usd"].alias("btc_usd"),
@@ -46,16 +48,15 @@ def ticks_in_btc(ticks: DataFrame, max_age: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def _as_of_by_merge(ticks: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each tick the greatest ``known`` among the updates at or before its time, by sorting both together."""
-    rows = ticks.withColumn("is_tick", F.lit(True))
-    rows = rows.unionByName(updates.withColumn("is_tick", F.lit(False)), allowMissingColumns=True)
+def _known_by_sorting(rows: DataFrame) -> DataFrame:
+    """Rows with a ``known`` are updates. Each other row gets the greatest of those at or before its time."""
+    rows = rows.withColumn("is_tick", F.col("known").isNull())
     merged = Slices(rows, [], ["event_time", "is_tick", "id"]).with_running(rows, known=running_max(F.col("known")))
     return merged.where("is_tick")
 
 
-def _as_of_by_lookup(ticks: DataFrame, updates: DataFrame, count: int) -> DataFrame:
-    """``_as_of_by_merge`` for a few updates: every task searches their timeline, and no tick is shuffled."""
+def _known_by_lookup(ticks: DataFrame, updates: DataFrame, count: int) -> DataFrame:
+    """The same for a few updates: every task searches their timeline, and no tick is shuffled."""
     steps = updates.withColumn("known", F.max("known").over(Window.orderBy("event_time")))
     timeline = steps.agg(F.sort_array(F.collect_list(F.struct("event_time", "known")))).scalar()
     found = with_search(

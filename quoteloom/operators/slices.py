@@ -118,6 +118,9 @@ class Slices:
         copies = sliced.drop("_cuts").withColumnRenamed("_slice", "_home")
         copies = copies.withColumn("_slice", F.explode(F.array_distinct(F.array("_home", "_last"))))
         local = self._with_sums_in_slice(copies, span, names).where(F.col("_slice") == F.col("_home"))
+        if not self._has_slice_within(span):
+            return local.select(*rows.columns, *names)
+
         carried = {name: F.sum(name).over(self._across_slices()) for name in names}
         whole = ((F.col(name) + F.zeroifnull(F.col("_carried")[name])).alias(name) for name in names)
         return self._with_carried(local, self._carry_changes(sliced, names), carried).select(*rows.columns, *whole)
@@ -165,6 +168,12 @@ class Slices:
             .withColumns({name: F.col(f"_all_{name}") - F.zeroifnull(F.sum(name).over(expired)) for name in names})
         )
 
+    def _has_slice_within(self, span: timedelta) -> bool:
+        """Whether any slice is so short that a row can outlast it. Only then is a second scan needed."""
+        time = self.order[0]
+        is_short = F.transform("_cuts", lambda cut, at: F.get("_cuts", at + 1)[time] <= shifted(cut[time], span))
+        return not self._cuts.where(F.array_contains(is_short, True)).isEmpty()
+
     def _carry_changes(self, sliced: DataFrame, names: list[str]) -> DataFrame:
         """A row enters the carried total in the slice after its own and leaves it in its ``_last``."""
         home, last = F.col("_slice"), F.col("_last")

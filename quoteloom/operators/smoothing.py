@@ -114,7 +114,7 @@ def _narrowed(left: DataFrame, sigmas: float) -> DataFrame:
         F.min("price_usd").alias("low_price"),
         F.max("price_usd").alias("high_price"),
         mean_price(F.sum("price_usd"), size).alias("mean_price"),
-        (mean - reach).alias("floor"),
-        (mean + reach).alias("ceiling"),
+        F.greatest(mean - reach, F.min(offset)).alias("floor"),
+        F.least(mean + reach, F.max(offset)).alias("ceiling"),
         ((F.min(offset) < F.max(offset)) & has_outlier).alias("has_spike"),
     )

@@ -11,7 +11,7 @@ from quoteloom.operators import cross_rates, documents
 from quoteloom.plans import daily_load, daily_run, drills
 from quoteloom.plans.ingest import ingest
 from quoteloom.queries.defaults import NEXT_RUN, TODAY
-from quoteloom.queries.workspace import landed_copy, new_landing, rates_copy, read, stored_id
+from quoteloom.queries.workspace import landed_copy, new_landing, rates_copy, read, read_to_parse, stored_id
 from quoteloom.session import concurrently
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.landing import LandingZone
@@ -33,17 +33,17 @@ def snapshot_ingest(spark: SparkSession, data_dir: str, day: date | None = None)
 
 def clean_forex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable euro rates in every landed forex document."""
-    return documents.clean_forex(read(spark, data_dir, RAW_SNAPSHOTS)).select(_CLEAN_COLUMNS)
+    return documents.clean_forex(read_to_parse(spark, data_dir, RAW_SNAPSHOTS)).select(_CLEAN_COLUMNS)
 
 
 def clean_crypto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable dollar prices in every landed crypto document."""
-    return documents.clean_crypto(read(spark, data_dir, RAW_SNAPSHOTS)).select(_CLEAN_COLUMNS)
+    return documents.clean_crypto(read_to_parse(spark, data_dir, RAW_SNAPSHOTS)).select(_CLEAN_COLUMNS)
 
 
 def derive_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross rates that the euro legs of each complete forex document imply."""
-    legs = documents.clean_forex(read(spark, data_dir, RAW_SNAPSHOTS))
+    legs = documents.clean_forex(read_to_parse(spark, data_dir, RAW_SNAPSHOTS))
     return cross_rates.derive_cross_rates(legs, read(spark, data_dir, CROSS_FORMULAS)).select(_CLEAN_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def daily_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rates table after merging every landed document by key, with what happened to each row."""
     store = rates_copy(spark, data_dir)
     old_id = stored_id(store)
-    archive, formulas = read(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, CROSS_FORMULAS)
+    archive, formulas = read_to_parse(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, CROSS_FORMULAS)
     merged = daily_load.upsert_archive(store, archive, formulas)
     table = store.read(RATES).join(merged.select("id", "action"), "id", "left").fillna("kept", ["action"])
     return table.select(old_id, "currency_pair", "rate_date", "source", "rate", "action")
@@ -95,7 +95,8 @@ def daily_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed's document for each day is complete, partial, unusable or missing."""
-    return documents.snapshot_coverage(read(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, FEED_SYMBOLS))
+    archive = read_to_parse(spark, data_dir, RAW_SNAPSHOTS)
+    return documents.snapshot_coverage(archive, read(spark, data_dir, FEED_SYMBOLS))
 
 
 def _landing_and_rates(spark: SparkSession, data_dir: str, day: date | None = None) -> tuple[LandingZone, Store]:

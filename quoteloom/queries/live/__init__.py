@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import messages
 from quoteloom.plans.drills import restart_drill
-from quoteloom.queries.workspace import new_store, read
+from quoteloom.queries.workspace import new_store, read, read_to_parse
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.stored import StoredTicks
@@ -19,14 +19,16 @@ from quoteloom.tables import LISTED_COINS, PROCESSED_TICKS, RAW_SNAPSHOTS, RAW_T
 
 def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick message, with either its typed fields or the reason for rejecting it."""
-    validated = messages.validate_ticks(read(spark, data_dir, TICK_MESSAGES), read(spark, data_dir, LISTED_COINS))
+    received = read_to_parse(spark, data_dir, TICK_MESSAGES)
+    validated = messages.validate_ticks(received, read(spark, data_dir, LISTED_COINS))
     return validated.select("seq", "reject_reason", *messages.TICK_FIELDS)
 
 
 def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the captured responses, and decode what it published."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    start_producer(DataFolder(spark, data_dir).stream(SPOT_RESPONSES), topic, new_store(spark)).awaitTermination()
+    responses = DataFolder(spark, data_dir).stream(SPOT_RESPONSES, spread=True)
+    start_producer(responses, topic, new_store(spark)).awaitTermination()
     decoded = messages.decode_ticks(topic.read())
     return decoded.select("response_id", "coin", "price_usd", "pair", "event_time", "source")
 
@@ -59,7 +61,8 @@ def spot_to_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, and count all messages by outcome for every five minutes."""
     folder, store = DataFolder(spark, data_dir), new_store(spark)
-    quarantine.start_quarantine(folder.stream(TICK_MESSAGES), folder.read(LISTED_COINS), store).awaitTermination()
+    stream = folder.stream(TICK_MESSAGES, spread=True)
+    quarantine.start_quarantine(stream, folder.read(LISTED_COINS), store).awaitTermination()
     return quarantine.outcome_shares(store)
 
 
@@ -73,7 +76,8 @@ def tick_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles built straight from the messages, with late ticks folded in."""
     folder, store = DataFolder(spark, data_dir), new_store(spark)
-    candles.start_candles(folder.stream(TICK_MESSAGES), folder.read(LISTED_COINS), store).awaitTermination()
+    stream = folder.stream(TICK_MESSAGES, spread=True)
+    candles.start_candles(stream, folder.read(LISTED_COINS), store).awaitTermination()
     return candles.live_candles(store)
 
 
@@ -100,8 +104,8 @@ def live_quote_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_autoload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each pair's current rate, kept up to date from the arriving documents."""
-    store = new_store(spark)
-    summaries.start_current_rates(DataFolder(spark, data_dir).stream(RAW_SNAPSHOTS), store).awaitTermination()
+    folder, store = DataFolder(spark, data_dir), new_store(spark)
+    summaries.start_current_rates(folder.stream(RAW_SNAPSHOTS, spread=True), store).awaitTermination()
     return store.read(summaries.CURRENT_RATES)
 
 

@@ -10,7 +10,7 @@ from quoteloom.operators import cross_rates, health, imports, messages, rate_qua
 from quoteloom.operators import daily_change as incoming_rates
 from quoteloom.operators.rolling import with_rolling_mean
 from quoteloom.queries.defaults import AS_OF
-from quoteloom.queries.workspace import landed_copy, new_store, read, read_or_empty
+from quoteloom.queries.workspace import landed_copy, new_store, read, read_or_empty, read_to_parse
 from quoteloom.sources.stored import StoredTicks
 from quoteloom.streaming.consumer import adopt_ticks
 from quoteloom.tables import (
@@ -34,7 +34,7 @@ def stamp_forex_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_crypto_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crypto documents that the ingest job would land."""
-    captured, symbols = read(spark, data_dir, SPOT_RESPONSES), read(spark, data_dir, FEED_SYMBOLS)
+    captured, symbols = read_to_parse(spark, data_dir, SPOT_RESPONSES), read(spark, data_dir, FEED_SYMBOLS)
     return responses.assemble_crypto_snapshots(captured, symbols)
 
 
@@ -45,7 +45,8 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str, day: date | None = No
 
 def unify_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forex, cross and crypto rates that each landed document brings to its load."""
-    return incoming_rates.unify_rates(read(spark, data_dir, RAW_SNAPSHOTS), read(spark, data_dir, CROSS_FORMULAS))
+    archive = read_to_parse(spark, data_dir, RAW_SNAPSHOTS)
+    return incoming_rates.unify_rates(archive, read(spark, data_dir, CROSS_FORMULAS))
 
 
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +93,12 @@ def mean_abs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that the producer makes of each captured response, or no payload if it skips it."""
-    return responses.spot_to_ticks(read(spark, data_dir, SPOT_RESPONSES))
+    return responses.spot_to_ticks(read_to_parse(spark, data_dir, SPOT_RESPONSES))
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's timestamp text and the instant that it stands for, where it stands for one."""
-    decoded = messages.decode_ticks(read(spark, data_dir, TICK_MESSAGES))
+    decoded = messages.decode_ticks(read_to_parse(spark, data_dir, TICK_MESSAGES))
     return decoded.where(F.col("event_time").isNotNull()).select("seq", "timestamp", "event_time")
 
 

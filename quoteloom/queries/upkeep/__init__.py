@@ -11,7 +11,7 @@ from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.imports import REJECTED_IMPORTS, TYPED_IMPORTS, conform_imports, merge_imports
 from quoteloom.plans.repair import compact_rates, repair_rates
 from quoteloom.queries.defaults import TODAY
-from quoteloom.queries.workspace import new_store, rates_copy, read, stored_id
+from quoteloom.queries.workspace import new_store, rates_copy, read, read_to_parse, stored_id
 from quoteloom.tables import CROSS_FORMULAS, RATE_IMPORTS, RATES
 
 
@@ -64,14 +64,14 @@ def coerce_numeric(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(imports.NUMBER_TYPES)
 ) -> DataFrame:
     """The number columns of the imported lines as doubles, with a count of each line's unreadable values."""
-    numbers = imports.coerce_numeric(read(spark, data_dir, RATE_IMPORTS), columns)
+    numbers = imports.coerce_numeric(read_to_parse(spark, data_dir, RATE_IMPORTS), columns)
     return numbers.select("line_id", *(name for name in columns if name in numbers.columns), "bad_values")
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every imported line, either typed for the rates table or with the reason why it cannot be stored."""
     store = new_store(spark)
-    conform_imports(store, read(spark, data_dir, RATE_IMPORTS))
+    conform_imports(store, read_to_parse(spark, data_dir, RATE_IMPORTS))
     rejected = store.read(REJECTED_IMPORTS).select("line_id", "reject_reason")
     return rejected.unionByName(store.read(TYPED_IMPORTS), allowMissingColumns=True)
 
@@ -79,7 +79,7 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_import_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the import does for each of its keys, with the key's stored rows before and after."""
     store = rates_copy(spark, data_dir)
-    planned = merge_imports(store, read(spark, data_dir, RATE_IMPORTS))
+    planned = merge_imports(store, read_to_parse(spark, data_dir, RATE_IMPORTS))
     after = store.read(RATES).groupBy(*RATE_KEY).agg(F.count("*").alias("rows_after"))
     shown = planned.select(*RATE_KEY, "line_id", F.col("rate").alias("import_rate"), "stored_rows", "action")
     return shown.join(after, RATE_KEY, "left")

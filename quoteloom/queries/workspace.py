@@ -17,6 +17,10 @@ def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return DataFolder(spark, data_dir).read(table)
 
 
+def read_to_parse(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return DataFolder(spark, data_dir).read(table, spread=True)
+
+
 def read_or_empty(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return DataFolder(spark, data_dir).read_or_empty(table)
 

@@ -1,5 +1,6 @@
 """Tuning knobs, read from the Spark session. They change how work is split, never a result."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -7,26 +8,28 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A positive whole number in the session's configuration."""
+    """A positive whole number in the session's configuration. Its default may depend on the number of cores."""
 
     key: str
-    default: int
+    default: int | Callable[[int], int]
 
     def get(self, spark: SparkSession) -> int:
-        value = int(spark.conf.get(self.key, str(self.default)))
-        if value < 1:
-            raise ValueError(f"{self.key} must be at least 1, not {value}")
-        return value
+        configured = spark.conf.get(self.key, None)
+        if configured is None:
+            return self.default(spark.sparkContext.defaultParallelism) if callable(self.default) else self.default
+        if int(configured) < 1:
+            raise ValueError(f"{self.key} must be at least 1, not {configured}")
+        return int(configured)
 
 
 # Ordered work on one key is not cut into slices smaller than about this.
-ROWS_PER_SLICE = Setting("spark.quoteloom.rowsPerSlice", 50_000)
+ROWS_PER_SLICE = Setting("spark.quoteloom.rowsPerSlice", lambda cores: min(2_500 * cores, 2_000_000))
 
 # A computed table is sent to every executor only after it was counted and found no larger.
 BROADCAST_ROWS = Setting("spark.quoteloom.broadcastRows", 100_000)
 
-# About the most links of the conversion graph that one task holds in memory.
-LINKS_PER_TASK = Setting("spark.quoteloom.linksPerTask", 250_000)
+# About the most rows that a Python task is given at once.
+PYTHON_TASK_ROWS = Setting("spark.quoteloom.pythonTaskRows", 250_000)
 
 # Input per core in one micro-batch of a file stream.
 BATCH_BYTES_PER_CORE = Setting("spark.quoteloom.batchBytesPerCore", 128 * 1024 * 1024)

@@ -1,14 +1,15 @@
 """A data folder: one Parquet file or folder called ``<table>.parquet`` for each input table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.settings import BATCH_BYTES_PER_CORE
 from quoteloom.sources.files import Files
 from quoteloom.sources.scratch import scratch_folder
 from quoteloom.sources.topic import stream_in_order, write_in_order
-from quoteloom.tables import RATE_IMPORTS, RAW_SNAPSHOTS, SPOT_RESPONSES, TICK_MESSAGES, Table
+from quoteloom.tables import Table
 
-_SLOW_TO_PARSE = (RATE_IMPORTS, RAW_SNAPSHOTS, SPOT_RESPONSES, TICK_MESSAGES)
+# A table is worth spreading from this size on, until its own splits of about this size reach every core.
 _LEAST_SPREAD_BYTES = 256 * 1024
 _SPLIT_BYTES = 8 * 1024 * 1024
 
@@ -31,31 +32,34 @@ class DataFolder:
     def has(self, table: Table) -> bool:
         return self._files.exists(self._path(table))
 
-    def read(self, table: Table) -> DataFrame:
-        return self._spread(table, self.spark.read.schema(table.schema).parquet(self._path(table)))
+    def read(self, table: Table, spread: bool = False) -> DataFrame:
+        """Ask for ``spread`` before costly work on each row: it shares a table of few files among all cores."""
+        rows = self.spark.read.schema(table.schema).parquet(self._path(table))
+        return self._spread(table, rows) if spread else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """An absent table reads as empty, as on a new installation. Any other failure is raised."""
         return self.read(table) if self.has(table) else empty_table(self.spark, table)
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, spread: bool = False) -> DataFrame:
         """The table's files, present and future, in bounded micro-batches of no particular order."""
         reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", self._batch_bytes())
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        return self._spread(table, reader.parquet(f"{self.root}/{{{table.name}.parquet}}"))
+        rows = reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        return self._spread(table, rows) if spread else rows
 
     def replay(self, table: Table, order: list[str], min_batches: int = 2) -> DataFrame:
         """The table as a stream whose micro-batches follow ``order``, served from a sorted scratch copy."""
         batches = max(min_batches, self._files.size(self._path(table)) // self._batch_bytes() + 1)
         root = scratch_folder(self.spark, "replay")
-        write_in_order(self.read(table).repartitionByRange(batches * self._cores, *order), f"{root}/{table.name}")
+        # The place in the file tells copies of a row apart, so that many copies do not all go to one task.
+        rows = self.read(table).withColumn("place", F.col("_metadata.row_index"))
+        ranges = rows.repartitionByRange(batches * self._cores, *order, "place").drop("place")
+        write_in_order(ranges, f"{root}/{table.name}")
         return stream_in_order(self.spark, root, table.name, table, self._cores)
 
     def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Share out a table that is slow to parse but too small for Spark to give every core a part of it."""
-        if table not in _SLOW_TO_PARSE or not self.has(table):
-            return rows
-        sizes = self._files.first_sizes(self._path(table), self._cores)
+        sizes = self._files.first_sizes(self._path(table), self._cores) if self.has(table) else []
         is_narrow = len(sizes) < self._cores and _LEAST_SPREAD_BYTES < sum(sizes) < _SPLIT_BYTES * self._cores
         return rows.repartition(self._cores) if is_narrow else rows
 

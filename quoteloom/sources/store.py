@@ -162,8 +162,8 @@ class Store:
         write = f"write={uuid4().hex}"
         target = f"{self.path(table)}/{write}"
         by_day = [table.day] if table.day else []
-        # Rebalancing gathers a small day into one file and spreads a large day over many tasks.
-        laid_out = _shaped(table, rows).hint("rebalance", *by_day)
+        # Rebalancing gathers a small day into few files and spreads a large day over many tasks.
+        laid_out = _shaped(table, rows).hint("rebalance", *by_day, *table.file_by)
         if table.sort_by:
             laid_out = laid_out.sortWithinPartitions(*by_day, *table.sort_by)
         laid_out.write.format(table.format).partitionBy(*by_day).save(target)

@@ -21,7 +21,7 @@ DEADLINE = timedelta(minutes=5)
 
 TICK_WRITES = Table(
     "tick_writes", (*TICK_FIELDS, "is_raw boolean", "written_at timestamp")
-).split_by("written_date", of="written_at")
+).split_by("written_date", of="written_at", file_by=("coin",))
 
 WRITE_MATCHES = Table(
     "write_matches", ("raw_id bigint", "processed_id bigint", "coin string", "ingested_at timestamp", "delay_s double")

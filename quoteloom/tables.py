@@ -9,13 +9,15 @@ class Table:
     """A table's name, its ``"column type"`` fields and how its files are laid out in a store.
 
     ``day`` names the date column that splits the table into folders; a store fills it from the timestamp
-    ``dated_by``, if one is named. ``sort_by`` orders each file, so that filters skip most row groups.
+    ``dated_by``, if one is named. ``file_by`` shares a day out among files and ``sort_by`` orders each
+    file, so that filters on those columns skip most of the day.
     """
 
     name: str
     fields: tuple[str, ...]
     day: str | None = None
     dated_by: str | None = None
+    file_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
 
@@ -27,9 +29,9 @@ class Table:
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.fields]
 
-    def split_by(self, day: str, of: str, sort_by: tuple[str, ...] = ()) -> Self:
+    def split_by(self, day: str, of: str, **layout: tuple[str, ...]) -> Self:
         """The table with one more column, ``day``: the UTC date of the timestamp ``of``."""
-        return replace(self, fields=(*self.fields, f"{day} date"), day=day, dated_by=of, sort_by=sort_by)
+        return replace(self, fields=(*self.fields, f"{day} date"), day=day, dated_by=of, **layout)
 
 
 LISTED_COINS = Table("listed_coins", ("coin string",))
@@ -105,9 +107,11 @@ RAW_TICKS = Table("raw_crypto_stream", (*TICK_FIELDS, "source string", "ingested
 PROCESSED_TICKS = Table("processed_ticks", (*TICK_FIELDS, "processed_at timestamp"))
 
 # The two tick tables as the consumer stores them.
-STORED_RAW_TICKS = RAW_TICKS.split_by("event_date", of="event_time", sort_by=("coin", "event_time"))
+_BY_COIN = {"file_by": ("coin",), "sort_by": ("coin", "event_time")}
+
+STORED_RAW_TICKS = RAW_TICKS.split_by("event_date", of="event_time", **_BY_COIN)
 
 ENRICHED_TICKS = Table(
     "crypto_stream_enriched",
     (*TICK_FIELDS, "vwap_1min decimal(18,6)", "pct_from_vwap decimal(10,4)", "processed_at timestamp"),
-).split_by("event_date", of="event_time", sort_by=("coin", "event_time"))
+).split_by("event_date", of="event_time", **_BY_COIN)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.session import build_session
-from quoteloom.settings import BROADCAST_ROWS, ROWS_PER_SLICE
+from quoteloom.settings import BROADCAST_ROWS, PYTHON_TASK_ROWS, ROWS_PER_SLICE
 from quoteloom.sources.landing import LandingZone
 from quoteloom.sources.store import Store
 from tests.awkward import awkward_tables
@@ -67,6 +67,7 @@ def as_if_large(configure) -> None:
     """Make a few rows take the paths that large inputs take."""
     configure(ROWS_PER_SLICE, 5)
     configure(BROADCAST_ROWS, 1)
+    configure(PYTHON_TASK_ROWS, 3)
 
 
 @pytest.fixture(params=["small", "as_if_large"])

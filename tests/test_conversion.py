@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from quoteloom.queries import rates as rate_queries
-from quoteloom.settings import LINKS_PER_TASK
+from quoteloom.settings import PYTHON_TASK_ROWS
 from quoteloom.tables import RATES
 from tests import brute_force
 from tests.builders import DAY, on, rate, write_folder
@@ -25,14 +25,14 @@ def graph(awkward_rows) -> list[dict]:
 
 @pytest.mark.parametrize("links_per_task", [3, 100_000])
 def test_paths_equal_a_breadth_first_search(spark, tmp_path, graph, configure, links_per_task):
-    configure(LINKS_PER_TASK, links_per_task)
+    configure(PYTHON_TASK_ROWS, links_per_task)
     paths = rate_queries.usd_conversion_paths(spark, write_folder(tmp_path, {RATES: graph}))
     assert_same_rows(paths, brute_force.usd_paths(graph))
 
 
 @pytest.mark.parametrize("links_per_task", [3, 100_000])
 def test_groups_equal_merged_sets(spark, tmp_path, graph, configure, links_per_task):
-    configure(LINKS_PER_TASK, links_per_task)
+    configure(PYTHON_TASK_ROWS, links_per_task)
     groups = rate_queries.convertible_groups(spark, write_folder(tmp_path, {RATES: graph}))
     assert_same_rows(groups, brute_force.convertible_groups(graph))
 
@@ -41,7 +41,7 @@ def test_a_long_chain_is_followed_to_its_end(spark, tmp_path, configure):
     chain = [rate(id, "/".join(ends), DAY, 1.001) for id, ends in enumerate(pairwise(["USD", *map(str, range(400))]))]
     data_dir = write_folder(tmp_path, {RATES: chain})
     assert_same_rows(rate_queries.usd_conversion_paths(spark, data_dir), brute_force.usd_paths(chain))
-    configure(LINKS_PER_TASK, 100)
+    configure(PYTHON_TASK_ROWS, 100)
     assert_same_rows(rate_queries.convertible_groups(spark, data_dir), brute_force.convertible_groups(chain))
 
 
