@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.grouping import last_per_key
-from quoteloom.operators.rate_views import RECENCY
 from quoteloom.settings import PYTHON_TASK_ROWS
 from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.tables import RECENCY
 
 _PATH_SCHEMA = "symbol string, hops int, via string, usd_value double"
 _DAY_SYMBOL = ["rate_date", "symbol"]

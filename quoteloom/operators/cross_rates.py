@@ -18,12 +18,14 @@ from quoteloom.sources.scratch import stage
 SERVED_COLUMNS = ["currency_pair", "base", "quote", "rate", "prev_rate", "pct_change", "rate_date", "source"]
 
 _PAIR = ["currency_pair", "base", "quote"]
+_PAIR_DAY = ["currency_pair", "rate_date"]
 
 
 def derive_cross_rates(forex_rates: DataFrame, formulas: DataFrame) -> DataFrame:
     """The cross rates of each document that has every leg named by its feed's formulas."""
     legs = _legs(formulas).join(formulas.groupBy("feed_id").agg(F.count("*").alias("due")), "feed_id")
     rates = forex_rates.drop("base", "quote").withColumnRenamed("currency_pair", "leg")
+    # One shuffle by document serves both the grouping by formula and the count over the document.
     by_formula = rates.join(legs, ["feed_id", "leg"]).repartition("object_key")
     by_formula = by_formula.groupBy(*DOCUMENT_COLUMNS, "rate_date", "ingested_at", "due", *_PAIR).agg(
         (_of_leg("numerator", F.col("rate")) / _of_leg("denominator", F.col("rate"))).alias("rate")
@@ -41,14 +43,17 @@ def snapshot_cross_rates(latest: DataFrame, formulas: DataFrame) -> DataFrame:
     stored_pairs = latest.select("currency_pair")
     lacking_feeds = _legs(formulas).join(stored_pairs.toDF("leg"), "leg", "left_anti").select("feed_id").distinct()
     due = formulas.join(stored_pairs, "currency_pair", "left_anti").join(lacking_feeds, "feed_id", "left_anti")
-    paired = _with_legs(due, latest, ["rate", "prev_rate", "rate_date"], same_date=False)
+    above, below = _as_legs(latest, "prev_rate", "rate_date")
+    paired = due.join(above.drop("rate_date"), "numerator_pair").join(below.drop("rate_date"), "denominator_pair")
     derived = {**_ratios(), "rate_date": _of_anchor("rate_date"), "source": F.lit(IMPLIED_CROSS_SOURCE)}
     return paired.withColumns(derived).where(F.col("rate").isNotNull()).select(SERVED_COLUMNS)
 
 
 def backfill_cross_rates(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     """Rows to store for each formula and date that has both legs but not the pair; repeated legs multiply."""
-    paired = _with_legs(formulas, rates, ["rate", "prev_rate", "ingested_at"], unless_in=rates)
+    above, below = _as_legs(rates, "prev_rate", "ingested_at")
+    due = formulas.join(above, "numerator_pair").join(rates.select(_PAIR_DAY).distinct(), _PAIR_DAY, "left_anti")
+    paired = due.join(below, ["denominator_pair", "rate_date"])
     ratios = _ratios()
     derived = {
         "rate": F.try_divide("numerator.rate", "denominator.rate").try_cast(PRICE),
@@ -66,22 +71,11 @@ def derived_rate_series(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     ``prev_rate`` is the rate one position earlier. Positions come from each leg's own numbering, so the
     pairings, which multiply with repeats, are never sorted as a whole.
     """
-    leg_day = ["currency_pair", "rate_date"]
-    legs = rates.where(F.col("rate_date").isNotNull()).select(*leg_day, "id", "rate")
-    legs = prefilter(legs, _legs(formulas).select(F.col("leg").alias("currency_pair")))
-    divides = (F.col("rate") != 0).cast("int")
-    numbers = {"row": running_sum(F.lit(1)), "divisor": running_sum(divides)}
-    numbered = stage(Slices(legs, leg_day, ["id"]).with_running(legs, **numbers))
-
-    counts = numbered.groupBy(*leg_day).agg(F.max("row").alias("rows"), F.max("divisor").alias("divisors"))
-    above = counts.drop("divisors").withColumnRenamed("currency_pair", "numerator_pair")
-    below = counts.drop("rows").withColumnRenamed("currency_pair", "denominator_pair")
-    days = formulas.join(above, "numerator_pair").join(below, ["denominator_pair", "rate_date"])
-    earlier = Window.partitionBy("currency_pair").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before", F.zeroifnull(F.sum(F.col("rows") * F.col("divisors")).over(earlier)))
-
+    legs = _numbered_legs(rates, formulas)
+    above, below = _as_legs(legs, "row", "divisor")
+    paired = _series_days(legs, formulas).join(above, ["numerator_pair", "rate_date"])
     position = F.col("before") + (F.col("numerator.row") - 1) * F.col("divisors") + F.col("denominator.divisor")
-    series = _with_legs(days, numbered, ["rate", "row", "divisor"]).select(
+    series = paired.join(below, ["denominator_pair", "rate_date"]).select(
         *_PAIR,
         "rate_date",
         position.alias("position"),
@@ -91,6 +85,24 @@ def derived_rate_series(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     return _with_previous_rate(series).withColumns(derived).select("currency_pair", "position", *SERVED_COLUMNS[1:])
 
 
+def _numbered_legs(rates: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Number a pair's rows of one date by id: ``row`` counts them all, ``divisor`` those fit to divide by."""
+    legs = rates.where(F.col("rate_date").isNotNull()).select(*_PAIR_DAY, "id", "rate")
+    legs = prefilter(legs, _legs(formulas).select(F.col("leg").alias("currency_pair")))
+    numbers = {"row": running_sum(F.lit(1)), "divisor": running_sum((F.col("rate") != 0).cast("int"))}
+    return stage(Slices(legs, _PAIR_DAY, ["id"]).with_running(legs, **numbers))
+
+
+def _series_days(legs: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Each formula's dates, with the number of ``divisors`` on the date and of pairings ``before`` it."""
+    counts = legs.groupBy(*_PAIR_DAY).agg(F.max("row").alias("rows"), F.max("divisor").alias("divisors"))
+    above = counts.drop("divisors").withColumnRenamed("currency_pair", "numerator_pair")
+    below = counts.drop("rows").withColumnRenamed("currency_pair", "denominator_pair")
+    days = formulas.join(above, "numerator_pair").join(below, ["denominator_pair", "rate_date"])
+    earlier = Window.partitionBy("currency_pair").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("before", F.zeroifnull(F.sum(F.col("rows") * F.col("divisors")).over(earlier)))
+
+
 def _with_previous_rate(series: DataFrame) -> DataFrame:
     """Positions have no gaps, so blocks of them overlap by one row to give each row its predecessor."""
     size = ROWS_PER_SLICE.get(series.sparkSession)
@@ -112,28 +124,14 @@ def _of_leg(role: str, value: Column) -> Column:
     return F.max(F.when(F.col("leg") == F.col(f"{role}_pair"), value))
 
 
-def _with_legs(
-    formulas: DataFrame,
-    rates: DataFrame,
-    columns: list[str],
-    same_date: bool = True,
-    unless_in: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``columns`` of the two legs' rows as the structs ``numerator`` and ``denominator``.
-
-    A denominator whose rate is null or zero is no partner. Pairs and dates in ``unless_in`` are left out.
-    """
-    day = ["rate_date"] if same_date else []
+def _as_legs(rates: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rows as ``numerator`` and as ``denominator`` structs, ready to join. A null or zero rate divides nothing."""
 
-    def leg(role: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("currency_pair").alias(f"{role}_pair"), *day, F.struct(*columns).alias(role))
+    def as_leg(role: str, rows: DataFrame) -> DataFrame:
+        pair = F.col("currency_pair").alias(f"{role}_pair")
+        return rows.select(pair, "rate_date", F.struct("rate", *columns).alias(role))
 
-    known_day = [name for name in day if name in formulas.columns]
-    paired = formulas.join(leg("numerator", rates), ["numerator_pair", *known_day])
-    if unless_in is not None:
-        stored = unless_in.select("currency_pair", *day).distinct()
-        paired = paired.join(stored, ["currency_pair", *day], "left_anti")
-    return paired.join(leg("denominator", rates.where(F.col("rate") != 0)), ["denominator_pair", *day])
+    return as_leg("numerator", rates), as_leg("denominator", rates.where(F.col("rate") != 0))
 
 
 def _ratios() -> dict[str, Column]:

@@ -1,21 +1,18 @@
 """Incoming daily rates, compared with the day before and fitted to the rates table."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import PERCENT, PRICE, percent_change, to_price
+from quoteloom.functions.numbers import PERCENT, percent_change, to_price
 from quoteloom.market import FOREX_SOURCE
 from quoteloom.operators.cross_rates import derive_cross_rates
 from quoteloom.operators.documents import clean_rates
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.joins import left_join_many
-from quoteloom.operators.rate_history import RATE_KEY
-from quoteloom.operators.rate_views import LOAD_ORDER
 from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.tables import LOAD_ORDER, RATE_KEY
 
-_PAIR_AND_RUN = ["currency_pair", "snapshot_date"]
+PAIR_AND_RUN = ["currency_pair", "snapshot_date"]
 
 
 def unify_rates(documents: DataFrame, formulas: DataFrame) -> DataFrame:
@@ -30,43 +27,15 @@ def daily_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     The run is the ``snapshot_date``; the rate's own date plays no part. So a missing day gives no
     change, and a day that is stored twice gives two rows. A previous rate counts only if positive.
     """
-    paired = left_join_many(incoming, _as_previous(stored), _PAIR_AND_RUN)
+    paired = left_join_many(incoming, as_previous(stored), PAIR_AND_RUN)
     return paired.withColumn("pct_change", percent_change(F.col("rate"), F.col("prev_rate")))
 
 
 def fit_to_table(changed: DataFrame) -> DataFrame:
     """Round ``rate`` for storage, keep it as ``raw_rate``, and give overflowing rows a ``reject_reason``."""
     rounded = changed.withColumns({"raw_rate": F.col("rate"), "rate": to_price(F.col("rate"))})
-    reason = F.when(F.col("rate").isNull(), "rate_overflow").when(~_fits(F.col("pct_change")), "change_overflow")
-    return rounded.withColumn("reject_reason", reason)
-
-
-def history_seen_by_runs(incoming: DataFrame, stored: DataFrame, runs: list[date]) -> DataFrame:
-    """The rows that each run would find dated the day before it, had the runs been loaded one by one.
-
-    With these as its history, a single ``daily_change`` serves all the runs. A run clears its own date,
-    so what was stored for that date, or loaded for it ahead of time, is gone before the next run looks.
-    """
-    is_cleared = F.col("rate_date").isin(runs)
-    is_looked_at = F.date_add("rate_date", 1).isin(runs)
-    surviving = stored.where(is_looked_at & ~is_cleared).select("currency_pair", "rate_date", "rate")
-
-    quote = [*_PAIR_AND_RUN, "rate_date", "rate"]
-    quotes = incoming.groupBy(*quote).agg(F.count("*").alias("repeats"))
-    against_stored = incoming.select(quote).distinct().join(_as_previous(surviving), _PAIR_AND_RUN).groupBy(*quote)
-    fitting = F.count_if(_fits(percent_change(F.col("rate"), F.col("prev_rate"))))
-    quotes = quotes.join(against_stored.agg(fitting.alias("stored_matches")), quote, "left")
-
-    age = F.datediff("snapshot_date", "rate_date")
-    lasting = quotes.withColumn("price", to_price(F.col("rate")))
-    lasting = lasting.where(F.col("price").isNotNull() & is_looked_at & ((age == 0) | ((age < 0) & ~is_cleared)))
-    # A symbol belongs to one feed, so a pair's list has about one entry for each run.
-    entry = F.struct("snapshot_date", "rate_date", "rate", "price", "repeats", "stored_matches")
-    by_pair = lasting.groupBy("currency_pair").agg(F.sort_array(F.collect_list(entry)).alias("quotes"))
-    nothing_yet = F.array().cast(f"array<struct<rate_date: date, rate: {PRICE}, copies: bigint>>")
-    loaded = by_pair.select("currency_pair", F.inline(F.aggregate("quotes", nothing_yet, _load_quote)))
-    loaded = loaded.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return surviving.unionByName(loaded.select(surviving.columns))
+    reason = F.when(F.col("rate").isNull(), "rate_overflow")
+    return rounded.withColumn("reject_reason", reason.when(~change_fits(F.col("pct_change")), "change_overflow"))
 
 
 def plan_upsert(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -93,25 +62,12 @@ def plan_upsert(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _load_quote(loaded: Column, quote: Column) -> Column:
-    """Add a quote to a pair's loaded rows, with one copy for each history row whose change fits the table."""
-    history = F.filter(loaded, lambda row: F.date_add(row["rate_date"], 1) == quote["snapshot_date"])
-
-    def add_fitting(total: Column, row: Column) -> Column:
-        return total + F.when(_fits(percent_change(quote["rate"], row["rate"])), row["copies"]).otherwise(0)
-
-    matches = F.aggregate(history, F.zeroifnull(quote["stored_matches"]), add_fitting)
-    has_history = quote["stored_matches"].isNotNull() | (F.size(history) > 0)
-    copies = quote["repeats"] * F.when(has_history, matches).otherwise(1)
-    row = F.struct(quote["rate_date"].alias("rate_date"), quote["price"].alias("rate"), copies.alias("copies"))
-    return F.concat(loaded, F.filter(F.array(row), lambda new: new["copies"] > 0))
-
-
-def _as_previous(stored: DataFrame) -> DataFrame:
+def as_previous(stored: DataFrame) -> DataFrame:
     """Stored rows, keyed by the run that compares with them."""
     usable = F.when(F.col("rate") > 0, F.col("rate"))
     return stored.select("currency_pair", F.date_add("rate_date", 1).alias("snapshot_date"), usable.alias("prev_rate"))
 
 
-def _fits(change: Column) -> Column:
+def change_fits(change: Column) -> Column:
+    """Whether the rates table can hold a percent change; a missing one fits."""
     return change.isNull() | change.try_cast(PERCENT).isNotNull()

@@ -8,18 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.evaluation import with_computed_once
-from quoteloom.functions.numbers import (
-    PERCENT,
-    PRICE,
-    is_decimal_text,
-    is_missing_text,
-    parse_decimal,
-    parse_number,
-)
+from quoteloom.functions.numbers import PERCENT, PRICE, is_decimal_text, is_missing_text, parse_decimal, parse_number
 from quoteloom.functions.text import is_too_long
 from quoteloom.functions.times import parse_date
 from quoteloom.operators.grouping import last_per_key
-from quoteloom.operators.rate_history import RATE_KEY
+from quoteloom.tables import RATE_KEY
 
 NUMBER_TYPES = {"rate": PRICE, "prev_rate": PRICE, "pct_change": PERCENT}
 

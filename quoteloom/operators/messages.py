@@ -8,7 +8,7 @@ from quoteloom.functions.json_text import json_number, json_string, with_json_ob
 from quoteloom.functions.times import parse_timestamp
 from quoteloom.market import TICK_SOURCE
 
-TICK_FIELDS = ["coin", "pair", "price_usd", "event_time", "source"]
+DECODED_COLUMNS = ["coin", "pair", "price_usd", "event_time", "source"]
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -49,14 +49,14 @@ def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:
     judged = decode_ticks(messages).join(listed, "coin", "left")
     source = F.when(F.col("has_source"), F.col("source")).otherwise(TICK_SOURCE)
     judged = judged.withColumns({"reject_reason": reason, "source": source})
-    if_valid = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TICK_FIELDS)
+    if_valid = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in DECODED_COLUMNS)
     return judged.select(*messages.columns, "reject_reason", *if_valid)
 
 
 def accepted_ticks(validated: DataFrame) -> DataFrame:
     """The valid ticks, with their message's ``seq`` as ``id``."""
     valid = validated.where(F.col("reject_reason").isNull())
-    return valid.select(F.col("seq").alias("id"), *TICK_FIELDS, "received_at")
+    return valid.select(F.col("seq").alias("id"), *DECODED_COLUMNS, "received_at")
 
 
 def without_valid_payloads(validated: DataFrame) -> DataFrame:

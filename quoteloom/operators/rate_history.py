@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import finite_or_null, is_finite, mean_abs, price_ratio
 from quoteloom.operators.grouping import last_per_key
-from quoteloom.operators.rate_views import LOAD_ORDER
-
-RATE_KEY = ["currency_pair", "rate_date", "source"]
+from quoteloom.tables import LOAD_ORDER, RATE_KEY
 
 
 def usable_rates(rates: DataFrame) -> DataFrame:

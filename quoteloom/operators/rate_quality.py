@@ -11,8 +11,9 @@ from quoteloom.functions.numbers import finite_or_null, is_finite, nan_to_null,
 from quoteloom.market import WATCHED_PAIRS
 from quoteloom.operators.grouping import last_per_key, overall
 from quoteloom.operators.joins import prefilter
-from quoteloom.operators.rate_history import RATE_KEY, along_pair, daily_rates, usable_rates
-from quoteloom.operators.rate_views import LOAD_ORDER, on_latest_date, watched
+from quoteloom.operators.rate_history import along_pair, daily_rates, usable_rates
+from quoteloom.operators.rate_views import on_latest_date, watched
+from quoteloom.tables import LOAD_ORDER, RATE_KEY
 
 NULLABLE_NUMBERS = ("prev_rate", "pct_change")
 

@@ -11,10 +11,7 @@ from quoteloom.operators.cross_rates import SERVED_COLUMNS, derived_rate_series,
 from quoteloom.operators.grouping import last_per_key, overall
 from quoteloom.operators.slices import with_position
 from quoteloom.sources.scratch import stage
-
-# The table has no business key. Of several rows for a pair, the one that sorts last here is current.
-LOAD_ORDER = ["transformed_at", "id"]
-RECENCY = ["rate_date", *LOAD_ORDER]
+from quoteloom.tables import RECENCY
 
 WATCH_COLUMNS = ["id", "currency_pair", "rate_date", "prev_rate", "pct_change", "source"]
 

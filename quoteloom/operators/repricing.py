@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import MINUTE, from_utc_wall_time, shifted
-from quoteloom.operators.rate_views import RECENCY
 from quoteloom.operators.slices import Slices, running_max, with_search
 from quoteloom.settings import BROADCAST_ROWS
 from quoteloom.sources.scratch import stage_measured
+from quoteloom.tables import RECENCY
 
 _TICK_COLUMNS = ["id", "coin", "event_time", "price_usd"]
 

@@ -12,6 +12,7 @@ DAILY_POLLER = "daily"
 STREAM_POLLER = "stream"
 LEGACY_POLLER = "legacy"
 
+_OUTCOMES = ("answered", "timeouts", "http_errors", "bad_bodies")
 _FETCH_ORDER = ["fetched_at", "response_id"]
 _DOCUMENT_KEY = ["feed_id", "snapshot_date"]
 
@@ -64,6 +65,26 @@ def spot_to_ticks(responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_reliability(forex: DataFrame, spot: DataFrame) -> DataFrame:
+    """How the requests to each price service ended, by poller and day. A response captured twice counts once."""
+
+    def outcomes(responses: DataFrame, source: str, key: str) -> DataFrame:
+        outcome = (
+            F.when(F.col("http_status").isNull(), "timeouts")
+            .when(~_succeeded(), "http_errors")
+            .when(json_entries(F.col("answer")[key]).isNull(), "bad_bodies")
+            .otherwise("answered")
+        )
+        judged = {"source": F.lit(source), "fetch_date": utc_date("fetched_at"), "outcome": outcome}
+        parsed = with_json_object(responses, "body", "answer", [key])
+        return parsed.withColumns(judged).select("response_id", "poller", *judged)
+
+    daily_forex = outcomes(forex.withColumn("poller", F.lit(DAILY_POLLER)), FOREX_SOURCE, "rates")
+    requests = daily_forex.union(outcomes(spot, CRYPTO_SOURCE, "data")).distinct()
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES)
+    return requests.groupBy("source", "poller", "fetch_date").agg(F.count("*").alias("requests"), *counts)
+
+
 def _succeeded() -> Column:
     return F.col("http_status") < 400
 

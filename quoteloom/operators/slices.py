@@ -90,7 +90,7 @@ class Slices:
         sliced = self._sliced(rows)
         so_far = self._in_slice(*self.order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         local = {name: run.aggregate(run.value).over(so_far) for name, run in columns.items()}
-        result = sliced.drop("_cuts").withColumns(local)
+        result = self._gathered(sliced).withColumns(local)
         if self.most_cuts:
             totals = self._of_cut_keys(sliced).groupBy(*self.keys, "_slice")
             totals = totals.agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
@@ -115,9 +115,9 @@ class Slices:
 
         expiry = shifted(time, span)
         sliced = with_search(sliced, "_last", lambda at: F.get("_cuts", at)[time] <= expiry, self.most_cuts)
-        copies = sliced.drop("_cuts").withColumnRenamed("_slice", "_home")
+        copies = sliced.withColumnRenamed("_slice", "_home")
         copies = copies.withColumn("_slice", F.explode(F.array_distinct(F.array("_home", "_last"))))
-        local = self._with_sums_in_slice(copies, span, names).where(F.col("_slice") == F.col("_home"))
+        local = self._with_sums_in_slice(self._gathered(copies), span, names).where(F.col("_slice") == F.col("_home"))
         if not self._has_slice_within(span):
             return local.select(*rows.columns, *names)
 
@@ -147,6 +147,10 @@ class Slices:
         position = F.struct(*self.order)
         return with_search(rows, "_slice", lambda at: F.get("_cuts", at) <= position, self.most_cuts)
 
+    def _gathered(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle by slice. Left to itself, Spark would keep rows that are already shuffled by key alone."""
+        return sliced.drop("_cuts").repartition(*self.keys, "_slice") if self.most_cuts else sliced
+
     def _with_neighbour(self, rows: DataFrame, values: dict, shift: Callable, home: Callable) -> DataFrame:
         """Put each cut row in the slices on both its sides, and keep it from the one that has its neighbour."""
         sliced = self._sliced(rows)
@@ -156,7 +160,7 @@ class Slices:
         own = F.col("_slice")
         is_cut = F.get("_cuts", own - 1) == F.struct(*self.order)
         sides = F.when(is_cut, F.array(own - 1, own)).otherwise(F.array(own))
-        overlapped = sliced.withColumn("_home", home(sides)).withColumn("_slice", F.explode(sides)).drop("_cuts")
+        overlapped = self._gathered(sliced.withColumn("_home", home(sides)).withColumn("_slice", F.explode(sides)))
         return overlapped.withColumns(neighbours).where(own == F.col("_home")).drop("_slice", "_home")
 
     def _with_sums_in_slice(self, sliced: DataFrame, span: timedelta, names: list[str]) -> DataFrame:

@@ -10,9 +10,7 @@ from quoteloom.functions.times import MINUTE, floor_time, from_utc_wall_time, sh
 from quoteloom.market import CRYPTO_SOURCE
 from quoteloom.operators.slices import Slices, running_max, running_min, running_sum, tick_slices
 from quoteloom.sources.scratch import stage
-
-# What makes two rows the same tick. Ids and write times differ between tables and between repeats.
-TICK_KEY = ["coin", "pair", "price_usd", "event_time"]
+from quoteloom.tables import TICK_KEY
 
 
 def reconcile(raw: DataFrame, processed: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import DAY
-from quoteloom.operators.daily_change import daily_change, fit_to_table, history_seen_by_runs, plan_upsert, unify_rates
-from quoteloom.operators.rate_history import RATE_KEY
+from quoteloom.operators.backlog import history_seen_by_runs
+from quoteloom.operators.daily_change import daily_change, fit_to_table, plan_upsert, unify_rates
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
 from quoteloom.sources.landing import SOURCES, LandingZone
 from quoteloom.sources.store import Change, Store
-from quoteloom.tables import RATES, Table
+from quoteloom.tables import RATE_KEY, RATES, Table
 
 log = logging.getLogger(__name__)
 

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import HOUR, floor_time
 from quoteloom.operators.daily_change import unify_rates
-from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.daily_load import load_day
 from quoteloom.sources.landing import LandingZone
 from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Store, days_in
 from quoteloom.sources.stored import StoredTicks
 from quoteloom.streaming.consumer import start_consumer
-from quoteloom.tables import RATES, STORED_RAW_TICKS, Table
+from quoteloom.tables import RATE_KEY, RATES, STORED_RAW_TICKS, Table
 
 
 class StoppedError(RuntimeError):

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.imports import accepted_lines, check_lines, plan_merge
-from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
 from quoteloom.sources.store import Change, Store, days_in
-from quoteloom.tables import RATE_IMPORTS, RATES, Table
+from quoteloom.tables import RATE_IMPORTS, RATE_KEY, RATES, Table
 
 TYPED_IMPORTS = Table(
     "typed_imports",

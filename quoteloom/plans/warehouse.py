@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.rate_history import monthly_summary
-from quoteloom.operators.tick_quality import TICK_KEY
 from quoteloom.operators.topic_stats import hourly_payload_sketches
 from quoteloom.sources.store import Store
-from quoteloom.tables import STORED_RAW_TICKS, Table
+from quoteloom.tables import STORED_RAW_TICKS, TICK_KEY, Table
 
 TICK_ARCHIVE = replace(STORED_RAW_TICKS, name="tick_archive")
 

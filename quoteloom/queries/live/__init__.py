@@ -21,7 +21,7 @@ def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick message, with either its typed fields or the reason for rejecting it."""
     received = read_to_parse(spark, data_dir, TICK_MESSAGES)
     validated = messages.validate_ticks(received, read(spark, data_dir, LISTED_COINS))
-    return validated.select("seq", "reject_reason", *messages.TICK_FIELDS)
+    return validated.select("seq", "reject_reason", *messages.DECODED_COLUMNS)
 
 
 def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.operators import health, tick_quality, topic_stats
+from quoteloom.operators import health, responses, tick_quality, topic_stats
 from quoteloom.plans.monitor import check_stream, require_healthy
 from quoteloom.plans.warehouse import PAYLOAD_SKETCHES, sketch_payloads
 from quoteloom.queries.defaults import AS_OF
-from quoteloom.queries.workspace import new_store, read, read_or_empty
+from quoteloom.queries.workspace import new_store, read, read_or_empty, read_to_parse
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.stored import StoredTicks
-from quoteloom.tables import PROCESSED_TICKS, RATES, RAW_TICKS, TICK_MESSAGES
+from quoteloom.tables import FOREX_RESPONSES, PROCESSED_TICKS, RATES, RAW_TICKS, SPOT_RESPONSES, TICK_MESSAGES
 
 
 def stream_monitor(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, strict: bool = False) -> DataFrame:
@@ -76,3 +76,9 @@ def distinct_payload_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that hold at least one percent of the topic."""
     return topic_stats.busiest_keys(read(spark, data_dir, TICK_MESSAGES))
+
+
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each price service answered, timed out, failed or sent nonsense, by poller and day."""
+    forex, spot = read(spark, data_dir, FOREX_RESPONSES), read_to_parse(spark, data_dir, SPOT_RESPONSES)
+    return responses.fetch_reliability(forex, spot)

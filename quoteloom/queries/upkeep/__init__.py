@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.operators import cross_rates, imports, rate_quality, rate_views
-from quoteloom.operators.rate_history import RATE_KEY
 from quoteloom.plans.imports import REJECTED_IMPORTS, TYPED_IMPORTS, conform_imports, merge_imports
 from quoteloom.plans.repair import compact_rates, repair_rates
 from quoteloom.queries.defaults import TODAY
 from quoteloom.queries.workspace import new_store, rates_copy, read, read_to_parse, stored_id
-from quoteloom.tables import CROSS_FORMULAS, RATE_IMPORTS, RATES
+from quoteloom.tables import CROSS_FORMULAS, RATE_IMPORTS, RATE_KEY, RATES
 
 
 def rates_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,10 @@ class Store:
         return {name.partition("=")[2]: [f"{write}/{name}"] for name in self._files.names(target, table.day)}
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders of the table that the latest commit does not name, for a retention job to expire."""
+        """Folders of the table that the latest commit does not name.
+
+        A retention job may expire them once they are older than any writer or reader that is still running.
+        """
         used = {folder for folders in self.snapshot().tables.get(table.name, {}).values() for folder in folders}
         base = self.path(table)
         found = self._files.names(base, "write=") if self._files.exists(base) else []

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.times import floor_time, micros, seconds_between, shifted, utc_date
-from quoteloom.operators.tick_quality import TICK_KEY
 from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import start_job
-from quoteloom.tables import TICK_FIELDS, Table
+from quoteloom.tables import TICK_FIELDS, TICK_KEY, Table
 
 DEADLINE = timedelta(minutes=5)
 

@@ -100,6 +100,14 @@ RATES = Table(
     sort_by=("currency_pair",),
 )
 
+# Weekends and reruns store one key several times. Of such rows, the one that sorts last is current.
+RATE_KEY = ["currency_pair", "rate_date", "source"]
+LOAD_ORDER = ["transformed_at", "id"]
+RECENCY = ["rate_date", *LOAD_ORDER]
+
+# What makes two rows the same tick. Ids and write times differ between tables and between repeats.
+TICK_KEY = ["coin", "pair", "price_usd", "event_time"]
+
 TICK_FIELDS = ("id bigint", "coin string", "pair string", "price_usd decimal(18,6)", "event_time timestamp")
 
 RAW_TICKS = Table("raw_crypto_stream", (*TICK_FIELDS, "source string", "ingested_at timestamp"))

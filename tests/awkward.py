@@ -81,7 +81,7 @@ def _raw_ticks(random: Random) -> list[dict]:
                 time += timedelta(seconds=_usually(random, random.choice([0, 5, 10, 15]), [60, 120, 125], 0.05))
                 nearby = [level, level + 1, level - 1, level * 101 // 100, level * 99 // 100]
                 units = _usually(random, units, nearby, 0.3)
-                price = Decimal(_usually(random, units, [0, units * 3, units * 50], 0.04)).scaleb(-6)
+                price = Decimal(_usually(random, units, [0, units * 3, units * 50, units * -9], 0.05)).scaleb(-6)
                 stamp = time + timedelta(microseconds=_usually(random, 0, [-1, 1]))
                 arrival = time + timedelta(seconds=_usually(random, 0, [20, 90, 4000, -200]))
                 pair = _usually(random, f"{coin}/USD", [f"{coin}-USD"], 0.03)
