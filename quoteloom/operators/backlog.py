@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import PRICE, percent_change, to_price
 from quoteloom.operators.daily_change import PAIR_AND_RUN, as_previous, change_fits
+from quoteloom.sources.scratch import stage
 
 _QUOTE = [*PAIR_AND_RUN, "rate_date", "rate"]
 
@@ -27,7 +28,7 @@ def history_seen_by_runs(incoming: DataFrame, stored: DataFrame, runs: list[date
 
     days_ahead = F.datediff("rate_date", "snapshot_date")
     seen_later = incoming.where(is_looked_at & ((days_ahead == 0) | ((days_ahead > 0) & ~is_cleared)))
-    return surviving.unionByName(_stored_copies(_quotes(seen_later, surviving)))
+    return surviving.unionByName(stage(_stored_copies(_quotes(seen_later, surviving))))
 
 
 def _quotes(incoming: DataFrame, stored: DataFrame) -> DataFrame:

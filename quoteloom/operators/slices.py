@@ -92,38 +92,25 @@ class Slices:
         local = {name: run.aggregate(run.value).over(so_far) for name, run in columns.items()}
         result = self._gathered(sliced).withColumns(local)
         if self.most_cuts:
-            totals = self._of_cut_keys(sliced).groupBy(*self.keys, "_slice")
-            totals = totals.agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-            earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-            carried = {name: run.aggregate(F.col(name)).over(earlier) for name, run in columns.items()}
+            result = result.join(F.broadcast(self._carries(sliced, columns)), [*self.keys, "_slice"], "left")
             whole = {name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in columns.items()}
-            result = self._with_carried(result, totals, carried).withColumns(whole)
+            result = result.withColumns(whole)
         return result.drop("_slice", "_carried")
 
     def with_trailing_sums(self, rows: DataFrame, span: timedelta, **values: Column) -> DataFrame:
         """Add sums over the key's rows from ``span`` before the row (inclusive) up to the row itself.
 
-        The first order column is the timestamp, and the values are exact numbers without nulls. A sum
-        is the difference of two running sums, so its cost does not grow with the rows in the span.
-        A row is copied only to the slice in which it expires; for the slices that it outlasts, it is
-        part of a carried total.
+        The first order column is the timestamp, and the values are exact numbers without nulls. The sums
+        come from running sums, so their cost does not grow with the number of rows in the span.
         """
-        time, names = self.order[0], list(values)
-        sliced = self._sliced(rows.withColumns(values))
+        valued, names = rows.withColumns(values), list(values)
         if not self.most_cuts:
-            return self._with_sums_in_slice(sliced, span, names).select(*rows.columns, *names)
-
-        expiry = shifted(time, span)
-        sliced = with_search(sliced, "_last", lambda at: F.get("_cuts", at)[time] <= expiry, self.most_cuts)
-        copies = sliced.withColumnRenamed("_slice", "_home")
-        copies = copies.withColumn("_slice", F.explode(F.array_distinct(F.array("_home", "_last"))))
-        local = self._with_sums_in_slice(self._gathered(copies), span, names).where(F.col("_slice") == F.col("_home"))
-        if not self._has_slice_within(span):
-            return local.select(*rows.columns, *names)
-
-        carried = {name: F.sum(name).over(self._across_slices()) for name in names}
-        whole = ((F.col(name) + F.zeroifnull(F.col("_carried")[name])).alias(name) for name in names)
-        return self._with_carried(local, self._carry_changes(sliced, names), carried).select(*rows.columns, *whole)
+            summed = self._sums_in_slice(self._sliced(valued), span, names)
+        elif self._has_slice_within(span):
+            summed = self._sums_by_entry_and_exit(valued, span, names)
+        else:
+            summed = self._sums_by_overlap(valued, span, names)
+        return summed.select(*rows.columns, *names)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice within its key, for work that joins up the slices itself."""
@@ -163,7 +150,8 @@ class Slices:
         overlapped = self._gathered(sliced.withColumn("_home", home(sides)).withColumn("_slice", F.explode(sides)))
         return overlapped.withColumns(neighbours).where(own == F.col("_home")).drop("_slice", "_home")
 
-    def _with_sums_in_slice(self, sliced: DataFrame, span: timedelta, names: list[str]) -> DataFrame:
+    def _sums_in_slice(self, sliced: DataFrame, span: timedelta, names: list[str]) -> DataFrame:
+        """The running sum up to a row, less the running sum up to the start of its span."""
         so_far = self._in_slice("_time", *self.order[1:]).rowsBetween(Window.unboundedPreceding, 0)
         expired = self._in_slice("_time").rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
         return (
@@ -173,37 +161,47 @@ class Slices:
         )
 
     def _has_slice_within(self, span: timedelta) -> bool:
-        """Whether any slice is so short that a row can outlast it. Only then is a second scan needed."""
+        """Whether rows are anywhere so dense that a whole slice fits in the span."""
         time = self.order[0]
         is_short = F.transform("_cuts", lambda cut, at: F.get("_cuts", at + 1)[time] <= shifted(cut[time], span))
         return not self._cuts.where(F.array_contains(is_short, True)).isEmpty()
 
-    def _carry_changes(self, sliced: DataFrame, names: list[str]) -> DataFrame:
-        """A row enters the carried total in the slice after its own and leaves it in its ``_last``."""
-        home, last = F.col("_slice"), F.col("_last")
-        lifetimes = self._of_cut_keys(sliced).groupBy(*self.keys, home, last)
-        lifetimes = lifetimes.agg(*(F.sum(name).alias(name) for name in names))
-        outlasts = (last > home).cast("int")
-        steps = [(home, F.lit(0)), (home + 1, outlasts), (last, -outlasts)]
-        signed = F.inline(F.array(*(F.struct(at.alias("_slice"), sign.alias("_sign")) for at, sign in steps)))
-        changes = lifetimes.select(*self.keys, *names, signed).groupBy(*self.keys, "_slice")
-        return changes.agg(*(F.sum(F.col(name) * F.col("_sign")).alias(name) for name in names))
-
-    def _with_carried(self, rows: DataFrame, totals: DataFrame, carried: dict[str, Column]) -> DataFrame:
-        """Attach what each slice inherits. Only keys with cuts have totals, so these are a few per cut."""
-        inherited = F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried")
-        by_slice = [*self.keys, "_slice"]
-        return rows.join(F.broadcast(totals.select(*by_slice, inherited)), by_slice, "left")
-
-    def _of_cut_keys(self, sliced: DataFrame) -> DataFrame:
-        return sliced.where(F.col("_cuts").isNotNull()) if self.keys else sliced
+    def _sums_by_overlap(self, rows: DataFrame, span: timedelta, names: list[str]) -> DataFrame:
+        """Every slice is longer than the span, so it needs only a copy of the tail of the slice before it."""
+        time, own = self.order[0], F.col("_slice")
+        is_in_tail = F.get("_cuts", own)[time] <= shifted(time, span)
+        slices = F.explode(F.when(is_in_tail, F.array(own, own + 1)).otherwise(F.array(own)))
+        overlapped = self._gathered(self._sliced(rows).withColumn("_home", own).withColumn("_slice", slices))
+        return self._sums_in_slice(overlapped, span, names).where(own == F.col("_home"))
+
+    def _sums_by_entry_and_exit(self, rows: DataFrame, span: timedelta, names: list[str]) -> DataFrame:
+        """A row adds its values at its own time and takes them back after the span; one running sum does the rest.
+
+        This doubles the rows, but exits are sliced like entries, so the end of a burst is as spread out as its start.
+        """
+        time, ties, enters = F.unix_micros(self.order[0]), self.order[1:], F.col("_enters")
+        events = rows.withColumn("_enters", F.explode(F.lit([True, False]))).withColumns(
+            {
+                "_time": F.when(enters, time).otherwise(time + micros(span) + 1),
+                **{name: F.when(enters, F.col(name)) for name in rows.columns if name not in self.keys + ties},
+                **{name: F.when(enters, F.col(name)).otherwise(-F.col(name)) for name in names},
+            }
+        )
+        sums = {name: running_sum(F.col(name)) for name in names}
+        return Slices(events, self.keys, ["_time", "_enters", *ties]).with_running(events, **sums).where(enters)
+
+    def _carries(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """What each slice inherits from the earlier ones. Only keys with cuts take part: at most two rows per cut."""
+        of_cut_keys = sliced.where(F.col("_cuts").isNotNull()) if self.keys else sliced
+        totals = (run.aggregate(run.value).alias(name) for name, run in columns.items())
+        earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(run.aggregate(F.col(name)).over(earlier).alias(name) for name, run in columns.items()))
+        by_slice = of_cut_keys.groupBy(*self.keys, "_slice").agg(*totals)
+        return by_slice.select(*self.keys, "_slice", carried.alias("_carried"))
 
     def _in_slice(self, *order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*order)
 
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_slice")
-
 
 def with_position(rows: DataFrame, keys: list[str], order: list[str], name: str = "position") -> DataFrame:
     """Number each key's rows from 1."""

@@ -94,15 +94,15 @@ def catch_up(
         with store.change() as change:
             incoming = unify_rates(landing.read(runs), formulas)
             history = history_seen_by_runs(incoming, change.read(RATES, [run - DAY for run in runs]), runs)
-            # Readers settle a repeated date by id, so the ids must rise with the runs.
-            changed = daily_change(incoming, history).orderBy("snapshot_date", "currency_pair")
-            reports.append(load_unified_rates(change, changed, runs, now))
+            reports.append(load_unified_rates(change, daily_change(incoming, history), runs, now))
     return reports
 
 
 def load_unified_rates(change: Change, changed: DataFrame, runs: list[date], now: datetime | None = None) -> LoadReport:
     """Clear the run dates and insert the rows that fit the table; the others go to ``rejected_rates``."""
-    rows, seen = stamp_new_rows(change, fit_to_table(changed), now, rejected=F.count("reject_reason"))
+    # Readers settle a repeated date by id, so the ids must rise with the runs.
+    turn = F.datediff("snapshot_date", F.lit(runs[0]))
+    rows, seen = stamp_new_rows(change, fit_to_table(changed), now, turn, rejected=F.count("reject_reason"))
     fits = F.col("reject_reason").isNull()
     is_cleared_later = F.col("rate_date").isin(runs) & (F.col("rate_date") > F.col("snapshot_date"))
     change.replace_days(RATES, runs, as_stored(rows.where(fits & ~is_cleared_later)))

@@ -29,20 +29,24 @@ def adopt_rates(store: Store, rates: DataFrame) -> None:
 
 
 def stamp_new_rows(
-    change: Change, rows: DataFrame, now: datetime | None = None, **measures: Column
+    change: Change, rows: DataFrame, now: datetime | None = None, turn: Column | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Give rows unused, higher ids and one ``transformed_at``, and return them as ``stage_measured`` does.
 
-    The ids depend on how the rows are partitioned, so they are written down before anything reads them.
+    Rows with a higher ``turn``, which counts from 0, get higher ids. Otherwise the ids depend on how the rows
+    are partitioned, so the numbering is written down before anything reads it.
     """
+    turn = (F.lit(0) if turn is None else turn).cast("long")
+    numbered = rows.withColumn("id", F.monotonically_increasing_id())
+    numbered, seen = stage_measured(numbered, ids_per_turn=F.max("id") + 1, turns=F.max(turn) + 1, **measures)
+    first_id, ids_per_turn = last_rate_id(change) + 1, seen["ids_per_turn"] or 0
+    if seen["count"]:
+        change.notes[_LAST_ID] = first_id + seen["turns"] * ids_per_turn - 1
     stamps = {
-        "id": F.monotonically_increasing_id() + (last_rate_id(change) + 1),
+        "id": first_id + turn * ids_per_turn + F.col("id"),
         "transformed_at": utc_wall_time(instant(now or datetime.now(UTC))),
     }
-    stamped, seen = stage_measured(rows.withColumns(stamps), last_id=F.max("id"), **measures)
-    if seen["count"]:
-        change.notes[_LAST_ID] = seen["last_id"]
-    return stamped, seen
+    return numbered.withColumns(stamps), seen
 
 
 def as_stored(rows: DataFrame) -> DataFrame:

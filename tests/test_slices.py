@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.slices import Slices, running_max, running_min, running_sum, tick_slices, with_position
 from quoteloom.settings import ROWS_PER_SLICE
 from quoteloom.tables import RAW_TICKS
-from tests.builders import frame
+from tests.builders import frame, tick
 from tests.compare import assert_same_rows, rows_of
 
 ORDER = ["event_time", "id"]
@@ -44,18 +44,21 @@ def test_running_aggregates(ticks, keys, inclusive, as_if_large):
 
 
 @pytest.mark.parametrize("span", [timedelta(0), timedelta(seconds=60), timedelta(hours=2)], ids=str)
-def test_trailing_sums(ticks, awkward_rows, span, either_size):
+@pytest.mark.parametrize("pace", ["bursty", "steady"])
+def test_trailing_sums(spark, awkward_rows, pace, span, either_size):
+    rows = awkward_rows[RAW_TICKS] if pace == "bursty" else [tick(id, id // 2 * 60, id % 7) for id in range(300)]
+    ticks = frame(spark, RAW_TICKS, rows)
     found = tick_slices(ticks).with_trailing_sums(ticks, span, total=F.col("price_usd"))
 
     def total(row: dict):
         return sum(
             other["price_usd"]
-            for other in awkward_rows[RAW_TICKS]
+            for other in rows
             if other["coin"] == row["coin"]
             and (row["event_time"] - span,) <= (other["event_time"], other["id"]) <= (row["event_time"], row["id"])
         )
 
-    assert_same_rows(found.select("id", "total"), [(row["id"], total(row)) for row in awkward_rows[RAW_TICKS]])
+    assert_same_rows(found.select("id", "total"), [(row["id"], total(row)) for row in rows])
 
 
 def test_positions_with_nulls_in_the_key_and_in_the_order(ticks, either_size):
@@ -64,17 +67,31 @@ def test_positions_with_nulls_in_the_key_and_in_the_order(ticks, either_size):
     assert_same_rows(with_position(rows, ["key"], ["ingested_at", "id"]).select("id", "position"), rows_of(expected))
 
 
-def test_one_instant_with_a_third_of_all_rows_is_split(spark, configure):
+@pytest.mark.parametrize(
+    "work",
+    [
+        lambda slices, rows: slices.with_next(rows, value=F.col("id")),
+        lambda slices, rows: slices.with_running(rows, value=running_sum(F.col("id"))),
+        lambda slices, rows: slices.with_trailing_sums(rows, timedelta(seconds=60), value=F.col("id")),
+    ],
+    ids=["next", "running", "trailing"],
+)
+def test_no_task_gets_the_third_of_all_rows_that_share_one_instant(spark, configure, monkeypatch, work):
     configure(ROWS_PER_SLICE, 1_000)
     is_hot = F.col("id") % 3 == 0
-    rows = spark.range(90_000).withColumns(
-        {
-            "coin": F.when(is_hot, "BTC").otherwise((F.col("id") % 100).cast("string")),
-            "event_time": F.timestamp_seconds(F.when(is_hot, 0).otherwise(F.col("id"))),
-        }
-    )
-    sizes = tick_slices(rows).with_slice(rows, "slice").groupBy("coin", "slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 5_000
+    coin = F.when(is_hot, "0").otherwise((F.col("id") % 100).cast("string"))
+    time = F.timestamp_seconds(F.when(is_hot, 0).otherwise(F.col("id")))
+    rows = spark.range(90_000).withColumns({"coin": coin, "event_time": time})
+
+    shuffled, repartition = [], type(rows).repartition
+
+    def record(frame, *keys):
+        shuffled.append(frame.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return repartition(frame, *keys)
+
+    monkeypatch.setattr(type(rows), "repartition", record)
+    assert work(tick_slices(rows), rows).count() == 90_000
+    assert shuffled and max(shuffled) < 9_000
 
 
 def test_no_rows(ticks, keys, as_if_large):
