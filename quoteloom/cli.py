@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from quoteloom.market import MEAN_WINDOW
 from quoteloom.plans import daily_load, daily_run, dashboard, imports, monitor, rate_table, repair, warehouse
 from quoteloom.plans.ingest import ingest
 from quoteloom.queries.catalog import all_queries
@@ -75,6 +76,7 @@ VALUES = {
     "as_of": (datetime.fromisoformat, "the moment to describe, in UTC unless it has a zone; default now"),
     "window": (seconds, "seconds that the rolling mean looks back; default 60"),
     "every": (seconds, "keep running, and poll at this many seconds; by default stop when caught up"),
+    "max_ahead": (seconds, "reject ticks stamped more than this many seconds after their arrival"),
     "retry_delay": (seconds, "seconds before a failed stage is tried again; default 300"),
     "name": (str, "a query's name"),
     "output": (str, "new Parquet folder for the result; by default its first rows are shown"),
@@ -113,7 +115,7 @@ def run_daily(
     landing: LandingZone,
     rates: Store,
     day: date | None = None,
-    retry_delay: timedelta = timedelta(minutes=5),
+    retry_delay: timedelta = daily_run.RETRY_DELAY,
 ) -> None:
     """Land and load one day, by default today, retrying a failed stage twice."""
     daily_run.run_day(data, landing, rates, day or datetime.now(UTC).date(), retry_delay=retry_delay)
@@ -172,11 +174,12 @@ def run_consume(
     data: DataFolder,
     topic: Topic,
     ticks: Store,
-    window: timedelta = timedelta(seconds=60),
+    window: timedelta = MEAN_WINDOW,
     every: timedelta | None = None,
+    max_ahead: timedelta | None = None,
 ) -> None:
     """Validate and enrich tick messages, and write the raw and enriched tick tables."""
-    start_consumer(topic.stream(), data.read(LISTED_COINS), ticks, window, every).awaitTermination()
+    start_consumer(topic.stream(), data.read(LISTED_COINS), ticks, window, every, max_ahead).awaitTermination()
 
 
 @command
@@ -231,7 +234,7 @@ def main(arguments: list[str] | None = None) -> int:
     opened = {key: PLACES[key][0](spark, value) if key in PLACES else value for key, value in options.items()}
     try:
         COMMANDS[name](**opened)
-    except (daily_load.MissingSourceError, monitor.StreamUnhealthyError) as failure:
+    except (daily_load.MissingSourceError, monitor.StreamUnhealthyError, FileExistsError) as failure:
         log.error("%s: %s", name, failure)
         return 1
     return 0

@@ -33,14 +33,14 @@ def document_entries(documents: DataFrame) -> DataFrame:
     return with_computed_once(entries.drop("document"), amount=json_amount(value)).drop("entry")
 
 
-def clean_rates(documents: DataFrame) -> DataFrame:
+def clean_rates(documents: DataFrame, forex_base: str = FOREX_BASE, crypto_quote: str = CRYPTO_QUOTE) -> DataFrame:
     """The finite, positive, dated rates in forex and crypto documents, unrounded.
 
-    Forex pairs are always ``EUR/x`` and crypto pairs ``x/USD``, whatever base a document claims.
+    Forex pairs are ``forex_base/x`` and crypto pairs ``x/crypto_quote``, whatever base a document claims.
     """
     is_crypto = F.col("source") == CRYPTO_SOURCE
-    base = F.when(is_crypto, F.col("symbol")).otherwise(FOREX_BASE)
-    quote = F.when(is_crypto, CRYPTO_QUOTE).otherwise(F.col("symbol"))
+    base = F.when(is_crypto, F.col("symbol")).otherwise(forex_base)
+    quote = F.when(is_crypto, crypto_quote).otherwise(F.col("symbol"))
     return (
         document_entries(documents.where(F.col("source").isin(FOREX_SOURCE, CRYPTO_SOURCE)))
         .where((F.col("amount") > 0) & F.col("rate_date").isNotNull())

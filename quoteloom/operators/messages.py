@@ -1,11 +1,13 @@
 """Decoding and checking the messages on the tick topic."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.json_text import json_number, json_string, with_json_object
-from quoteloom.functions.times import parse_timestamp
+from quoteloom.functions.times import parse_timestamp, shifted
 from quoteloom.market import TICK_SOURCE
 
 DECODED_COLUMNS = ["coin", "pair", "price_usd", "event_time", "source"]
@@ -31,10 +33,11 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     return with_computed_once(decoded.drop("tick"), event_time=parse_timestamp(F.col("timestamp")))
 
 
-def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:
+def validate_ticks(messages: DataFrame, listed_coins: DataFrame, max_ahead: timedelta | None = None) -> DataFrame:
     """Add to each message either its tick's fields or the first ``reject_reason`` that applies.
 
-    Only an absent ``source`` gets the default; an explicit null stays null. It works on a stream too.
+    Only an absent ``source`` gets the default; an explicit null stays null. With ``max_ahead``, a tick that is
+    stamped more than that after its arrival is rejected as well. It works on a stream too.
     """
     price = F.col("price_usd")
     reason = (
@@ -45,6 +48,8 @@ def validate_ticks(messages: DataFrame, listed_coins: DataFrame) -> DataFrame:
         .when(F.col("is_listed").isNull(), "unknown_coin")
         .when(F.col("event_time").isNull(), "bad_timestamp")
     )
+    if max_ahead is not None:
+        reason = reason.when(F.col("event_time") > shifted("received_at", max_ahead), "future_timestamp")
     listed = listed_coins.select("coin", F.lit(True).alias("is_listed"))
     judged = decode_ticks(messages).join(listed, "coin", "left")
     source = F.when(F.col("has_source"), F.col("source")).otherwise(TICK_SOURCE)

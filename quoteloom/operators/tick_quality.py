@@ -9,7 +9,7 @@ from quoteloom.functions.numbers import mean_price
 from quoteloom.functions.times import MINUTE, floor_time, from_utc_wall_time, shifted
 from quoteloom.market import CRYPTO_SOURCE
 from quoteloom.operators.slices import Slices, running_max, running_min, running_sum, tick_slices
-from quoteloom.sources.scratch import stage
+from quoteloom.sources.scratch import measure, stage
 from quoteloom.tables import TICK_KEY
 
 
@@ -53,22 +53,20 @@ def daily_rate_tick_check(rates: DataFrame, ticks: DataFrame, reach: timedelta =
     as long as a rate's range, which is then the tail of one block plus the head of the next. Running
     aggregates from both ends of each block give those two parts.
     """
-    checked = rates.where((F.col("source") == CRYPTO_SOURCE) & (F.col("rate") > 0) & F.col("ingested_at").isNotNull())
-    fetched = from_utc_wall_time(F.col("ingested_at"))
-    ends = F.stack(F.lit(2), F.lit(-1), shifted(fetched, -reach), F.lit(1), shifted(fetched, reach))
-    probes = checked.select("id", "currency_pair", "rate", ends.alias("direction", "event_time"))
-    probes = probes.withColumn("block", floor_time("event_time", 2 * reach))
-
+    ticks = ticks.where(F.col("price_usd") > 0)
+    probes = _range_ends(rates, ticks, reach).withColumn("block", floor_time("event_time", 2 * reach))
     block = ["currency_pair", "block", "direction"]
-    nearby = ticks.where(F.col("price_usd") > 0).withColumnsRenamed({"pair": "currency_pair", "id": "tick_id"})
-    nearby = nearby.withColumn("block", floor_time("event_time", 2 * reach))
-    nearby = nearby.join(probes.select(block).distinct(), ["currency_pair", "block"])
-    nearby = nearby.select(*block, "event_time", "tick_id", "price_usd")
-
-    # A tick has no rate `id`, so it sorts before a probe at the same instant and counts for it.
+    nearby = (
+        ticks.withColumnsRenamed({"pair": "currency_pair", "id": "tick_id"})
+        .withColumn("block", floor_time("event_time", 2 * reach))
+        .join(probes.select(block).distinct(), ["currency_pair", "block"])
+        .select(*block, "event_time", "tick_id", "price_usd")
+    )
     rows = probes.unionByName(nearby, allowMissingColumns=True)
     rows = stage(rows.withColumn("step", F.unix_micros("event_time") * F.col("direction")))
+
     price = F.col("price_usd")
+    # A tick has no rate `id`, so it sorts before a range's end at the same instant and counts for it.
     parts = Slices(rows, block, ["step", "id", "tick_id"]).with_running(
         rows,
         ticks=running_sum(price.isNotNull().cast("int")),
@@ -85,6 +83,20 @@ def daily_rate_tick_check(rates: DataFrame, ticks: DataFrame, reach: timedelta =
     return whole.withColumn("in_range", F.col("rate").between(F.col("tick_low"), F.col("tick_high")))
 
 
+def _range_ends(rates: DataFrame, ticks: DataFrame, reach: timedelta) -> DataFrame:
+    """Both ends of the range of each crypto rate that was fetched while there were ticks.
+
+    ``direction`` is the way in which to pass through the end's block so as to stop at it: -1 is backward.
+    """
+    fetched = from_utc_wall_time(F.col("ingested_at"))
+    start, end = shifted(fetched, -reach), shifted(fetched, reach)
+    ticked = measure(ticks, first=F.unix_micros(F.min("event_time")), last=F.unix_micros(F.max("event_time")))
+    may_have_ticks = (F.unix_micros(end) >= ticked["first"]) & (F.unix_micros(start) <= ticked["last"])
+    checked = rates.where((F.col("source") == CRYPTO_SOURCE) & (F.col("rate") > 0) & may_have_ticks)
+    ends = F.stack(F.lit(2), F.lit(-1), start, F.lit(1), end)
+    return checked.select("id", "currency_pair", "rate", ends.alias("direction", "event_time"))
+
+
 def _joined_runs(pieces: DataFrame, keys: list[str], longest_gap: timedelta) -> DataFrame:
     """Join consecutive pieces of one price into runs, and mark the run that ``opens`` or ``closes`` its key."""
     in_order = Window.partitionBy(*keys).orderBy("run_start", "first_id")

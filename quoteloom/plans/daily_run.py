@@ -19,6 +19,8 @@ from quoteloom.tables import CROSS_FORMULAS, FEED_SYMBOLS, FOREX_RESPONSES, SPOT
 
 log = logging.getLogger(__name__)
 
+RETRY_DELAY = timedelta(minutes=5)
+
 MISSING_DOCUMENTS = Table(
     "missing_documents", ("feed_id bigint", "source string", "snapshot_date date"), day="snapshot_date"
 )
@@ -38,7 +40,7 @@ def run_day(
     store: Store,
     run_date: date,
     retries: int = 2,
-    retry_delay: timedelta = timedelta(minutes=5),
+    retry_delay: timedelta = RETRY_DELAY,
 ) -> RunReport:
     """Run every stage for one date. A feed that lacks either of its documents loads nothing.
 

@@ -62,12 +62,14 @@ def start_consumer(
     store: Store,
     window: timedelta = MEAN_WINDOW,
     every: timedelta | None = None,
+    max_ahead: timedelta | None = None,
 ) -> StreamingQuery:
     """Validate messages, add each coin's live mean and deviation, and append to both tick tables.
 
+    One tick from far in the future keeps its coin's queue from emptying; ``max_ahead`` rejects such ticks.
     The store's notes keep the totals ``written_ticks``, ``rejected_ticks`` and ``unwritten_ticks``.
     """
-    validated = without_valid_payloads(validate_ticks(messages, listed_coins))
+    validated = without_valid_payloads(validate_ticks(messages, listed_coins, max_ahead))
     return start_job("consumer", validated, store, partial(_consume, window=window), every)
 
 

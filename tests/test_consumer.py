@@ -72,6 +72,12 @@ def test_a_tick_that_cannot_be_stored_is_reported_but_stays_in_the_queue(store,
     assert (notes["written_ticks"], notes["rejected_ticks"], notes["unwritten_ticks"]) == (3, 1, 3)
 
 
+def test_a_tick_from_the_future_can_be_kept_out_of_the_queue(store, consume):
+    consume(payload(0, 10), payload(86_400, 99), payload(100, 20), payload(163, 30), max_ahead=timedelta(minutes=1))
+    assert means(store) == [None, None, None]
+    assert rows_of(store.read(DROPPED_TICKS), "seq", "reject_reason") == [(101, "future_timestamp")]
+
+
 def test_a_stop_between_the_two_writes_shows_in_neither_table(store, consume):
     consume(payload(0, 10))
     with pytest.raises(StreamingQueryException):
