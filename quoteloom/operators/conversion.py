@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.grouping import last_per_key
+from quoteloom.operators.joins import join_lookup
 from quoteloom.settings import PYTHON_TASK_ROWS
 from quoteloom.sources.scratch import stage, stage_measured
 from quoteloom.tables import RECENCY
@@ -51,7 +52,8 @@ def convertible_groups(rates: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.max(F.col("symbol") == "USD").alias("has_usd"),
     )
-    return members.join(groups, ["rate_date", "root"]).drop("root")
+    groups, seen = stage_measured(groups)
+    return join_lookup(members, groups, ["rate_date", "root"], seen["count"], salt_by="symbol").drop("root")
 
 
 def _linking(rates: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def _components(links: DataFrame) -> DataFrame:
         if passes and not seen["count"]:
             break
         shards = links.groupBy("rate_date").agg(F.ceil(F.count("*") / per_task).alias("shards"))
-        dealt = links.join(shards, "rate_date").withColumns(
+        # One row for each date, so the calendar bounds the broadcast.
+        dealt = links.join(F.broadcast(shards), "rate_date").withColumns(
             {
                 "shard": F.pmod(F.xxhash64("left", "right", F.lit(attempt)), F.col("shards")),
                 "left_rank": F.xxhash64("left", F.lit(attempt)),

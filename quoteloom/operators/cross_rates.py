@@ -51,9 +51,13 @@ def snapshot_cross_rates(latest: DataFrame, formulas: DataFrame) -> DataFrame:
 
 def backfill_cross_rates(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     """Rows to store for each formula and date that has both legs but not the pair; repeated legs multiply."""
+    named = formulas.select(F.explode(F.array("currency_pair", "numerator_pair", "denominator_pair")))
+    rates = prefilter(rates, named.toDF("currency_pair"))
+    stored = rates.select(_PAIR_DAY).distinct()
+    due = formulas.join(stored.toDF("numerator_pair", "rate_date"), "numerator_pair")
+    due = due.join(stored, _PAIR_DAY, "left_anti")
     above, below = _as_legs(rates, "prev_rate", "ingested_at")
-    due = formulas.join(above, "numerator_pair").join(rates.select(_PAIR_DAY).distinct(), _PAIR_DAY, "left_anti")
-    paired = due.join(below, ["denominator_pair", "rate_date"])
+    paired = due.join(above, ["numerator_pair", "rate_date"]).join(below, ["denominator_pair", "rate_date"])
     ratios = _ratios()
     derived = {
         "rate": F.try_divide("numerator.rate", "denominator.rate").try_cast(PRICE),

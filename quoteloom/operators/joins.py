@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from quoteloom.settings import BROADCAST_ROWS
 
-_SALTS = 8
+_SALTS = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], lookup_rows: int) -> DataFrame:
-    """An inner join of rows that have an ``id`` with a counted, much smaller table.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], lookup_rows: int, salt_by: str = "id"
+) -> DataFrame:
+    """An inner join with a counted, much smaller table. ``salt_by`` names a column that varies within a key.
 
     The lookup is broadcast if its count allows. Otherwise the join is salted, which also stops a following
     aggregate from leaning on the join's partitions; that would keep Spark from splitting a skewed one.
     """
     if lookup_rows <= BROADCAST_ROWS.get(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys)
-    salted = rows.withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 

@@ -15,7 +15,7 @@ from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.joins import join_lookup
 from quoteloom.operators.slices import Slices, running_max, tick_slices
 from quoteloom.sources.folder import empty_table
-from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.sources.scratch import stage_measured
 from quoteloom.tables import Table
 
 SIGNAL_COLUMNS = ["id", "coin", "price_usd", "event_time", "vwap_1min", "pct_from_vwap"]
@@ -66,22 +66,21 @@ def live_means(ticks: DataFrame, queues: DataFrame | None = None, window: timede
 
     ``queues`` is what an earlier call left, and lets these ticks carry on from those.
     """
-    if queues is None:
-        queues = empty_table(ticks.sparkSession, QUEUES)
-    waiting = queues.withColumns({"is_new": F.lit(False), "id": F.unix_micros("clock")})
-    waiting = waiting.withColumnRenamed("clock", "event_time")
-    entries = ticks.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
+    entries = _behind(queues, ticks)
     arrival = ["is_new", "id"]
     slices = Slices(entries, ["coin"], arrival)
     clocked = slices.with_running(entries, clock=running_max(F.col("event_time")))
     clocked, slices = slices.reordered(clocked, ["clock", *arrival])
+
     weight, price = F.coalesce("ticks", F.lit(1)), F.coalesce("price_sum", "price_usd")
-    summed = stage(_with_signal(slices.with_trailing_sums(clocked, window, window_total=price, window_ticks=weight)))
+    summed = slices.with_trailing_sums(clocked, window, window_total=price, window_ticks=weight)
+    summed, seen = stage_measured(_with_signal(summed), coins=F.approx_count_distinct("coin"))
     enriched = summed.where("is_new").select(*ticks.columns, "window_ticks", "vwap_1min", "pct_from_vwap")
 
     fronts = summed.groupBy("coin").agg(shifted(F.max("clock"), -window).alias("front"))
-    queued = summed.join(fronts, "coin").where(F.col("clock") >= F.col("front")).groupBy("coin", "clock")
-    return LiveMeans(enriched, queued.agg(F.sum(weight).alias("ticks"), F.sum(price).alias("price_sum")))
+    queued = join_lookup(summed, fronts, ["coin"], seen["coins"]).where(F.col("clock") >= F.col("front"))
+    totals = F.sum(weight).alias("ticks"), F.sum(price).alias("price_sum")
+    return LiveMeans(enriched, queued.groupBy("coin", "clock").agg(*totals))
 
 
 def restatements(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:
@@ -96,6 +95,14 @@ def restatements(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame
     )
 
 
+def _behind(queues: DataFrame | None, ticks: DataFrame) -> DataFrame:
+    """Queued entries and new ticks as rows that ``is_new`` and ``id`` put in order of arrival."""
+    waiting = empty_table(ticks.sparkSession, QUEUES) if queues is None else queues
+    waiting = waiting.withColumns({"is_new": F.lit(False), "id": F.unix_micros("clock")})
+    waiting = waiting.withColumnRenamed("clock", "event_time")
+    return ticks.withColumn("is_new", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
+
+
 def _with_signal(sums: DataFrame) -> DataFrame:
     """Turn ``window_total`` and ``window_ticks`` into the mean, null for a lone tick, and the deviation."""
     mean = F.when(F.col("window_ticks") >= 2, mean_price(F.col("window_total"), F.col("window_ticks")))

@@ -1,7 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import json
-import time
 from typing import Any
 from uuid import uuid4
 
@@ -59,10 +58,10 @@ class Files:
 
     def can_set_times(self, folder: str) -> bool:
         """Whether ``set_modified_ms`` has any effect here; on an object store it has none."""
-        location, now = self._path(folder), time.time_ns() // 1_000_000 | 1
+        location, long_ago_ms = self._path(folder), 1_000_000_000_001
         self._fs.mkdirs(location)
-        self._fs.setTimes(location, now, -1)
-        return self._fs.getFileStatus(location).getModificationTime() == now
+        self._fs.setTimes(location, long_ago_ms, -1)
+        return self._fs.getFileStatus(location).getModificationTime() == long_ago_ms
 
 
 class OwnFolder:

@@ -73,14 +73,16 @@ class FolderTopic:
         end = {"seq": 0, "stamp": 0}
         if batch_id:
             end = self._files.read_json(f"{self._segment(batch_id - 1)}/_end.json")
+        # Each file gets a range of numbers that is wide enough for the whole batch.
+        width, place_in_file = messages.count(), F.monotonically_increasing_id() % _IDS_PER_PARTITION
         numbered = (
             messages.repartitionByRange(self.files_per_batch, *SEND_ORDER)
             .sortWithinPartitions(*SEND_ORDER)
-            .withColumn("seq", F.monotonically_increasing_id() + end["seq"])
+            .withColumn("seq", end["seq"] + F.spark_partition_id().cast("long") * width + place_in_file)
         )
         draft = f"{self.root}/draft-{uuid4().hex}"
         stamp = write_in_order(numbered.select(PUBLISHED.columns), draft, end["stamp"])
-        next_seq = end["seq"] + self.files_per_batch * _IDS_PER_PARTITION
+        next_seq = end["seq"] + self.files_per_batch * width
         self._files.write_json(f"{draft}/_end.json", {"seq": next_seq, "stamp": stamp})
         self._files.publish(draft, self._segment(batch_id))
 
