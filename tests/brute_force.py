@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from datetime import timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 from tests.builders import rounded
@@ -111,3 +111,17 @@ def convertible_groups(rates: list[dict]) -> list[tuple]:
             groups = [group for group in groups if not group & ends] + [joined]
         members += [(day, symbol, min(group), len(group), "USD" in group) for group in groups for symbol in group]
     return members
+
+
+def load_day(table: list[dict], incoming: list[dict], run: date) -> tuple[list[dict], list[dict]]:
+    """The rates table after one daily load, and the rows that the load inserted."""
+    yesterday = (row for row in table if row["rate_date"] == run - timedelta(days=1))
+    history, inserted = grouped(yesterday, lambda row: row["currency_pair"]), []
+    for row in (row for row in incoming if row["snapshot_date"] == run):
+        value = Fraction(f"{row['rate']:.15g}")
+        for stored in history[row["currency_pair"]] or [{"rate": None}]:
+            previous = stored["rate"] if (stored["rate"] or 0) > 0 else None
+            change = previous and rounded(100 * (value / Fraction(previous) - 1), 4)
+            if rounded(value, 6) < 10**12 and abs(change or 0) < 10**6:
+                inserted.append({**row, "rate": rounded(value, 6), "prev_rate": previous, "pct_change": change})
+    return [row for row in table if row["rate_date"] != run] + inserted, inserted

@@ -32,11 +32,6 @@ MOVES = f"""
     WHERE log_return IS NOT NULL"""
 
 
-@pytest.fixture(params=["export_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def spread(values) -> float:
     centre = fmean(values)
     return sum((value - centre) ** 2 for value in values)

@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result."""
 
+from pathlib import Path
+
 import pytest
 
 from quoteloom.plans.daily_load import MissingSourceError
@@ -48,8 +50,9 @@ def test_query_runs_on_empty_tables(spark, empty_dir, name):
         assert result.count() == (8 if name == "dashboard_refresh" else 0)
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in listed] == []
 
 
 def test_every_sql_file_is_a_query_or_part_of_one():
