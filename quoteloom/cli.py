@@ -23,6 +23,7 @@ from quoteloom.sources.store import Store
 from quoteloom.sources.stored import StoredTicks
 from quoteloom.sources.topic import FolderTopic, KafkaTopic, Topic
 from quoteloom.streaming.consumer import adopt_ticks, start_consumer
+from quoteloom.streaming.followers import FOLLOWERS
 from quoteloom.streaming.producer import start_producer
 from quoteloom.tables import (
     CROSS_FORMULAS,
@@ -64,7 +65,7 @@ PLACES = {
     "landing": (LandingZone, "folder of landed daily documents"),
     "rates": (Store, "store of the rates table"),
     "ticks": (Store, "store of the raw and enriched tick tables"),
-    "target": (Store, "store that the command writes"),
+    "target": (Store, "store that the command works on"),
     "topic": (open_topic, "tick topic: a folder, or kafka://host:port/name"),
 }
 
@@ -78,10 +79,13 @@ VALUES = {
     "every": (seconds, "keep running, and poll at this many seconds; by default stop when caught up"),
     "max_ahead": (seconds, "reject ticks stamped more than this many seconds after their arrival"),
     "retry_delay": (seconds, "seconds before a failed stage is tried again; default 300"),
+    "job": (str, f"one of {', '.join(FOLLOWERS)}"),
     "name": (str, "a query's name"),
     "output": (str, "new Parquet folder for the result; by default its first rows are shown"),
 }
 
+CHOICES = {"job": list(FOLLOWERS), "name": sorted(all_queries())}
+
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
     COMMANDS[function.__name__.removeprefix("run_").replace("_", "-")] = function
@@ -182,6 +186,12 @@ def run_consume(
     start_consumer(topic.stream(), data.read(LISTED_COINS), ticks, window, every, max_ahead).awaitTermination()
 
 
+@command
+def run_follow(data: DataFolder, job: str, target: Store, every: timedelta | None = None) -> None:
+    """Run one of the side jobs of the tick stream over the files that arrive in a data folder."""
+    FOLLOWERS[job].follow(data, target, every).awaitTermination()
+
+
 @command
 def run_monitor(ticks: Store, as_of: datetime | None = None) -> None:
     """Exit with an error unless ticks are arriving and being enriched."""
@@ -195,6 +205,13 @@ def run_refresh(data: DataFolder, rates: Store, ticks: Store, target: Store, as_
     dashboard.refresh_dashboard(target, StoredTicks.in_store(ticks), rates.read(RATES), formulas, as_of)
 
 
+@command
+def run_unused(target: Store) -> None:
+    """List the folders of a store that no table uses any more. Nothing is removed."""
+    for folder in target.unused_folders():
+        print(folder)
+
+
 @command
 def run_query(data: DataFolder, name: str, output: str | None = None) -> None:
     """Run a named query over a data folder."""
@@ -218,7 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
                 help=meaning,
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                choices=sorted(all_queries()) if key == "name" else None,
+                choices=CHOICES.get(key),
                 metavar=key.upper(),
             )
     return parser

@@ -15,6 +15,8 @@ def build_session(name: str, **config: str) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # The default, INT96, has no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A micro-batch runs many small plans; a larger cache keeps their generated code compiled.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

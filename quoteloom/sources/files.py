@@ -28,7 +28,7 @@ class Files:
             sizes.append(listing.next().getLen())
         return sizes
 
-    def names(self, folder: str, prefix: str) -> list[str]:
+    def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``."""
         listed = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in listed if name.startswith(prefix))

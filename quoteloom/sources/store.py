@@ -171,17 +171,18 @@ class Store:
             return {UNDATED: [write]}
         return {name.partition("=")[2]: [f"{write}/{name}"] for name in self._files.names(target, table.day)}
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders of the table that the latest commit does not name.
+    def unused_folders(self) -> list[str]:
+        """Folders that the latest commit does not name: replaced data, and the writes of jobs that died.
 
         A retention job may expire them once they are older than any writer or reader that is still running.
         """
-        used = {folder for folders in self.snapshot().tables.get(table.name, {}).values() for folder in folders}
-        base = self.path(table)
-        found = self._files.names(base, "write=") if self._files.exists(base) else []
-        if table.day:
-            found = [f"{write}/{day}" for write in found for day in self._files.names(f"{base}/{write}", table.day)]
-        return [f"{base}/{folder}" for folder in found if folder not in used]
+        tables, unused = self.snapshot().tables, []
+        for name in self._files.names(self.root) if self._files.exists(self.root) else []:
+            used = {folder for folders in tables.get(name, {}).values() for folder in folders}
+            for write in self._files.names(f"{self.root}/{name}", "write="):
+                days = [f"{write}/{day}" for day in self._files.names(f"{self.root}/{name}/{write}") if "=" in day]
+                unused += [f"{self.root}/{name}/{folder}" for folder in days or [write] if folder not in used]
+        return unused
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"

@@ -7,7 +7,9 @@ from quoteloom.plans.dashboard import read_view
 from quoteloom.plans.warehouse import MONTHLY_RATES, TICK_ARCHIVE
 from quoteloom.queries.catalog import sql_for
 from quoteloom.sources.store import Store
+from quoteloom.streaming.summaries import LIVE_QUOTES
 from quoteloom.tables import RATES
+from tests.awkward import COINS
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -51,6 +53,7 @@ def test_the_live_commands(spark, run, awkward_dir, tmp_path):
         "monitor --ticks @ticks",
         "refresh --data @data --rates @rates --ticks @ticks --target @serving",
         "archive --ticks @ticks --target @warehouse",
+        "follow --data @data --job quotes --target @warehouse",
     ):
         assert run(line) == 0
     board = f"SELECT coin, price_usd, vwap_1min FROM ({sql_for('spot_to_live_board')})"
@@ -58,6 +61,14 @@ def test_the_live_commands(spark, run, awkward_dir, tmp_path):
     served = read_view(Store(spark, tmp_path / "serving").snapshot(), "stream_snapshot")
     assert_same_rows(served.select(columns), expected)
     assert Store(spark, tmp_path / "warehouse").read(TICK_ARCHIVE).count() > 0
+    assert Store(spark, tmp_path / "warehouse").read(LIVE_QUOTES).count() == len(COINS)
+
+
+def test_only_replaced_folders_are_listed_as_unused(run, capsys):
+    for day, replaced in [("2025-03-13", 0), ("2025-03-14", 0), ("2025-03-13", 2)]:
+        assert run(f"ingest --data @data --landing @landing --day {day}") == run("unused --target @landing") == 0
+        listed = capsys.readouterr().out.split()
+        assert len(listed) == replaced and all(folder.endswith(day) for folder in listed)
 
 
 def test_a_query_is_shown_or_written(spark, run, tmp_path, capsys):

@@ -56,7 +56,7 @@ def test_a_failed_change_shows_nothing_in_any_table(spark, store):
         assert ids(change.read(RATES)) == [1]
         raise ZeroDivisionError
     assert ids(store.read(RATES)) == ids(store.read(NOTES)) == []
-    assert len(store.unused_folders(RATES)) == len(store.unused_folders(NOTES)) == 1
+    assert len(store.unused_folders()) == 2
 
 
 def test_replacing_a_day_leaves_other_days_and_older_snapshots_alone(spark, store):
@@ -68,7 +68,7 @@ def test_replacing_a_day_leaves_other_days_and_older_snapshots_alone(spark, stor
     assert ids(Store(spark, store.root).read(RATES)) == [1, 3, 4]
     assert ids(store.read(RATES, [UNDATED])) == [3]
     assert ids(before.read(RATES)) == [1, 2, 3]
-    assert [Path(folder).name for folder in store.unused_folders(RATES)] == [f"rate_date={on(1)}"]
+    assert [Path(folder).name for folder in store.unused_folders()] == [f"rate_date={on(1)}"]
 
 
 def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, store):

@@ -1,9 +1,7 @@
 """No streaming job's outcome depends on where batches are cut, on restarts or on a replayed batch."""
 
-from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
-from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,39 +10,29 @@ from quoteloom.queries import live
 from quoteloom.queries.catalog import sql_for
 from quoteloom.sources.folder import DataFolder
 from quoteloom.streaming import alerts, candles, consumer, dedup, quarantine, sessions, summaries, write_match
-from quoteloom.tables import LISTED_COINS, PROCESSED_TICKS, RAW_SNAPSHOTS, RAW_TICKS, TICK_MESSAGES, Table
+from quoteloom.streaming.followers import FOLLOWERS
+from quoteloom.tables import RAW_SNAPSHOTS, RAW_TICKS, Table
 from tests import brute_force
 from tests.builders import DAY, at, crypto_document, deliver, document, frame, on, tick
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 PARTS = 3
 
-
-class Job(NamedTuple):
-    """How to start a job, what it streams (in order of a column, or shuffled), and how to read its outcome."""
-
-    start: Callable
-    streams: list[Table]
-    outcome: Callable | Table
-    order: str | None = None
-    needs_coins: bool = False
-
-
-JOBS = {
-    "tick_dedup_stream": Job(dedup.start_dedup, [TICK_MESSAGES], dedup.FORWARDED, "seq"),
-    "tick_quarantine_stream": Job(
-        quarantine.start_quarantine, [TICK_MESSAGES], quarantine.outcome_shares, needs_coins=True
-    ),
-    "tick_candles_stream": Job(candles.start_candles, [TICK_MESSAGES], candles.live_candles, needs_coins=True),
-    "rolling_vwap_stream": Job(consumer.start_mean_replay, [RAW_TICKS], consumer.REPLAYED_MEANS, "id"),
-    "live_quote_upsert_stream": Job(summaries.start_live_quotes, [RAW_TICKS], summaries.LIVE_QUOTES),
-    "snapshot_autoload_stream": Job(summaries.start_current_rates, [RAW_SNAPSHOTS], summaries.CURRENT_RATES),
-    "ops_timeline_stream": Job(summaries.start_timeline, [PROCESSED_TICKS], summaries.LIVE_TIMELINE),
-    "recent_stats_stream": Job(summaries.start_sliding_stats, [PROCESSED_TICKS], summaries.SLIDING_STATS),
-    "tick_sessions_stream": Job(sessions.start_sessions, [RAW_TICKS], sessions.sessions),
-    "tick_write_match_stream": Job(
-        write_match.start_write_match, [RAW_TICKS, PROCESSED_TICKS], write_match.write_matches
-    ),
+# These jobs are fed in order of a column. All others are fed shuffled rows.
+ORDERS = {"dedup": "seq", "means": "id", "jump-alerts": "id"}
+
+# Each job's query, and the table or the function that gives its outcome.
+OUTCOMES = {
+    "dedup": ("tick_dedup_stream", dedup.FORWARDED),
+    "quarantine": ("tick_quarantine_stream", quarantine.outcome_shares),
+    "candles": ("tick_candles_stream", candles.live_candles),
+    "means": ("rolling_vwap_stream", consumer.REPLAYED_MEANS),
+    "quotes": ("live_quote_upsert_stream", summaries.LIVE_QUOTES),
+    "current-rates": ("snapshot_autoload_stream", summaries.CURRENT_RATES),
+    "timeline": ("ops_timeline_stream", summaries.LIVE_TIMELINE),
+    "sliding-stats": ("recent_stats_stream", summaries.SLIDING_STATS),
+    "sessions": ("tick_sessions_stream", sessions.sessions),
+    "write-match": ("tick_write_match_stream", write_match.write_matches),
 }
 
 
@@ -56,25 +44,29 @@ def forget_last_batch(store) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def run_in_parts(spark, job: Job, tables: dict, store, folder: Path, **options):
+def run_in_parts(spark, job: str, tables: dict, store, folder: Path, **options) -> None:
     """Deliver the input in parts, with a restart after each and one crash that makes Spark replay a batch."""
-    listed = [frame(spark, LISTED_COINS, tables[LISTED_COINS])] if job.needs_coins else []
+    follower = FOLLOWERS[job]
+    for table in follower.lookups:
+        deliver(folder, table, tables[table])
     for part in range(PARTS):
-        for table in job.streams:
-            rows = sorted(tables[table], key=lambda row: row[job.order]) if job.order else tables[table]
+        for table in follower.streams:
+            rows = sorted(tables[table], key=lambda row: row[ORDERS[job]]) if job in ORDERS else tables[table]
             deliver(folder, table, rows[part * len(rows) // PARTS : (part + 1) * len(rows) // PARTS])
-        job.start(*map(DataFolder(spark, folder).stream, job.streams), *listed, store, **options).awaitTermination()
+        follower.follow(DataFolder(spark, folder), store, **options).awaitTermination()
         if part == 1:
             forget_last_batch(store)
     assert store.snapshot().version == PARTS
-    return store.read(job.outcome) if isinstance(job.outcome, Table) else job.outcome(store)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_run_in_parts_gives_the_result_of_its_sql(spark, awkward_rows, awkward_dir, store, tmp_path, name):
-    columns, expected = run_sql(awkward_dir, sql_for(name))
-    assert_same_rows(run_in_parts(spark, JOBS[name], awkward_rows, store, tmp_path).select(columns), expected)
-    if name == "tick_quarantine_stream":
+@pytest.mark.parametrize("job", OUTCOMES)
+def test_a_job_run_in_parts_gives_the_result_of_its_sql(spark, awkward_rows, awkward_dir, store, tmp_path, job):
+    query, outcome = OUTCOMES[job]
+    columns, expected = run_sql(awkward_dir, sql_for(query))
+    run_in_parts(spark, job, awkward_rows, store, tmp_path)
+    found = store.read(outcome) if isinstance(outcome, Table) else outcome(store)
+    assert_same_rows(found.select(columns), expected)
+    if job == "quarantine":
         rejected = f"""SELECT seq, payload, reject_reason
             FROM tick_messages JOIN ({sql_for("validate_ticks")}) USING (seq) WHERE reject_reason IS NOT NULL"""
         columns, expected = run_sql(awkward_dir, rejected)
@@ -88,8 +80,9 @@ def test_jump_alerts_equal_a_loop_over_the_ticks(spark, awkward_dir, awkward_row
 
 
 def test_jump_alerts_remember_price_and_quiet_period_across_restarts(spark, awkward_rows, store, tmp_path):
-    quiet, job = timedelta(seconds=45), Job(alerts.start_jump_alerts, [RAW_TICKS], alerts.JUMP_ALERTS, "id")
-    found = run_in_parts(spark, job, awkward_rows, store, tmp_path, quiet=quiet)
+    quiet = timedelta(seconds=45)
+    run_in_parts(spark, "jump-alerts", awkward_rows, store, tmp_path, quiet=quiet)
+    found = store.read(alerts.JUMP_ALERTS)
     assert_same_rows(found.drop("event_date"), brute_force.jump_alerts(awkward_rows[RAW_TICKS], quiet))
 
 
