@@ -5,20 +5,22 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import DAY, instant
+from quoteloom.functions.times import DAY, instant, utc_date
 from quoteloom.market import CRYPTO_SOURCE, FOREX_SOURCE
-from quoteloom.operators.responses import assemble_crypto_snapshots, stamp_forex_snapshots
+from quoteloom.operators.responses import DAILY_POLLER, assemble_crypto_snapshots, stamp_forex_snapshots
 from quoteloom.sources.landing import LandingZone
+from quoteloom.sources.store import days_in
 
 
 def land_forex(landing: LandingZone, responses: DataFrame, day: date | None = None) -> None:
     """Land the forex documents of one day, or of all days."""
-    landing.land(stamp_forex_snapshots(_fetched_on(responses, day)), [FOREX_SOURCE], day)
+    landing.land(stamp_forex_snapshots(_fetched_on(responses, day)), [FOREX_SOURCE], _days(responses, day))
 
 
 def land_crypto(landing: LandingZone, responses: DataFrame, feed_symbols: DataFrame, day: date | None = None) -> None:
     """Land the crypto documents of one day, or of all days."""
-    landing.land(assemble_crypto_snapshots(_fetched_on(responses, day), feed_symbols), [CRYPTO_SOURCE], day)
+    daily = _fetched_on(responses, day).where(F.col("poller") == DAILY_POLLER)
+    landing.land(assemble_crypto_snapshots(daily, feed_symbols), [CRYPTO_SOURCE], _days(daily, day))
 
 
 def ingest(
@@ -29,6 +31,13 @@ def ingest(
     land_crypto(landing, spot, feed_symbols, day)
 
 
+def _days(responses: DataFrame, day: date | None) -> list[date]:
+    """The days to replace: the one asked for, or all on which anything was fetched, with or without success."""
+    if day:
+        return [day]
+    return list(map(date.fromisoformat, days_in(responses.withColumn("day", utc_date("fetched_at")), "day")))
+
+
 def _fetched_on(responses: DataFrame, day: date | None) -> DataFrame:
     if day is None:
         return responses

@@ -43,7 +43,7 @@ def rates_copy(spark: SparkSession, data_dir: str) -> Store:
 def landed_copy(spark: SparkSession, data_dir: str, day: date | None = None) -> LandingZone:
     """A landing zone that holds the folder's documents, of one day or of all, as JSON files."""
     landing = new_landing(spark)
-    landing.land(read(spark, data_dir, RAW_SNAPSHOTS), day=day)
+    landing.land(read(spark, data_dir, RAW_SNAPSHOTS), days=[day] if day else None)
     return landing
 
 

@@ -24,20 +24,18 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def land(self, documents: DataFrame, sources: Iterable[str] = SOURCES, day: date | None = None) -> None:
+    def land(self, documents: DataFrame, sources: Iterable[str] = SOURCES, days: list[date] | None = None) -> None:
         """Replace the days that the documents are on, at once, and leave all other days alone.
 
-        With ``day``, only that day is landed, and it is replaced even if it now has no document.
+        With ``days``, only those are landed, and each is replaced even if it now has no document.
         """
-        if day:
-            documents = documents.where(F.col("snapshot_date") == day)
         with self.store.change() as change:
             for source in sources:
                 of_source = documents.where(F.col("source") == source)
-                if day:
-                    change.replace_days(_TABLES[source], [day], of_source)
-                else:
+                if days is None:
                     change.overwrite_days(_TABLES[source], of_source)
+                else:
+                    change.replace_days(_TABLES[source], days, of_source.where(F.col("snapshot_date").isin(days)))
 
     def days(self, source: str) -> list[date]:
         """The days on which the source has at least one document."""

@@ -14,11 +14,12 @@ from quoteloom.operators.rate_history import daily_rates
 from quoteloom.plans import daily_load, daily_run
 from quoteloom.plans.daily_load import REJECTED_RATES, MissingSourceError, catch_up, load_day, upsert_archive
 from quoteloom.plans.drills import StoppedError, StoppingStore
+from quoteloom.plans.ingest import land_crypto
 from quoteloom.plans.rate_table import adopt_rates
 from quoteloom.queries import daily, steps
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.store import Store
-from quoteloom.tables import CROSS_FORMULAS, FOREX_RESPONSES, RATES, RAW_SNAPSHOTS
+from quoteloom.tables import CROSS_FORMULAS, FEED_SYMBOLS, FOREX_RESPONSES, RATES, RAW_SNAPSHOTS, SPOT_RESPONSES
 from tests.awkward import FEEDS
 from tests.builders import (
     ABSENT,
@@ -117,6 +118,16 @@ def test_a_crypto_document_has_exactly_the_coins_of_its_feed(spark, awkward_dir)
         assert (content["base"], content["_source"], content["_ingested_at"][:10]) == ("USD", "coinbase", str(day))
 
 
+def test_ingesting_again_withdraws_documents_that_are_no_longer_complete(spark, landing):
+    answer = {"poller": "daily", "feed_id": 1, "coin": "BTC", "http_status": 200, "body": '{"data": {"amount": "1"}}'}
+    responses = frame(spark, SPOT_RESPONSES, [{**answer, "response_id": 1, "fetched_at": START}])
+    landing.land(documents(spark, crypto_document(on(-1), COIN_AMOUNTS)))
+    for asked_for, days in [(["BTC"], [on(-1), DAY]), (["BTC", "ETH"], [on(-1)])]:
+        symbols = [{"symbol": coin, "source": "coinbase", "feed_id": 1} for coin in asked_for]
+        land_crypto(landing, responses, frame(spark, FEED_SYMBOLS, symbols))
+        assert landing.days("coinbase") == days
+
+
 @pytest.mark.parametrize(("run_date", "sizes"), [(DAY, [7, 7]), (on(1), [7, 12])])
 def test_a_rerun_replaces_its_own_date_but_adds_older_rates_again(spark, landing, store, run_date, sizes):
     landing.land(documents(spark, *usual_day(run_date, dated=DAY)))

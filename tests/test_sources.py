@@ -116,7 +116,7 @@ def test_landing_a_day_again_replaces_only_that_day(spark, landing):
     first = [document("coinbase", on(day), "first", feed) for day in range(3) for feed in (1, 2)]
     landing.land(frame(spark, RAW_SNAPSHOTS, first))
     landing.land(frame(spark, RAW_SNAPSHOTS, [document("coinbase", on(1), "again")]))
-    landing.land(frame(spark, RAW_SNAPSHOTS, []), day=on(2))
+    landing.land(frame(spark, RAW_SNAPSHOTS, []), days=[on(2)])
     assert_same_rows(landing.read().select("snapshot_date", "body"), [(on(0), "first")] * 2 + [(on(1), "again")])
     assert landing.days("coinbase") == [on(0), on(1)]
 

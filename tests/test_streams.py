@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quoteloom.models.anomaly import PROFILES
 from quoteloom.queries import live
 from quoteloom.queries.catalog import sql_for
 from quoteloom.sources.folder import DataFolder
 from quoteloom.streaming import alerts, candles, consumer, dedup, quarantine, sessions, summaries, write_match
 from quoteloom.streaming.followers import FOLLOWERS
-from quoteloom.tables import RAW_SNAPSHOTS, RAW_TICKS, Table
+from quoteloom.tables import RAW_SNAPSHOTS, RAW_TICKS, TICK_MESSAGES, Table
 from tests import brute_force
-from tests.builders import DAY, at, crypto_document, deliver, document, frame, on, tick
+from tests.builders import DAY, at, coins, crypto_document, deliver, document, frame, message, on, payload, tick
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 PARTS = 3
@@ -86,6 +87,16 @@ def test_jump_alerts_remember_price_and_quiet_period_across_restarts(spark, awkw
     assert_same_rows(found.drop("event_date"), brute_force.jump_alerts(awkward_rows[RAW_TICKS], quiet))
 
 
+def test_anomaly_alerts_remember_the_last_quote_across_a_restart(spark, store, tmp_path):
+    profiles = frame(spark, PROFILES, [{"coin": "BTC", "price_move": 5.0, "silence": 60.0, "clock_offset": 60.0}])
+    for seq, price in enumerate([100, 200, 201]):
+        deliver(tmp_path, TICK_MESSAGES, [message(seq, payload(seq, price))])
+        stream = DataFolder(spark, tmp_path).stream(TICK_MESSAGES)
+        alerts.start_anomaly_alerts(stream, coins(spark), profiles, store).awaitTermination()
+        forget_last_batch(store)
+    assert rows_of(store.read(alerts.ANOMALY_ALERTS), "seq", "kind") == [(1, "price_move")]
+
+
 def test_a_late_tick_unites_two_sessions_across_midnight(spark, store, tmp_path):
     midnight = 16 * 3_600
     for seconds, count in [([midnight - 121, midnight + 119], 2), ([midnight - 1], 1)]:
