@@ -35,23 +35,24 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_lines(imports: DataFrame) -> DataFrame:
-    """Add each line's ``typed`` numbers and date, and the first ``reject_reason`` why the table cannot take it."""
-    numbers = (parse_decimal(F.col(name), kind).alias(name) for name, kind in NUMBER_TYPES.items())
-    typed = with_computed_once(imports, typed=F.struct(*numbers, parse_date(F.col("rate_date")).alias("rate_date")))
-    failed = {name: F.col("typed")[name].isNull() & ~is_missing_text(F.col(name)) for name in NUMBER_TYPES}
+    """Add each line's ``typed_*`` numbers and date, and the first ``reject_reason`` why it cannot be stored."""
+    typed = with_computed_once(imports, typed_rate_date=parse_date(F.col("rate_date")))
+    for name, kind in NUMBER_TYPES.items():
+        typed = with_computed_once(typed, **{f"typed_{name}": parse_decimal(F.col(name), kind)})
+    failed = {name: F.isnull(f"typed_{name}") & ~is_missing_text(F.col(name)) for name in NUMBER_TYPES}
     reason = (
         F.when(is_too_long("currency_pair", "base", "quote", "source"), "too_long")
         .when(reduce(or_, (failed[name] & ~is_decimal_text(F.col(name)) for name in failed)), "bad_number")
         .when(reduce(or_, failed.values()), "overflow")
-        .when(F.col("rate_date").isNotNull() & F.col("typed.rate_date").isNull(), "bad_date")
+        .when(F.col("rate_date").isNotNull() & F.isnull("typed_rate_date"), "bad_date")
     )
     return typed.withColumn("reject_reason", reason)
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The lines without a ``reject_reason``, with their typed values in place of the text."""
-    typed = {name: F.col("typed")[name] for name in (*NUMBER_TYPES, "rate_date")}
-    return checked.where(F.col("reject_reason").isNull()).withColumns(typed).drop("typed", "reject_reason")
+    names = {f"typed_{name}": name for name in (*NUMBER_TYPES, "rate_date")}
+    return checked.where(F.isnull("reject_reason")).drop("reject_reason", *names.values()).withColumnsRenamed(names)
 
 
 def plan_merge(accepted: DataFrame, stored: DataFrame) -> DataFrame:

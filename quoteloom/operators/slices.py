@@ -50,7 +50,8 @@ def with_search(rows: DataFrame, name: str, is_passed: Callable[[Column], Column
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(length.bit_length())):
         found, step = F.col(name), 1 << bit
-        rows = rows.withColumn(name, found + F.when(is_passed(found + (step - 1)), step).otherwise(0))
+        # The bits are set from the highest down, which needs no addition and so no overflow check.
+        rows = rows.withColumn(name, found.bitwiseOR(F.when(is_passed(found.bitwiseOR(step - 1)), step).otherwise(0)))
     return rows
 
 
