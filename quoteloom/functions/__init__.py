@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and none depends on the session's time zone."""
+"""Per-row building blocks. All of them run in the JVM and none depends on the session's time zone."""

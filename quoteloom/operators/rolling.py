@@ -1,6 +1,6 @@
 """The rolling mean of a coin's price, and each tick's deviation from it.
 
-The feed has no volumes, so the column ``vwap_1min`` is a plain mean: every tick weighs the same.
+Ticks carry no volume, so the column ``vwap_1min`` is a plain mean: every tick weighs the same.
 """
 
 from datetime import timedelta
