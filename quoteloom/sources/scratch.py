@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.sources.files import OwnFolder
@@ -56,9 +56,16 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage`` the rows, and ``measure`` what was written."""
-    staged = stage(rows)
-    return staged, measure(staged, **measures)
+    """``stage`` the rows, and ``measure`` them on their way to the files."""
+    watched, observation = observed(rows, **measures)
+    return stage(watched), observation.get
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and what will hold their ``count`` and any further aggregates once they have been written."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in measures.items())
+    return rows.observe(observation, F.count("*").alias("count"), *named), observation
 
 
 def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
