@@ -7,10 +7,11 @@ short insult in a long text is not averaged away, and a long clean text is not c
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import repeat
 from math import exp, log, log1p
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,14 @@ from quoteloom.sources.scratch import scratch_scope
 # Longer runs of letters are several tokens, which bounds the size of a model.
 _TOKEN = re.compile(r"[^\W_]{1,40}")
 
+# The forms of a word mostly share this many first letters, its stem.
+_STEM_LETTERS = 5
+
 _SIGNATURES = 4
 
+# Log-odds by token, and by stem for the tokens that are not listed.
+LogOdds = tuple[dict[str, float], dict[str, float]]
+
 _VERDICT_TYPE = "score double, passages array<struct<start long, end long, p_value double>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "p_value": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
@@ -38,7 +45,7 @@ _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
 class ToxicityModel:
     """Token log-odds, the scan's settings, and the curve from summed surprise to a probability."""
 
-    log_odds: Mapping[str, float] = field(default_factory=dict)
+    log_odds: LogOdds = ({}, {})
     drift: float = 1.0
     significance: float = 0.01
     law: ExtremeValueLaw = field(default_factory=ExtremeValueLaw)
@@ -66,8 +73,8 @@ def train_toxicity_model(
     """Learn from the texts that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     At most ``max_examples`` labels are used, chosen by hash, and the ``max_tokens`` most telling tokens are kept.
-    The Dirichlet prior gives each token ``prior`` appearances, shared between the classes by their size, which pulls
-    rare tokens towards no evidence. Calibration scores each example as if it had been left out of the counts.
+    A Dirichlet prior worth ``prior`` appearances pulls a rare stem towards no evidence, and a rare token towards its
+    stem. Calibration scores each example as if it had been left out of the counts.
 
     Null ids and labels are ignored, and a text with both labels is toxic. Copies and near copies count once, or one
     much-copied text would taint all its words. Unless there are examples of both classes, the model scores all as 0.
@@ -75,27 +82,11 @@ def train_toxicity_model(
     model = ToxicityModel(drift=drift, significance=significance)
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)
-        toxic, clean = F.col("toxic"), F.col("clean")
-        appearances = examples.select("is_toxic", F.explode(F.array_distinct("tokens")).alias("token"))
-        by_class = F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean")
-        counts = stage(appearances.groupBy("token").agg(*by_class)).rows
-        all_toxic, all_clean = counts.agg(F.sum(toxic), F.sum(clean)).first()
-        if not all_toxic or not all_clean:
+        counts = stage(_appearances(examples)).rows
+        toxic, clean = counts.where("NOT is_stem").agg(F.sum("toxic"), F.sum("clean")).first()
+        if not toxic or not clean:
             return model
-        toxic_prior = prior * all_toxic / (all_toxic + all_clean)
-
-        def log_odds(in_toxic: Column, in_clean: Column) -> Column:
-            in_toxic, in_clean = F.greatest(in_toxic, F.lit(0)), F.greatest(in_clean, F.lit(0))
-            return F.log1p(in_toxic / toxic_prior) - F.log1p(in_clean / (prior - toxic_prior))
-
-        odds = counts.select(
-            "token",
-            log_odds(toxic, clean).alias("full"),
-            log_odds(toxic, clean - 1).alias("less_a_clean"),
-            log_odds(toxic - 1, clean).alias("less_a_toxic"),
-        )
-        table = odds.orderBy(F.abs("full").desc(), "token").limit(max_tokens).toArrow().to_pydict()
-        full, *left_out = (dict(zip(table["token"], table[name], strict=True)) for name in odds.columns[1:])
+        full, *left_out = _fetch_log_odds(counts, toxic / (toxic + clean), prior, max_tokens)
         return _calibrated(replace(model, log_odds=full), examples, left_out)
 
 
@@ -116,8 +107,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    log_odds = docs.sparkSession.sparkContext.broadcast(dict(model.log_odds))
-    settings = replace(model, log_odds={})
+    log_odds = docs.sparkSession.sparkContext.broadcast(model.log_odds)
+    settings = replace(model, log_odds=({}, {}))
 
     def judge(texts: pa.Array) -> pa.Array:
         return pa.array([_judge(text, log_odds.value, settings) for text in _lowered(texts)], _VERDICT)
@@ -130,14 +121,16 @@ def _lowered(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace").replace("İ", "i").lower() for text in as_bytes(texts))
 
 
-def _segments(tokens: list[str], log_odds: Mapping[str, float], drift: float) -> list[Segment]:
-    scores = np.fromiter(map(log_odds.get, tokens, repeat(0.0)), np.float64, len(tokens)) - drift
+def _segments(tokens: list[str], log_odds: LogOdds, drift: float) -> list[Segment]:
+    by_token, by_stem = log_odds
+    of_stems = map(by_stem.get, map(itemgetter(slice(_STEM_LETTERS)), tokens), repeat(0.0))
+    scores = np.fromiter(map(by_token.get, tokens, of_stems), np.float64, len(tokens)) - drift
     # Saying a word again straight away is no further evidence.
     scores[[at for at in np.flatnonzero(scores > 0).tolist() if at and tokens[at] == tokens[at - 1]]] = 0
     return maximal_segments(scores)
 
 
-def _judge(text: str, log_odds: Mapping[str, float], model: ToxicityModel) -> tuple[float, list[tuple]]:
+def _judge(text: str, log_odds: LogOdds, model: ToxicityModel) -> tuple[float, list[tuple]]:
     tokens = _TOKEN.findall(text)
     segments = _segments(tokens, log_odds, model.drift)
     surprises = [(segment, model.law.surprise(segment.score, len(tokens))) for segment in segments]
@@ -177,7 +170,39 @@ def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([tokens, pa.array(signatures)], ["tokens", "signatures"])
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[dict[str, float]]) -> ToxicityModel:
+def _appearances(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and how many ``clean`` examples each token and each stem appears."""
+    tokens = examples.select("is_toxic", F.array_distinct("tokens").alias("tokens"))
+    stems = F.array_distinct(F.transform("tokens", lambda token: F.substring(token, 1, _STEM_LETTERS)))
+    both = tokens.select("is_toxic", F.stack(F.lit(2), F.lit(False), "tokens", F.lit(True), stems).alias("is_stem", "all"))
+    appearances = both.select("is_toxic", "is_stem", F.explode("all").alias("token")).groupBy("is_stem", "token")
+    return appearances.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
+
+
+def _fetch_log_odds(counts: DataFrame, toxic_share: float, prior: float, most: int) -> list[LogOdds]:
+    """The ``most`` telling log-odds: from all counts, without one clean appearance, and without one toxic one."""
+    counts = counts.select("is_stem", "token", F.struct("toxic", "clean").alias("own"))
+    stems = counts.where("is_stem").select(F.col("token").alias("stem"), F.col("own").alias("of_stem"))
+    joined = counts.join(stems, F.substring("token", 1, _STEM_LETTERS) == F.col("stem"))
+
+    def log_odds(less_toxic: int, less_clean: int) -> Column:
+        def posterior(seen: Column, expected: Column) -> Column:
+            toxic, clean = F.greatest(seen.toxic - less_toxic, F.lit(0)), F.greatest(seen.clean - less_clean, F.lit(0))
+            return (toxic + prior * expected) / (toxic + clean + prior)
+
+        of_stem = posterior(F.col("of_stem"), F.lit(toxic_share))
+        share = F.when(F.col("is_stem"), of_stem).otherwise(posterior(F.col("own"), of_stem))
+        return F.log(share / (1 - share)) - log(toxic_share / (1 - toxic_share))
+
+    odds = joined.select("is_stem", "token", F.array(log_odds(0, 0), log_odds(0, 1), log_odds(1, 0)).alias("odds"))
+    versions: list[LogOdds] = [({}, {}) for _ in range(3)]
+    for is_stem, token, values in odds.orderBy(F.abs(odds.odds[0]).desc(), "token", "is_stem").take(most):
+        for version, value in zip(versions, values, strict=True):
+            version[is_stem][token] = value
+    return versions
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[LogOdds]) -> ToxicityModel:
     """Fit the law and the curve. ``left_out`` has the log-odds without one clean, and without one toxic, appearance."""
     shared, drift = examples.sparkSession.sparkContext.broadcast(left_out), model.drift
 
