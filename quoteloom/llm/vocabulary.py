@@ -66,7 +66,7 @@ def with_unigram_score(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # A decimal sum does not depend on the order in which tasks finish.
     log_count = F.log10(F.col("count") + 1).cast("decimal(18,14)")
     rare = tallies.select("text_key", F.explode("rare").alias("token"))
-    known = rare.join(vocabulary.counts.hint("shuffle_hash"), "token")
+    known = rare.join(vocabulary.counts.hint("merge"), "token")
     rest = known.groupBy("text_key").agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_log_counts"))
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts").cast("double")
     scores = F.struct(
