@@ -4,12 +4,17 @@ Fields are decoded as variants. That keeps a quoted number apart from a bare one
 from an absent key, and one bad value never costs its neighbours.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.numbers import finite_or_null, parse_number
 
+# The key of the wrapper around each text and of its closing element. No text can guess it, so none can forge either.
+_SEAL = f"seal{token_hex(8)}"
+
 
 def with_json_object(rows: DataFrame, text: str, name: str, keys: list[str]) -> DataFrame:
     """Add the struct ``name`` with a variant for each key; it is null unless the text is one JSON object.
@@ -20,11 +25,12 @@ def with_json_object(rows: DataFrame, text: str, name: str, keys: list[str]) ->
     fields = ", ".join(f"`{key}` variant" for key in keys)
     # Spark stops reading after the first value and salvages what it can of a broken one. Inside an array,
     # trailing text is a syntax error too, and the corrupt-record field tells of every error.
-    wrapped = F.concat(F.lit('{"values":['), F.col(text), F.lit(",null]}"))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
     options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
-    parsed = F.from_json(wrapped, f"values array<struct<{fields}>>, broken string", options)
-    values = F.col(name)["values"]
-    only_value = F.when(F.col(name)["broken"].isNull() & (F.size(values) == 2), F.get(values, 0))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, broken string", options)
+    values = F.col(name)[_SEAL]
+    is_alone = F.col(name)["broken"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL]
+    only_value = F.when(is_alone, F.get(values, 0).dropFields(_SEAL))
     return with_computed_once(rows.withColumn(name, parsed), **{name: only_value})
 
 
