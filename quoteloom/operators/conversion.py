@@ -1,8 +1,9 @@
 """The conversion graph: symbols, linked by the pairs that are stored for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -22,25 +23,20 @@ _DAY_SYMBOL = ["rate_date", "symbol"]
 def usd_conversion_paths(rates: DataFrame) -> DataFrame:
     """Every linked symbol's dollar value along its shortest chain of pairs; nulls if it has no chain.
 
-    The search goes outward from USD, one join for each hop, and drops the links of the symbols that it
-    reaches. A long thin chain would cost a job for every symbol, so once the search has stopped widening
-    and the links that are left fit one task, that task follows them to the end.
+    The search goes outward from USD, one join for each hop, for as long as it widens. What is left then falls apart
+    into separate branches, and islands, which are dropped. A long thin chain would cost a job for every symbol, so each
+    branch that fits a task is followed to its end there. Only larger ones go on hop by hop.
     """
     spark = rates.sparkSession
-    all_links = stage(_two_way_links(rates))
-    links = all_links.where(F.col("symbol") != "USD")
-    frontier, width = spark.sql("SELECT 'USD' symbol, 0 hops, CAST(NULL AS string) via, 1d usd_value"), 1
-    reached = [frontier]
-    while width:
-        previous_width = width
-        frontier, seen = stage_measured(_next_hop(links, frontier))
-        width = seen["count"]
-        reached.append(frontier)
-        links, seen = stage_measured(links.join(frontier, "symbol", "left_anti"))
-        if 0 < width <= previous_width and seen["count"] <= PYTHON_TASK_ROWS.get(spark):
-            reached.append(_remaining_hops(links, frontier))
+    links = stage(_two_way_links(rates))
+    levels, widest = [spark.sql("SELECT 'USD' symbol, 0 hops, CAST(NULL AS string) via, 1d usd_value")], 1
+    for frontier, width in _hops(links, levels[0]):
+        levels.append(frontier)
+        if width <= widest:
+            levels += _branches(links.join(reduce(DataFrame.union, levels), "symbol", "left_anti"), frontier)
             break
-    return all_links.select("symbol").distinct().join(reduce(DataFrame.union, reached), "symbol", "left")
+        widest = width
+    return links.select("symbol").distinct().join(reduce(DataFrame.union, levels), "symbol", "left")
 
 
 def convertible_groups(rates: DataFrame) -> DataFrame:
@@ -72,15 +68,45 @@ def _as_via(frontier: DataFrame) -> DataFrame:
     return frontier.select(F.col("symbol").alias("via"), "hops", "usd_value")
 
 
-def _next_hop(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The frontier's unreached neighbours. Each takes its first ``via``, by its own pair if it has one."""
-    route = F.struct("via", "is_inverse", "hops", (F.col("worth") * F.col("usd_value")).alias("usd_value"))
-    best = links.join(_as_via(frontier), "via").groupBy("symbol").agg(F.min(route).alias("route"))
-    return best.select("symbol", (F.col("route.hops") + 1).alias("hops"), "route.via", "route.usd_value")
-
+def _hops(links: DataFrame, frontier: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Each further level of the search with its size. A symbol takes its first ``via``, by its own pair if it has one.
 
-def _remaining_hops(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """``_next_hop`` again and again, inside one task."""
+    Links go both ways, so a neighbour that is not new is on one of the last two levels. Only the levels are written.
+    """
+    route = F.struct("via", "is_inverse", "hops", (F.col("worth") * F.col("usd_value")).alias("usd_value"))
+    nearer = frontier
+    while True:
+        best = links.join(_as_via(frontier), "via").groupBy("symbol").agg(F.min(route).alias("route"))
+        paths = best.select("symbol", (F.col("route.hops") + 1).alias("hops"), "route.via", "route.usd_value")
+        level, seen = stage_measured(paths.join(nearer.union(frontier), "symbol", "left_anti"))
+        if not seen["count"]:
+            return
+        nearer, frontier = frontier, level
+        yield level, seen["count"]
+
+
+def _branches(links: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """The paths of all symbols beyond the frontier, given the links of those that are not reached yet."""
+    per_task, is_entry = PYTHON_TASK_ROWS.get(links.sparkSession), F.col("hops").isNotNull()
+    rest = stage(links.join(_as_via(frontier), "via", "left"))
+    inner_end = F.when(is_entry, F.col("symbol")).otherwise(F.col("via"))
+    # These links are of no one date, so any will do.
+    inner = rest.where(F.col("symbol") <= inner_end).select(F.date_from_unix_date(F.lit(0)), "symbol", inner_end)
+    rest = stage(rest.join(_components(inner.toDF("rate_date", "left", "right")).drop("rate_date"), "symbol"))
+
+    sizes = rest.groupBy("root").agg(F.count("*").alias("size"), F.max(is_entry).alias("is_entered"))
+    is_small = F.col("size") <= per_task
+    entered, seen = stage_measured(sizes.where("is_entered"), links=F.sum("size"), large=F.count_if(~is_small))
+    rest = join_lookup(rest, entered, ["root"], seen["count"], salt_by="symbol")
+    shard = F.pmod(F.xxhash64("root"), F.lit(ceil((seen["links"] or 1) / per_task)))
+    paths = [rest.where(is_small).groupBy(shard).applyInPandas(_follow_branches(), _PATH_SCHEMA)]
+    if seen["large"]:
+        paths += [level for level, _ in _hops(stage(rest.where(~is_small).select(links.columns)), frontier)]
+    return paths
+
+
+def _follow_branches() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """``_hops`` inside one task, for the whole branches that it was dealt. Links from the frontier have ``hops``."""
 
     def follow(rest: pd.DataFrame) -> pd.DataFrame:
         onward: dict[str, list] = {}
@@ -97,7 +123,7 @@ def _remaining_hops(links: DataFrame, frontier: DataFrame) -> DataFrame:
                         paths[link.symbol] = (link.symbol, hops + 1, via, link.worth * value)
         return pd.DataFrame(paths.values(), columns=["symbol", "hops", "via", "usd_value"])
 
-    return links.join(_as_via(frontier), "via", "left").groupBy().applyInPandas(follow, _PATH_SCHEMA)
+    return follow
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from quoteloom.operators import conversion
 from quoteloom.queries import rates as rate_queries
 from quoteloom.settings import PYTHON_TASK_ROWS
 from quoteloom.tables import RATES
@@ -45,6 +47,16 @@ def test_a_long_chain_is_followed_to_its_end(spark, tmp_path, configure):
     assert_same_rows(rate_queries.convertible_groups(spark, data_dir), brute_force.convertible_groups(chain))
 
 
+def test_islands_do_not_make_a_chain_cost_a_job_for_each_hop(spark, tmp_path, configure):
+    links = [*pairwise(["USD", *map(str, range(40))]), *((f"I{leaf}", f"HUB{leaf % 2}") for leaf in range(300))]
+    rows = [rate(id, "/".join(ends), DAY, 2) for id, ends in enumerate(links)]
+    configure(PYTHON_TASK_ROWS, 100)
+    with patch.object(conversion, "stage_measured", wraps=conversion.stage_measured) as staged:
+        paths = rate_queries.usd_conversion_paths(spark, write_folder(tmp_path, {RATES: rows}))
+    assert_same_rows(paths, brute_force.usd_paths(rows))
+    assert staged.call_count < 10
+
+
 def test_the_dollar_is_listed_only_if_it_is_linked(spark, tmp_path):
     paths = rate_queries.usd_conversion_paths(spark, write_folder(tmp_path, {RATES: [rate(1, "A/B", DAY, 2)]}))
     assert_same_rows(paths, [("A", None, None, None), ("B", None, None, None)])
