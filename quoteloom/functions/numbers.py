@@ -45,12 +45,17 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 
 def to_price(number: Column, decimal_type: str = PRICE) -> Column:
-    """A double rounded to a decimal type; null if it is not finite or does not fit.
+    """A double rounded from its shortest decimal spelling; null if it is not finite or does not fit."""
+    return number.try_cast(decimal_type)
 
-    A quotient that is a half on paper can fall a bit short in binary, so its last two bits are rounded up.
-    That is done only for numbers small enough that those bits lie far below the sixth place.
+
+def settled_quotient(quotient: Column) -> Column:
+    """The short decimal that a quotient of two doubles stands for, if it misses one only by rounding error.
+
+    A quotient that is a half on paper can fall a bit short in binary, and ``to_price`` would then round it down.
     """
-    return (number * F.when(F.abs(number) < 1e4, 1 + 2**-51).otherwise(1)).try_cast(decimal_type)
+    short = F.format_string("%.14e", quotient).try_cast("double")
+    return F.when(F.abs(short - quotient) <= F.abs(quotient) * 2**-51, short).otherwise(quotient)
 
 
 def micro_units(price: Column) -> Column:

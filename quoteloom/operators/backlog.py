@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import PRICE, percent_change, to_price
-from quoteloom.operators.daily_change import PAIR_AND_RUN, as_previous, change_fits
+from quoteloom.functions.numbers import PRICE, percent_change
+from quoteloom.operators.daily_change import PAIR_AND_RUN, as_previous, change_fits, stored_rate
 from quoteloom.sources.scratch import stage
 
 _QUOTE = [*PAIR_AND_RUN, "rate_date", "rate"]
@@ -21,6 +21,7 @@ def history_seen_by_runs(incoming: DataFrame, stored: DataFrame, runs: list[date
 
     A run clears its own date. What was stored for that date, or loaded for it ahead of time, is therefore
     gone before the next run looks, and what is loaded for a past date comes too late to be seen.
+    A row that the runs would store several times appears once, with that number of ``copies``.
     """
     is_cleared = F.col("rate_date").isin(runs)
     is_looked_at = F.date_add("rate_date", 1).isin(runs)
@@ -28,7 +29,7 @@ def history_seen_by_runs(incoming: DataFrame, stored: DataFrame, runs: list[date
 
     days_ahead = F.datediff("rate_date", "snapshot_date")
     seen_later = incoming.where(is_looked_at & ((days_ahead == 0) | ((days_ahead > 0) & ~is_cleared)))
-    return surviving.unionByName(stage(_stored_copies(_quotes(seen_later, surviving))))
+    return surviving.withColumn("copies", F.lit(1)).unionByName(stage(_stored_copies(_quotes(seen_later, surviving))))
 
 
 def _quotes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -36,22 +37,20 @@ def _quotes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``stored_matches`` counts the stored rows against which its change fits; it is null if it meets none at all.
     """
-    quotes = incoming.groupBy(*_QUOTE).agg(F.count("*").alias("repeats"))
+    quotes = incoming.groupBy(*_QUOTE, stored_rate().alias("price")).agg(F.count("*").alias("repeats"))
     fits = change_fits(percent_change(F.col("rate"), F.col("prev_rate")))
     matches = quotes.join(as_previous(stored), PAIR_AND_RUN).select(*quotes.columns, fits.cast("int").alias("fits"))
     counted = quotes.unionByName(matches, allowMissingColumns=True).groupBy(*quotes.columns)
-    priced = counted.agg(F.sum("fits").alias("stored_matches")).withColumn("price", to_price(F.col("rate")))
-    return priced.where(F.col("price").isNotNull())
+    return counted.agg(F.sum("fits").alias("stored_matches")).where(F.col("price").isNotNull())
 
 
 def _stored_copies(quotes: DataFrame) -> DataFrame:
-    """Each quote as often as its run would store it."""
+    """Each quote with the number of ``copies`` that its run would store."""
     # A symbol belongs to one feed, so a pair's list has about one entry for each run.
     entry = F.struct("snapshot_date", "rate_date", "rate", "price", "repeats", "stored_matches")
     by_pair = quotes.groupBy("currency_pair").agg(F.sort_array(F.collect_list(entry)).alias("quotes"))
     nothing_yet = F.array().cast(f"array<struct<rate_date: date, rate: {PRICE}, copies: bigint>>")
-    loaded = by_pair.select("currency_pair", F.inline(F.aggregate("quotes", nothing_yet, _load_quote)))
-    return loaded.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    return by_pair.select("currency_pair", F.inline(F.aggregate("quotes", nothing_yet, _load_quote)))
 
 
 def _load_quote(loaded: Column, quote: Column) -> Column:

@@ -7,7 +7,15 @@ each leg's latest row, or all stored rows of a date (for a chart, or to be store
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import PERCENT, PRICE, nan_to_null, percent_change, price_ratio, to_price
+from quoteloom.functions.numbers import (
+    PERCENT,
+    PRICE,
+    nan_to_null,
+    percent_change,
+    price_ratio,
+    settled_quotient,
+    to_price,
+)
 from quoteloom.market import ANCHOR_PAIR, IMPLIED_CROSS_SOURCE, LOADED_CROSS_SOURCE
 from quoteloom.operators.documents import DOCUMENT_COLUMNS, RATE_COLUMNS
 from quoteloom.operators.joins import prefilter
@@ -52,16 +60,14 @@ def snapshot_cross_rates(latest: DataFrame, formulas: DataFrame) -> DataFrame:
 def backfill_cross_rates(rates: DataFrame, formulas: DataFrame) -> DataFrame:
     """Rows to store for each formula and date that has both legs but not the pair; repeated legs multiply."""
     named = formulas.select(F.explode(F.array("currency_pair", "numerator_pair", "denominator_pair")))
-    rates = prefilter(rates, named.toDF("currency_pair"))
-    stored = rates.select(_PAIR_DAY).distinct()
-    due = formulas.join(stored.toDF("numerator_pair", "rate_date"), "numerator_pair")
-    due = due.join(stored, _PAIR_DAY, "left_anti")
+    rates = stage(prefilter(rates.select(*_PAIR_DAY, "rate", "prev_rate", "ingested_at"), named.toDF("currency_pair")))
     above, below = _as_legs(rates, "prev_rate", "ingested_at")
-    paired = due.join(above, ["numerator_pair", "rate_date"]).join(below, ["denominator_pair", "rate_date"])
+    due = formulas.join(above, "numerator_pair").join(rates.select(_PAIR_DAY).distinct(), _PAIR_DAY, "left_anti")
+    paired = due.join(below, ["denominator_pair", "rate_date"])
     ratios = _ratios()
     derived = {
         "rate": F.try_divide("numerator.rate", "denominator.rate").try_cast(PRICE),
-        "prev_rate": to_price(ratios["prev_rate"]).cast("double"),
+        "prev_rate": to_price(settled_quotient(ratios["prev_rate"])).cast("double"),
         "pct_change": ratios["pct_change"].try_cast(PERCENT).cast("double"),
         "source": F.lit(IMPLIED_CROSS_SOURCE),
         "ingested_at": _of_anchor("ingested_at"),

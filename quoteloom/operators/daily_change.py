@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import PERCENT, percent_change, to_price
-from quoteloom.market import FOREX_SOURCE
+from quoteloom.functions.numbers import PERCENT, percent_change, percent_deviation, settled_quotient, to_price
+from quoteloom.market import FOREX_SOURCE, LOADED_CROSS_SOURCE
 from quoteloom.operators.cross_rates import derive_cross_rates
 from quoteloom.operators.documents import clean_rates
 from quoteloom.operators.grouping import last_per_key
@@ -33,7 +33,7 @@ def daily_change(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 def fit_to_table(changed: DataFrame) -> DataFrame:
     """Round ``rate`` for storage, keep it as ``raw_rate``, and give overflowing rows a ``reject_reason``."""
-    rounded = changed.withColumns({"raw_rate": F.col("rate"), "rate": to_price(F.col("rate"))})
+    rounded = changed.withColumns({"raw_rate": F.col("rate"), "rate": stored_rate()})
     reason = F.when(F.col("rate").isNull(), "rate_overflow")
     return rounded.withColumn("reject_reason", reason.when(~change_fits(F.col("pct_change")), "change_overflow"))
 
@@ -44,7 +44,7 @@ def plan_upsert(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     Its change is measured against what the same pair and source will hold for the day before its own date.
     """
     newest = last_per_key(incoming, RATE_KEY, ["snapshot_date", "object_key"])
-    winners = newest.withColumns({"raw_rate": F.col("rate"), "rate": to_price(F.col("rate"))}).dropna(subset="rate")
+    winners = newest.withColumns({"raw_rate": F.col("rate"), "rate": stored_rate()}).dropna(subset="rate")
     winners, seen = stage_measured(winners, first_day=F.min(F.unix_date("rate_date")))
     nearby = stored.where(F.col("rate_date") >= F.date_from_unix_date(F.lit(seen["first_day"]).cast("int") - 1))
     held = nearby.groupBy(*RATE_KEY).agg(F.max_by(F.struct("rate"), F.struct(*LOAD_ORDER)).alias("held"))
@@ -62,10 +62,33 @@ def plan_upsert(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def restate_changes(rates: DataFrame) -> DataFrame:
+    """The stored rows with ``prev_rate`` and ``pct_change`` worked out anew, and whether either ``is_changed``.
+
+    A row is compared with the positive rate that was loaded last for its pair on the day before its own date.
+    """
+    usable = rates.where(F.col("rate") > 0).groupBy("currency_pair", F.date_add("rate_date", 1).alias("rate_date"))
+    earlier = stage(usable.agg(F.max_by("rate", F.struct(*LOAD_ORDER)).alias("earlier_rate")))
+    restated = {
+        "prev_rate": F.col("earlier_rate").cast("double"),
+        "pct_change": percent_deviation(F.col("rate"), F.col("earlier_rate")).cast("double"),
+    }
+    same_rate, same_change = (F.col(name).eqNullSafe(value) for name, value in restated.items())
+    paired = rates.join(earlier, ["currency_pair", "rate_date"], "left")
+    return paired.withColumns({**restated, "is_changed": ~(same_rate & same_change)}).drop("earlier_rate")
+
+
 def as_previous(stored: DataFrame) -> DataFrame:
-    """Stored rows, keyed by the run that compares with them."""
-    usable = F.when(F.col("rate") > 0, F.col("rate"))
-    return stored.select("currency_pair", F.date_add("rate_date", 1).alias("snapshot_date"), usable.alias("prev_rate"))
+    """Stored rows, keyed by the run that compares with them. If they have a number of ``copies``, it is kept."""
+    usable = F.when(F.col("rate") > 0, F.col("rate")).alias("prev_rate")
+    run = F.date_add("rate_date", 1).alias("snapshot_date")
+    return stored.select("currency_pair", run, usable, *{"copies"}.intersection(stored.columns))
+
+
+def stored_rate() -> Column:
+    """An incoming ``rate`` to six places. A quoted one is rounded as it was written; only a cross rate is a quotient."""
+    rate = F.col("rate")
+    return to_price(F.when(F.col("source") == LOADED_CROSS_SOURCE, settled_quotient(rate)).otherwise(rate))
 
 
 def change_fits(change: Column) -> Column:

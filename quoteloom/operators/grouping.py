@@ -10,6 +10,8 @@ _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # An estimated quantile is off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2_000
 
+_COPIES_PER_BLOCK = 4_096
+
 
 def last_per_key(rows: DataFrame, keys: list[str], order: list[Column | str], **extra: Column) -> DataFrame:
     """The row that sorts last in each group (nulls sort first), with any ``extra`` aggregates of the group.
@@ -22,6 +24,16 @@ def last_per_key(rows: DataFrame, keys: list[str], order: list[Column | str], **
     return grouped.select(*keys, "picked.*", *extra)
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row a positive number of ``times``. Its copies are dealt to tasks in blocks before they are made."""
+    left_over = F.explode(F.sequence(times.cast("long"), F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
+    blocks = rows.select(F.struct("*").alias("row"), left_over.alias("left_over"))
+    # A stated number of tasks keeps Spark from merging partitions that are small only until they are expanded.
+    dealt = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.least("left_over", F.lit(_COPIES_PER_BLOCK)).cast("int")
+    return dealt.select(F.inline(F.array_repeat("row", size)))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)

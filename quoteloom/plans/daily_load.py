@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import DAY
 from quoteloom.operators.backlog import history_seen_by_runs
 from quoteloom.operators.daily_change import daily_change, fit_to_table, plan_upsert, unify_rates
+from quoteloom.operators.grouping import repeated
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
 from quoteloom.sources.landing import SOURCES, LandingZone
 from quoteloom.sources.store import Change, Store
@@ -94,7 +95,8 @@ def catch_up(
         with store.change() as change:
             incoming = unify_rates(landing.read(runs), formulas)
             history = history_seen_by_runs(incoming, change.read(RATES, [run - DAY for run in runs]), runs)
-            reports.append(load_unified_rates(change, daily_change(incoming, history), runs, now))
+            changed = repeated(daily_change(incoming, history), F.coalesce("copies", F.lit(1))).drop("copies")
+            reports.append(load_unified_rates(change, changed, runs, now))
     return reports
 
 

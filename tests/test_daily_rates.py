@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.daily_change import daily_change, unify_rates
 from quoteloom.operators.documents import clean_crypto, clean_forex
+from quoteloom.operators.grouping import repeated
 from quoteloom.operators.rate_history import daily_rates
 from quoteloom.plans import daily_load, daily_run
 from quoteloom.plans.daily_load import REJECTED_RATES, MissingSourceError, catch_up, load_day, upsert_archive
@@ -204,6 +205,29 @@ def test_catching_up_leaves_the_table_that_loading_day_by_day_does(spark, landin
     assert_same_rows(at_once.read(REJECTED_RATES), rows_of(stepwise.read(REJECTED_RATES)))
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = repeated(spark.range(1, 3, numPartitions=1), F.when(F.col("id") == 1, 1).otherwise(100_000))
+    assert_same_rows(copies.groupBy("id").count(), [(1, 1), (2, 100_000)])
+    assert max(count for _, count in rows_of(copies.groupBy(F.spark_partition_id()).count())) < 30_000
+
+
+def test_a_quoted_rate_is_rounded_as_written_and_a_cross_rate_as_on_paper(spark, landing, store):
+    legs = {"USD": 1.10000055, "GBP": 1.1, "JPY": 1.0000004999999998}
+    landing.land(documents(spark, forex_document(DAY, legs), crypto_document(DAY, {"BTC": 1})))
+    load_day(landing, store, formulas(spark), DAY)
+    stored = dict(rows_of(store.read(RATES), "currency_pair", "rate"))
+    assert (stored["EUR/JPY"], stored["GBP/USD"]) == (exact(1), exact("1.000001"))
+
+
+def test_a_later_response_with_trailing_text_does_not_displace_a_good_one(spark, tmp_path):
+    # The second body is corrupted on purpose.
+    bodies = ['{"rates":{"USD":1.1}}', '{"rates":{"USD":9.9}},{}]} junk']
+    fetch = {"fetched_at": START, "feed_id": 1, "http_status": 200}
+    responses = [{"response_id": id, "body": body, **fetch} for id, body in enumerate(bodies)]
+    data_dir = write_folder(tmp_path, {FOREX_RESPONSES: responses, SPOT_RESPONSES: [], FEED_SYMBOLS: []})
+    assert rows_of(daily.snapshot_ingest(spark, data_dir), "amount", "ingested_at") == [(1.1, START)]
+
+
 def test_a_stopped_catch_up_goes_on_without_loading_a_day_twice(spark, landing, store):
     landing.land(documents(spark, *(forex_document(on(day), {"USD": day + 1}, date=str(DAY)) for day in range(5))))
     with pytest.raises(StoppedError):

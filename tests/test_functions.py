@@ -93,7 +93,7 @@ def test_ratios_round_as_exact_arithmetic_does(spark):
     worked_out = frame(spark, table, ({"new": new, "old": old} for new, old in pairs)).select(
         numbers.percent_deviation(new, old),
         numbers.percent_change(new.cast("double"), old.cast("double")).cast(numbers.PERCENT),
-        numbers.to_price(new.cast("double") / old.cast("double")),
+        numbers.to_price(numbers.settled_quotient(new.cast("double") / old.cast("double"))),
     )
     ratios = [Fraction(new) / Fraction(old) for new, old in pairs]
     assert sum((ratio * 10**6).denominator == 2 for ratio in ratios) > 100
@@ -105,6 +105,18 @@ def test_a_large_price_keeps_its_digits(spark):
     assert_maps(spark, "double", numbers.to_price, expected | dict.fromkeys([1e12, INF, NAN]))
 
 
+def test_a_price_just_under_a_half_rounds_down_at_any_size(spark):
+    expected = {1.0000004999999998: exact(1), 1.0000005: exact("1.000001"), 20_000.000000499997: exact(20_000)}
+    assert_maps(spark, "double", numbers.to_price, expected)
+
+
+def test_a_quotient_that_is_a_half_on_paper_rounds_up_at_any_size(spark):
+    halves = [Decimal(whole) + Decimal("0.0000005") for size in (1, 10**4, 10**7) for whole in range(size, size + 200)]
+    expected = {float(half * Decimal("1.1")): half + Decimal("0.0000005") for half in halves}
+    expected |= dict.fromkeys([None, INF])
+    assert_maps(spark, "double", lambda value: numbers.to_price(numbers.settled_quotient(value / 1.1)), expected)
+
+
 def test_a_mean_is_rounded_once(spark):
     just_under_a_half = numbers.mean_price(F.lit(Decimal("0.499999")), F.lit(1_000_000).cast("long"))
     a_half = numbers.mean_price(F.lit(Decimal("0.000001")), F.lit(2).cast("long"))
@@ -130,6 +142,7 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark):
     sound = '{"a": 12.5, "n": {"x": [1, null, "}"], "y": NaN}, "b": "t\\"u", "z": [{}, true]}'
     random = Random(2)
     texts = {sound + tail for tail in ("", f" {sound}", f",{sound}", "]", ",null")} | {f"[{sound}]", "{'a': 1}", "{}"}
+    texts |= {sound + tail for tail in (",{}]} junk", ",null]}", ',null],"x":[1', '],"values":[{}')}
     while len(texts) < 4_000:
         cut = random.randrange(len(sound) + 1)
         inserted, removed = random.choice(["", *'{}[]",: \n0.e-x\\']), random.choice([0, 1, 2, 7, 99])
