@@ -67,6 +67,10 @@ def rate_series_or_derived(
     """The chart series of one pair or of all: its stored rows if it has any, else derived from its legs."""
     recent = within_lookback(rates, today, days).where(F.col("currency_pair").isNotNull())
     is_wanted = F.lit(True) if pair is None else F.col("currency_pair") == pair
+    if pair is not None:
+        legs = formulas.where(is_wanted).select("numerator_pair", "denominator_pair").first() or ()
+        recent = recent.where(F.col("currency_pair").isin(pair, *legs))
+    recent = stage(recent.select("id", "currency_pair", "rate", "prev_rate", "pct_change", "rate_date", "source"))
     stored = recent.where(is_wanted)
     unstored = formulas.where(is_wanted).join(stored.select("currency_pair").distinct(), "currency_pair", "left_anti")
 

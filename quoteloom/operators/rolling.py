@@ -4,16 +4,19 @@ Ticks carry no volume, so the column ``vwap_1min`` is a plain mean: every tick w
 """
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import PRICE, mean_price, percent_deviation
-from quoteloom.functions.times import floor_time, micros, shifted
+from quoteloom.functions.times import HOUR, floor_time, micros, shifted
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.joins import join_lookup
-from quoteloom.operators.slices import Slices, running_max, tick_slices
+from quoteloom.operators.slices import Slices, tick_slices
 from quoteloom.sources.folder import empty_table
 from quoteloom.sources.scratch import stage_measured
 from quoteloom.tables import Table
@@ -23,6 +26,8 @@ SIGNAL_COLUMNS = ["id", "coin", "price_usd", "event_time", "vwap_1min", "pct_fro
 # Queued ticks with one clock leave together, so they are kept as one row.
 QUEUES = Table("queues", ("coin string", "clock timestamp", "ticks bigint", "price_sum decimal(38,6)"))
 
+_MOST_TIME_RANGES = 16
+
 
 class LiveMeans(NamedTuple):
     """Ticks with their means, and the coins' queues after them."""
@@ -40,12 +45,11 @@ def with_rolling_mean(ticks: DataFrame, window: timedelta = MEAN_WINDOW, slices:
 
 def with_rolling_mean_of(chosen: DataFrame, ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:
     """``with_rolling_mean`` for a few ``chosen`` ticks per coin, without sorting all the ``ticks``."""
-    chosen, seen = stage_measured(chosen, earliest=F.min(F.unix_micros("event_time")))
+    chosen, seen = stage_measured(chosen, hours=F.collect_set(F.unix_micros(floor_time("event_time", HOUR))))
     start = shifted("tick.event_time", -window)
     periods = F.explode(F.array(floor_time(start, window), floor_time("tick.event_time", window)))
     spans = chosen.select("coin", F.struct(*chosen.columns).alias("tick")).withColumn("period", periods)
-    earliest = F.timestamp_micros(F.lit((seen["earliest"] or 0) - micros(window)))
-    nearby = ticks.where(F.col("event_time") >= earliest).withColumn("period", floor_time("event_time", window))
+    nearby = ticks.where(_is_near(sorted(seen["hours"]), window)).withColumn("period", floor_time("event_time", window))
 
     is_no_later = F.struct("event_time", "id") <= F.struct("tick.event_time", "tick.id")
     members = join_lookup(nearby, spans, ["coin", "period"], 2 * seen["count"])
@@ -67,10 +71,7 @@ def live_means(ticks: DataFrame, queues: DataFrame | None = None, window: timede
     ``queues`` is what an earlier call left, and lets these ticks carry on from those.
     """
     entries = _behind(queues, ticks)
-    arrival = ["is_new", "id"]
-    slices = Slices(entries, ["coin"], arrival)
-    clocked = slices.with_running(entries, clock=running_max(F.col("event_time")))
-    clocked, slices = slices.reordered(clocked, ["clock", *arrival])
+    clocked, slices = Slices(entries, ["coin"], ["is_new", "id"]).with_clock(entries, "clock", F.col("event_time"))
 
     weight, price = F.coalesce("ticks", F.lit(1)), F.coalesce("price_sum", "price_usd")
     summed = slices.with_trailing_sums(clocked, window, window_total=price, window_ticks=weight)
@@ -95,6 +96,18 @@ def restatements(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame
     )
 
 
+def _is_near(hours: list[int], window: timedelta) -> Column:
+    """A filter that a scan can skip by: the hours and the ``window`` before each, less the widest gaps between them.
+
+    So one coin that fell silent long ago adds an hour to the scan, not all the time since.
+    """
+    gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: _MOST_TIME_RANGES - 1]
+    firsts, lasts = sorted([*hours[:1], *(gap[1] for gap in gaps)]), sorted([*hours[-1:], *(gap[0] for gap in gaps)])
+    bounds = ((first - micros(window), last + micros(HOUR)) for first, last in zip(firsts, lasts, strict=True))
+    ranges = (F.col("event_time").between(*(F.timestamp_micros(F.lit(at)) for at in pair)) for pair in bounds)
+    return reduce(or_, ranges, F.lit(False))
+
+
 def _behind(queues: DataFrame | None, ticks: DataFrame) -> DataFrame:
     """Queued entries and new ticks as rows that ``is_new`` and ``id`` put in order of arrival."""
     waiting = empty_table(ticks.sparkSession, QUEUES) if queues is None else queues

@@ -72,11 +72,7 @@ class Slices:
         drawn = drawn.orderBy(chance).limit(wanted * _DRAWS_PER_CUT)
         in_order = F.sort_array(F.collect_list(F.struct(*order)))
         spaced = F.filter(in_order, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
-        cuts = drawn.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
-        # Fetching the cuts fixes them, so every pass over the rows and every rerun task slices alike.
-        fixed = cuts.toArrow()
-        self.most_cuts = max(map(len, fixed["_cuts"]), default=0)
-        self._cuts = spark.createDataFrame(fixed, cuts.schema) if self.most_cuts else None
+        self._fix(drawn.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0))
 
     def with_previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value as it is in the key's row just before; null in the first."""
@@ -108,7 +104,7 @@ class Slices:
         if not self.most_cuts:
             summed = self._sums_in_slice(self._sliced(valued), span, names)
         elif self._has_slice_within(span):
-            summed = self._sums_by_entry_and_exit(valued, span, names)
+            summed = self._sums_by_entry_and_exit(stage(valued), span, names)
         else:
             summed = self._sums_by_overlap(valued, span, names)
         return summed.select(*rows.columns, *names)
@@ -117,14 +113,30 @@ class Slices:
         """Add the number of each row's slice within its key, for work that joins up the slices itself."""
         return self._sliced(rows).drop("_cuts").withColumnRenamed("_slice", name)
 
-    def reordered(self, rows: DataFrame, order: list[str]) -> tuple[DataFrame, "Slices"]:
-        """The result of one method, and its slices in another order. Small keys need no new look."""
-        if self.most_cuts:
-            rows = stage(rows)
-            return rows, Slices(rows, self.keys, order)
-        uncut = copy(self)
-        uncut.order = order
-        return rows, uncut
+    def with_clock(self, rows: DataFrame, name: str, time: Column) -> tuple[DataFrame, "Slices"]:
+        """Add the key's greatest ``time`` so far, and return the same slices with that clock as first order column.
+
+        The clock never falls, so it leaves the order as it is. Each cut only needs the clock that it inherits.
+        """
+        clock, timed = {name: running_max(time)}, copy(self)
+        timed.order = [name, *self.order]
+        if not self.most_cuts:
+            return self.with_running(rows, **clock), timed
+        inherited = self._carries(self._sliced(rows), clock).where("_slice > 0").join(F.broadcast(self._cuts), self.keys)
+        own_cut = F.get("_cuts", F.col("_slice") - 1)
+        timed_cut = F.struct(F.col("_carried")[name].alias(name), *(own_cut[part].alias(part) for part in self.order))
+        timed._fix(inherited.groupBy(*self.keys).agg(F.sort_array(F.collect_list(timed_cut)).alias("_cuts")))
+
+        sliced = self._sliced(rows).drop("_cuts").join(F.broadcast(timed._cuts), self.keys, "left")
+        so_far = self._in_slice(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        gathered = self._gathered(sliced.withColumn(name, own_cut[name]))
+        return gathered.withColumn(name, F.greatest(name, F.max(time).over(so_far))).drop("_slice"), timed
+
+    def _fix(self, cuts: DataFrame) -> None:
+        """Fetching the cuts fixes them, so every pass over the rows and every rerun task slices alike."""
+        fixed = cuts.toArrow()
+        self.most_cuts = max(map(len, fixed["_cuts"]), default=0)
+        self._cuts = cuts.sparkSession.createDataFrame(fixed, cuts.schema) if self.most_cuts else None
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of the key's cuts up to and including the row."""
