@@ -9,11 +9,13 @@ import logging
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.plans import daily_load, daily_run, dashboard, imports, monitor, rate_table, repair, warehouse
 from quoteloom.plans.ingest import ingest
+from quoteloom.plans.recovery import recover_legacy_ticks
+from quoteloom.plans.views import VIEWS, Views
 from quoteloom.queries.catalog import all_queries
 from quoteloom.session import build_session
 from quoteloom.sources.database import Database
@@ -25,16 +27,19 @@ from quoteloom.sources.topic import FolderTopic, KafkaTopic, Topic
 from quoteloom.streaming.consumer import adopt_ticks, start_consumer
 from quoteloom.streaming.followers import FOLLOWERS
 from quoteloom.streaming.producer import start_producer
+from quoteloom.streaming.summaries import follow_landing
 from quoteloom.tables import (
     CROSS_FORMULAS,
     FEED_SYMBOLS,
     FOREX_RESPONSES,
     LISTED_COINS,
+    PROCESSED_TICKS,
     RATE_IMPORTS,
     RATES,
     RAW_TICKS,
     SPOT_RESPONSES,
     STORED_RAW_TICKS,
+    TICK_MESSAGES,
 )
 
 log = logging.getLogger(__name__)
@@ -80,11 +85,16 @@ VALUES = {
     "max_ahead": (seconds, "reject ticks stamped more than this many seconds after their arrival"),
     "retry_delay": (seconds, "seconds before a failed stage is tried again; default 300"),
     "job": (str, f"one of {', '.join(FOLLOWERS)}"),
+    "view": (str, f"one of {', '.join(VIEWS)}"),
+    "coin": (str, "one coin; by default all"),
+    "pair": (str, "one pair; by default all"),
+    "lookback": (int, "how far back a series goes: minutes of ticks, or days of rates"),
+    "limit": (int, "the most rows of a snapshot or of the tape"),
     "name": (str, "a query's name"),
     "output": (str, "new Parquet folder for the result; by default its first rows are shown"),
 }
 
-CHOICES = {"job": list(FOLLOWERS), "name": sorted(all_queries())}
+CHOICES = {"job": list(FOLLOWERS), "view": VIEWS, "name": sorted(all_queries())}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -94,11 +104,12 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def run_adopt(source: DataFolder | Database, rates: Store | None = None, ticks: Store | None = None) -> None:
-    """Start new stores from existing rates and raw ticks."""
+    """Start new stores from existing rates and ticks."""
     if rates:
         rate_table.adopt_rates(rates, source.read(RATES))
     if ticks:
-        adopt_ticks(ticks, source.read(RAW_TICKS))
+        processed = source.read(PROCESSED_TICKS) if source.has(PROCESSED_TICKS) else None
+        adopt_ticks(ticks, source.read(RAW_TICKS), processed=processed)
 
 
 @command
@@ -143,6 +154,12 @@ def run_repair(data: DataFolder, rates: Store) -> None:
     repair.repair_rates(rates, data.read(CROSS_FORMULAS))
 
 
+@command
+def run_restate(rates: Store) -> None:
+    """Work out every stored previous rate and daily change anew."""
+    repair.rebuild_changes(rates)
+
+
 @command
 def run_compact(rates: Store) -> None:
     """Remove the copies that weekends and reruns left in the rates table."""
@@ -170,7 +187,7 @@ def run_archive(ticks: Store, target: Store, day: date | None = None) -> None:
 @command
 def run_publish(data: DataFolder, topic: Topic, target: Store, every: timedelta | None = None) -> None:
     """Publish captured spot responses as tick messages. The target keeps the job's progress."""
-    start_producer(data.stream(SPOT_RESPONSES), topic, target, every).awaitTermination()
+    start_producer(data.arrivals(SPOT_RESPONSES), topic, target, every).awaitTermination()
 
 
 @command
@@ -186,6 +203,20 @@ def run_consume(
     start_consumer(topic.stream(), data.read(LISTED_COINS), ticks, window, every, max_ahead).awaitTermination()
 
 
+@command
+def run_recover(
+    data: DataFolder, ticks: Store, window: timedelta = MEAN_WINDOW, max_ahead: timedelta | None = None
+) -> None:
+    """Bring back the legacy ticks that the consumer dropped, from an export of its messages."""
+    recover_legacy_ticks(ticks, data.read(TICK_MESSAGES), data.read(LISTED_COINS), window, max_ahead)
+
+
+@command
+def run_autoload(landing: LandingZone, target: Store, every: timedelta | None = None) -> None:
+    """Keep each pair's current rate up to date from the documents that land."""
+    follow_landing(landing, target, every).awaitTermination()
+
+
 @command
 def run_follow(data: DataFolder, job: str, target: Store, every: timedelta | None = None) -> None:
     """Run one of the side jobs of the tick stream over the files that arrive in a data folder."""
@@ -201,8 +232,25 @@ def run_monitor(ticks: Store, as_of: datetime | None = None) -> None:
 @command
 def run_refresh(data: DataFolder, rates: Store, ticks: Store, target: Store, as_of: datetime | None = None) -> None:
     """Rewrite the dashboard's serving tables."""
-    formulas = data.read(CROSS_FORMULAS)
-    dashboard.refresh_dashboard(target, StoredTicks.in_store(ticks), rates.read(RATES), formulas, as_of)
+    dashboard.refresh_dashboard(target, Views.of_stores(ticks, rates, data.read(CROSS_FORMULAS)), as_of)
+
+
+@command
+def run_view(
+    data: DataFolder,
+    rates: Store,
+    ticks: Store,
+    view: str,
+    coin: str | None = None,
+    pair: str | None = None,
+    lookback: int | None = None,
+    limit: int | None = None,
+    as_of: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Serve one of the dashboard's views from the live stores."""
+    views = Views.of_stores(ticks, rates, data.read_or_empty(CROSS_FORMULAS))
+    deliver(views.serve(view, coin, pair, lookback, limit, as_of), output)
 
 
 @command
@@ -215,7 +263,10 @@ def run_unused(target: Store) -> None:
 @command
 def run_query(data: DataFolder, name: str, output: str | None = None) -> None:
     """Run a named query over a data folder."""
-    result = all_queries()[name](data.spark, data.root)
+    deliver(all_queries()[name](data.spark, data.root), output)
+
+
+def deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

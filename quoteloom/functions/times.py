@@ -26,9 +26,13 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return micros(in_utc(moment) - datetime(1970, 1, 1, tzinfo=UTC))
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(micros(in_utc(moment) - datetime(1970, 1, 1, tzinfo=UTC))))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:

@@ -35,35 +35,43 @@ LIMITS = {
     "clock_offset": Limit(quantile=0.9, headroom=10.0, floor=1.0),
 }
 
-# The row without a coin describes all coins together. It serves those with too short a history.
+# The row without a coin describes all coins together.
 PROFILES = Table("anomaly_profiles", ("coin string", "ticks bigint", *(f"{kind} double" for kind in LIMITS)))
 
+# A coin's limits are a weighted geometric mean of its own and the pooled ones, which weigh as much as this many ticks.
+_POOLED_TICKS = 20
+
 # Prices are stored to six places, so a step of this size is rounding and no move.
 _PRICE_STEP = 1e-6
 
 
-def learn_profiles(history: DataFrame, min_ticks: int = 100) -> DataFrame:
-    """The limits for each coin that has ``min_ticks`` stored raw ticks, and for all coins together."""
-    ticks = history.where(F.col("price_usd") > 0).select(
+def quoted_history(raw: DataFrame) -> DataFrame:
+    """Stored raw ticks in the shape of live ones, each with the quote before it."""
+    ticks = raw.where(F.col("price_usd") > 0).select(
         "id", "coin", "event_time", F.col("price_usd").cast("double"), F.col("ingested_at").alias("received_at")
     )
+    return with_last_quote(ticks)
+
+
+def learn_profiles(quoted: DataFrame) -> DataFrame:
+    """The limits for each coin in a ``quoted_history``, and for all coins together."""
     limits = (limit.learn(F.col(kind)).alias(kind) for kind, limit in LIMITS.items())
-    profiles = with_last_quote(ticks).withColumns(_measures()).rollup("coin").agg(F.count("*").alias("ticks"), *limits)
-    return profiles.where(F.col("coin").isNull() | (F.col("ticks") >= min_ticks))
+    return quoted.withColumns(_measures()).rollup("coin").agg(F.count("*").alias("ticks"), *limits)
 
 
 def find_anomalies(quoted: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row for each limit that a tick breaks; ``score`` is the observed value over the limit."""
-    limits = F.struct(*LIMITS)
-    pooled = overall(profiles.where(F.col("coin").isNull()), F.first(limits))
-    profiled = quoted.join(profiles.select("coin", limits.alias("own")), "coin", "left").withColumn("pooled", pooled)
+    """One row for each limit that a tick breaks; ``score`` is the observed value over the limit.
+
+    A price has moved only as far as it lies from both its ``last_price`` and the ``earlier_price`` before that,
+    so the way back from a spike is no second anomaly.
+    """
+    pooled = overall(profiles.where(F.col("coin").isNull()), F.first(F.struct(*LIMITS)))
+    own = profiles.select("coin", F.struct("ticks", *LIMITS).alias("own"))
+    profiled = quoted.join(own, "coin", "left").withColumn("pooled", pooled)
+    measures = _measures() | {"price_move": F.least(_move_from("last_price"), _move_from("earlier_price"))}
     checks = (
-        F.struct(
-            F.lit(kind).alias("kind"),
-            measure.alias("observed"),
-            F.coalesce(F.col("own")[kind], F.col("pooled")[kind]).alias("usual_limit"),
-        )
-        for kind, measure in _measures().items()
+        F.struct(F.lit(kind).alias("kind"), measure.alias("observed"), _blended_limit(kind).alias("usual_limit"))
+        for kind, measure in measures.items()
     )
     return (
         profiled.select("id", "coin", "event_time", "price_usd", F.inline(F.array(*checks)))
@@ -72,13 +80,24 @@ def find_anomalies(quoted: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _blended_limit(kind: str) -> Column:
+    own, pooled = F.col("own")[kind], F.col("pooled")[kind]
+    weight = F.col("own.ticks") / (F.col("own.ticks") + _POOLED_TICKS)
+    return F.coalesce(F.pow(own, weight) * F.pow(pooled, 1 - weight), own, pooled)
+
+
 def _measures() -> dict[str, Column]:
-    """The move is in percent, scaled down as a random walk would widen; the other two are in seconds."""
+    """The move is in percent; the other two are in seconds."""
     gap = seconds_between("last_time", "event_time")
-    higher, lower = F.greatest("price_usd", "last_price"), F.least("price_usd", "last_price")
-    move = 100 * F.greatest(F.log(higher) - F.log(lower + _PRICE_STEP), F.lit(0.0))
     return {
-        "price_move": move / F.sqrt(1 + F.abs(gap) / 60),
+        "price_move": _move_from("last_price"),
         "silence": F.when(gap > 0, gap),
         "clock_offset": F.abs(seconds_between("event_time", "received_at")),
     }
+
+
+def _move_from(price: str) -> Column:
+    """The move from another price, scaled down as a random walk would widen since the last quote."""
+    higher, lower = F.greatest("price_usd", price), F.least("price_usd", price)
+    move = 100 * F.greatest(F.log(higher) - F.log(lower + _PRICE_STEP), F.lit(0.0))
+    return F.when(F.isnotnull(price), move / F.sqrt(1 + F.abs(seconds_between("last_time", "event_time")) / 60))

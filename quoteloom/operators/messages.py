@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from quoteloom.functions.evaluation import with_computed_once
 from quoteloom.functions.json_text import json_number, json_string, with_json_object
 from quoteloom.functions.times import parse_timestamp, shifted
-from quoteloom.market import TICK_SOURCE
+from quoteloom.market import CRYPTO_QUOTE, TICK_SOURCE
 
 DECODED_COLUMNS = ["coin", "pair", "price_usd", "event_time", "source"]
 
 
-def decode_ticks(messages: DataFrame) -> DataFrame:
+def decode_ticks(messages: DataFrame, accept_legacy: bool = False) -> DataFrame:
     """Add the typed fields of each ``payload``; a field is null where it is absent or of the wrong kind.
 
     ``is_object`` tells whether the payload is one JSON object, ``is_complete`` whether it has every required
@@ -22,22 +22,29 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     tick = F.col("tick")
     parsed = with_json_object(messages, "payload", "tick", ["coin", "price_usd", "pair", "timestamp", "source"])
     has_keys = tick["coin"].isNotNull() & tick["price_usd"].isNotNull() & tick["timestamp"].isNotNull()
+    has_pair = tick["pair"].isNotNull()
+    texts = {key: json_string(tick[key]) for key in ("coin", "pair", "timestamp", "source")}
+    if accept_legacy:
+        texts["pair"] = F.when(has_pair, texts["pair"]).otherwise(F.concat(texts["coin"], F.lit(f"/{CRYPTO_QUOTE}")))
     decoded = with_computed_once(
         parsed,
         is_object=tick.isNotNull(),
-        is_complete=has_keys & tick["pair"].isNotNull(),
+        is_complete=has_keys & (has_pair | F.lit(accept_legacy)),
         has_source=tick["source"].isNotNull(),
         price_usd=json_number(tick["price_usd"]),
-        **{key: json_string(tick[key]) for key in ("coin", "pair", "timestamp", "source")},
+        **texts,
     )
     return with_computed_once(decoded.drop("tick"), event_time=parse_timestamp(F.col("timestamp")))
 
 
-def validate_ticks(messages: DataFrame, listed_coins: DataFrame, max_ahead: timedelta | None = None) -> DataFrame:
+def validate_ticks(
+    messages: DataFrame, listed_coins: DataFrame, max_ahead: timedelta | None = None, accept_legacy: bool = False
+) -> DataFrame:
     """Add to each message either its tick's fields or the first ``reject_reason`` that applies.
 
     Only an absent ``source`` gets the default; an explicit null stays null. With ``max_ahead``, a tick that is
-    stamped more than that after its arrival is rejected as well. It works on a stream too.
+    stamped more than that after its arrival is rejected as well. With ``accept_legacy``, a message without
+    the key ``pair`` is read as if it named its coin in dollars. It works on a stream too.
     """
     price = F.col("price_usd")
     reason = (
@@ -51,7 +58,7 @@ def validate_ticks(messages: DataFrame, listed_coins: DataFrame, max_ahead: time
     if max_ahead is not None:
         reason = reason.when(F.col("event_time") > shifted("received_at", max_ahead), "future_timestamp")
     listed = listed_coins.select("coin", F.lit(True).alias("is_listed"))
-    judged = decode_ticks(messages).join(listed, "coin", "left")
+    judged = decode_ticks(messages, accept_legacy).join(listed, "coin", "left")
     source = F.when(F.col("has_source"), F.col("source")).otherwise(TICK_SOURCE)
     judged = judged.withColumns({"reject_reason": reason, "source": source})
     if_valid = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in DECODED_COLUMNS)

@@ -54,9 +54,9 @@ def recent_events_per_coin(ticks: DataFrame, limit: int = 40) -> DataFrame:
     return _served(newest, ticks, F.col("position").cast("long"))
 
 
-def stream_timeseries(ticks: DataFrame, as_of: datetime, coin: str = "BTC", minutes: int = 180) -> DataFrame:
-    """One coin's ticks from ``minutes`` before ``as_of`` on, oldest first. There is no upper bound."""
-    of_coin = ticks.where(F.col("coin") == coin)
+def stream_timeseries(ticks: DataFrame, as_of: datetime, coin: str | None = "BTC", minutes: int = 180) -> DataFrame:
+    """One coin's ticks, or all, from ``minutes`` before ``as_of`` on, oldest first. There is no upper bound."""
+    of_coin = ticks if coin is None else ticks.where(F.col("coin") == coin)
     return _served_since(of_coin, in_utc(as_of) - timedelta(minutes=minutes)).orderBy("event_time", "id")
 
 

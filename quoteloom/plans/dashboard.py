@@ -7,31 +7,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from quoteloom.functions.times import in_utc
-from quoteloom.operators import boards, health, rate_views, tick_views
+from quoteloom.operators import boards
+from quoteloom.plans.views import VIEWS, Views
 from quoteloom.session import concurrently
 from quoteloom.sources.scratch import scratch_scope
 from quoteloom.sources.store import Change, Snapshot, Store
-from quoteloom.sources.stored import StoredTicks
 from quoteloom.tables import Table
 
 _VIEWS = "dashboard_views"
 _AS_OF = "dashboard_as_of"
 
 
-def refresh_dashboard(
-    store: Store, ticks: StoredTicks, rates: DataFrame, formulas: DataFrame, as_of: datetime | None = None
-) -> None:
-    """Write all eight views for one moment in one commit. If any fails, the previous set stays in place."""
+def refresh_dashboard(store: Store, tables: Views, as_of: datetime | None = None, coin: str = "BTC") -> None:
+    """Write all eight views for one moment in one commit, with the live chart of one ``coin``.
+
+    If any fails, the previous set stays in place.
+    """
     as_of = in_utc(as_of or datetime.now(UTC))
-    views = {
-        "health_status": partial(health.health_status, ticks.raw, ticks.processed, rates, as_of),
-        "ops_timeline": partial(health.ops_timeline, ticks.processed, as_of),
-        "stream_snapshot": partial(tick_views.stream_snapshot, ticks.processed),
-        "stream_timeseries": partial(tick_views.stream_timeseries, ticks.processed, as_of),
-        "recent_events": partial(tick_views.recent_events, ticks.processed),
-        "rate_snapshot": partial(rate_views.rate_snapshot, rates, formulas),
-        "rate_series_or_derived": partial(rate_views.rate_series_or_derived, rates, formulas, as_of.date()),
-    }
+    views = {name: partial(tables.serve, name, as_of=as_of) for name in VIEWS if name != "dashboard_overview"}
+    views["stream_timeseries"] = partial(views["stream_timeseries"], coin=coin)
     with scratch_scope(), store.change() as change:
         change.notes.update({_VIEWS: {}, _AS_OF: as_of.isoformat()})
         concurrently(store.spark, *(partial(_write_view, change, name, build) for name, build in views.items()))

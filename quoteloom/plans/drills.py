@@ -5,7 +5,7 @@ from datetime import date
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import HOUR, floor_time
@@ -13,9 +13,9 @@ from quoteloom.operators.daily_change import unify_rates
 from quoteloom.plans.daily_load import load_day
 from quoteloom.sources.landing import LandingZone
 from quoteloom.sources.scratch import stage
-from quoteloom.sources.store import Store, days_in
+from quoteloom.sources.store import Store, Written, days_in
 from quoteloom.sources.stored import StoredTicks
-from quoteloom.streaming.consumer import start_consumer
+from quoteloom.streaming.consumer import handled_messages, start_consumer
 from quoteloom.tables import RATE_KEY, RATES, STORED_RAW_TICKS, Table
 
 
@@ -32,8 +32,8 @@ class StoppingStore(Store):
         self._commits = commits
         self.has_stopped = False
 
-    def write_files(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        written = super().write_files(table, rows)
+    def write_files(self, table: Table, rows: DataFrame, tier: int = 0, **measures: Column) -> Written:
+        written = super().write_files(table, rows, tier, **measures)
         if table.name == self._table.name and self.snapshot().version >= self._commits:
             self.has_stopped = True
             raise StoppedError(f"stopped after writing files of {table.name}")
@@ -59,13 +59,19 @@ def rerun_drill(landing: LandingZone, store: Store, formulas: DataFrame, run_dat
 
 
 def restart_drill(messages: DataFrame, listed_coins: DataFrame, store: Store) -> DataFrame:
-    """Stop the consumer between the two table writes of its second batch, restart it, and total both tables."""
-    stopping = StoppingStore(store, STORED_RAW_TICKS, commits=store.snapshot().version + 1)
+    """Stop the consumer between the two table writes of its second batch, restart it, and total both tables.
+
+    Only fewer than two messages leave no room for a stop. Otherwise a drill that ran through has proved nothing, and fails.
+    """
+    before = store.snapshot()
+    stopping = StoppingStore(store, STORED_RAW_TICKS, commits=before.version + 1)
     try:
-        start_consumer(messages, listed_coins, stopping).awaitTermination()
+        start_consumer(messages, listed_coins, stopping, least_batches=2).awaitTermination()
     except StreamingQueryException:
         if not stopping.has_stopped:
             raise
+    if not stopping.has_stopped and handled_messages(store.snapshot()) - handled_messages(before) > 1:
+        raise RuntimeError("the consumer ran to its end without being stopped")
     start_consumer(messages, listed_coins, store).awaitTermination()
     return _hourly_totals(StoredTicks.in_store(store))
 

@@ -1,6 +1,7 @@
 """The ingest job: captured responses become one landed document per source, feed and day."""
 
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,27 +9,39 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import DAY, instant, utc_date
 from quoteloom.market import CRYPTO_SOURCE, FOREX_SOURCE
 from quoteloom.operators.responses import DAILY_POLLER, assemble_crypto_snapshots, stamp_forex_snapshots
-from quoteloom.sources.landing import LandingZone
-from quoteloom.sources.store import days_in
+from quoteloom.session import concurrently
+from quoteloom.sources.landing import LandingZone, land_source
+from quoteloom.sources.store import Change, days_in
 
 
 def land_forex(landing: LandingZone, responses: DataFrame, day: date | None = None) -> None:
     """Land the forex documents of one day, or of all days."""
-    landing.land(stamp_forex_snapshots(_fetched_on(responses, day)), [FOREX_SOURCE], _days(responses, day))
+    with landing.store.change() as change:
+        _land_forex(change, responses, day)
 
 
 def land_crypto(landing: LandingZone, responses: DataFrame, feed_symbols: DataFrame, day: date | None = None) -> None:
     """Land the crypto documents of one day, or of all days."""
-    daily = _fetched_on(responses, day).where(F.col("poller") == DAILY_POLLER)
-    landing.land(assemble_crypto_snapshots(daily, feed_symbols), [CRYPTO_SOURCE], _days(daily, day))
+    with landing.store.change() as change:
+        _land_crypto(change, responses, feed_symbols, day)
 
 
 def ingest(
     landing: LandingZone, forex: DataFrame, spot: DataFrame, feed_symbols: DataFrame, day: date | None = None
 ) -> None:
-    """Land both sources. Landing a day again replaces its documents and leaves other days alone."""
-    land_forex(landing, forex, day)
-    land_crypto(landing, spot, feed_symbols, day)
+    """Land both sources in one commit. Landing a day again replaces its documents and leaves other days alone."""
+    with landing.store.change() as change:
+        both = partial(_land_forex, change, forex, day), partial(_land_crypto, change, spot, feed_symbols, day)
+        concurrently(landing.store.spark, *both)
+
+
+def _land_forex(change: Change, responses: DataFrame, day: date | None) -> None:
+    land_source(change, FOREX_SOURCE, stamp_forex_snapshots(_fetched_on(responses, day)), _days(responses, day))
+
+
+def _land_crypto(change: Change, responses: DataFrame, feed_symbols: DataFrame, day: date | None) -> None:
+    daily = _fetched_on(responses, day).where(F.col("poller") == DAILY_POLLER)
+    land_source(change, CRYPTO_SOURCE, assemble_crypto_snapshots(daily, feed_symbols), _days(daily, day))
 
 
 def _days(responses: DataFrame, day: date | None) -> list[date]:

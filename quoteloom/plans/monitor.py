@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from quoteloom.operators.health import HEALTHY, enriched_recent_stats, stream_verdict
+from quoteloom.functions.times import in_utc
+from quoteloom.operators.health import ENRICHED_LOOKBACK, HEALTHY, RAW_LOOKBACK, enriched_recent_stats, stream_verdict
 from quoteloom.sources.stored import StoredTicks
 
 log = logging.getLogger(__name__)
@@ -26,9 +27,10 @@ class MonitorReport:
 
 def check_stream(ticks: StoredTicks, as_of: datetime | None = None) -> MonitorReport:
     """Judge whether the raw table exists, ticks are arriving and the consumer is enriching them."""
-    as_of = as_of or datetime.now(UTC)
-    verdict = stream_verdict(ticks.raw, ticks.processed, as_of, ticks.raw_exists)
-    return MonitorReport(verdict, enriched_recent_stats(ticks.processed, as_of))
+    as_of = in_utc(as_of or datetime.now(UTC))
+    raw, processed = ticks.written_since(as_of - max(RAW_LOOKBACK, ENRICHED_LOOKBACK))
+    verdict = stream_verdict(raw, processed, as_of, ticks.raw_exists)
+    return MonitorReport(verdict, enriched_recent_stats(processed, as_of))
 
 
 def require_healthy(ticks: StoredTicks, as_of: datetime | None = None) -> MonitorReport:

@@ -24,8 +24,7 @@ def adopt_rates(store: Store, rates: DataFrame) -> None:
     with store.change() as change:
         if change.has(RATES):
             raise FileExistsError(f"{store.path(RATES)} exists already")
-        change.append(RATES, rates)
-        change.notes[_LAST_ID] = max(rates.agg(F.max("id")).first()[0] or 0, 0)
+        change.notes[_LAST_ID] = max(change.append(RATES, rates, last_id=F.max("id")).seen["last_id"] or 0, 0)
 
 
 def stamp_new_rows(

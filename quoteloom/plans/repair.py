@@ -1,4 +1,4 @@
-"""Upkeep of the stored rates: clearing NaN, backfilling cross rates and removing copies."""
+"""Upkeep of the stored rates: clearing NaN, backfilling cross rates, restating changes and removing copies."""
 
 import logging
 from dataclasses import dataclass
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.cross_rates import backfill_cross_rates
+from quoteloom.operators.daily_change import restate_changes
 from quoteloom.operators.rate_quality import has_nan, repair_nan, survivors
 from quoteloom.plans.rate_table import as_stored, stamp_new_rows
 from quoteloom.sources.scratch import stage
-from quoteloom.sources.store import Store, days_in, rows_by_day
+from quoteloom.sources.store import UNDATED, Store, days_in, rows_by_day
 from quoteloom.tables import RATES
 
 log = logging.getLogger(__name__)
@@ -33,15 +34,30 @@ def repair_rates(store: Store, formulas: DataFrame, now: datetime | None = None)
         stored = change.read(RATES)
         spoilt = rows_by_day(stored.where(has_nan()), "rate_date")
         added, seen = stamp_new_rows(change, backfill_cross_rates(repair_nan(stored), formulas), now)
-        change.replace_days(RATES, spoilt, repair_nan(change.read(RATES, spoilt)).union(as_stored(added)))
-        left, latest = change.read(RATES).agg(F.count_if(has_nan()), F.max("rate_date")).first()
+        mended = repair_nan(change.read(RATES, spoilt)).union(as_stored(added))
+        left = change.replace_days(RATES, spoilt, mended, left=F.count_if(has_nan())).seen["left"]
         if left:
             raise RuntimeError(f"{left} rows would still hold NaN, so the repair was not committed")
+    latest = max((date.fromisoformat(day) for day in change.days(RATES) if day != UNDATED), default=None)
     report = RepairReport(sum(spoilt.values()), seen["count"], latest)
     log.info("%s", report)
     return report
 
 
+def rebuild_changes(store: Store) -> int:
+    """Work out every previous rate and change anew, all or nothing, and return how many rows that changed.
+
+    Only the dates with such a row are rewritten, so a second run writes nothing.
+    """
+    with store.change() as change:
+        restated = stage(restate_changes(change.read(RATES)))
+        changed = rows_by_day(restated.where("is_changed"), "rate_date")
+        day = F.coalesce(F.col("rate_date").cast("string"), F.lit(UNDATED))
+        change.replace_days(RATES, changed, restated.where(day.isin(list(changed))))
+    log.info("restated %d rates on %d dates", sum(changed.values()), len(changed))
+    return sum(changed.values())
+
+
 def compact_rates(store: Store) -> DataFrame:
     """Keep one row for each pair, date and source, all or nothing; return them with their copy counts."""
     with store.change() as change:

@@ -6,15 +6,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import instant
+from quoteloom.functions.times import DAY, instant, micros
 from quoteloom.operators import boards, cross_rates, rate_views, tick_views
+from quoteloom.plans.daily_load import catch_up
 from quoteloom.plans.dashboard import read_view, refresh_dashboard, refreshed_as_of, view_names
-from quoteloom.queries.defaults import AS_OF, TODAY
-from quoteloom.queries.workspace import new_store, read_or_empty
+from quoteloom.plans.views import Views
+from quoteloom.queries.defaults import AS_OF, LIVE_AS_OF, TODAY
+from quoteloom.queries.workspace import landed_copy, new_store, rates_copy, read_or_empty
 from quoteloom.session import concurrently
 from quoteloom.sources.folder import DataFolder
+from quoteloom.sources.store import Store
 from quoteloom.sources.stored import StoredTicks
-from quoteloom.tables import CROSS_FORMULAS, PROCESSED_TICKS, RATES
+from quoteloom.streaming.consumer import adopt_ticks, start_consumer
+from quoteloom.tables import CROSS_FORMULAS, LISTED_COINS, PROCESSED_TICKS, RATES, RAW_TICKS, TICK_MESSAGES
 
 
 def dashboard_overview(
@@ -26,8 +30,8 @@ def dashboard_overview(
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the eight serving tables, and count the rows of each."""
-    store = new_store(spark)
-    refresh_dashboard(store, StoredTicks.in_folder(DataFolder(spark, data_dir)), *_rates(spark, data_dir), as_of)
+    store, ticks = new_store(spark), StoredTicks.in_folder(DataFolder(spark, data_dir))
+    refresh_dashboard(store, Views(ticks, *_rates(spark, data_dir)), as_of)
     snapshot = store.snapshot()
     counts = (
         read_view(snapshot, name).agg(F.lit(name).alias("view_name"), F.count("*").alias("row_count"))
@@ -36,6 +40,30 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return reduce(DataFrame.union, counts).withColumn("as_of", instant(refreshed_as_of(snapshot)))
 
 
+def live_store_views(
+    spark: SparkSession, data_dir: str, minutes: int = 4_320, days: int = 14, as_of: datetime = LIVE_AS_OF
+) -> DataFrame:
+    """Bring live tick and rate stores up to date, and list every point of every coin's and every pair's chart."""
+    folder = DataFolder(spark, data_dir)
+    stores = concurrently(spark, partial(_live_ticks, folder), partial(_live_rates, folder, as_of.date()))
+    views = Views.of_stores(*stores, folder.read_or_empty(CROSS_FORMULAS))
+    ticks = views.serve("stream_timeseries", lookback=minutes, as_of=as_of).select(
+        F.lit("tick").alias("kind"),
+        F.col("coin").alias("subject"),
+        F.col("event_time").alias("point_time"),
+        F.col("price_usd").cast("double").alias("value"),
+        "vwap_1min",
+        "pct_from_vwap",
+    )
+    rates = views.serve("rate_series_or_derived", lookback=days, as_of=as_of).select(
+        F.when(F.col("is_derived"), "derived_rate").otherwise("stored_rate").alias("kind"),
+        F.col("currency_pair").alias("subject"),
+        F.timestamp_micros(F.unix_date("rate_date") * micros(DAY)).alias("point_time"),
+        F.col("rate").alias("value"),
+    )
+    return ticks.unionByName(rates, allowMissingColumns=True)
+
+
 def market_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards for the three newest coins and the first six daily rates."""
     return boards.market_board(*_snapshots(spark, data_dir))
@@ -108,6 +136,20 @@ def rate_series_or_derived(
     return rate_views.rate_series_or_derived(*_rates(spark, data_dir), today, days, pair)
 
 
+def _live_ticks(folder: DataFolder) -> Store:
+    """A store that took over the folder's ticks, and whose consumer then worked through its messages."""
+    store = new_store(folder.spark)
+    adopt_ticks(store, folder.read_or_empty(RAW_TICKS), processed=folder.read_or_empty(PROCESSED_TICKS))
+    start_consumer(folder.arrivals(TICK_MESSAGES, spread=True), folder.read(LISTED_COINS), store).awaitTermination()
+    return store
+
+
+def _live_rates(folder: DataFolder, last_day: date) -> Store:
+    store = rates_copy(folder.spark, folder.root)
+    catch_up(landed_copy(folder.spark, folder.root), store, folder.read_or_empty(CROSS_FORMULAS), last_day=last_day)
+    return store
+
+
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, data_dir, PROCESSED_TICKS)
 

@@ -6,6 +6,9 @@ AS_OF = datetime(2025, 3, 12, 12, tzinfo=UTC)
 TODAY = AS_OF.date()
 NEXT_RUN = date(2025, 3, 13)
 
+# By this moment the whole tick topic has arrived.
+LIVE_AS_OF = datetime(2025, 3, 14, 12, tzinfo=UTC)
+
 # History before these points is the first archive load and the models' training data.
 TICK_CUTOFF = datetime(2025, 3, 11, tzinfo=UTC)
 RATE_CUTOFF = date(2025, 2, 20)

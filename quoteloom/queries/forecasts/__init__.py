@@ -4,14 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.models.anomaly import PROFILES, learn_profiles
 from quoteloom.models.move_forecast import forecast_moves
 from quoteloom.models.next_move import score_next_moves
 from quoteloom.models.risk_tiers import risk_tiers
 from quoteloom.queries.defaults import RATE_CUTOFF, TICK_CUTOFF
 from quoteloom.queries.workspace import new_store, read
 from quoteloom.sources.folder import DataFolder
-from quoteloom.streaming.alerts import ANOMALY_ALERTS, start_anomaly_alerts
+from quoteloom.streaming.alerts import ANOMALY_ALERTS, learn_anomaly_model, start_anomaly_alerts
 from quoteloom.tables import LISTED_COINS, RATES, RAW_TICKS, TICK_MESSAGES
 
 
@@ -33,8 +32,7 @@ def pair_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each coin's normal behaviour from the stored ticks, and list the live messages that break it."""
     folder, store = DataFolder(spark, data_dir), new_store(spark)
-    with store.change() as change:
-        change.overwrite(PROFILES, learn_profiles(folder.read(RAW_TICKS)))
-    messages = folder.replay(TICK_MESSAGES, ["seq"])
-    start_anomaly_alerts(messages, folder.read(LISTED_COINS), store.read(PROFILES), store).awaitTermination()
+    profiles = learn_anomaly_model(store, folder.read(RAW_TICKS))
+    messages = folder.arrivals(TICK_MESSAGES, spread=True)
+    start_anomaly_alerts(messages, folder.read(LISTED_COINS), profiles, store).awaitTermination()
     return store.read(ANOMALY_ALERTS).drop("event_date")

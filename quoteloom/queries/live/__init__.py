@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.operators import messages
 from quoteloom.plans.drills import restart_drill
+from quoteloom.plans.recovery import recover_legacy_ticks
 from quoteloom.queries.workspace import new_store, read, read_to_parse
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.scratch import scratch_folder
@@ -27,7 +28,7 @@ def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the captured responses, and decode what it published."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    responses = DataFolder(spark, data_dir).stream(SPOT_RESPONSES, spread=True)
+    responses = DataFolder(spark, data_dir).arrivals(SPOT_RESPONSES, spread=True)
     start_producer(responses, topic, new_store(spark)).awaitTermination()
     decoded = messages.decode_ticks(topic.read())
     return decoded.select("response_id", "coin", "price_usd", "pair", "event_time", "source")
@@ -36,7 +37,7 @@ def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_consume(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
     """Run the consumer over the tick messages, and list the ticks that it wrote to both tables."""
     folder, store = DataFolder(spark, data_dir), new_store(spark)
-    stream, window = folder.replay(TICK_MESSAGES, ["seq"]), timedelta(seconds=window_seconds)
+    stream, window = folder.arrivals(TICK_MESSAGES, spread=True), timedelta(seconds=window_seconds)
     consumer.start_consumer(stream, folder.read(LISTED_COINS), store, window).awaitTermination()
     ticks = StoredTicks.in_store(store)
     written = ticks.processed.join(ticks.raw.select("id", "source"), "id")
@@ -48,13 +49,21 @@ def tick_consume(spark: SparkSession, data_dir: str, window_seconds: int = 60) -
 def tick_consume_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer between two table writes, restart it, and total both tables by coin and hour."""
     folder = DataFolder(spark, data_dir)
-    return restart_drill(folder.replay(TICK_MESSAGES, ["seq"]), folder.read(LISTED_COINS), new_store(spark))
+    return restart_drill(folder.arrivals(TICK_MESSAGES, spread=True), folder.read(LISTED_COINS), new_store(spark))
+
+
+def legacy_tick_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer, bring back the legacy ticks that it dropped, and list every stored tick that this changes."""
+    folder, store = DataFolder(spark, data_dir), new_store(spark)
+    listed = folder.read(LISTED_COINS)
+    consumer.start_consumer(folder.arrivals(TICK_MESSAGES, spread=True), listed, store).awaitTermination()
+    return recover_legacy_ticks(store, folder.read(TICK_MESSAGES, spread=True), listed).changes
 
 
 def spot_to_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer and consumer over the captured responses, and show each coin's latest price and deviation."""
     folder, topic = DataFolder(spark, data_dir), FolderTopic(spark, scratch_folder(spark, "topic"))
-    stream = folder.replay(SPOT_RESPONSES, ["fetched_at", "response_id"], min_batches=1)
+    stream = folder.arrivals(SPOT_RESPONSES, spread=True)
     return run_live_path(stream, folder.read(LISTED_COINS), topic, new_store(spark))
 
 
@@ -69,7 +78,7 @@ def tick_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are left when every redelivered payload is removed."""
     store = new_store(spark)
-    dedup.start_dedup(DataFolder(spark, data_dir).replay(TICK_MESSAGES, ["seq"]), store).awaitTermination()
+    dedup.start_dedup(DataFolder(spark, data_dir).arrivals(TICK_MESSAGES), store).awaitTermination()
     return store.read(dedup.FORWARDED).drop("payload", "received_date")
 
 
@@ -84,14 +93,14 @@ def tick_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_vwap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored tick's rolling mean as the live consumer saw it, in order of arrival."""
     store = new_store(spark)
-    consumer.start_mean_replay(DataFolder(spark, data_dir).replay(RAW_TICKS, ["id"]), store).awaitTermination()
+    consumer.start_mean_replay(DataFolder(spark, data_dir).arrivals(RAW_TICKS), store).awaitTermination()
     return store.read(consumer.REPLAYED_MEANS).drop("event_date")
 
 
 def price_jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each jump of one percent or more, at most one per coin in five minutes."""
     store = new_store(spark)
-    alerts.start_jump_alerts(DataFolder(spark, data_dir).replay(RAW_TICKS, ["id"]), store).awaitTermination()
+    alerts.start_jump_alerts(DataFolder(spark, data_dir).arrivals(RAW_TICKS), store).awaitTermination()
     return store.read(alerts.JUMP_ALERTS).drop("event_date")
 
 

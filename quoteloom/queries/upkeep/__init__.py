@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators import cross_rates, imports, rate_quality, rate_views
 from quoteloom.plans.imports import REJECTED_IMPORTS, TYPED_IMPORTS, conform_imports, merge_imports
-from quoteloom.plans.repair import compact_rates, repair_rates
+from quoteloom.plans.repair import compact_rates, rebuild_changes, repair_rates
 from quoteloom.queries.defaults import TODAY
 from quoteloom.queries.workspace import new_store, rates_copy, read, read_to_parse, stored_id
 from quoteloom.tables import CROSS_FORMULAS, RATE_IMPORTS, RATE_KEY, RATES
@@ -42,6 +42,13 @@ def rate_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_quality.change_audit(read(spark, data_dir, RATES))
 
 
+def rate_change_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rates table after working out every previous rate and daily change anew."""
+    store = rates_copy(spark, data_dir)
+    rebuild_changes(store)
+    return store.read(RATES).select("id", *RATE_KEY, "rate", "prev_rate", "pct_change")
+
+
 def cross_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored cross rates that disagree with their two legs on the same date."""
     return rate_quality.cross_rate_drift(read(spark, data_dir, RATES), read(spark, data_dir, CROSS_FORMULAS))

@@ -31,5 +31,9 @@ BROADCAST_ROWS = Setting("spark.quoteloom.broadcastRows", 100_000)
 # About the most rows that a Python task is given at once.
 PYTHON_TASK_ROWS = Setting("spark.quoteloom.pythonTaskRows", 250_000)
 
-# Input per core in one micro-batch of a file stream.
+# Input per core in one batch of a streaming job.
 BATCH_BYTES_PER_CORE = Setting("spark.quoteloom.batchBytesPerCore", 128 * 1024 * 1024)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism

@@ -14,6 +14,10 @@ class Database:
         self.connections = connections
         self.properties = properties
 
+    def has(self, table: Table) -> bool:
+        listed = f"(SELECT table_name FROM information_schema.tables WHERE table_name = '{table.name}') listed"
+        return not self.spark.read.jdbc(self.url, listed, properties=self.properties).isEmpty()
+
     def read(self, table: Table) -> DataFrame:
         """The table by its declared types, in parallel ranges of ``id`` if it has one.
 

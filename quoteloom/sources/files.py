@@ -53,16 +53,6 @@ class Files:
         if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
             raise FileExistsError(f"another writer got to {target} first")
 
-    def set_modified_ms(self, path: str, millis: int) -> None:
-        self._fs.setTimes(self._path(path), millis, -1)
-
-    def can_set_times(self, folder: str) -> bool:
-        """Whether ``set_modified_ms`` has any effect here; on an object store it has none."""
-        location, long_ago_ms = self._path(folder), 1_000_000_000_001
-        self._fs.mkdirs(location)
-        self._fs.setTimes(location, long_ago_ms, -1)
-        return self._fs.getFileStatus(location).getModificationTime() == long_ago_ms
-
 
 class OwnFolder:
     """A new folder made by this process. It is the only kind of path that the library ever removes."""

@@ -1,12 +1,9 @@
 """A data folder: one Parquet file or folder called ``<table>.parquet`` for each input table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quoteloom.settings import BATCH_BYTES_PER_CORE
+from quoteloom.settings import batch_bytes
 from quoteloom.sources.files import Files
-from quoteloom.sources.scratch import scratch_folder
-from quoteloom.sources.topic import stream_in_order, write_in_order
 from quoteloom.tables import Table
 
 # A table is worth spreading from this size on, until its own splits of about this size reach every core.
@@ -43,21 +40,18 @@ class DataFolder:
 
     def stream(self, table: Table, spread: bool = False) -> DataFrame:
         """The table's files, present and future, in bounded micro-batches of no particular order."""
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", self._batch_bytes())
+        return self._stream(table, spread, maxBytesPerTrigger=batch_bytes(self.spark))
+
+    def arrivals(self, table: Table, spread: bool = False) -> DataFrame:
+        """The stream for a job that needs order: it gets all waiting files at once, and cuts its own batches."""
+        return self._stream(table, spread)
+
+    def _stream(self, table: Table, spread: bool, **options: int) -> DataFrame:
+        reader = self.spark.readStream.schema(table.schema).options(**options)
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         rows = reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
         return self._spread(table, rows) if spread else rows
 
-    def replay(self, table: Table, order: list[str], min_batches: int = 2) -> DataFrame:
-        """The table as a stream whose micro-batches follow ``order``, served from a sorted scratch copy."""
-        batches = max(min_batches, self._files.size(self._path(table)) // self._batch_bytes() + 1)
-        root = scratch_folder(self.spark, "replay")
-        # The place in the file tells copies of a row apart, so that many copies do not all go to one task.
-        rows = self.read(table).withColumn("place", F.col("_metadata.row_index"))
-        ranges = rows.repartitionByRange(batches * self._cores, *order, "place").drop("place")
-        write_in_order(ranges, f"{root}/{table.name}")
-        return stream_in_order(self.spark, root, table.name, table, self._cores)
-
     def _spread(self, table: Table, rows: DataFrame) -> DataFrame:
         sizes = self._files.first_sizes(self._path(table), self._cores) if self.has(table) else []
         is_narrow = len(sizes) < self._cores and _LEAST_SPREAD_BYTES < sum(sizes) < _SPLIT_BYTES * self._cores
@@ -65,6 +59,3 @@ class DataFolder:
 
     def _path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
-
-    def _batch_bytes(self) -> int:
-        return BATCH_BYTES_PER_CORE.get(self.spark) * self._cores

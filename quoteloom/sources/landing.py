@@ -1,21 +1,33 @@
 """The landing zone: uncleaned daily documents, as JSON lines in a folder for each source and day."""
 
-from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.market import CRYPTO_SOURCE, FOREX_SOURCE
-from quoteloom.sources.store import Store
+from quoteloom.session import concurrently
+from quoteloom.sources.store import Change, Days, Snapshot, Store
 from quoteloom.tables import RAW_SNAPSHOTS
 
 SOURCES = (FOREX_SOURCE, CRYPTO_SOURCE)
 
+# Documents of any further source share one folder. No load uses them, but the archive stays whole.
+_OTHERS = "other_sources"
+
 # A line holds its document as text under `body`, so that even a cut-off document lands as it came.
-_TABLES = {source: replace(RAW_SNAPSHOTS, name=source, day="snapshot_date", format="json") for source in SOURCES}
+_TABLES = {name: replace(RAW_SNAPSHOTS, name=name, day="snapshot_date", format="json") for name in (*SOURCES, _OTHERS)}
+
+
+def land_source(change: Change, source: str, documents: DataFrame, days: list[date] | None = None) -> None:
+    """``LandingZone.land`` for one source, as part of a change to the zone's store."""
+    of_source = documents.where(~F.col("source").isin(*SOURCES) if source == _OTHERS else F.col("source") == source)
+    if days is None:
+        change.overwrite_days(_TABLES[source], of_source)
+    else:
+        change.replace_days(_TABLES[source], days, of_source.where(F.col("snapshot_date").isin(days)))
 
 
 class LandingZone:
@@ -24,37 +36,33 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def land(self, documents: DataFrame, sources: Iterable[str] = SOURCES, days: list[date] | None = None) -> None:
+    def land(self, documents: DataFrame, days: list[date] | None = None) -> None:
         """Replace the days that the documents are on, at once, and leave all other days alone.
 
         With ``days``, only those are landed, and each is replaced even if it now has no document.
         """
         with self.store.change() as change:
-            for source in sources:
-                of_source = documents.where(F.col("source") == source)
-                if days is None:
-                    change.overwrite_days(_TABLES[source], of_source)
-                else:
-                    change.replace_days(_TABLES[source], days, of_source.where(F.col("snapshot_date").isin(days)))
+            concurrently(self.store.spark, *(partial(land_source, change, name, documents, days) for name in _TABLES))
 
     def days(self, source: str) -> list[date]:
         """The days on which the source has at least one document."""
         return [date.fromisoformat(day) for day in self.store.snapshot().days(_TABLES[source])]
 
     def read(self, days: list[date] | None = None) -> DataFrame:
-        """The documents of both sources. Only the folders of the given days are opened."""
-        snapshot = self.store.snapshot()
-        # A literal source lets a filter on it drop the other source's scan altogether.
-        parts = (snapshot.read(_TABLES[source], days).withColumn("source", F.lit(source)) for source in SOURCES)
-        return reduce(DataFrame.unionByName, parts)
-
-    def stream(self) -> DataFrame:
-        """Documents as their files arrive. A day that is landed again arrives again."""
-        parts = (
-            self.store.spark.readStream.schema(f"{table.schema}, write string")
-            .option("basePath", self.store.path(table))
-            .json(f"{self.store.path(table)}/write=*")
-            .select(table.columns)
-            for table in _TABLES.values()
-        )
-        return reduce(DataFrame.unionByName, parts)
+        """The documents of all sources. Only the folders of the given days are opened."""
+        return _read(self.store.snapshot(), dict.fromkeys(_TABLES, days))
+
+    def landed_since(self, version: int) -> tuple[DataFrame, int]:
+        """The documents of the days that were landed after one commit, and the number of the latest commit."""
+        before, now = self.store.snapshot(version).tables, self.store.snapshot()
+        days = {
+            name: [day for day, folders in now.tables.get(name, {}).items() if folders != before.get(name, {}).get(day)]
+            for name in _TABLES
+        }
+        return _read(now, days), now.version
+
+
+def _read(snapshot: Snapshot, days: dict[str, Days | None]) -> DataFrame:
+    # A literal source lets a filter on it drop the other source's scan altogether.
+    parts = (snapshot.read(_TABLES[source], days[source]).withColumn("source", F.lit(source)) for source in SOURCES)
+    return reduce(DataFrame.unionByName, parts, snapshot.read(_TABLES[_OTHERS], days[_OTHERS]))

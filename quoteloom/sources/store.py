@@ -5,7 +5,7 @@ swap a day of rates at once and a tick must reach two tables or neither. So ever
 new folder, and a small numbered commit file then says which folders make up each table::
 
     _commits/000000000007.json
-    unified_rates/write=3f9c.../rate_date=2025-03-12/part-....parquet
+    unified_rates/write=0-3f9c.../rate_date=2025-03-12/part-....parquet
 
 Nothing is ever deleted or edited. A job that dies leaves only folders that no commit names.
 """
@@ -14,26 +14,36 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import utc_date
 from quoteloom.sources.files import Files
 from quoteloom.sources.folder import empty_table
+from quoteloom.sources.scratch import observed
 from quoteloom.tables import Table
 
 # Spark's folder name for a null date. It also stands for the whole of a table that has no day column.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-# A stream adds a folder with every batch. A day with more than this many is merged once it goes quiet.
-_MOST_FOLDERS_PER_DAY = 32
+# A stream adds a folder of tier 0 with every batch. When a day has this many of one tier, they become one of the next.
+# So a row is rewritten once per tier, and a day of ten-second batches never has more than a few dozen folders.
+_FOLDERS_PER_MERGE = 8
+_MERGED_TIERS = 3
 
 Days = Iterable[date | str]
 
 
+class Written(NamedTuple):
+    """The folders that a write made, by day, and the ``count`` and measures of its rows if any were asked for."""
+
+    folders: dict[str, list[str]]
+    seen: dict[str, Any]
+
+
 def rows_by_day(rows: DataFrame, column: str) -> dict[str, int]:
     """The row count for each date in a column. The calendar bounds its size, however many rows there are."""
     counts = rows.groupBy(column).count().select(F.col(column).cast("string"), "count")
@@ -70,44 +80,52 @@ class Snapshot:
         """The table, or only some days of it. One that was never written reads as empty."""
         stored = self.tables.get(table.name, {})
         wanted = stored.keys() if days is None else stored.keys() & map(str, days)
+        return self._read_folders(table, {day: stored[day] for day in sorted(wanted)})
+
+    def _read_folders(self, table: Table, by_day: dict[str, list[str]]) -> DataFrame:
         base = self.store.path(table)
-        paths = [f"{base}/{folder}" for day in sorted(wanted) for folder in stored[day]]
+        paths = [f"{base}/{folder}" for folders in by_day.values() for folder in folders]
         if not paths:
             return empty_table(self.store.spark, table)
         reader = self.store.spark.read.format(table.format).schema(f"{table.schema}, write string")
-        return reader.option("basePath", base).load(paths).select(table.columns)
+        rows = reader.option("basePath", base).load(paths).select(table.columns)
+        return _shaped(table, table.fold(rows)) if table.fold and len(paths) > len(by_day) else rows
 
 
 class Change(Snapshot):
     """Writes that become visible together. Reads through it see its own writes."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
+    def append(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
+        """Add rows, creating the table if it is absent. The ``measures`` are aggregates of the added rows."""
         stored = self.tables.setdefault(table.name, {})
-        written = self.store.write_files(table, rows)
-        for day, folders in written.items():
+        written = self.store.write_files(table, rows, **measures)
+        for day, folders in written.folders.items():
             stored.setdefault(day, []).extend(folders)
-        scattered = [day for day in stored.keys() - written.keys() if len(stored[day]) > _MOST_FOLDERS_PER_DAY]
-        if scattered:
-            self.overwrite_days(table, self.read(table, scattered))
+        for tier in range(_MERGED_TIERS):
+            runs = {day: [name for name in stored[day] if name.startswith(f"write={tier}-")] for day in written.folders}
+            full = {day: run for day, run in runs.items() if len(run) >= _FOLDERS_PER_MERGE}
+            if full:
+                merged = self.store.write_files(table, self._read_folders(table, full), tier + 1).folders
+                stored.update({day: [name for name in stored[day] if name not in full[day]] + merged[day] for day in full})
+        return written
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self.tables[table.name] = self.store.write_files(table, rows)
+        self.tables[table.name] = self.store.write_files(table, rows).folders
 
     def overwrite_days(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole content of the days that they are on."""
-        self.tables.setdefault(table.name, {}).update(self.store.write_files(table, rows))
+        self.tables.setdefault(table.name, {}).update(self.store.write_files(table, rows).folders)
 
     def drop_days(self, table: Table, days: Days) -> None:
         """Leave the given days out of the table from this commit on."""
         for day in days:
             self.tables.get(table.name, {}).pop(str(day), None)
 
-    def replace_days(self, table: Table, days: Days, rows: DataFrame) -> None:
-        """Take out the given days, then add the rows, whatever days they are on."""
+    def replace_days(self, table: Table, days: Days, rows: DataFrame, **measures: Column) -> Written:
+        """Take out the given days, then ``append`` the rows, whatever days they are on."""
         self.drop_days(table, days)
-        self.append(table, rows)
+        return self.append(table, rows, **measures)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the days that the rows touch, as ``combine`` of the stored and the new rows."""
@@ -137,15 +155,19 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit. Read several tables through one snapshot to see them in step."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest commit, or an earlier one. Read several tables through one snapshot to see them in step."""
+        version = self._latest_version() if version is None else version
         commit = self._files.read_json(self._commit_path(version)) if version else {"tables": {}, "notes": {}}
         return Snapshot(self, version, commit["tables"], commit["notes"])
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         return self.snapshot().read(table, days)
 
+    def commit_stream(self) -> DataFrame:
+        """A stream with a row for each commit, to wake a job that follows this store."""
+        return self.spark.readStream.text(f"{self.root}/_commits/*.json")
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Commit the block's writes if it ends without an error and nobody else committed meanwhile."""
@@ -157,19 +179,21 @@ class Store:
             self._files.write_json(draft, {"tables": change.tables, "notes": change.notes})
             self._files.publish(draft, self._commit_path(change.version))
 
-    def write_files(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows to a new folder that no reader sees yet, and return its parts by day."""
-        write = f"write={uuid4().hex}"
+    def write_files(self, table: Table, rows: DataFrame, tier: int = 0, **measures: Column) -> Written:
+        """Write rows to a new folder that no reader sees yet."""
+        write = f"write={tier}-{uuid4().hex}"
         target = f"{self.path(table)}/{write}"
         by_day = [table.day] if table.day else []
         # Rebalancing gathers a small day into few files and spreads a large day over many tasks.
         laid_out = _shaped(table, rows).hint("rebalance", *by_day, *table.file_by)
+        laid_out, observation = observed(laid_out, **measures) if measures else (laid_out, None)
         if table.sort_by:
             laid_out = laid_out.sortWithinPartitions(*by_day, *table.sort_by)
         laid_out.write.format(table.format).partitionBy(*by_day).save(target)
-        if not table.day:
-            return {UNDATED: [write]}
-        return {name.partition("=")[2]: [f"{write}/{name}"] for name in self._files.names(target, table.day)}
+        folders = {UNDATED: [write]}
+        if table.day:
+            folders = {name.partition("=")[2]: [f"{write}/{name}"] for name in self._files.names(target, table.day)}
+        return Written(folders, observation.get if observation else {})
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not name: replaced data, and the writes of jobs that died.

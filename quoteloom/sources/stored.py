@@ -1,30 +1,139 @@
-"""The two tick tables, wherever they are kept."""
+"""The two tick tables, wherever they are kept, and what a store notes so that a view opens only the days it needs."""
 
-from dataclasses import dataclass
-from typing import Self
+from datetime import datetime
+from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quoteloom.functions.times import epoch_micros, in_utc
+from quoteloom.operators.grouping import last_per_key
+from quoteloom.session import concurrently
 from quoteloom.sources.folder import DataFolder
-from quoteloom.sources.store import Store
-from quoteloom.tables import ENRICHED_TICKS, PROCESSED_TICKS, RAW_TICKS, STORED_RAW_TICKS
+from quoteloom.sources.store import Change, Snapshot, Store, Written
+from quoteloom.tables import ENRICHED_TICKS, PROCESSED_TICKS, RAW_TICKS, STORED_RAW_TICKS, Table
+
+LATEST_TICKS = Table(
+    "latest_ticks", ENRICHED_TICKS.fields[:-1], fold=lambda ticks: last_per_key(ticks, ["coin"], ["event_time", "id"])
+)
+
+WRITE_TIME = {STORED_RAW_TICKS: "ingested_at", ENRICHED_TICKS: "processed_at"}
 
 
-@dataclass(frozen=True)
 class StoredTicks:
-    """The raw and the processed ticks. A table that does not exist yet reads as empty."""
+    """The raw and the processed ticks. A table that does not exist yet reads as empty.
 
-    raw: DataFrame
-    processed: DataFrame
-    raw_exists: bool = True
+    Each method narrows the ticks for one kind of view. It may return more rows than it promises, and for plain
+    tables, whose filters Spark pushes down by itself, it returns them all.
+    """
 
-    @classmethod
-    def in_folder(cls, folder: DataFolder) -> Self:
+    def __init__(self, raw: DataFrame, processed: DataFrame, raw_exists: bool = True):
+        self.raw = raw
+        self.processed = processed
+        self.raw_exists = raw_exists
+
+    @staticmethod
+    def in_folder(folder: DataFolder) -> "StoredTicks":
         """An export."""
-        return cls(folder.read_or_empty(RAW_TICKS), folder.read_or_empty(PROCESSED_TICKS), folder.has(RAW_TICKS))
+        return StoredTicks(folder.read_or_empty(RAW_TICKS), folder.read_or_empty(PROCESSED_TICKS), folder.has(RAW_TICKS))
 
-    @classmethod
-    def in_store(cls, store: Store) -> Self:
+    @staticmethod
+    def in_store(store: Store) -> "StoredTicks":
         """What the consumer has written, as of one commit."""
-        snapshot = store.snapshot()
-        return cls(snapshot.read(STORED_RAW_TICKS), snapshot.read(ENRICHED_TICKS), snapshot.has(STORED_RAW_TICKS))
+        return _LiveTicks(store.snapshot())
+
+    def written_since(self, start: datetime) -> tuple[DataFrame, DataFrame]:
+        """The raw and the processed ticks that were written from ``start`` on, and each table's last write."""
+        return self.raw, self.processed
+
+    def happened_since(self, start: datetime) -> DataFrame:
+        """The processed ticks with an event time from ``start`` on."""
+        return self.processed
+
+    def latest_of_each_coin(self) -> DataFrame:
+        """Each coin's newest processed tick."""
+        return self.processed
+
+    def newest(self, count: int, coin: str | None = None) -> DataFrame:
+        """The ``count`` newest processed ticks, of one coin or of all."""
+        return self.processed
+
+
+class _LiveTicks(StoredTicks):
+    def __init__(self, snapshot: Snapshot):
+        self._snapshot = snapshot
+        self.raw_exists = snapshot.has(STORED_RAW_TICKS)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self._snapshot.read(STORED_RAW_TICKS)
+
+    @cached_property
+    def processed(self) -> DataFrame:
+        return self._snapshot.read(ENRICHED_TICKS)
+
+    def written_since(self, start: datetime) -> tuple[DataFrame, DataFrame]:
+        def recent(table: Table) -> DataFrame:
+            last_writes = self._snapshot.notes.get(_last_writes(table), {})
+            earliest = min(epoch_micros(start), max(last_writes.values(), default=0))
+            return self._snapshot.read(table, [day for day, written in last_writes.items() if written >= earliest])
+
+        return recent(STORED_RAW_TICKS), recent(ENRICHED_TICKS)
+
+    def happened_since(self, start: datetime) -> DataFrame:
+        first_day = str(in_utc(start).date())
+        return self._snapshot.read(ENRICHED_TICKS, [day for day in self._days() if day >= first_day])
+
+    def latest_of_each_coin(self) -> DataFrame:
+        return self._snapshot.read(LATEST_TICKS)
+
+    def newest(self, count: int, coin: str | None = None) -> DataFrame:
+        is_wanted = F.lit(True) if coin is None else F.col("coin") == coin
+        days, taken = self._days(), 1
+        if coin is not None and self.latest_of_each_coin().where(is_wanted).isEmpty():
+            days = []
+        while True:
+            ticks = self._snapshot.read(ENRICHED_TICKS, days[-taken:])
+            if taken >= len(days) or ticks.where(is_wanted).limit(count).count() == count:
+                return ticks
+            taken *= 2
+
+    def _days(self) -> list[str]:
+        return self._snapshot.days(ENRICHED_TICKS)
+
+
+class Appended(NamedTuple):
+    """The number of raw ticks that were added, and the highest id that either table got, or 0."""
+
+    count: int
+    last_id: int
+
+
+def append_ticks(change: Change, raw: DataFrame, enriched: DataFrame) -> Appended:
+    """Add rows to both tick tables, which they reach at once or not at all."""
+
+    def append_in_turn() -> list[Written]:
+        tables = {STORED_RAW_TICKS: raw, ENRICHED_TICKS: enriched}
+        return [append_timed(change, table, ticks, last_id=F.max("id")) for table, ticks in tables.items()]
+
+    latest = LATEST_TICKS.fold(enriched.select(LATEST_TICKS.columns))
+    written, _ = concurrently(change.store.spark, append_in_turn, partial(change.append, LATEST_TICKS, latest))
+    return Appended(written[0].seen["count"], max(0, *(table.seen["last_id"] or 0 for table in written)))
+
+
+def append_timed(change: Change, table: Table, ticks: DataFrame, **measures: Column) -> Written:
+    """Append to one tick table, and note the last write time of each event date, since a late tick lands on an old one."""
+    time = F.unix_micros(WRITE_TIME[table])
+    written = change.append(table, ticks, first=F.min(time), last=F.max(time), **measures)
+    by_day = dict.fromkeys(written.folders, written.seen["last"])
+    if written.seen["first"] != written.seen["last"]:
+        stored = change.read(table, written.folders)
+        by_day = dict(stored.groupBy(F.col(table.day).cast("string")).agg(F.max(time)).collect())
+    noted = change.notes.setdefault(_last_writes(table), {})
+    noted.update({day: max(last, noted.get(day, last)) for day, last in by_day.items() if last is not None})
+    return written
+
+
+def _last_writes(table: Table) -> str:
+    return f"last_writes.{table.name}"

@@ -1,6 +1,5 @@
 """The tick topic: on Kafka, or in a shared folder that stands in for it."""
 
-import time
 from typing import Protocol
 from uuid import uuid4
 
@@ -30,31 +29,6 @@ class Topic(Protocol):
         """All messages from the earliest on; ``seq`` gives the order in which a key's messages came."""
 
 
-def write_in_order(ranges: DataFrame, folder: str, after_ms: int = 0) -> int:
-    """Write range-partitioned rows so that a file stream, which goes by file age, meets them in order.
-
-    Returns the time given to the last file.
-    """
-    ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
-    files = Files(ranges.sparkSession, folder)
-    names = sorted(files.names(folder, "part-"), key=lambda name: int(name.split("-")[1]))
-    start = max(after_ms, time.time_ns() // 1_000_000 - len(names))
-    for stamp, name in enumerate(names, start + 1):
-        files.set_modified_ms(f"{folder}/{name}", stamp)
-    return start + len(names)
-
-
-def stream_in_order(spark: SparkSession, root: str, folders: str, table: Table, files_per_batch: int) -> DataFrame:
-    """Stream the files of some folders under ``root``, oldest first.
-
-    Where file ages could not be set, each micro-batch takes all the files there are, so that none overtakes another.
-    """
-    reader = spark.readStream.schema(table.schema)
-    if Files(spark, root).can_set_times(f"{root}/_probe"):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{root}/{folders}")
-
-
 class FolderTopic:
     """A topic with one producer, kept as one folder of files for each of its micro-batches.
 
@@ -70,24 +44,21 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         if self._files.exists(self._segment(batch_id)):
             return
-        end = {"seq": 0, "stamp": 0}
-        if batch_id:
-            end = self._files.read_json(f"{self._segment(batch_id - 1)}/_end.json")
+        first_seq = self._files.read_json(f"{self._segment(batch_id - 1)}/_end.json")["seq"] if batch_id else 0
         # Each file gets a range of numbers that is wide enough for the whole batch.
         width, place_in_file = messages.count(), F.monotonically_increasing_id() % _IDS_PER_PARTITION
         numbered = (
             messages.repartitionByRange(self.files_per_batch, *SEND_ORDER)
             .sortWithinPartitions(*SEND_ORDER)
-            .withColumn("seq", end["seq"] + F.spark_partition_id().cast("long") * width + place_in_file)
+            .withColumn("seq", first_seq + F.spark_partition_id().cast("long") * width + place_in_file)
         )
         draft = f"{self.root}/draft-{uuid4().hex}"
-        stamp = write_in_order(numbered.select(PUBLISHED.columns), draft, end["stamp"])
-        next_seq = end["seq"] + self.files_per_batch * width
-        self._files.write_json(f"{draft}/_end.json", {"seq": next_seq, "stamp": stamp})
+        numbered.select(PUBLISHED.columns).write.parquet(draft)
+        self._files.write_json(f"{draft}/_end.json", {"seq": first_seq + self.files_per_batch * width})
         self._files.publish(draft, self._segment(batch_id))
 
     def stream(self) -> DataFrame:
-        return stream_in_order(self.spark, self.root, "segment-*", PUBLISHED, self.files_per_batch)
+        return self.spark.readStream.schema(PUBLISHED.schema).parquet(f"{self.root}/segment-*")
 
     def read(self) -> DataFrame:
         """Everything published so far."""
@@ -123,11 +94,14 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the shape of Spark's Kafka sink. Kafka keeps a key in order only if one task sends it."""
+    """Messages in the shape of Spark's Kafka sink. Kafka keeps a key in order only if one task sends it.
+
+    Messages without a key have no order to keep, so all tasks share them.
+    """
     response = F.col("response_id").cast("string").cast("binary")
     header = F.struct(F.lit("response_id").alias("key"), response.alias("value"))
     return (
-        messages.repartition("msg_key")
+        messages.repartition(F.coalesce("msg_key", F.col("response_id").cast("string")))
         .sortWithinPartitions(*SEND_ORDER)
         .select(F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers"))
     )

@@ -3,5 +3,5 @@
 Each ``start_*`` function takes a stream and a store and returns the running query. Without ``every``
 the query works through what has arrived and ends; with it, the query keeps polling at that interval.
 Either way it resumes from the progress kept in the store. No job drops a row for coming late, so
-none sets a watermark.
+none sets a watermark. A job whose result depends on order takes a topic or ``DataFolder.arrivals``.
 """

@@ -1,5 +1,6 @@
 """Alerts on the live ticks: price jumps by a fixed rule, and anomalies by a learnt profile."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.models.anomaly import find_anomalies
+from quoteloom.models.anomaly import PROFILES, find_anomalies, learn_profiles, quoted_history
 from quoteloom.operators.jumps import last_quotes, price_jumps, spaced_out, with_last_quote
 from quoteloom.operators.messages import accepted_ticks, validate_ticks
 from quoteloom.operators.smoothing import priced
 from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Store
-from quoteloom.streaming.runner import start_job
+from quoteloom.streaming.runner import start_ordered_job
 from quoteloom.tables import Table
 
 JUMP_ALERTS = Table(
@@ -45,6 +46,9 @@ ANOMALY_ALERTS = Table(
 ).split_by("event_date", of="event_time")
 ANOMALY_QUOTES = Table("anomaly_last_quotes", ("coin string", "event_time timestamp", "price_usd double"))
 
+# The same quotes, each with the price of the one before it in place of its own.
+EARLIER_QUOTES = replace(ANOMALY_QUOTES, name="anomaly_earlier_quotes")
+
 
 def start_jump_alerts(
     ticks: DataFrame,
@@ -63,7 +67,17 @@ def start_jump_alerts(
         times = last_alerts.union(alerts.select("coin", "event_time"))
         change.overwrite(LAST_ALERTS, times.groupBy("coin").agg(F.max("last_alert").alias("last_alert")))
 
-    return start_job(JUMP_ALERTS.name, priced(ticks), store, apply, every)
+    return start_ordered_job(JUMP_ALERTS.name, priced(ticks), F.col("id"), store, apply, every)
+
+
+def learn_anomaly_model(store: Store, history: DataFrame) -> DataFrame:
+    """Store and return the profiles of raw ticks, and store the quotes with which the first live ticks are compared."""
+    quoted = stage(quoted_history(history))
+    with store.change() as change:
+        change.overwrite(PROFILES, learn_profiles(quoted))
+        change.overwrite(ANOMALY_QUOTES, last_quotes(quoted))
+        change.overwrite(EARLIER_QUOTES, last_quotes(_one_quote_back(quoted)))
+    return store.read(PROFILES)
 
 
 def start_anomaly_alerts(
@@ -72,11 +86,13 @@ def start_anomaly_alerts(
     """Score every valid message against its coin's profile, and append an alert for each limit that it breaks."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        quoted = _follow_quotes(change, ANOMALY_QUOTES, stage(batch))
+        shifted = _one_quote_back(stage(_follow_quotes(change, ANOMALY_QUOTES, batch)))
+        earlier = F.col("last_price").alias("earlier_price")
+        quoted = _follow_quotes(change, EARLIER_QUOTES, shifted).select("tick.*", earlier)
         change.append(ANOMALY_ALERTS, find_anomalies(quoted, profiles).withColumnRenamed("id", "seq"))
 
     ticks = accepted_ticks(validate_ticks(messages, listed_coins)).drop("pair", "source")
-    return start_job(ANOMALY_ALERTS.name, ticks, store, apply, every)
+    return start_ordered_job(ANOMALY_ALERTS.name, ticks, F.col("id"), store, apply, every)
 
 
 def _follow_quotes(change: Change, table: Table, ticks: DataFrame) -> DataFrame:
@@ -84,3 +100,9 @@ def _follow_quotes(change: Change, table: Table, ticks: DataFrame) -> DataFrame:
     remembered = change.read(table)
     change.overwrite(table, last_quotes(ticks, remembered))
     return with_last_quote(ticks, remembered)
+
+
+def _one_quote_back(quoted: DataFrame) -> DataFrame:
+    """Each whole ``tick`` priced at its last quote, so that the last quote of these rows is the last but one."""
+    price = F.col("last_price").alias("price_usd")
+    return quoted.select("id", "coin", "event_time", price, F.struct("*").alias("tick"))

@@ -1,7 +1,7 @@
 """Live one-minute candles.
 
 A tick may revise its minute however late it is, so no minute could ever leave Spark's state. The stored
-table is the state instead: each batch is folded into the days that it touches.
+table is the state instead: each batch appends partial candles, which are combined when they are read.
 """
 
 from datetime import timedelta
@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.functions.numbers import to_price
 from quoteloom.operators.candles import PRICE_COLUMNS, combine_candles, minute_candles, with_prices
 from quoteloom.operators.messages import accepted_ticks, validate_ticks
-from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import start_job
 from quoteloom.tables import Table
 
 _TICK = "struct<event_time: timestamp, id: bigint, price_usd: decimal(18,6)>"
+_SUM = "decimal(38,6)"
 
 LIVE_CANDLES = Table(
     "live_candles",
@@ -29,9 +29,10 @@ LIVE_CANDLES = Table(
         f"last_tick {_TICK}",
         "high_price decimal(18,6)",
         "low_price decimal(18,6)",
-        "price_sum decimal(38,6)",
+        f"price_sum {_SUM}",
         "ticks bigint",
     ),
+    fold=lambda partials: combine_candles(partials, ["coin", "period_start"]),
 ).split_by("event_date", of="period_start", sort_by=("coin", "period_start"))
 
 
@@ -41,8 +42,7 @@ def start_candles(
     """Validate messages and merge their ticks into the stored candles. A price too large to store is skipped."""
 
     def apply(change: Change, ticks: DataFrame) -> None:
-        partials = stage(minute_candles(ticks))
-        change.merge(LIVE_CANDLES, partials, lambda rows: combine_candles(rows, ["coin", "period_start"]))
+        change.append(LIVE_CANDLES, minute_candles(ticks).withColumn("price_sum", F.col("price_sum").cast(_SUM)))
 
     ticks = accepted_ticks(validate_ticks(messages, listed_coins))
     priced = ticks.select("id", "coin", "event_time", to_price(F.col("price_usd")).alias("price_usd"))

@@ -19,21 +19,25 @@ from quoteloom.functions.text import is_too_long
 from quoteloom.functions.times import instant
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.messages import accepted_ticks, validate_ticks, without_valid_payloads
-from quoteloom.operators.rolling import QUEUES, live_means
+from quoteloom.operators.rolling import QUEUES, LiveMeans, live_means, with_rolling_mean
 from quoteloom.session import concurrently
-from quoteloom.sources.scratch import measure, stage
-from quoteloom.sources.store import Change, Store
-from quoteloom.streaming.runner import add_counts, start_job
-from quoteloom.tables import ENRICHED_TICKS, STORED_RAW_TICKS, Table
+from quoteloom.sources.scratch import stage
+from quoteloom.sources.store import Change, Snapshot, Store
+from quoteloom.sources.stored import append_ticks
+from quoteloom.streaming.runner import add_counts, start_ordered_job
+from quoteloom.tables import STORED_RAW_TICKS, Table
 
 log = logging.getLogger(__name__)
 
+CONSUMER = "consumer"
+
 CONSUMER_QUEUES = replace(QUEUES, name="consumer_queues")
+ADOPTED_QUEUES = replace(QUEUES, name="adopted_queues")
 REPLAY_QUEUES = replace(QUEUES, name="replay_queues")
 
-# Messages that reached neither tick table. A tick that was valid but could not be stored has no payload here.
+# Messages that reached neither tick table. A tick that was valid but could not be stored has a coin but no payload.
 DROPPED_TICKS = Table(
-    "dropped_ticks", ("seq bigint", "reject_reason string", "payload string", "dropped_at timestamp")
+    "dropped_ticks", ("seq bigint", "reject_reason string", "coin string", "payload string", "dropped_at timestamp")
 ).split_by("dropped_date", of="dropped_at")
 
 REPLAYED_MEANS = Table(
@@ -63,6 +67,7 @@ def start_consumer(
     window: timedelta = MEAN_WINDOW,
     every: timedelta | None = None,
     max_ahead: timedelta | None = None,
+    least_batches: int = 1,
 ) -> StreamingQuery:
     """Validate messages, add each coin's live mean and deviation, and append to both tick tables.
 
@@ -70,25 +75,58 @@ def start_consumer(
     The store's notes keep the totals ``written_ticks``, ``rejected_ticks`` and ``unwritten_ticks``.
     """
     validated = without_valid_payloads(validate_ticks(messages, listed_coins, max_ahead))
-    return start_job("consumer", validated, store, partial(_consume, window=window), every)
-
+    consume = partial(_consume, window=window)
+    return start_ordered_job(CONSUMER, validated.drop("msg_key"), F.col("seq"), store, consume, every, least_batches)
 
-def write_tick_tables(change: Change, enriched: DataFrame) -> None:
-    """Append ticks to the raw and the enriched table. They reach both at once, at their ``ingested_at``."""
-    stored = enriched.withColumn("price_usd", F.col("price_usd").cast(PRICE))
-    change.append(STORED_RAW_TICKS, stored)
-    change.append(ENRICHED_TICKS, stored.withColumnRenamed("ingested_at", "processed_at"))
 
+def adopt_ticks(
+    store: Store, raw: DataFrame, window: timedelta = MEAN_WINDOW, processed: DataFrame | None = None
+) -> None:
+    """Start both tick tables and the queues from existing ticks, so that the consumer carries on from them.
 
-def adopt_ticks(store: Store, raw: DataFrame, window: timedelta = MEAN_WINDOW) -> None:
-    """Start both tick tables and the queues from existing raw ticks, so that the consumer carries on from them."""
+    ``processed`` ticks keep their own ids and write times, so past outages still show, and get the means that the
+    dashboard gave them. Without any, each raw tick counts as processed when it was written, with its live mean.
+    """
     with store.change() as change:
         if change.has(STORED_RAW_TICKS):
             raise FileExistsError(f"{store.path(STORED_RAW_TICKS)} exists already")
         means = live_means(raw, window=window)
-        write_tick_tables(change, means.ticks)
+        if processed is None:
+            enriched = means.ticks.withColumnRenamed("ingested_at", "processed_at")
+        else:
+            enriched = stage(with_rolling_mean(processed, window))
+        change.notes[_ID_OFFSET] = append_ticks(change, raw, enriched).last_id + 1
         change.overwrite(CONSUMER_QUEUES, means.queues)
-        change.notes[_ID_OFFSET] = max(raw.agg(F.max("id")).first()[0] or 0, 0) + 1
+        change.overwrite(ADOPTED_QUEUES, change.read(CONSUMER_QUEUES))
+
+
+def enrich(validated: DataFrame, queues: DataFrame, window: timedelta) -> LiveMeans:
+    """``live_means`` of the accepted messages. A tick that the tables cannot take has a ``reject_reason``."""
+    price = F.coalesce(to_price(F.col("price_usd"), _QUEUED_PRICE), F.lit(_PRICE_CEILING))
+    means = live_means(accepted_ticks(validated).drop("received_at").withColumn("price_usd", price), queues, window)
+    judged = {"reject_reason": _write_failure(), "price_usd": F.col("price_usd").try_cast(PRICE)}
+    return LiveMeans(means.ticks.withColumns(judged), means.queues)
+
+
+def storable(enriched: DataFrame, snapshot: Snapshot, now: Column) -> DataFrame:
+    """The ticks from ``enrich`` that both tables take, with their ids and write times."""
+    stamps = {"id": F.col("id") + id_offset(snapshot), "ingested_at": now, "processed_at": now}
+    return enriched.where(F.col("reject_reason").isNull()).withColumns(stamps)
+
+
+def dropped(validated: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The messages that were rejected, and the ticks from ``enrich`` that cannot be stored."""
+    rejected = validated.select("seq", "reject_reason", "payload")
+    unwritten = enriched.select(F.col("id").alias("seq"), "reject_reason", "coin")
+    return rejected.unionByName(unwritten, allowMissingColumns=True).where(F.col("reject_reason").isNotNull())
+
+
+def handled_messages(snapshot: Snapshot) -> int:
+    return sum(snapshot.notes.get(f"{outcome}_ticks", 0) for outcome in ("written", "rejected", "unwritten"))
+
+
+def id_offset(snapshot: Snapshot) -> int:
+    return snapshot.notes.get(_ID_OFFSET, 0)
 
 
 def start_mean_replay(
@@ -104,39 +142,23 @@ def start_mean_replay(
             partial(change.overwrite, REPLAY_QUEUES, means.queues),
         )
 
-    return start_job(REPLAYED_MEANS.name, ticks.select("id", "coin", "price_usd", "event_time"), store, apply, every)
+    narrow = ticks.select("id", "coin", "price_usd", "event_time")
+    return start_ordered_job(REPLAYED_MEANS.name, narrow, F.col("id"), store, apply, every)
 
 
 def _consume(change: Change, validated: DataFrame, window: timedelta) -> None:
-    """Handle one micro-batch."""
-    checked, now = stage(validated), instant(datetime.now(UTC))
-    price = F.coalesce(to_price(F.col("price_usd"), _QUEUED_PRICE), F.lit(_PRICE_CEILING))
-    ticks = accepted_ticks(checked).drop("received_at").withColumn("price_usd", price)
-    means = live_means(ticks, change.read(CONSUMER_QUEUES), window)
-    enriched = means.ticks.withColumns({"reject_reason": _write_failure(), "ingested_at": now})
-    storable = enriched.where(F.col("reject_reason").isNull())
-    concurrently(
+    """Handle one batch."""
+    means, now = enrich(validated, change.read(CONSUMER_QUEUES), window), instant(datetime.now(UTC))
+    ticks, others = storable(means.ticks, change, now), dropped(validated, means.ticks).withColumn("dropped_at", now)
+    written, reported, _ = concurrently(
         change.store.spark,
-        partial(write_tick_tables, change, storable.withColumn("id", F.col("id") + change.notes.get(_ID_OFFSET, 0))),
+        partial(append_ticks, change, ticks, ticks),
+        partial(change.append, DROPPED_TICKS, others, unwritten=F.count("coin")),
         partial(change.overwrite, CONSUMER_QUEUES, means.queues),
-        partial(_report_dropped, change, checked, enriched, now),
     )
-
-
-def _report_dropped(change: Change, checked: DataFrame, enriched: DataFrame, now: Column) -> None:
-    is_dropped = F.col("reject_reason").isNotNull()
-    rejected = checked.where(is_dropped).select("seq", "reject_reason", "payload")
-    valid = enriched.select(F.col("id").alias("seq"), "reject_reason", F.lit(True).alias("is_valid"))
-    outcomes = rejected.unionByName(valid, allowMissingColumns=True)
-    seen = measure(outcomes, valid=F.count("is_valid"), written=F.count_if(~is_dropped))
-    if seen["written"] < seen["count"]:
-        change.append(DROPPED_TICKS, outcomes.where(is_dropped).withColumn("dropped_at", now))
-    counts = {
-        "written_ticks": seen["written"],
-        "rejected_ticks": seen["count"] - seen["valid"],
-        "unwritten_ticks": seen["valid"] - seen["written"],
-    }
-    add_counts(change, **counts)
+    unwritten = reported.seen["unwritten"]
+    counts = {"written": written.count, "rejected": reported.seen["count"] - unwritten, "unwritten": unwritten}
+    add_counts(change, **{f"{outcome}_ticks": count for outcome, count in counts.items()})
     log.info("consumed a batch: %s", counts)
 
 

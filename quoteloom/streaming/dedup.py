@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.sources.store import Change, Store
-from quoteloom.streaming.runner import start_job, state_on_disk
+from quoteloom.streaming.runner import start_ordered_job, state_on_disk
 from quoteloom.tables import TICK_MESSAGES, Table
 
 FORWARDED = Table("forwarded_messages", TICK_MESSAGES.fields).split_by("received_date", of="received_at")
@@ -35,4 +35,4 @@ def start_dedup(messages: DataFrame, store: Store, every: timedelta | None = Non
 
     distinct = first_arrivals(messages.where(F.col("payload").isNotNull()), "payload", "seq")
     with state_on_disk(messages.sparkSession):
-        return start_job(FORWARDED.name, distinct, store, apply, every)
+        return start_ordered_job(FORWARDED.name, distinct, F.col("seq"), store, apply, every)

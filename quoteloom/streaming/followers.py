@@ -18,18 +18,20 @@ class Follower(NamedTuple):
     start: Callable[..., StreamingQuery]
     streams: tuple[Table, ...]
     lookups: tuple[Table, ...] = ()
+    needs_order: bool = False
 
     def follow(self, folder: DataFolder, store: Store, every: timedelta | None = None, **options) -> StreamingQuery:
-        inputs = [*map(folder.stream, self.streams), *map(folder.read, self.lookups)]
+        stream = folder.arrivals if self.needs_order else folder.stream
+        inputs = [*map(stream, self.streams), *map(folder.read, self.lookups)]
         return self.start(*inputs, store, every=every, **options)
 
 
 FOLLOWERS = {
-    "dedup": Follower(dedup.start_dedup, (TICK_MESSAGES,)),
+    "dedup": Follower(dedup.start_dedup, (TICK_MESSAGES,), needs_order=True),
     "quarantine": Follower(quarantine.start_quarantine, (TICK_MESSAGES,), (LISTED_COINS,)),
     "candles": Follower(candles.start_candles, (TICK_MESSAGES,), (LISTED_COINS,)),
-    "means": Follower(consumer.start_mean_replay, (RAW_TICKS,)),
-    "jump-alerts": Follower(alerts.start_jump_alerts, (RAW_TICKS,)),
+    "means": Follower(consumer.start_mean_replay, (RAW_TICKS,), needs_order=True),
+    "jump-alerts": Follower(alerts.start_jump_alerts, (RAW_TICKS,), needs_order=True),
     "quotes": Follower(summaries.start_live_quotes, (RAW_TICKS,)),
     "sessions": Follower(sessions.start_sessions, (RAW_TICKS,)),
     "timeline": Follower(summaries.start_timeline, (PROCESSED_TICKS,)),

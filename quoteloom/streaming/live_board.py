@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.sources.store import Store
 from quoteloom.sources.topic import Topic
-from quoteloom.streaming.consumer import start_consumer
+from quoteloom.streaming.consumer import DROPPED_TICKS, start_consumer
 from quoteloom.streaming.producer import start_producer
 from quoteloom.tables import ENRICHED_TICKS
 
@@ -19,7 +19,8 @@ def run_live_path(responses: DataFrame, listed_coins: DataFrame, topic: Topic, s
 
 
 def live_board(store: Store) -> DataFrame:
-    """Each coin's tick count, with the price, mean and deviation of its latest enriched tick."""
-    shown = ["price_usd", "vwap_1min", "pct_from_vwap", "event_time"]
-    ticks = store.read(ENRICHED_TICKS).select("coin", "id", *shown)
+    """Each coin's count of valid ticks, written or not, with the price, mean and deviation of its latest written one."""
+    shown, snapshot = ["price_usd", "vwap_1min", "pct_from_vwap", "event_time"], store.snapshot()
+    unwritten = snapshot.read(DROPPED_TICKS).select("coin").dropna()
+    ticks = snapshot.read(ENRICHED_TICKS).select("coin", "id", *shown).unionByName(unwritten, allowMissingColumns=True)
     return last_per_key(ticks, ["coin"], ["event_time", "id"], ticks=F.count("*")).select("coin", "ticks", *shown)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.operators.responses import spot_to_ticks
-from quoteloom.sources.scratch import stage_measured
+from quoteloom.sources.scratch import measure
 from quoteloom.sources.store import Change, Store
 from quoteloom.sources.topic import Topic
 from quoteloom.streaming.dedup import first_arrivals
-from quoteloom.streaming.runner import add_counts, start_job, state_on_disk
+from quoteloom.streaming.runner import add_counts, start_ordered_job, state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +23,13 @@ def start_producer(responses: DataFrame, topic: Topic, store: Store, every: time
     The store keeps the job's progress, and the totals ``published_ticks`` and ``skipped_responses`` in its notes.
     """
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        messages, seen = stage_measured(batch, published=F.count("payload"))
+    def apply(change: Change, messages: DataFrame) -> None:
+        seen = measure(messages, published=F.count("payload"))
         topic.publish(messages.where(F.col("payload").isNotNull()), change.notes.get("published_batches", 0))
         skipped = seen["count"] - seen["published"]
         add_counts(change, published_batches=1, published_ticks=seen["published"], skipped_responses=skipped)
         log.info("published %d ticks and skipped %d responses", seen["published"], skipped)
 
-    messages = first_arrivals(spot_to_ticks(responses), "response_id", "received_at")
+    distinct = first_arrivals(spot_to_ticks(responses), "response_id", "received_at")
     with state_on_disk(responses.sparkSession):
-        return start_job("producer", messages, store, apply, every)
+        return start_ordered_job("producer", distinct, F.unix_micros("received_at"), store, apply, every)

@@ -20,7 +20,11 @@ QUARANTINE = Table(
 ).split_by("received_date", of="received_at")
 
 OUTCOME_COUNTS = Table(
-    "outcome_counts", ("window_start timestamp", "outcome string", "messages bigint", "first_seq bigint")
+    "outcome_counts",
+    ("window_start timestamp", "outcome string", "messages bigint", "first_seq bigint"),
+    fold=lambda counts: counts.groupBy("window_start", "outcome").agg(
+        F.sum("messages").alias("messages"), F.min("first_seq").alias("first_seq")
+    ),
 ).split_by("received_date", of="window_start")
 
 
@@ -38,7 +42,7 @@ def start_quarantine(
             F.lit(1).alias("messages"),
             F.col("seq").alias("first_seq"),
         )
-        change.merge(OUTCOME_COUNTS, ones, _added_up)
+        change.append(OUTCOME_COUNTS, OUTCOME_COUNTS.fold(ones))
 
     validated = without_valid_payloads(validate_ticks(messages, listed_coins))
     return start_job(QUARANTINE.name, validated.select(*messages.columns, "reject_reason"), store, apply, every)
@@ -48,9 +52,3 @@ def outcome_shares(store: Store) -> DataFrame:
     """The stored counts, each with its share of its window's messages."""
     share = F.col("messages") / F.sum("messages").over(Window.partitionBy("window_start"))
     return store.read(OUTCOME_COUNTS).drop("received_date").withColumn("share", share)
-
-
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", "outcome").agg(
-        F.sum("messages").alias("messages"), F.min("first_seq").alias("first_seq")
-    )

@@ -1,16 +1,20 @@
 """Exactly-once delivery of micro-batches to a store."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteloom.sources.scratch import scratch_scope, stage
-from quoteloom.sources.store import Change, Store
+from quoteloom.sources.scratch import scratch_scope
+from quoteloom.sources.store import Change, Snapshot, Store
+from quoteloom.streaming.batches import Arrivals
 from quoteloom.tables import Table
 
+log = logging.getLogger(__name__)
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,35 +31,59 @@ def start_job(
     Spark replays the last batch after a crash. If that batch was committed, it is not applied again.
     An aggregated stream delivers the groups that the batch changed.
     """
-    last_batch = f"last_batch.{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), store.change() as change:
-            committed = change.notes.get(last_batch, -1)
-            if batch_id == committed:
-                # Spark's own state advances only if the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-            elif batch_id == committed + 1:
-                apply(change, batch)
-                change.notes[last_batch] = batch_id
-            else:
-                raise RuntimeError(f"{name} is at batch {batch_id}, but {store.root} was written up to {committed}")
-
-    writer = stream.writeStream.foreachBatch(commit).outputMode("update")
-    writer = writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    return writer.trigger(**trigger).start()
+        with store.change() as change:
+            apply(change, batch)
+            change.notes[f"last_batch.{name}"] = batch_id
+
+    return _start(name, stream, store, commit, every)
 
 
-def start_upserts(
-    table: Table, keys: list[str], aggregated: DataFrame, store: Store, every: timedelta | None = None
+def start_ordered_job(
+    name: str,
+    stream: DataFrame,
+    place: Column,
+    store: Store,
+    apply: Callable[[Change, DataFrame], None],
+    every: timedelta | None = None,
+    least_batches: int = 1,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changes."""
+    """``start_job`` for a job that must meet its rows in order of ``place``, a whole number.
+
+    Whatever has arrived is cut into batches by ranges of that order, so neither the size nor the age of any file
+    matters. Each batch is committed with the place that it reached, and a stopped job goes on from there.
+    A row that arrives after later ones were handled is handled too, and counted in the note ``late_rows.<name>``.
+    """
+    position, resume_after = f"position.{name}", f"resume_after.{name}"
+
+    def commit(rows: DataFrame, batch_id: int) -> None:
+        notes = store.snapshot().notes
+        if notes.get(resume_after) is not None:
+            rows = rows.where(place > notes[resume_after])
+        arrivals = Arrivals(rows, place, notes.get(position))
+        if arrivals.late:
+            log.warning("%s got %d rows from before its position, %d", name, arrivals.late, notes[position])
+        for number, batch in enumerate(arrivals.batches(least_batches)):
+            with scratch_scope(), store.change() as change:
+                apply(change, batch.rows)
+                add_counts(change, **{f"late_rows.{name}": 0 if number else arrivals.late})
+                reached = {change.notes.get(position), arrivals.last_place if batch.cut is None else batch.cut}
+                change.notes.update({position: max(reached - {None}, default=None), resume_after: batch.cut})
+                if batch.cut is None:
+                    change.notes[f"last_batch.{name}"] = batch_id
+
+    return _start(name, stream, store, commit, every)
 
-    def apply(change: Change, groups: DataFrame) -> None:
-        change.upsert(table, stage(groups), keys)
 
-    return start_job(table.name, aggregated, store, apply, every)
+def position_of(snapshot: Snapshot, name: str) -> int | None:
+    """The greatest place that an ordered job has handled."""
+    return snapshot.notes.get(f"position.{name}")
+
+
+def start_upserts(table: Table, aggregated: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate: append the groups that each batch changes, for its fold to pick."""
+    return start_job(table.name, aggregated, store, lambda change, groups: change.append(table, groups), every)
 
 
 @contextmanager
@@ -74,3 +102,23 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 def add_counts(change: Change, **counts: int) -> None:
     """Add to the running totals in the store's notes, as part of the batch's commit."""
     change.notes.update({name: change.notes.get(name, 0) + count for name, count in counts.items()})
+
+
+def _start(
+    name: str, stream: DataFrame, store: Store, commit: Callable[[DataFrame, int], None], every: timedelta | None
+) -> StreamingQuery:
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        committed = store.snapshot().notes.get(f"last_batch.{name}", -1)
+        if batch_id == committed:
+            # Spark's own state advances only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        elif batch_id == committed + 1:
+            with scratch_scope():
+                commit(batch, batch_id)
+        else:
+            raise RuntimeError(f"{name} is at batch {batch_id}, but {store.root} was written up to {committed}")
+
+    writer = stream.writeStream.foreachBatch(commit_once).outputMode("update")
+    writer = writer.option("checkpointLocation", f"{store.root}/_progress/{name}")
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    return writer.trigger(**trigger).start()

@@ -1,9 +1,10 @@
 """Each coin's unbroken stretches of ticks.
 
 Spark's ``session_window`` needs a watermark to emit anything, and would drop the late tick that unites
-two sessions. So sessions are stored in pieces of at most a day, and each batch is merged into its days.
+two sessions. So sessions are stored in pieces of at most a day, which each batch adds to and each read unites.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom.functions.times import floor_time, shifted, utc_date
-from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Store
 from quoteloom.streaming.runner import start_job
 from quoteloom.tables import Table
@@ -29,6 +29,7 @@ def start_sessions(
     ticks: DataFrame, store: Store, gap: timedelta = LONGEST_GAP, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the stored sessions up to date. Only a pause of more than ``gap`` ends one."""
+    table = replace(SESSION_PIECES, fold=lambda pieces: _united(pieces, ["coin", "event_date"], gap))
 
     def apply(change: Change, batch: DataFrame) -> None:
         # Ticks within one gap-long period always share a session, so they are summed up before any sorting.
@@ -36,8 +37,7 @@ def start_sessions(
         pieces = periods.agg(
             F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("ticks")
         )
-        pieces = stage(pieces.select(SESSION_PIECES.columns))
-        change.merge(SESSION_PIECES, pieces, lambda rows: _united(rows, ["coin", "event_date"], gap))
+        change.append(table, table.fold(pieces))
 
     return start_job(SESSION_PIECES.name, ticks.select("coin", "event_time"), store, apply, every)
 

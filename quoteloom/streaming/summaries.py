@@ -1,5 +1,6 @@
-"""Small tables that follow a streaming aggregate: current quotes and rates, and the monitor's figures."""
+"""Tables that follow a stream: current quotes and rates, and the monitor's figures."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,29 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom.operators.documents import clean_rates
 from quoteloom.operators.grouping import last_per_key
 from quoteloom.operators.health import minute_timeline, price_stats
-from quoteloom.sources.store import Store
-from quoteloom.streaming.runner import start_upserts, state_on_disk
+from quoteloom.sources.landing import LandingZone
+from quoteloom.sources.scratch import stage, stage_measured
+from quoteloom.sources.store import Change, Store
+from quoteloom.streaming.runner import start_job, start_upserts, state_on_disk
 from quoteloom.tables import Table
 
+_LANDING_VERSION = "landing_version"
+
+
+def _latest_by(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
+    """The fold for the updates of a streaming aggregate. Each update raises its group's count, so the highest is last."""
+    return lambda updates: last_per_key(updates, keys, [count])
+
+
+def _newest_rates(rates: DataFrame) -> DataFrame:
+    recency = ["rate_date", "snapshot_date", "object_key"]
+    return last_per_key(rates, ["currency_pair"], recency, quotes_seen=F.sum("quotes_seen"))
+
+
 LIVE_QUOTES = Table(
     "live_quotes",
     ("coin string", "id bigint", "pair string", "price_usd decimal(18,6)", "event_time timestamp", "ticks bigint"),
+    fold=_latest_by(["coin"], "ticks"),
 )
 
 CURRENT_RATES = Table(
@@ -27,15 +44,23 @@ CURRENT_RATES = Table(
         "source string",
         "object_key string",
         "quotes_seen bigint",
+        "snapshot_date date",
     ),
+    fold=_newest_rates,
 )
 
+SEEN_DOCUMENTS = Table("seen_documents", ("object_key string", "snapshot_date date"), day="snapshot_date")
+
 LIVE_TIMELINE = Table(
-    "live_timeline", ("minute_start timestamp", "ingest_lag_s double", "writes_per_min bigint")
+    "live_timeline",
+    ("minute_start timestamp", "ingest_lag_s double", "writes_per_min bigint"),
+    fold=_latest_by(["minute_start"], "writes_per_min"),
 ).split_by("processed_date", of="minute_start")
 
 SLIDING_STATS = Table(
-    "sliding_stats", ("coin string", "window_start timestamp", "ticks bigint", "avg_price decimal(18,2)")
+    "sliding_stats",
+    ("coin string", "window_start timestamp", "ticks bigint", "avg_price decimal(18,2)"),
+    fold=_latest_by(["coin", "window_start"], "ticks"),
 ).split_by("processed_date", of="window_start")
 
 
@@ -43,21 +68,27 @@ def start_live_quotes(ticks: DataFrame, store: Store, every: timedelta | None =
     """Keep each coin's newest tick and its tick count. A late tick is counted but overwrites nothing."""
     narrow = ticks.select("coin", "id", "pair", "price_usd", "event_time")
     quotes = last_per_key(narrow, ["coin"], ["event_time", "id"], ticks=F.count("*"))
-    return start_upserts(LIVE_QUOTES, ["coin"], quotes, store, every)
+    return start_upserts(LIVE_QUOTES, quotes, store, every)
 
 
 def start_current_rates(documents: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Keep each pair's newest rate as documents land, whatever the order in which they do."""
-    recency = ["rate_date", "snapshot_date", "object_key"]
-    narrow = clean_rates(documents).select("currency_pair", "rate", "source", *recency)
-    rates = last_per_key(narrow, ["currency_pair"], recency, quotes_seen=F.count("*"))
-    with state_on_disk(documents.sparkSession):
-        return start_upserts(CURRENT_RATES, ["currency_pair"], rates, store, every)
+    """Keep each pair's newest rate as documents arrive, in whatever order. Each ``object_key`` counts once."""
+    return start_job(CURRENT_RATES.name, documents, store, _add_documents, every)
+
+
+def follow_landing(landing: LandingZone, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """``start_current_rates`` for a landing zone. It follows the zone's commits, so it never sees a failed landing."""
+
+    def apply(change: Change, _commits: DataFrame) -> None:
+        documents, change.notes[_LANDING_VERSION] = landing.landed_since(change.notes.get(_LANDING_VERSION, 0))
+        _add_documents(change, documents)
+
+    return start_job(CURRENT_RATES.name, landing.store.commit_stream(), store, apply, every)
 
 
 def start_timeline(processed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep the mean lag and the number of writes for every minute of processing."""
-    return start_upserts(LIVE_TIMELINE, ["minute_start"], minute_timeline(processed), store, every)
+    return start_upserts(LIVE_TIMELINE, minute_timeline(processed), store, every)
 
 
 def start_sliding_stats(processed: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
@@ -65,4 +96,13 @@ def start_sliding_stats(processed: DataFrame, store: Store, every: timedelta | N
     windows = processed.groupBy("coin", F.window("processed_at", "5 minutes", "1 minute")).agg(*price_stats())
     stats = windows.withColumn("window_start", F.col("window.start")).drop("window")
     with state_on_disk(processed.sparkSession):
-        return start_upserts(SLIDING_STATS, ["coin", "window_start"], stats, store, every)
+        return start_upserts(SLIDING_STATS, stats, store, every)
+
+
+def _add_documents(change: Change, documents: DataFrame) -> None:
+    new, seen = stage_measured(documents, days=F.concat_ws(" ", F.collect_set("snapshot_date")))
+    if known_days := set(seen["days"].split()).intersection(change.days(SEEN_DOCUMENTS)):
+        new = stage(new.join(change.read(SEEN_DOCUMENTS, known_days), "object_key", "left_anti"))
+    quotes = clean_rates(new).withColumn("quotes_seen", F.lit(1)).select(CURRENT_RATES.columns)
+    change.append(CURRENT_RATES, _newest_rates(quotes))
+    change.append(SEEN_DOCUMENTS, new)

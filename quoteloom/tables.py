@@ -1,8 +1,11 @@
 """Declared layouts of the input tables and of the tables that several jobs share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True)
 class Table:
@@ -11,6 +14,9 @@ class Table:
     ``day`` names the date column that splits the table into folders; a store fills it from the timestamp
     ``dated_by``, if one is named. ``file_by`` shares a day out among files and ``sort_by`` orders each
     file, so that filters on those columns skip most of the day.
+
+    A table with a ``fold`` is kept as partial results, each folded in itself: a stream appends only what a batch
+    adds, and the fold combines the parts when they are read or merged.
     """
 
     name: str
@@ -20,6 +26,7 @@ class Table:
     file_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def schema(self) -> str:

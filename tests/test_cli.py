@@ -34,6 +34,8 @@ def test_the_daily_commands(spark, run, tmp_path):
         "import --data @data --rates @rates",
         "repair --data @data --rates @rates",
         "compact --rates @rates",
+        "restate --rates @rates",
+        "autoload --landing @landing --target @current",
         "summarise --rates @rates --target @warehouse",
     ):
         assert run(line) == 0
@@ -56,7 +58,7 @@ def test_the_live_commands(spark, run, awkward_dir, tmp_path):
         "follow --data @data --job quotes --target @warehouse",
     ):
         assert run(line) == 0
-    board = f"SELECT coin, price_usd, vwap_1min FROM ({sql_for('spot_to_live_board')})"
+    board = f"SELECT coin, price_usd, vwap_1min FROM ({sql_for('spot_to_live_board')}) WHERE price_usd NOTNULL"
     columns, expected = run_sql(awkward_dir, board)
     served = read_view(Store(spark, tmp_path / "serving").snapshot(), "stream_snapshot")
     assert_same_rows(served.select(columns), expected)

@@ -7,14 +7,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.operators.messages import validate_ticks
-from quoteloom.plans.drills import StoppingStore
+from quoteloom.plans.drills import StoppingStore, restart_drill
+from quoteloom.plans.recovery import recover_legacy_ticks
+from quoteloom.queries import steps
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.stored import StoredTicks
 from quoteloom.sources.topic import FolderTopic
+from quoteloom.streaming.batches import Arrivals
 from quoteloom.streaming.consumer import DROPPED_TICKS, adopt_ticks, start_consumer
+from quoteloom.streaming.live_board import live_board
 from quoteloom.streaming.producer import start_producer
 from quoteloom.tables import ENRICHED_TICKS, RAW_TICKS, SPOT_RESPONSES, STORED_RAW_TICKS, TICK_MESSAGES
-from tests.builders import ABSENT, INF, NAN, at, coins, deliver, exact, frame, json_text, message, payload, tick
+from tests.builders import (
+    ABSENT,
+    INF,
+    NAN,
+    at,
+    coins,
+    deliver,
+    exact,
+    frame,
+    json_text,
+    message,
+    payload,
+    tick,
+    write_folder,
+)
 from tests.compare import assert_same_rows, rows_of
 
 # Made-up messages with one fault each, or with two to show which is reported.
@@ -36,7 +54,7 @@ def consume(spark, store, tmp_path):
     def run(*payloads: str, into=store, **options) -> None:
         if payloads:
             deliver(tmp_path, TICK_MESSAGES, [message(next(numbers), text) for text in payloads])
-        stream = DataFolder(spark, tmp_path).stream(TICK_MESSAGES)
+        stream = DataFolder(spark, tmp_path).arrivals(TICK_MESSAGES)
         start_consumer(stream, coins(spark), into, **options).awaitTermination()
 
     return run
@@ -46,6 +64,11 @@ def means(store) -> list:
     return [mean for (mean,) in rows_of(store.read(ENRICHED_TICKS).orderBy("id"), "vwap_1min")]
 
 
+def response(id: int, amount, poller: str = "stream", status: int | None = 200) -> dict:
+    request = {"response_id": id, "fetched_at": at(id + 0.25), "poller": poller, "coin": "DOGE"}
+    return {**request, "http_status": status, "body": json_text(data={"amount": amount})}
+
+
 def validated(spark, payloads):
     messages = frame(spark, TICK_MESSAGES, [message(seq, text) for seq, text in enumerate(payloads)])
     return validate_ticks(messages, coins(spark)).orderBy("seq")
@@ -91,6 +114,47 @@ def test_a_stop_between_the_two_writes_shows_in_neither_table(store, consume):
     assert means(store) == [None, exact(15), exact(30)]
 
 
+def test_the_drill_stops_between_two_messages_or_fails(spark, store, tmp_path, monkeypatch):
+    def drill(*seqs: int):
+        deliver(tmp_path, TICK_MESSAGES, [message(seq, payload(seq, 10)) for seq in seqs])
+        return restart_drill(DataFolder(spark, tmp_path).arrivals(TICK_MESSAGES), coins(spark), store)
+
+    assert rows_of(drill(1, 2), "raw_rows", "enriched_rows", "mean_rows") == [(2, 2, 1)]
+    assert any(STORED_RAW_TICKS.name in folder for folder in store.unused_folders())
+    monkeypatch.setattr(Arrivals, "_cuts", lambda *_: [])
+    with pytest.raises(RuntimeError, match="without being stopped"):
+        drill(3, 4)
+
+
+def test_the_board_counts_ticks_that_could_not_be_written(store, consume):
+    consume(payload(0, 100), payload(1, 1e13), payload(2, 101), payload(200, 102), payload(0, 1e13, coin="ETH"), "ping")
+    assert_same_rows(live_board(store), [("BTC", 4, exact(102), None, None, at(200)), ("ETH", 1, None, None, None, None)])
+
+
+def test_legacy_ticks_are_recovered_once_and_the_consumer_goes_on_from_them(spark, store, consume, tmp_path):
+    def recover():
+        return recover_legacy_ticks(store, DataFolder(spark, tmp_path).read(TICK_MESSAGES), coins(spark))
+
+    adopt_ticks(store, frame(spark, RAW_TICKS, [tick(7, 0, 10, ingested_at=at(1))]))
+    btc = payload(1, 50, pair=ABSENT), payload(2, 30), payload(3, 1, pair=None)
+    consume(*btc, payload(0, 1e13, coin="ETH", pair=ABSENT), payload(1, 5, coin="ETH"))
+    write_times = rows_of(store.read(ENRICHED_TICKS).where("coin = 'BTC'"), "id", "processed_at")
+
+    recovery = recover()
+    expected = [(100, "inserted", None, exact(30)), (101, "restated", exact(20), exact(30)), (104, "removed", None, None)]
+    assert_same_rows(recovery.changes.select("seq", "action", "old_vwap", "vwap_1min"), expected)
+    assert recovery.still_dropped == {"missing_fields": 1, "overflow": 2}
+    assert set(write_times) < set(rows_of(store.read(ENRICHED_TICKS), "id", "processed_at"))
+    assert rows_of(StoredTicks.in_store(store).latest_of_each_coin(), "coin", "vwap_1min") == [("BTC", exact(30))]
+
+    version = store.snapshot().version
+    assert recover().changes.isEmpty() and store.snapshot().version == version
+    consume(payload(4, 70))
+    assert means(store) == [None, exact(30), exact(30), exact(40)]
+    with pytest.raises(ValueError, match="handled 6 messages"):
+        recover_legacy_ticks(store, frame(spark, TICK_MESSAGES, []), coins(spark))
+
+
 def test_the_consumer_carries_on_from_adopted_ticks_with_its_own_window(spark, store, consume):
     window = timedelta(seconds=10)
     adopt_ticks(store, frame(spark, RAW_TICKS, [tick(1, 0, 10), tick(500, 5, 20)]), window)
@@ -99,7 +163,7 @@ def test_the_consumer_carries_on_from_adopted_ticks_with_its_own_window(spark, s
 
 
 def test_a_polling_consumer_picks_up_messages_as_they_come(spark, store, tmp_path):
-    stream = DataFolder(spark, tmp_path).stream(TICK_MESSAGES)
+    stream = DataFolder(spark, tmp_path).arrivals(TICK_MESSAGES)
     query = start_consumer(stream, coins(spark), store, every=timedelta(milliseconds=100))
     try:
         for seq, price in enumerate([1, 3]):
@@ -110,16 +174,23 @@ def test_a_polling_consumer_picks_up_messages_as_they_come(spark, store, tmp_pat
     assert means(store) == [None, exact(2)]
 
 
-def test_the_producer_sends_each_response_once_across_restarts(spark, store, tmp_path):
-    def response(id: int, amount, poller: str = "stream", status: int | None = 200) -> dict:
-        request = {"response_id": id, "fetched_at": at(id + 0.25), "poller": poller, "coin": "DOGE"}
-        return {**request, "http_status": status, "body": json_text(data={"amount": amount})}
+def test_each_polled_response_becomes_its_message_or_none(spark, tmp_path):
+    answers = [response(1, "1.50"), response(2, 3, "legacy"), response(3, "1,5"), response(4, "1", "daily")]
+    current = '"pair":"DOGE/USD","timestamp":"2024-01-15T08:00:01.250000+00:00","source":"coinbase_stream"'
+    expected = [
+        (1, "DOGE", f'{{"coin":"DOGE","price_usd":1.5,{current}}}', at(1.25)),
+        (2, None, '{"coin":"DOGE","price_usd":3.0,"timestamp":"2024-01-15T08:00:02.250000"}', at(2.25)),
+        (3, "DOGE", None, at(3.25)),
+    ]
+    assert_same_rows(steps.spot_to_ticks(spark, write_folder(tmp_path, {SPOT_RESPONSES: answers})), expected)
+
 
+def test_the_producer_sends_each_response_once_across_restarts(spark, store, tmp_path):
     topic = FolderTopic(spark, tmp_path / "topic")
     first = [response(1, " -2e1 "), response(1, " -2e1 "), response(2, "1", status=503), response(3, "1", "daily")]
     for rows in (first, [response(1, " -2e1 "), response(4, 5, "legacy"), response(5, "NaN")]):
         deliver(tmp_path, SPOT_RESPONSES, rows)
-        start_producer(DataFolder(spark, tmp_path).stream(SPOT_RESPONSES), topic, store).awaitTermination()
+        start_producer(DataFolder(spark, tmp_path).arrivals(SPOT_RESPONSES), topic, store).awaitTermination()
 
     current, legacy = rows_of(topic.read().orderBy("seq"), "response_id", "msg_key", "payload")
     assert (current[:2], legacy[:2]) == ((1, "DOGE"), (4, None))

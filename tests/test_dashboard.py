@@ -8,6 +8,7 @@ from quoteloom.operators import health, tick_views
 from quoteloom.plans.dashboard import read_view, refresh_dashboard, refreshed_as_of, view_names
 from quoteloom.plans.drills import StoppedError, StoppingStore
 from quoteloom.plans.monitor import StreamUnhealthyError, check_stream, require_healthy
+from quoteloom.plans.views import Views
 from quoteloom.queries import dashboard, monitoring
 from quoteloom.queries.catalog import all_queries, sql_for
 from quoteloom.queries.defaults import AS_OF
@@ -92,9 +93,9 @@ def test_the_overview_can_be_cut_to_what_is_on_display(spark, awkward_dir):
 def test_a_refresh_stores_every_view_and_a_failed_one_leaves_them_all(spark, awkward_dir, store, ticks):
     folder = DataFolder(spark, awkward_dir)
     rates, formulas = folder.read(RATES), folder.read(CROSS_FORMULAS)
-    refresh_dashboard(store, StoredTicks.in_folder(folder), rates, formulas, AS_OF)
+    refresh_dashboard(store, Views(StoredTicks.in_folder(folder), rates, formulas), AS_OF)
     with pytest.raises(StoppedError):
-        refresh_dashboard(StoppingStore(store, Table("recent_events", ())), ticks, rates.limit(0), formulas, NOW)
+        refresh_dashboard(StoppingStore(store, Table("recent_events", ())), Views(ticks, rates.limit(0), formulas), NOW)
 
     snapshot, sizes = store.snapshot(), []
     assert (len(view_names(snapshot)), refreshed_as_of(snapshot)) == (8, AS_OF)

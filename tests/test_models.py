@@ -135,8 +135,9 @@ def test_anomalies_are_judged_by_each_coins_own_history(spark, tmp_path):
         delay = 400 if (step, coin) == (480, "CALM") else 1
         messages.append(message(seq, payload(10 * step, value, coin=coin), received_at=at(10 * step + delay)))
     expected = [
+        ("CALM", at(4_000), "silence"),
+        ("WILD", at(4_000), "silence"),
         ("CALM", at(4_200), "price_move"),
-        ("CALM", at(4_210), "price_move"),
         ("WILD", at(4_600), "silence"),
         ("CALM", at(4_800), "clock_offset"),
         ("NEW", at(4_990), "price_move"),
@@ -144,3 +145,12 @@ def test_anomalies_are_judged_by_each_coins_own_history(spark, tmp_path):
     tables = {RAW_TICKS: history, TICK_MESSAGES: messages, LISTED_COINS: [{"coin": coin} for coin in noise]}
     alerts = forecasts.tick_anomaly_model(spark, write_folder(tmp_path, tables))
     assert_same_rows(alerts.select("coin", "event_time", "kind"), expected)
+
+
+def test_a_short_history_shapes_the_limits_and_meets_the_first_live_tick(spark, tmp_path):
+    prices = [("WILD", 100 + step % 2 * 4) for step in range(300)] + [("CALM", 100 + step % 2 / 100) for step in range(40)]
+    history = [tick(id, 10 * id, price, coin, ingested_at=at(10 * id)) for id, (coin, price) in enumerate(prices)]
+    messages = [message(3_400, payload(3_400, 102, coin="CALM")), message(3_410, payload(3_410, 100, coin="CALM"))]
+    tables = {RAW_TICKS: history, TICK_MESSAGES: messages, LISTED_COINS: [{"coin": "CALM"}]}
+    alerts = forecasts.tick_anomaly_model(spark, write_folder(tmp_path, tables))
+    assert rows_of(alerts, "seq", "kind") == [(3_400, "price_move")]

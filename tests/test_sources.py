@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from quoteloom.settings import BATCH_BYTES_PER_CORE
 from quoteloom.sources import scratch
 from quoteloom.sources.database import Database
-from quoteloom.sources.files import Files
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.store import UNDATED, Store
 from quoteloom.sources.topic import PUBLISHED, FolderTopic, from_kafka_records, to_kafka_records
+from quoteloom.streaming.runner import start_ordered_job
 from quoteloom.tables import RATES, RAW_SNAPSHOTS, RAW_TICKS, Table
 from tests.builders import at, document, frame, on, rate
 from tests.compare import assert_same_rows, rows_of
@@ -32,14 +33,14 @@ def ids(rows) -> list[int]:
     return sorted(id for (id,) in rows_of(rows, "id"))
 
 
-def batches_of(stream, column: str, checkpoint: Path) -> list[list]:
+def batches_of(stream, order: str, column: str, store: Store) -> list[list]:
+    """A column's values in each of the batches that an ordered job gets."""
     seen = []
 
-    def record(batch, _batch_id: int) -> None:
+    def record(_change, batch) -> None:
         seen.append(sorted(row[column] for row in batch.collect()))
 
-    writer = stream.writeStream.foreachBatch(record)
-    writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start().awaitTermination()
+    start_ordered_job("recorder", stream, F.col(order), store, record).awaitTermination()
     return seen
 
 
@@ -86,13 +87,20 @@ def test_a_fresh_reader_finds_the_latest_of_many_commits(spark, store):
         assert Store(spark, store.root).snapshot().notes == {"number": number}
 
 
-def test_a_scattered_day_is_merged_once_it_goes_quiet(spark, store, monkeypatch):
-    monkeypatch.setattr("quoteloom.sources.store._MOST_FOLDERS_PER_DAY", 2)
-    for id, day in enumerate([on(0), on(0), on(0), on(1)]):
+def test_many_batches_into_one_day_cost_in_proportion_and_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("quoteloom.sources.store._FOLDERS_PER_MERGE", 5)
+    totals = Table(
+        "totals",
+        ("id bigint", "total bigint", "day date"),
+        day="day",
+        fold=lambda parts: parts.groupBy("id", "day").agg(F.sum("total").alias("total")),
+    )
+    for id in range(50):
         with store.change() as change:
-            change.append(RATES, rates(spark, (id, day)))
-    assert len(store.read(RATES, [on(0)]).inputFiles()) == 1
-    assert ids(store.read(RATES)) == [0, 1, 2, 3]
+            change.append(totals, frame(spark, totals, [{"id": key, "total": 1, "day": on(0)} for key in (id, -1)]))
+        assert len(change.tables["totals"][str(on(0))]) < 10
+    assert_same_rows(store.read(totals).drop("day"), [(-1, 50), *((id, 1) for id in range(50))])
+    assert sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet")) < 2.5 * 100
 
 
 def test_a_filter_on_the_day_prunes_folders(spark, store):
@@ -106,6 +114,7 @@ def test_a_filter_on_the_day_prunes_folders(spark, store):
 def test_documents_land_untouched_as_json_files_by_source_and_day(spark, landing):
     # The first body is cut off on purpose.
     documents = [document("frankfurter", on(0), '{"rates":\n {"é": NaN'), document("coinbase", on(1), "")]
+    documents.append(document("elsewhere", on(1), "{}"))
     landing.land(frame(spark, RAW_SNAPSHOTS, documents))
     assert_same_rows(landing.read(), [tuple(row.values()) for row in documents])
     (file,) = Path(landing.store.root).glob(f"frankfurter/*/snapshot_date={on(0)}/*.json")
@@ -121,7 +130,7 @@ def test_landing_a_day_again_replaces_only_that_day(spark, landing):
     assert landing.days("coinbase") == [on(0), on(1)]
 
 
-def test_a_folder_topic_keeps_order_and_sends_a_batch_once(spark, tmp_path):
+def test_a_folder_topic_keeps_order_and_sends_a_batch_once(spark, tmp_path, store, configure):
     topic = FolderTopic(spark, tmp_path / "topic", files_per_batch=3)
     assert topic.read().count() == 0
 
@@ -132,7 +141,8 @@ def test_a_folder_topic_keeps_order_and_sends_a_batch_once(spark, tmp_path):
     for batch_id, numbers in [(0, [1, 0]), (0, [1, 0]), (1, []), (2, range(29, 1, -1))]:
         publish(batch_id, numbers)
     assert rows_of(topic.read().orderBy("seq"), "response_id") == [(number,) for number in range(30)]
-    batches = batches_of(topic.stream(), "response_id", tmp_path / "progress")
+    configure(BATCH_BYTES_PER_CORE, 500)
+    batches = batches_of(topic.stream(), "seq", "response_id", store)
     assert len(batches) > 1 and sum(batches, []) == list(range(30))
 
 
@@ -152,15 +162,17 @@ def test_kafka_records_carry_key_payload_and_response(spark):
     assert rows_of(from_kafka_records(stored), "seq", "msg_key", "payload") == [(2 * 2**16 + 3, "BTC", '{"coin":"é"}')]
 
 
-def test_a_replay_comes_in_order_and_in_bounded_batches(spark, awkward_dir, awkward_rows, configure, tmp_path):
-    configure(BATCH_BYTES_PER_CORE, 1_000)
-    batches = batches_of(DataFolder(spark, awkward_dir).replay(RAW_TICKS, ["id"]), "id", tmp_path)
-    assert len(batches) > 2 and sum(batches, []) == sorted(row["id"] for row in awkward_rows[RAW_TICKS])
+def test_messages_without_a_key_are_sent_by_many_tasks(spark):
+    sent = frame(spark, PUBLISHED, [{"response_id": id, "msg_key": "BTC" if id % 2 else None} for id in range(100)])
+    shuffle = to_kafka_records(sent)._jdf.queryExecution().sparkPlan().toString()
+    assert "hashpartitioning(coalesce(msg_key" in shuffle
 
 
-def test_a_replay_is_one_batch_where_file_ages_cannot_be_set(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(Files, "can_set_times", lambda *_: False)
-    assert len(batches_of(DataFolder(spark, awkward_dir).replay(RAW_TICKS, ["id"]), "id", tmp_path)) == 1
+def test_a_backlog_comes_in_order_and_in_bounded_batches(spark, awkward_dir, awkward_rows, configure, store):
+    configure(BATCH_BYTES_PER_CORE, 1_000)
+    batches = batches_of(DataFolder(spark, awkward_dir).arrivals(RAW_TICKS), "id", "id", store)
+    assert len(batches) > 2 and sum(batches, []) == sorted(row["id"] for row in awkward_rows[RAW_TICKS])
+    assert max(map(len, batches)) < 1.2 * min(map(len, batches)) and store.snapshot().version == len(batches)
 
 
 @pytest.mark.parametrize(("bounds", "ranges"), [("5, 9", (5, 10, 16)), ("NULL, NULL", (None, None, None))])

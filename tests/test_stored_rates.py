@@ -10,7 +10,7 @@ from quoteloom.operators.documents import clean_forex
 from quoteloom.plans.drills import StoppedError, StoppingStore
 from quoteloom.plans.imports import REJECTED_IMPORTS, merge_imports
 from quoteloom.plans.rate_table import adopt_rates
-from quoteloom.plans.repair import RepairReport, compact_rates, repair_rates
+from quoteloom.plans.repair import RepairReport, compact_rates, rebuild_changes, repair_rates
 from quoteloom.plans.warehouse import MONTHLY_RATES, summarise_months
 from quoteloom.tables import RATE_IMPORTS, RATES, RAW_SNAPSHOTS
 from tests.builders import DAY, INF, NAN, START, at, column, exact, forex_document, formulas, frame, on, rate
@@ -147,3 +147,23 @@ def test_a_drift_of_exactly_the_tolerance_is_not_reported(spark):
     ]
     rates = frame(spark, RATES, [rate(id, pair, on(day), value) for id, (day, pair, value) in enumerate(quotes)])
     assert rows_of(rate_quality.cross_rate_drift(rates, formulas(spark)), "rate_date") == [(on(1),)]
+
+
+def test_changes_are_rebuilt_from_the_last_positive_rate_of_the_day_before(spark, store):
+    rows = [
+        rate(1, "A/B", on(0), 2, transformed_at=at(5)),
+        rate(2, "A/B", on(0), 8),
+        rate(3, "A/B", on(0), 0, transformed_at=at(9)),
+        rate(4, "A/B", on(1), 3, prev_rate=2.0, pct_change=50.0),
+        rate(5, "A/B", on(1), -1, prev_rate=NAN),
+        rate(6, "A/B", on(2), 10**6),
+        rate(7, "A/B", on(4), 1, prev_rate=9.0),
+        rate(8, "A/B", None, 1, pct_change=NAN),
+    ]
+    adopt_rates(store, frame(spark, RATES, rows))
+    untouched = store.read(RATES, [on(0)]).inputFiles()
+    assert (rebuild_changes(store), rebuild_changes(store), store.snapshot().version) == (4, 0, 2)
+    changes = {4: (2.0, 50.0), 5: (2.0, -150.0), 6: (3.0, None)}
+    expected = [(id, *changes.get(id, (None, None))) for id in range(1, 9)]
+    assert_same_rows(store.read(RATES).select("id", "prev_rate", "pct_change"), expected)
+    assert store.read(RATES, [on(0)]).inputFiles() == untouched

@@ -1,18 +1,24 @@
 """No streaming job's outcome depends on where batches are cut, on restarts or on a replayed batch."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quoteloom.cli import main
 from quoteloom.models.anomaly import PROFILES
+from quoteloom.plans.drills import StoppedError, StoppingStore
 from quoteloom.queries import live
 from quoteloom.queries.catalog import sql_for
+from quoteloom.settings import BATCH_BYTES_PER_CORE
 from quoteloom.sources.folder import DataFolder
+from quoteloom.sources.landing import LandingZone
+from quoteloom.sources.topic import FolderTopic
 from quoteloom.streaming import alerts, candles, consumer, dedup, quarantine, sessions, summaries, write_match
 from quoteloom.streaming.followers import FOLLOWERS
-from quoteloom.tables import RAW_SNAPSHOTS, RAW_TICKS, TICK_MESSAGES, Table
+from quoteloom.tables import RAW_SNAPSHOTS, RAW_TICKS, SPOT_RESPONSES, TICK_MESSAGES, Table
 from tests import brute_force
 from tests.builders import DAY, at, coins, crypto_document, deliver, document, frame, message, on, payload, tick
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -74,6 +80,46 @@ def test_a_job_run_in_parts_gives_the_result_of_its_sql(spark, awkward_rows, awk
         assert_same_rows(store.read(quarantine.QUARANTINE).select(columns), expected)
 
 
+def deliver_backwards(folder: Path, table: Table, rows: list[dict], order: str) -> None:
+    """Deliver the rows in three files, of which the oldest holds the last rows."""
+    rows = sorted(rows, key=lambda row: row[order], reverse=True)
+    for part in range(PARTS):
+        deliver(folder, table, rows[part * len(rows) // PARTS : (part + 1) * len(rows) // PARTS])
+        file = folder / f"{table.name}.parquet" / f"part-{part}.parquet"
+        os.utime(file, (0, file.stat().st_mtime - 60 * (PARTS - part)))
+
+
+@pytest.mark.parametrize("job", ORDERS)
+def test_file_ages_and_small_batches_change_nothing(spark, awkward_rows, awkward_dir, store, tmp_path, configure, job):
+    (table,) = FOLLOWERS[job].streams
+    deliver_backwards(tmp_path, table, awkward_rows[table], ORDERS[job])
+    configure(BATCH_BYTES_PER_CORE, 1_500)
+    FOLLOWERS[job].follow(DataFolder(spark, tmp_path), store).awaitTermination()
+    assert store.snapshot().version > 1
+    if job in OUTCOMES:
+        columns, expected = run_sql(awkward_dir, sql_for(OUTCOMES[job][0]))
+        assert_same_rows(store.read(OUTCOMES[job][1]).select(columns), expected)
+    else:
+        expected = brute_force.jump_alerts(awkward_rows[RAW_TICKS], timedelta(minutes=5))
+        assert_same_rows(store.read(alerts.JUMP_ALERTS).drop("event_date"), expected)
+
+
+def test_the_producer_publishes_in_order_whatever_the_file_ages(spark, awkward_rows, tmp_path, configure):
+    deliver_backwards(tmp_path, SPOT_RESPONSES, awkward_rows[SPOT_RESPONSES], "fetched_at")
+    configure(BATCH_BYTES_PER_CORE, 1_500)
+    assert main(f"publish --data {tmp_path} --topic {tmp_path}/topic --target {tmp_path}/producer".split()) == 0
+    sent = rows_of(FolderTopic(spark, tmp_path / "topic").read().orderBy("seq"), "received_at", "response_id")
+    assert sent == sorted(set(sent)) and len(list(tmp_path.glob("topic/segment-*"))) > 1
+
+
+def test_rows_from_behind_the_saved_position_are_reported_and_kept(spark, store, tmp_path):
+    for ids in ([5, 6], [2, 3, 9]):
+        deliver(tmp_path, TICK_MESSAGES, [message(seq, payload(seq)) for seq in ids])
+        FOLLOWERS["dedup"].follow(DataFolder(spark, tmp_path), store).awaitTermination()
+    assert store.read(dedup.FORWARDED).count() == 5
+    assert store.snapshot().notes["late_rows.forwarded_messages"] == 2
+
+
 def test_jump_alerts_equal_a_loop_over_the_ticks(spark, awkward_dir, awkward_rows, either_size):
     expected = brute_force.jump_alerts(awkward_rows[RAW_TICKS], timedelta(minutes=5))
     assert len(expected) > 10
@@ -111,10 +157,21 @@ def test_current_rates_follow_a_landing_zone_and_an_older_document_overwrites_no
     arrivals = crypto_document(DAY, {"BTC": 2}), document("frankfurter", DAY, "{"), crypto_document(on(-1), {"BTC": 1})
     for landed in arrivals:
         landing.land(frame(spark, RAW_SNAPSHOTS, [landed]))
-        summaries.start_current_rates(landing.stream(), store).awaitTermination()
+        summaries.follow_landing(landing, store).awaitTermination()
     assert rows_of(store.read(summaries.CURRENT_RATES), "rate", "rate_date", "quotes_seen") == [(2.0, DAY, 2)]
 
 
+def test_a_failed_or_repeated_landing_leaves_the_current_rates_alone(spark, landing, store):
+    failing = LandingZone(spark, landing.store.root)
+    failing.store = StoppingStore(landing.store, Table("coinbase", ()))
+    with pytest.raises(StoppedError):
+        failing.land(frame(spark, RAW_SNAPSHOTS, [crypto_document(on(1), {"BTC": 999})]))
+    for _ in range(2):
+        landing.land(frame(spark, RAW_SNAPSHOTS, [crypto_document(DAY, {"BTC": 2})]))
+        summaries.follow_landing(landing, store).awaitTermination()
+        assert rows_of(store.read(summaries.CURRENT_RATES), "rate", "quotes_seen") == [(2.0, 1)]
+
+
 def test_progress_that_does_not_belong_to_the_store_is_refused(spark, store, tmp_path):
     with store.change() as change:
         change.notes["last_batch.live_quotes"] = 5

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from quoteloom.operators import correlation, repricing, rolling, smoothing, tick_quality
 from quoteloom.plans.warehouse import TICK_ARCHIVE, archive_ticks
+from quoteloom.queries import monitoring
 from quoteloom.queries import ticks as tick_queries
 from quoteloom.queries.catalog import sql_for
 from quoteloom.tables import RATES, RAW_TICKS
@@ -116,3 +117,28 @@ def test_the_archive_rewrites_only_touched_dates_and_a_repeated_load_changes_not
         archive_ticks(store, frame(spark, RAW_TICKS, late))
         assert_same_rows(store.read(TICK_ARCHIVE).select("id", "source"), [(2, "earlier copy"), (6, None), (7, None)])
     assert store.read(TICK_ARCHIVE, [on(1)]).inputFiles() == next_day
+
+
+def test_a_tick_is_priced_by_the_last_positive_btc_tick_of_the_minute_before(spark, tmp_path):
+    btc = [tick(10, 0, 100), tick(11, 0, 200), tick(12, 30, 0), tick(13, 200, 400)]
+    others = [tick(id, seconds, 50, "ETH") for id, seconds in enumerate([-1, 0, 60, 61, 200])]
+    priced = tick_queries.ticks_in_btc(spark, write_folder(tmp_path, {RAW_TICKS: btc + others}))
+    expected = [(0, None, None), (1, 11, 0.25), (2, 11, 0.25), (3, None, None), (4, 13, 0.125)]
+    assert_same_rows(priced.select("id", "btc_id", "price_btc"), expected)
+
+
+def test_the_reversion_of_a_seesaw_is_the_line_through_its_two_points(spark, tmp_path):
+    # A minute apart, every mean is 100. From 125 (x = 25) the price falls 40%; from 75 (x = -25) it rises by two thirds.
+    seesaw = [tick(id, 60 * id, (75, 125)[id % 2]) for id in range(12)]
+    one_short = [{**row, "id": row["id"] + 100, "coin": "ETH"} for row in seesaw[:-1]]
+    fitted = tick_queries.signal_reversion_fit(spark, write_folder(tmp_path, {RAW_TICKS: seesaw + one_short}))
+    assert_same_rows(fitted, [("BTC", 10, -2.133333, 13.333333, 1.0)])
+
+
+def test_a_daily_rate_is_held_against_the_ticks_within_five_minutes(spark, tmp_path):
+    ticks = [tick(id, *quote) for id, quote in enumerate([(-301, 1), (-300, 10), (0, 0), (5, 11), (300, 14), (301, 99)])]
+    fetches = [(14, 0, "coinbase"), (9, 0, "coinbase"), (12, 0, "manual"), (12, 602, "coinbase")]
+    rates = [rate(id, "BTC/USD", DAY, value, ingested_at=at(when), source=by) for id, (value, when, by) in enumerate(fetches)]
+    checked = monitoring.daily_rate_tick_check(spark, write_folder(tmp_path, {RAW_TICKS: ticks, RATES: rates}))
+    seen = (3, exact(10), exact(14), exact("11.666667"))
+    assert_same_rows(checked.drop("currency_pair", "rate"), [(0, *seen, True), (1, *seen, False)])
