@@ -115,7 +115,7 @@ def snapshot_autoload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each pair's current rate, kept up to date from the arriving documents."""
     folder, store = DataFolder(spark, data_dir), new_store(spark)
     summaries.start_current_rates(folder.stream(RAW_SNAPSHOTS, spread=True), store).awaitTermination()
-    return store.read(summaries.CURRENT_RATES)
+    return store.read(summaries.CURRENT_RATES).drop("snapshot_date")
 
 
 def ops_timeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
