@@ -17,6 +17,7 @@ from quoteloom.llm.logistic import fit_sparse
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _GRAM_LENGTHS = (3, 4, 5)
+_EXAMPLES = 4_000
 
 
 class UrlRule(NamedTuple):
@@ -58,21 +59,24 @@ def with_url_rule(pages: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
     return with_fields(parsed, F.coalesce(*fitting, _ruling(None, None)))
 
 
-def label_urls(pages: DataFrame, rules: Sequence[UrlRule], unwanted_words: Sequence[str] = ()) -> DataFrame:
-    """A table of ``url`` and ``blocked`` for training where nobody has labelled one by hand.
+def label_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], unwanted_words: Sequence[str] = (), most: int = _EXAMPLES
+) -> DataFrame:
+    """A small table of ``url`` and ``blocked``, for training where nobody has labelled one by hand.
 
-    A URL is blocked if its host has an unwanted word between dots or hyphens. Otherwise it has its rule's verdict,
-    and without a rule it is left out.
+    It holds ``most`` pages at most, chosen by a hash of ``page_id``. A URL is blocked if a rule says so or its host has
+    an unwanted word between dots or hyphens, and is otherwise presumed good.
     """
     is_unwanted = F.lit(False)
     if unwanted_words:
         is_unwanted = F.col("host").rlike(rf"(^|[.-])({'|'.join(map(re.escape, unwanted_words))})([.-]|$)")
-    blocked = is_unwanted | (F.col("verdict") == "block")
-    return with_url_rule(pages.select("url"), rules).select("url", blocked.alias("blocked")).dropna()
+    sample = pages.select("page_id", "url").orderBy(F.xxhash64("page_id", "url"), "url").limit(most)
+    blocked = is_unwanted | F.col("verdict").eqNullSafe("block")
+    return with_url_rule(sample, rules).select("url", blocked.alias("blocked"))
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 4_000, buckets: int = 16_384, penalty: float = 1e-4
+    labelled: DataFrame, max_examples: int = _EXAMPLES, buckets: int = 16_384, penalty: float = 1e-4
 ) -> UrlModel:
     """Fit a logistic regression to a table of ``url`` and ``blocked``.
 

@@ -3,6 +3,7 @@
 from random import Random
 
 from quoteloom.llm.recipe import URL_RULES
+from quoteloom.llm.tables import PAGES
 from quoteloom.llm.url_filter import label_urls, train_url_model, with_url_rule, with_url_verdict
 from quoteloom.tables import Table
 from tests.builders import frame
@@ -28,7 +29,7 @@ PARSED = {
 
 
 def pages(spark, urls):
-    return with_clashes(frame(spark, LABELLED, [{"url": url} for url in urls]).drop("blocked"))
+    return with_clashes(frame(spark, PAGES, [{"url": url} for url in urls]))
 
 
 def made_up_urls(random: Random, count: int) -> list[dict]:
@@ -49,7 +50,9 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
 
 def test_labels_come_from_whole_host_words_and_then_from_rules(spark):
     labels = {"x://big-casino.example.org/": True, "x://casinos.example.org/": False, "x://example.com/de/": True}
-    assert_same_rows(label_urls(pages(spark, [*labels, "x://example.net/", None]), URL_RULES, ["casino"]), labels.items())
+    labels |= {"x://example.net/": False, None: False}
+    assert_same_rows(label_urls(pages(spark, labels), URL_RULES, ["casino"]), labels.items())
+    assert label_urls(pages(spark, labels), URL_RULES, most=2).count() == 2
 
 
 def test_the_model_judges_held_out_urls_but_rules_come_first(spark):
