@@ -61,7 +61,7 @@ def with_text_statistics(docs: DataFrame, window: int = 8) -> DataFrame:
 def with_quality_verdict(
     docs: DataFrame,
     log_ratios: Sequence[float],
-    threshold: float = -0.15,
+    threshold: float = -0.3,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
