@@ -69,9 +69,11 @@ def with_match(rows: DataFrame, lookup: DataFrame, **keys: Column) -> tuple[Data
 
     Null keys match each other, and no column of the lookup can clash with one of the rows.
     """
-    name = spare_name(rows, "matched_row")
-    equal = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
-    return rows.join(lookup.select(F.struct("*").alias(name)), equal, "left"), name
+    name, own = spare_name(rows, "matched_row"), {key: spare_name(rows, f"own_{key}") for key in keys}
+    # As columns, the keys are worked out before any shuffle, which then need not carry the texts that they come from.
+    keyed = rows.withColumns({own[key]: value for key, value in keys.items()})
+    equal = [F.col(own[key]).eqNullSafe(F.col(name)[key]) for key in keys]
+    return keyed.join(lookup.select(F.struct("*").alias(name)), equal, "left").drop(*own.values()), name
 
 
 def first_of_groups(rows: DataFrame, group: Column, order: Column) -> DataFrame:
