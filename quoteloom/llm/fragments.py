@@ -21,6 +21,8 @@ _CHUNK_BYTES = 65_536
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
+_FRAGMENT = "key binary, copies long, start long, end long, anchor long, recurs boolean"
+
 
 def cut_fragments(strings: DataFrame, window: int, anchor_bytes: int, with_bytes: bool) -> DataFrame:
     """Cut rows of ``key``, ``copies``, ``start`` and ``bytes``; ``start`` is their offset in the text of that key.
@@ -42,7 +44,7 @@ def cut_fragments(strings: DataFrame, window: int, anchor_bytes: int, with_bytes
                 yield _cut_blocks(batch[part], window, anchor_bytes, with_bytes)
 
     long_enough = strings.where(F.octet_length("bytes") >= window)
-    schema = "key binary, copies long, start long, end long, anchor long, recurs boolean" + ", bytes binary" * with_bytes
+    schema = f"{_FRAGMENT}, bytes binary" if with_bytes else _FRAGMENT
     return long_enough.select("key", "copies", F.inline(let(F.col("bytes"), blocks))).mapInArrow(cut, schema)
 
 

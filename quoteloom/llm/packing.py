@@ -39,7 +39,8 @@ def pack_sequences(docs: DataFrame, costs: Mapping[int, float], shard_pieces: in
         raise ValueError("at least one sequence length is needed, and all must be positive")
     costs, longest = dict(sorted(costs.items())), max(costs)
     total, copies, lane = F.col("total"), F.col("count"), F.col("lane")
-    sized = docs.select(F.col("doc_id").cast("long"), F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("total"))
+    tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
+    sized = docs.select(F.col("doc_id").cast("long"), tokens.alias("total"))
     distinct = stage(sized.groupBy("doc_id", "total").count(), copies * F.greatest(F.ceil(total / longest), F.lit(1)))
     shards = F.lit(max(1, ceil(distinct.size / shard_pieces))).cast("long")
 

@@ -94,13 +94,13 @@ def _tally(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             places = pc.index_in(tokens.dictionary, frequent.value["token"])
             counts = frequent.value["count"].take(places).fill_null(0).to_numpy()[tokens.indices.to_numpy()]
             rare = np.flatnonzero(counts == 0)
-            rare_bounds = np.searchsorted(rare, bounds)
+            rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
             yield pa.record_batch(
                 {
                     "text_key": batch["text_key"][part],
                     "n_tokens": np.diff(bounds),
                     "n_frequent": np.diff(bounds - rare_bounds),
                     "log_counts": np.add.reduceat(np.log10(counts + 1), bounds[:-1]),
-                    "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), tokens.take(rare).dictionary_decode()),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, tokens.take(rare).dictionary_decode()),
                 }
             )

@@ -14,7 +14,8 @@ WORDS = [first + second + third for first in _SYLLABLES for second in _SYLLABLES
 _FREQUENCIES = [1 / rank for rank in range(1, len(WORDS) + 1)]
 
 # Texts that a careless tokeniser would treat wrongly: other white space, other capitals, wide characters, NUL.
-ODD_TEXTS = [None, "", " ", "\t\n\v\f\r", "one", "Two WORDS", " É é\u00a0İ\u2003x ", "😀 𝒜\x00b \x1c\x85", "a\r\nb\n\n c\n"]
+ODD_TEXTS = [None, "", " ", "\t\n\v\f\r", "one", "Two WORDS"]
+ODD_TEXTS += [" É é\u00a0İ\u2003x ", "😀 𝒜\x00b \x1c\x85", "a\r\nb\n\n c\n"]
 
 # The names of results and working columns, which a caller's own columns may have too.
 CLASHING = (

@@ -22,7 +22,9 @@ COLUMNS = {
     queries.packed_sequences: "doc_id copy token_start n_tokens sequence_id sequence_length position",
     queries.source_mix: "doc_id size source_size target taken source copies",
     queries.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
-    queries.quality_verdicts: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality_score",
+    queries.quality_verdicts: (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality_score"
+    ),
     queries.toxicity_scores: "doc_id held_out score predicted n_passages",
 }
 

@@ -11,7 +11,8 @@ from tests.compare import rows_of
 from tests.llm.corpus import assert_passed_through, documents, numbered, odd_rows, shuffles
 
 # Pieces of made-up text around which a cut could go wrong.
-TRICKY = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁", "<s>", "</s>", "<unk>", "<0x0A>", "a", "the", ");", "7", "語", "😀"]
+TRICKY = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁"]
+TRICKY += ["<s>", "</s>", "<unk>", "<0x0A>", "a", "the", ");", "7", "語", "😀"]
 
 
 @pytest.mark.parametrize(("table_size", "sample_docs"), [(0, 0), (20, 50), (100_000, 100_000)])

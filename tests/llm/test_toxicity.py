@@ -20,7 +20,7 @@ RARE_WORDS = " ".join(f"rare{number}" for number in range(60))
 
 
 def insulting(random: Random, words: int) -> str:
-    return f"{prose(random, words // 2)} {random.choice(INSULTS)}, {prose(random, words // 2)} {random.choice(INSULTS)}!"
+    return " ".join(f"{prose(random, words // 2)} {random.choice(INSULTS)}{mark}" for mark in ",!")
 
 
 def best_segments(scores: list[int], start: int, stop: int) -> list[tuple]:

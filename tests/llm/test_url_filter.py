@@ -39,7 +39,8 @@ def made_up_urls(random: Random, count: int) -> list[dict]:
         blocked = number % 2 == 0
         parts = [random.choice(WORDS), random.choice(["casino", "pills"] if blocked else ["garden", "library"])]
         random.shuffle(parts)
-        rows.append({"url": f"https://{random.choice(WORDS)}{parts[0]}.example/{parts[1]}/{number}", "blocked": blocked})
+        url = f"https://{random.choice(WORDS)}{parts[0]}.example/{parts[1]}/{number}"
+        rows.append({"url": url, "blocked": blocked})
     return rows
 
 
