@@ -86,7 +86,7 @@ def as_previous(stored: DataFrame) -> DataFrame:
 
 
 def stored_rate() -> Column:
-    """An incoming ``rate`` to six places. A quoted one is rounded as it was written; only a cross rate is a quotient."""
+    """An incoming ``rate`` to six places. A quoted one is rounded as written; only a cross rate is a quotient."""
     rate = F.col("rate")
     return to_price(F.when(F.col("source") == LOADED_CROSS_SOURCE, settled_quotient(rate)).otherwise(rate))
 

@@ -122,7 +122,8 @@ class Slices:
         timed.order = [name, *self.order]
         if not self.most_cuts:
             return self.with_running(rows, **clock), timed
-        inherited = self._carries(self._sliced(rows), clock).where("_slice > 0").join(F.broadcast(self._cuts), self.keys)
+        carries = self._carries(self._sliced(rows), clock).where("_slice > 0")
+        inherited = carries.join(F.broadcast(self._cuts), self.keys)
         own_cut = F.get("_cuts", F.col("_slice") - 1)
         timed_cut = F.struct(F.col("_carried")[name].alias(name), *(own_cut[part].alias(part) for part in self.order))
         timed._fix(inherited.groupBy(*self.keys).agg(F.sort_array(F.collect_list(timed_cut)).alias("_cuts")))

@@ -61,7 +61,7 @@ def rerun_drill(landing: LandingZone, store: Store, formulas: DataFrame, run_dat
 def restart_drill(messages: DataFrame, listed_coins: DataFrame, store: Store) -> DataFrame:
     """Stop the consumer between the two table writes of its second batch, restart it, and total both tables.
 
-    Only fewer than two messages leave no room for a stop. Otherwise a drill that ran through has proved nothing, and fails.
+    Two messages are enough for a stop. A drill that had them and still ran through has proved nothing, and fails.
     """
     before = store.snapshot()
     stopping = StoppingStore(store, STORED_RAW_TICKS, commits=before.version + 1)

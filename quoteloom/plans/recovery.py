@@ -28,7 +28,7 @@ _RECOVERED = "recovered_messages"
 
 @dataclass(frozen=True)
 class Recovery:
-    """The ticks that changed, as read from the tables before and after, and the count of what stays dropped by reason."""
+    """The ticks that changed, as read from the tables before and after, and what stays dropped, by reason."""
 
     changes: DataFrame
     still_dropped: dict[str, int]
@@ -44,7 +44,7 @@ def recover_legacy_ticks(
     """Make the tick tables and queues what they would be had each legacy message named its pair, all or nothing.
 
     ``messages`` must hold all that the consumer has handled, with its ``window`` and ``max_ahead``; later ones are left
-    to it. Stored ticks keep their write times, only event dates that change are rewritten, and a second run does nothing.
+    to it. Stored ticks keep their write times, only dates that change are rewritten, and a second run does nothing.
     """
     before, days = store.snapshot(), []
     with store.change() as change:

@@ -81,7 +81,8 @@ class Views:
             case "rate_series_or_derived":
                 return rate_views.rate_series_or_derived(self.rates, self.formulas, as_of.date(), lookback, pair)
             case "dashboard_overview":
-                return boards.overview(*(self.serve(part, limit=limit) for part in ("stream_snapshot", "rate_snapshot")))
+                snapshots = (self.serve(part, limit=limit) for part in ("stream_snapshot", "rate_snapshot"))
+                return boards.overview(*snapshots)
         raise ValueError(f"{view} is not one of {', '.join(VIEWS)}")
 
     def _rates_for_panel(self, as_of: datetime) -> DataFrame:

@@ -106,7 +106,8 @@ class Change(Snapshot):
             full = {day: run for day, run in runs.items() if len(run) >= _FOLDERS_PER_MERGE}
             if full:
                 merged = self.store.write_files(table, self._read_folders(table, full), tier + 1).folders
-                stored.update({day: [name for name in stored[day] if name not in full[day]] + merged[day] for day in full})
+                for day, run in full.items():
+                    stored[day] = [name for name in stored[day] if name not in run] + merged[day]
         return written
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:

@@ -36,7 +36,8 @@ class StoredTicks:
     @staticmethod
     def in_folder(folder: DataFolder) -> "StoredTicks":
         """An export."""
-        return StoredTicks(folder.read_or_empty(RAW_TICKS), folder.read_or_empty(PROCESSED_TICKS), folder.has(RAW_TICKS))
+        raw, processed = map(folder.read_or_empty, (RAW_TICKS, PROCESSED_TICKS))
+        return StoredTicks(raw, processed, folder.has(RAW_TICKS))
 
     @staticmethod
     def in_store(store: Store) -> "StoredTicks":
@@ -123,7 +124,7 @@ def append_ticks(change: Change, raw: DataFrame, enriched: DataFrame) -> Appende
 
 
 def append_timed(change: Change, table: Table, ticks: DataFrame, **measures: Column) -> Written:
-    """Append to one tick table, and note the last write time of each event date, since a late tick lands on an old one."""
+    """Append to one tick table, and note each event date's last write time: a late tick lands on an old date."""
     time = F.unix_micros(WRITE_TIME[table])
     written = change.append(table, ticks, first=F.min(time), last=F.max(time), **measures)
     by_day = dict.fromkeys(written.folders, written.seen["last"])

@@ -19,7 +19,7 @@ def run_live_path(responses: DataFrame, listed_coins: DataFrame, topic: Topic, s
 
 
 def live_board(store: Store) -> DataFrame:
-    """Each coin's count of valid ticks, written or not, with the price, mean and deviation of its latest written one."""
+    """Each coin's count of valid ticks, written or not, with the figures of its latest written one."""
     shown, snapshot = ["price_usd", "vwap_1min", "pct_from_vwap", "event_time"], store.snapshot()
     unwritten = snapshot.read(DROPPED_TICKS).select("coin").dropna()
     ticks = snapshot.read(ENRICHED_TICKS).select("coin", "id", *shown).unionByName(unwritten, allowMissingColumns=True)

@@ -20,7 +20,7 @@ _LANDING_VERSION = "landing_version"
 
 
 def _latest_by(keys: list[str], count: str) -> Callable[[DataFrame], DataFrame]:
-    """The fold for the updates of a streaming aggregate. Each update raises its group's count, so the highest is last."""
+    """The fold for the updates of a streaming aggregate. Each raises its group's count, so the highest is last."""
     return lambda updates: last_per_key(updates, keys, [count])
 
 

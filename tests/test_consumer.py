@@ -128,7 +128,8 @@ def test_the_drill_stops_between_two_messages_or_fails(spark, store, tmp_path, m
 
 def test_the_board_counts_ticks_that_could_not_be_written(store, consume):
     consume(payload(0, 100), payload(1, 1e13), payload(2, 101), payload(200, 102), payload(0, 1e13, coin="ETH"), "ping")
-    assert_same_rows(live_board(store), [("BTC", 4, exact(102), None, None, at(200)), ("ETH", 1, None, None, None, None)])
+    expected = [("BTC", 4, exact(102), None, None, at(200)), ("ETH", 1, None, None, None, None)]
+    assert_same_rows(live_board(store), expected)
 
 
 def test_legacy_ticks_are_recovered_once_and_the_consumer_goes_on_from_them(spark, store, consume, tmp_path):
@@ -141,7 +142,8 @@ def test_legacy_ticks_are_recovered_once_and_the_consumer_goes_on_from_them(spar
     write_times = rows_of(store.read(ENRICHED_TICKS).where("coin = 'BTC'"), "id", "processed_at")
 
     recovery = recover()
-    expected = [(100, "inserted", None, exact(30)), (101, "restated", exact(20), exact(30)), (104, "removed", None, None)]
+    expected = [(100, "inserted", None, exact(30)), (101, "restated", exact(20), exact(30))]
+    expected.append((104, "removed", None, None))
     assert_same_rows(recovery.changes.select("seq", "action", "old_vwap", "vwap_1min"), expected)
     assert recovery.still_dropped == {"missing_fields": 1, "overflow": 2}
     assert set(write_times) < set(rows_of(store.read(ENRICHED_TICKS), "id", "processed_at"))

@@ -148,7 +148,8 @@ def test_anomalies_are_judged_by_each_coins_own_history(spark, tmp_path):
 
 
 def test_a_short_history_shapes_the_limits_and_meets_the_first_live_tick(spark, tmp_path):
-    prices = [("WILD", 100 + step % 2 * 4) for step in range(300)] + [("CALM", 100 + step % 2 / 100) for step in range(40)]
+    prices = [("WILD", 100 + step % 2 * 4) for step in range(300)]
+    prices += [("CALM", 100 + step % 2 / 100) for step in range(40)]
     history = [tick(id, 10 * id, price, coin, ingested_at=at(10 * id)) for id, (coin, price) in enumerate(prices)]
     messages = [message(3_400, payload(3_400, 102, coin="CALM")), message(3_410, payload(3_410, 100, coin="CALM"))]
     tables = {RAW_TICKS: history, TICK_MESSAGES: messages, LISTED_COINS: [{"coin": "CALM"}]}

@@ -128,7 +128,7 @@ def test_a_tick_is_priced_by_the_last_positive_btc_tick_of_the_minute_before(spa
 
 
 def test_the_reversion_of_a_seesaw_is_the_line_through_its_two_points(spark, tmp_path):
-    # A minute apart, every mean is 100. From 125 (x = 25) the price falls 40%; from 75 (x = -25) it rises by two thirds.
+    # A minute apart, every mean is 100. From 125 the price falls by 40%, and from 75 it rises by two thirds.
     seesaw = [tick(id, 60 * id, (75, 125)[id % 2]) for id in range(12)]
     one_short = [{**row, "id": row["id"] + 100, "coin": "ETH"} for row in seesaw[:-1]]
     fitted = tick_queries.signal_reversion_fit(spark, write_folder(tmp_path, {RAW_TICKS: seesaw + one_short}))
@@ -136,9 +136,13 @@ def test_the_reversion_of_a_seesaw_is_the_line_through_its_two_points(spark, tmp
 
 
 def test_a_daily_rate_is_held_against_the_ticks_within_five_minutes(spark, tmp_path):
-    ticks = [tick(id, *quote) for id, quote in enumerate([(-301, 1), (-300, 10), (0, 0), (5, 11), (300, 14), (301, 99)])]
+    quotes = [(-301, 1), (-300, 10), (0, 0), (5, 11), (300, 14), (301, 99)]
+    ticks = [tick(id, *quote) for id, quote in enumerate(quotes)]
     fetches = [(14, 0, "coinbase"), (9, 0, "coinbase"), (12, 0, "manual"), (12, 602, "coinbase")]
-    rates = [rate(id, "BTC/USD", DAY, value, ingested_at=at(when), source=by) for id, (value, when, by) in enumerate(fetches)]
+    rates = [
+        rate(id, "BTC/USD", DAY, value, ingested_at=at(fetched), source=source)
+        for id, (value, fetched, source) in enumerate(fetches)
+    ]
     checked = monitoring.daily_rate_tick_check(spark, write_folder(tmp_path, {RAW_TICKS: ticks, RATES: rates}))
     seen = (3, exact(10), exact(14), exact("11.666667"))
     assert_same_rows(checked.drop("currency_pair", "rate"), [(0, *seen, True), (1, *seen, False)])

@@ -25,7 +25,20 @@ from quoteloom.tables import (
     RAW_TICKS,
     TICK_MESSAGES,
 )
-from tests.builders import at, crypto_document, exact, formula, formulas, frame, message, on, payload, rate, tick, write_folder
+from tests.builders import (
+    at,
+    crypto_document,
+    exact,
+    formula,
+    formulas,
+    frame,
+    message,
+    on,
+    payload,
+    rate,
+    tick,
+    write_folder,
+)
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 DAY_S = 86_400
