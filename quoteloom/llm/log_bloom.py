@@ -23,6 +23,10 @@ PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>"
 # An insertion sets five bits of one 64-bit word. At ten bits each, about one probe in sixty is wrongly positive.
 _BITS_PER_INSERTION = 10
 _BITS_SET = 5
+_PATTERN_BITS = 13
+
+# Keys are probed in runs that stay in the processor's cache.
+_KEYS_AT_ONCE = 32_768
 
 # Each level starts a quarter above the one before, so counts up to 4 are exact and all are within an eighth.
 _LEVEL_RATIO = 1.25
@@ -36,7 +40,16 @@ def _level_floors() -> np.ndarray:
     return np.array(floors)
 
 
+def _bit_patterns() -> np.ndarray:
+    bits = scramble(np.arange(_BITS_SET << _PATTERN_BITS, dtype=np.uint64)) & 63
+    return np.bitwise_or.reduce(np.uint64(1) << bits.reshape(_BITS_SET, -1))
+
+
 _FLOORS = _level_floors()
+_PATTERNS = _bit_patterns()
+
+# Keys are hashes already, so one odd multiplier for each level is enough to hash a key anew.
+_MULTIPLIERS = scramble(np.arange(_LEVELS + 1, dtype=np.uint64)) | 1
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -114,23 +127,21 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys.view(np.int64) % shards
 
 
-def _cells(keys: np.ndarray, levels: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _cells(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word of its shard, and the bits in that word, that stand for each key at a level."""
-    mixed = scramble(keys + scramble(levels.astype(np.uint64)))
-    masks = np.zeros_like(mixed)
-    for field in range(_BITS_SET):
-        masks |= np.uint64(1) << (mixed >> 6 * field & 63)
-    return (mixed >> 32) * sizes >> 32, masks
+    mixed = keys * _MULTIPLIERS[levels]
+    return (mixed >> 32) * sizes >> 32, _PATTERNS.take((mixed << 32 >> 64 - _PATTERN_BITS).view(np.int64))
 
 
 def _probe(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level in range(1, _LEVELS + 1):
-        places, masks = _cells(keys[rising], np.array([level]), sizes[rising])
-        rising = rising[words[starts[rising] + places] & masks == masks]
-        if not len(rising):
-            break
-        levels[rising] = level
+    levels = np.zeros(len(keys), np.int64)
+    for first in range(0, len(keys), _KEYS_AT_ONCE):
+        rising, level = np.arange(first, min(first + _KEYS_AT_ONCE, len(keys))), 0
+        while len(rising) and level < _LEVELS:
+            level += 1
+            places, masks = _cells(keys.take(rising), level, sizes.take(rising))
+            rising = rising[words.take((places + starts.take(rising)).view(np.int64)) & masks == masks]
+            levels[rising] = level
     return levels
 
 
