@@ -56,7 +56,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, shard_byte
     size = F.octet_length("bytes")
     distinct = stage(fragments.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies")), size)
     found = stage(_repeats_in_fragments(distinct, window, anchor_bytes, shard_bytes).toDF("fragment", "low", "high"))
-    uses = fragments.select("key", "start", digest(F.col("bytes")).alias("fragment")).join(found.lookup(), "fragment")
+    uses = fragments.select("key", "start", digest(F.col("bytes")).alias("fragment"))
+    uses = uses.join(found.rows.hint("merge"), "fragment")
     start = F.col("start")
     return uses.select("key", (start + F.col("low")).alias("start"), (start + F.col("high")).alias("end"))
 
@@ -69,7 +70,8 @@ def _suspect_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataF
         fragments = stage(cut_fragments(whole, window, anchor_bytes, with_bytes=False)).rows
         uses = F.sum(F.col("copies") + F.col("recurs").cast("long")).alias("uses")
         shared = stage(fragments.groupBy("anchor").agg(uses).where("uses > 1").select("anchor"))
-        return _merged_by_key(fragments.join(shared.lookup(), "anchor", "left_semi"))
+        # Anchors and fragments come by the dozen for each document, so no table of them is worth broadcasting.
+        return _merged_by_key(fragments.join(shared.rows.hint("merge"), "anchor", "left_semi"))
 
     def passages(data: Column) -> Column:
         def passage(span: Column) -> Column:
