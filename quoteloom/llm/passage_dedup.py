@@ -13,6 +13,7 @@ ways that lose no match:
 """
 
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -28,6 +29,9 @@ from quoteloom.llm.suffix_array import GRAM_BYTES, equal_neighbours, sort_suffix
 
 _SPANS = "array<struct<start long, end long>>"
 
+# A suffix array over about this many bytes stays in the processor's cache.
+_SORT_BYTES = 98_304
+
 
 def with_repeats_removed(docs: DataFrame, window: int = 200, shard_bytes: int = 1_048_576) -> DataFrame:
     """Add ``removed``, the maximal spans of bytes from ``start`` up to ``end`` that go, and the ``kept_bytes``.
@@ -89,7 +93,7 @@ def _repeats_in_fragments(distinct: Staged, window: int, anchor_bytes: int, shar
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(distinct.size / shard_bytes))))
 
     def sort_shards(rows: DataFrame) -> DataFrame:
-        shards = rows.select("key", "copies", "bytes", shard.alias("shard")).groupBy("shard")
+        shards = rows.withColumn("shard", shard).groupBy("shard")
         return shards.applyInArrow(lambda table: _repeats_in_shard(table, window), "key binary, start long, end long")
 
     if anchor_bytes == window or distinct.size <= shard_bytes:
@@ -103,7 +107,17 @@ def _repeats_in_fragments(distinct: Staged, window: int, anchor_bytes: int, shar
     return sort_shards(usual).union(_repeated_spans(again, window, window, shard_bytes))
 
 
-def _repeats_in_shard(fragments: pa.Table, window: int) -> pa.Table:
+def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
+    """Different anchors share no window, so the shard is sorted a few whole anchors at a time."""
+    fragments = shard.sort_by("anchor")
+    _, firsts = np.unique(fragments["anchor"], return_index=True)
+    _, bounds = flat_bytes(fragments["bytes"].combine_chunks())
+    cuts = firsts[np.diff(bounds[firsts] // _SORT_BYTES, prepend=-1) > 0]
+    parts = (fragments[low:high] for low, high in pairwise([*cuts, len(fragments)]))
+    return pa.concat_tables([_repeats_by_sorting(part, window) for part in parts]).combine_chunks()
+
+
+def _repeats_by_sorting(fragments: pa.Table, window: int) -> pa.Table:
     data, bounds = flat_bytes(fragments["bytes"].combine_chunks())
     owner = np.repeat(np.arange(len(fragments)), np.diff(bounds))
     is_window = np.arange(len(data)) + window <= bounds[owner + 1]
@@ -114,8 +128,8 @@ def _repeats_in_shard(fragments: pa.Table, window: int) -> pa.Table:
     is_repeated = is_window & (fragments["copies"].to_numpy()[owner] > 1)
     is_repeated[order[equal]] = is_repeated[order[equal + 1]] = True
     first, stop = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).reshape(-1, 2).T
-    base = bounds[owner[first]]
-    return pa.table({"key": fragments["key"].take(owner[first]), "start": first - base, "end": stop + window - 1 - base})
+    keys, base = fragments["key"].take(owner[first]), bounds[owner[first]]
+    return pa.table({"key": keys, "start": first - base, "end": stop + window - 1 - base})
 
 
 def _merged_by_key(rows: DataFrame) -> DataFrame:
