@@ -14,7 +14,7 @@ from quoteloom.operators.messages import validate_ticks, without_valid_payloads
 from quoteloom.session import concurrently
 from quoteloom.sources.scratch import stage_measured
 from quoteloom.sources.store import Change, Snapshot, Store, days_in
-from quoteloom.sources.stored import LATEST_TICKS, WRITE_TIME, append_timed
+from quoteloom.sources.stored import LATEST_TICKS, WRITE_TIME, replace_ticks
 from quoteloom.streaming import consumer
 from quoteloom.streaming.consumer import ADOPTED_QUEUES, CONSUMER, CONSUMER_QUEUES, DROPPED_TICKS, id_offset
 from quoteloom.streaming.runner import position_of
@@ -89,8 +89,7 @@ def _is_adopted(snapshot: Snapshot) -> Column:
 def _rewrite(change: Change, table: Table, ticks: DataFrame, days: list[str]) -> None:
     stored = change.read(table, days)
     timed = _keeping(ticks, stored, "id", WRITE_TIME[table]).select(table.columns)
-    change.drop_days(table, days)
-    append_timed(change, table, stored.where(_is_adopted(change)).union(timed))
+    replace_ticks(change, table, days, stored.where(_is_adopted(change)).union(timed))
 
 
 def _rewrite_dropped(change: Change, dropped: DataFrame, now: Column) -> None:

@@ -116,14 +116,22 @@ def append_ticks(change: Change, raw: DataFrame, enriched: DataFrame) -> Appende
 
     def append_in_turn() -> list[Written]:
         tables = {STORED_RAW_TICKS: raw, ENRICHED_TICKS: enriched}
-        return [append_timed(change, table, ticks, last_id=F.max("id")) for table, ticks in tables.items()]
+        return [_append_timed(change, table, ticks, last_id=F.max("id")) for table, ticks in tables.items()]
 
     latest = LATEST_TICKS.fold(enriched.select(LATEST_TICKS.columns))
     written, _ = concurrently(change.store.spark, append_in_turn, partial(change.append, LATEST_TICKS, latest))
     return Appended(written[0].seen["count"], max(0, *(table.seen["last_id"] or 0 for table in written)))
 
 
-def append_timed(change: Change, table: Table, ticks: DataFrame, **measures: Column) -> Written:
+def replace_ticks(change: Change, table: Table, days: list[str], ticks: DataFrame) -> None:
+    """Make the ticks the whole content of some event dates of one tick table."""
+    change.drop_days(table, days)
+    for day in days:
+        change.notes.get(_last_writes(table), {}).pop(day, None)
+    _append_timed(change, table, ticks)
+
+
+def _append_timed(change: Change, table: Table, ticks: DataFrame, **measures: Column) -> Written:
     """Append to one tick table, and note each event date's last write time: a late tick lands on an old date."""
     time = F.unix_micros(WRITE_TIME[table])
     written = change.append(table, ticks, first=F.min(time), last=F.max(time), **measures)

@@ -59,9 +59,11 @@ def start_ordered_job(
 
     def commit(rows: DataFrame, batch_id: int) -> None:
         notes = store.snapshot().notes
-        if notes.get(resume_after) is not None:
+        is_resumed = notes.get(resume_after) is not None
+        if is_resumed:
             rows = rows.where(place > notes[resume_after])
-        arrivals = Arrivals(rows, place, notes.get(position))
+        # The late rows of resumed arrivals were counted with their first batch.
+        arrivals = Arrivals(rows, place, None if is_resumed else notes.get(position))
         if arrivals.late:
             log.warning("%s got %d rows from before its position, %d", name, arrivals.late, notes[position])
         for number, batch in enumerate(arrivals.batches(least_batches)):
