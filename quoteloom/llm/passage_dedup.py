@@ -9,7 +9,7 @@ ways that lose no match:
 3. They are dealt by anchor to shards of a fixed size. Each shard's suffixes are sorted by bucket-pointer refinement,
    and neighbours are compared byte for byte.
 4. An anchor with too many different fragments for one shard, such as a line of boilerplate, goes through the same
-   steps again with whole windows as anchors, which no two different windows share.
+   steps again with longer anchors, and at last with whole windows, which no two different windows share.
 """
 
 from functools import partial
@@ -46,7 +46,7 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, shard_bytes: int =
     data = whole_text().cast("binary")
     texts = docs.select(text_key().alias("key"), F.lit(1).cast("long").alias("copies"), data.alias("bytes"))
     find = partial(_repeated_spans, texts, window, window // 4, shard_bytes)
-    spans = stage_outcome(docs.sparkSession, lambda: _merged_by_key(find()), F.size("spans"))
+    spans = stage_outcome(docs.sparkSession, find, F.size("spans"))
     joined, match = with_match(docs, spans.lookup(), key=text_key())
     removed = F.coalesce(F.col(match)["spans"], F.array().cast(_SPANS))
     kept = let(data, lambda bound: _outside(bound, removed))
@@ -54,7 +54,7 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, shard_bytes: int =
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """For rows of ``key``, ``copies`` and ``bytes``: rows of ``key``, ``start`` and ``end`` that cover all repeats."""
+    """For rows of ``key``, ``copies`` and ``bytes``: each key that has repeats, with their maximal ``spans``."""
     passages = stage_outcome(texts.sparkSession, partial(_suspect_passages, texts, window, anchor_bytes))
     fragments = cut_fragments(passages.rows, window, anchor_bytes, with_bytes=True)
     size = F.octet_length("bytes")
@@ -62,8 +62,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, shard_byte
     found = stage(_repeats_in_fragments(distinct, window, anchor_bytes, shard_bytes).toDF("fragment", "low", "high"))
     uses = fragments.select("key", "start", digest(F.col("bytes")).alias("fragment"))
     uses = uses.join(found.rows.hint("merge"), "fragment")
-    start = F.col("start")
-    return uses.select("key", (start + F.col("low")).alias("start"), (start + F.col("high")).alias("end"))
+    return _merged_by_key(uses.selectExpr("key", "start + low AS start", "start + high AS end"))
 
 
 def _suspect_passages(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -104,7 +103,10 @@ def _repeats_in_fragments(distinct: Staged, window: int, anchor_bytes: int, shar
         return sort_shards(fragments)
     again = fragments.join(crowded.lookup(), "anchor", "left_semi").drop("anchor")
     usual = fragments.join(crowded.lookup(), "anchor", "left_anti")
-    return sort_shards(usual).union(_repeated_spans(again, window, window, shard_bytes))
+    # Whole windows make a fragment of every position, so they are kept for what nearly whole ones cannot split.
+    longer = min(length for length in (window * 7 // 8, window) if length > anchor_bytes)
+    split_further = _repeated_spans(again, window, longer, shard_bytes)
+    return sort_shards(usual).union(split_further.select("key", F.inline("spans")))
 
 
 def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
