@@ -1,17 +1,20 @@
 """The operators with their production parameters, and the pipeline, on whole tables."""
 
+from hashlib import sha256
 from random import Random
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from quoteloom.llm import queries
 from quoteloom.llm.staging import stage
-from quoteloom.llm.tables import DOCUMENTS, LABELS, PAGES, read_documents, read_labels, read_pages
+from quoteloom.llm.tables import DOCUMENTS, LABELS, PAGES, read_labels, read_pages
 from tests.builders import write_folder
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.llm.corpus import documents, odd_rows, plan_of, prose
+from tests.llm.corpus import documents, numbered, odd_rows, plan_of, prose
 
 COLUMNS = {
     queries.language_model_scores: "doc_id held_out n_tokens n_known train_tokens base_score score",
@@ -41,14 +44,32 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, no_rows_dir, que
     assert not any(operator in plan_of(result) for operator in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
+def test_queries_report_sizes_and_digests(spark, tmp_path):
+    # Digits are a token each, and the leading space is one more.
+    texts = [None, "Én Two", "é" + "7" * 4_096, "8" * 4_095]
+    data_dir = write_folder(tmp_path, {DOCUMENTS: numbered(texts)})
+    counted = queries.token_counts(spark, data_dir).where("doc_id != 1")
+    assert_same_rows(counted, [(0, 0, 0, False), (2, 4_098, 4_097, True), (3, 4_095, 4_096, False)])
+
+    left = [sha256(text.encode()).hexdigest() for text in ("", "Én Two", "é", "")]
+    removals = [(0, 0, 0, 0), (1, 7, 0, 0), (2, 4_098, 4_096, 1), (3, 4_095, 4_095, 1)]
+    assert_same_rows(queries.repeated_passages(spark, data_dir), [(*row, left[row[0]]) for row in removals])
+
+    prints = [(0, "0" * 16, 0), (1, xxh64_hexdigest("Én two".encode(), 42), 1)]
+    assert_same_rows(queries.near_copies(spark, data_dir).where("doc_id < 2"), prints)
+    mixed = [(doc_id, size, 4, 4.0, size, None, 1) for doc_id, size in enumerate([0, 2, 1, 1])]
+    assert_same_rows(queries.source_mix(spark, data_dir), mixed)
+
+
 def test_exact_copies_match_their_sql(spark, export_dir):
     assert_same_rows(queries.exact_copies(spark, export_dir), run_sql(export_dir, queries.EXACT_COPIES_SQL)[1])
 
 
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, export_dir):
-    held_out = queries.language_model_scores(spark, export_dir).where("held_out")
-    base, model = held_out.agg(F.sum("base_score"), F.sum("score")).first()
-    assert base < model < 0
+    scored = rows_of(queries.language_model_scores(spark, export_dir), "doc_id", "held_out", "base_score", "score")
+    assert all(held_out == (crc32(b"%d" % doc_id) % 7 == 2) for doc_id, held_out, *_ in scored)
+    gains = [score - base for _, held_out, base, score in scored if held_out]
+    assert sum(gains) > 0 and sum(gain > 0 for gain in gains) > 0.8 * len(gains)
 
 
 def test_every_page_gets_a_verdict(spark, export_dir):
