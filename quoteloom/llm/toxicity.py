@@ -162,8 +162,8 @@ def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
     tokens = pa.array([_TOKEN.findall(text) for text in _lowered(texts)], pa.list_(pa.string()))
     distinct = tokens.flatten().dictionary_encode()
     seeds = scramble(np.arange(1, _SIGNATURES + 1, dtype=np.uint64))[:, None]
-    signatures = []
-    for hashes in np.split(hash_values(distinct.dictionary)[distinct.indices.to_numpy()], tokens.offsets[1:-1].to_numpy()):
+    all_hashes, signatures = hash_values(distinct.dictionary)[distinct.indices.to_numpy()], []
+    for hashes in np.split(all_hashes, tokens.offsets[1:-1].to_numpy()):
         hashes = np.append(hashes, np.zeros(max(0, 3 - len(hashes)), np.uint64))
         trigrams = scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]
         signatures.append(scramble(trigrams ^ seeds).min(axis=1).view(np.int64))
@@ -174,7 +174,8 @@ def _appearances(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and how many ``clean`` examples each token and each stem appears."""
     tokens = examples.select("is_toxic", F.array_distinct("tokens").alias("tokens"))
     stems = F.array_distinct(F.transform("tokens", lambda token: F.substring(token, 1, _STEM_LETTERS)))
-    both = tokens.select("is_toxic", F.stack(F.lit(2), F.lit(False), "tokens", F.lit(True), stems).alias("is_stem", "all"))
+    kinds = F.stack(F.lit(2), F.lit(False), "tokens", F.lit(True), stems).alias("is_stem", "all")
+    both = tokens.select("is_toxic", kinds)
     appearances = both.select("is_toxic", "is_stem", F.explode("all").alias("token")).groupBy("is_stem", "token")
     return appearances.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
 
@@ -196,7 +197,8 @@ def _fetch_log_odds(counts: DataFrame, toxic_share: float, prior: float, most: i
 
     odds = joined.select("is_stem", "token", F.array(log_odds(0, 0), log_odds(0, 1), log_odds(1, 0)).alias("odds"))
     versions: list[LogOdds] = [({}, {}) for _ in range(3)]
-    for is_stem, token, values in odds.orderBy(F.abs(odds.odds[0]).desc(), "token", "is_stem").take(most):
+    strongest = stage(odds.orderBy(F.abs(odds.odds[0]).desc(), "token", "is_stem").limit(most))
+    for is_stem, token, values in strongest.rows.collect():
         for version, value in zip(versions, values, strict=True):
             version[is_stem][token] = value
     return versions
