@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import as_bytes, hash_values, map_texts, scramble
-from quoteloom.llm.columns import text_key, whole_text, with_fields
+from quoteloom.llm.columns import whole_text, with_fields
 from quoteloom.llm.logistic import fit_curve, sigmoid
 from quoteloom.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from quoteloom.llm.staging import stage
@@ -76,8 +76,9 @@ def train_toxicity_model(
     A Dirichlet prior worth ``prior`` appearances pulls a rare stem towards no evidence, and a rare token towards its
     stem. Calibration scores each example as if it had been left out of the counts.
 
-    Null ids and labels are ignored, and a text with both labels is toxic. Copies and near copies count once, or one
-    much-copied text would taint all its words. Unless there are examples of both classes, the model scores all as 0.
+    Null ids and labels are ignored. A repeated id is one example, with its greatest text and label. Copies and near
+    copies count once, or one much-copied text would taint all its words. Unless there are examples of both classes,
+    the model scores every text as 0.
     """
     model = ToxicityModel(drift=drift, significance=significance)
     with scratch_scope():
@@ -147,14 +148,14 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     marks = known.agg(F.max(F.col("toxic").cast("int") == 1).alias("is_toxic"))
     sample = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     parsed = map_texts(whole_text(), _tokens_and_signatures, "tokens array<string>, signatures array<long>")
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy(text_key().alias("key"))
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy("doc_id")
     distinct = texts.agg(F.max("is_toxic").alias("is_toxic"), F.max("text").alias("text"))
     examples = stage(with_fields(distinct, parsed).drop("text")).rows
 
-    signed = examples.select("key", F.explode("signatures").alias("signature"))
-    firsts = signed.groupBy("signature").agg(F.min("key").alias("key"))
-    originals = stage(firsts.groupBy("key").count().where(F.col("count") == _SIGNATURES))
-    return examples.join(originals.lookup(), "key", "left_semi").select("is_toxic", "tokens")
+    signed = examples.select("doc_id", F.explode("signatures").alias("signature"))
+    firsts = signed.groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
+    originals = stage(firsts.groupBy("doc_id").count().where(F.col("count") == _SIGNATURES))
+    return examples.join(originals.lookup(), "doc_id", "left_semi").select("is_toxic", "tokens")
 
 
 def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
