@@ -26,9 +26,12 @@ def map_texts(text: Column, convert: Callable[[pa.Array], pa.Array], result_type
 
     @F.arrow_udf(result_type)
     def over_chunks(texts: pa.Array) -> pa.Array:
+        # Workers are reused, and Arrow would keep the most memory that any earlier batch needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([convert(texts[part]) for part in chunks(texts)])
 
-    return over_chunks(text)
+    # The mark only keeps Spark from copying so costly a call into a later filter.
+    return over_chunks.asNondeterministic()(text)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import chunks, hash_values, map_texts, ranges, scramble
-from quoteloom.llm.columns import text_key, whole_text, with_fields, with_match
+from quoteloom.llm.columns import text_key, whole_text, with_match
 from quoteloom.llm.log_bloom import PARTIAL_COUNTS, LogBloomFilter, broadcast_levels, count_of, partial_counts
 from quoteloom.llm.staging import stage, stage_outcome
 from quoteloom.llm.vocabulary import Vocabulary, count_vocabulary, tokenize
@@ -82,11 +82,11 @@ def with_model_score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return _score_at_shards(docs, model.counts, smoothing)
     lookup = partial(broadcast_levels, model.counts.broadcast())
     score = map_texts(whole_text(), lambda texts: _log_probabilities(texts, lookup, smoothing), "double")
-    return with_fields(docs, F.struct(score.alias("score")))
+    return docs.withColumn("score", score)
 
 
 def _gram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By order and token: the key of the n-gram that ends there, and whether it fits its text. Then the texts' bounds."""
+    """The key of the n-gram of each order that ends at each token, whether it fits its text, and the texts' bounds."""
     tokens, bounds = tokenize(texts)
     unigrams = hash_values(tokens.dictionary)[tokens.indices.to_numpy()]
     keys = [unigrams]
@@ -119,7 +119,7 @@ def _score_at_shards(docs: DataFrame, counts: LogBloomFilter, smoothing: Smoothi
 
     levels = stage_outcome(docs.sparkSession, lambda: _levels_by_text(docs, counts, smoothing.order), F.size("found"))
     joined, match = with_match(docs, levels.lookup(), text_key=text_key())
-    return with_fields(joined, F.struct(score(whole_text(), F.col(match)["found"]).alias("score"))).drop(match)
+    return joined.withColumn("score", score(whole_text(), F.col(match)["found"])).drop(match)
 
 
 def _levels_by_text(docs: DataFrame, counts: LogBloomFilter, order: int) -> DataFrame:
