@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import ranges, scramble
 from quoteloom.llm.staging import FILTER_BYTES, Staged, stage
+from quoteloom.llm.worker_cache import HashCache, kept_in_worker
 
 PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>"
 
@@ -28,6 +29,9 @@ _PATTERN_BITS = 13
 # Keys are probed in runs that stay in the processor's cache.
 _KEYS_AT_ONCE = 32_768
 
+# A key from this level up takes many probes and is likely to come again, so a worker remembers what it found.
+_CACHED_LEVEL = 8
+
 # Each level starts a quarter above the one before, so counts up to 4 are exact and all are within an eighth.
 _LEVEL_RATIO = 1.25
 _LEVELS = 160
@@ -100,7 +104,7 @@ class LogBloomFilter:
         for shard, part in self.table.rows.toLocalIterator(prefetchPartitions=True):
             starts[shard], sizes[shard] = len(bits) // 8, len(part) // 8
             bits += part
-        return self.table.rows.sparkSession.sparkContext.broadcast((bits, starts, sizes))
+        return self.table.rows.sparkSession.sparkContext.broadcast({"bits": bits, "starts": starts, "sizes": sizes})
 
     def levels(self, keys: Staged) -> DataFrame:
         """Take distinct values of ``key`` to their shards, and return those that are present with their ``level``.
@@ -118,9 +122,15 @@ class LogBloomFilter:
 
 def broadcast_levels(shared: Broadcast, keys: np.ndarray) -> np.ndarray:
     """The level of each unsigned key, 0 if it is absent."""
-    bits, starts, sizes = shared.value
-    shard = _shard_of(keys, len(starts))
-    return _probe(np.frombuffer(bits, np.uint64), starts[shard], sizes[shard], keys)
+    words, starts, sizes = np.frombuffer(shared.value["bits"], np.uint64), shared.value["starts"], shared.value["sizes"]
+    cache = kept_in_worker(shared, "cache", HashCache)
+    levels = cache.get(keys)
+    missing = np.flatnonzero(levels == 0)
+    shard = _shard_of(keys[missing], len(starts))
+    levels[missing] = _probe(words, starts[shard], sizes[shard], keys[missing])
+    frequent = missing[levels[missing] >= _CACHED_LEVEL]
+    cache.put(keys[frequent], levels[frequent])
+    return levels
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
