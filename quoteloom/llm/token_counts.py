@@ -9,8 +9,7 @@ No pre-token is ever shuffled.
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quoteloom.llm.arrays import as_bytes, chunks, flat_bytes, hash_values, map_texts
-from quoteloom.llm.columns import whole_text, with_fields
+from quoteloom.llm.columns import whole_text
+from quoteloom.llm.worker_cache import HashCache, kept_in_worker
 
 # SentencePiece writes a space as this character, and so reads it as one.
 _SPACE_MARK = "▁"
@@ -30,7 +29,6 @@ _SPACE_MARK = "▁"
 # A pre-token is encoded behind this word, so that the space which the model puts before a text goes there.
 _LEAD = b"a"
 
-_CACHE_ENTRIES = 500_000
 _SAMPLE_TASKS = 4
 
 
@@ -58,33 +56,7 @@ def with_token_count(
     _check_cuts_are_safe(SentencePieceProcessor(model_proto=model))
     table = _hash_table(*_frequent_lengths(docs, model, table_size, sample_docs))
     shared = docs.sparkSession.sparkContext.broadcast({"model": model, "table": table})
-    count = map_texts(whole_text(), partial(_count_tokens, shared), "long")
-    return with_fields(docs, F.struct(count.alias("n_tokens")))
-
-
-@dataclass
-class _Encoder:
-    """Finds the lengths of pre-tokens, and remembers them by their hash until its cache is full."""
-
-    model: bytes
-    cache: dict[int, int] = field(default_factory=dict)
-
-    @cached_property
-    def processor(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model)
-
-    def encode(self, pre_tokens: pa.Array) -> np.ndarray:
-        lead, *encoded = self.processor.encode([_LEAD, *(_LEAD + as_bytes(pre_tokens))], num_threads=1)
-        return np.fromiter(map(len, encoded), np.int64, len(encoded)) - len(lead)
-
-    def lengths(self, pre_tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        lengths = np.array([self.cache.get(key, 0) for key in hashes.tolist()], np.int64)
-        missing = np.flatnonzero(lengths == 0)
-        lengths[missing] = self.encode(pre_tokens.take(missing))
-        if len(self.cache) + len(missing) > _CACHE_ENTRIES:
-            self.cache.clear()
-        self.cache.update(zip(hashes[missing].tolist(), lengths[missing].tolist(), strict=True))
-        return lengths
+    return docs.withColumn("n_tokens", map_texts(whole_text(), partial(_count_tokens, shared), "long"))
 
 
 def _check_cuts_are_safe(processor: SentencePieceProcessor) -> None:
@@ -109,14 +81,21 @@ def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pre_tokens.dictionary_encode(), np.searchsorted(cuts, bounds[:-1])
 
 
+def _encoded_lengths(processor: SentencePieceProcessor, pre_tokens: pa.Array) -> np.ndarray:
+    lead, *encoded = processor.encode([_LEAD, *(_LEAD + text for text in as_bytes(pre_tokens))], num_threads=1)
+    return np.fromiter(map(len, encoded), np.int64, len(encoded)) - len(lead)
+
+
 def _count_tokens(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    # A worker keeps a broadcast's value between tasks, and with it the encoder and its cache.
-    encoder = shared.value.setdefault("encoder", _Encoder(shared.value["model"]))
+    processor = kept_in_worker(shared, "processor", lambda: SentencePieceProcessor(model_proto=shared.value["model"]))
+    cache = kept_in_worker(shared, "cache", HashCache)
     pre_tokens, firsts = _pre_tokens(texts)
     hashes = hash_values(pre_tokens.dictionary)
     lengths = _look_up(*shared.value["table"], hashes)
+    lengths[lengths == 0] = cache.get(hashes[lengths == 0])
     missing = np.flatnonzero(lengths == 0)
-    lengths[missing] = encoder.lengths(pre_tokens.dictionary.take(missing), hashes[missing])
+    lengths[missing] = _encoded_lengths(processor, pre_tokens.dictionary.take(missing))
+    cache.put(hashes[missing], lengths[missing])
     counts = np.add.reduceat(lengths[pre_tokens.indices.to_numpy()], firsts)
     return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, counts, 0))
 
@@ -133,7 +112,7 @@ def _frequent_lengths(docs: DataFrame, model: bytes, most: int, sample_docs: int
                 top = _most_frequent(pa.concat_tables([top, counted]), ["key"], most)
         top = top.filter(pc.greater(top["count"], 1))
         keys = top["key"].combine_chunks()
-        lengths, counts = _Encoder(model).encode(keys), top["count"].to_numpy()
+        lengths, counts = _encoded_lengths(SentencePieceProcessor(model_proto=model), keys), top["count"].to_numpy()
         yield pa.record_batch({"hash": hash_values(keys).view(np.int64), "length": lengths, "count": counts})
 
     texts = docs.select(whole_text().alias("text"))

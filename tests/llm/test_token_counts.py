@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from quoteloom.llm import token_counts
+from quoteloom.llm import token_counts, worker_cache
 from quoteloom.llm.recipe import TOKENIZER
 from quoteloom.llm.token_counts import tokenizer_path, with_token_count
 from tests.compare import rows_of
@@ -17,7 +17,7 @@ TRICKY += ["<s>", "</s>", "<unk>", "<0x0A>", "a", "the", ");", "7", "語", "😀
 
 @pytest.mark.parametrize(("table_size", "sample_docs"), [(0, 0), (20, 50), (100_000, 100_000)])
 def test_counts_equal_the_librarys_whatever_the_table_holds(spark, monkeypatch, table_size, sample_docs):
-    monkeypatch.setattr(token_counts, "_CACHE_ENTRIES", 50)
+    monkeypatch.setattr(worker_cache, "_CACHE_ENTRIES", 50)
     random, path = Random(4), tokenizer_path(TOKENIZER)
     mixed = ("".join(random.choices(TRICKY, k=random.randint(1, 12))) for _ in range(2_000))
     rows = odd_rows() + numbered([*mixed, "x7" * 5_000, "x7" * 5_000])
