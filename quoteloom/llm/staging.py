@@ -16,7 +16,12 @@ LOOKUP_ENTRIES = Setting("spark.quoteloom.llm.lookupEntries", 500_000)
 # The most bytes of Bloom filter that are broadcast.
 FILTER_BYTES = Setting("spark.quoteloom.llm.filterBytes", 192 * 1024 * 1024)
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    # Shuffle files go when the table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default batch for Python, ten thousand rows, is tens of megabytes of documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -46,18 +51,19 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], size: Col
     path = f"{scratch_folder(spark, 'corpus')}/rows"
     with scratch_scope():
         rows, seen = observed(build(), size=F.zeroifnull(F.sum(F.lit(1) if size is None else size)))
-        with _shuffles_released(spark):
+        with _configured(spark, _WHILE_STAGING):
             rows.write.parquet(path)
     measured = seen.get
     return Staged(spark.read.schema(rows.schema).parquet(path), measured["count"], measured["size"])
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
