@@ -6,15 +6,15 @@ threshold decides. Everything is a Spark SQL expression. Counting shuffles one r
 judging shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.columns import SPACES, WORD, constant_array, let, whole_text, with_fields, without, words
+from quoteloom.llm.columns import WORD, constant_array, let, whole_text, with_fields, words
 
-_SYMBOLS = "#*$%&|<>"
+_SYMBOLS = "[#*$%&|<>]+"
 
 # Runs of letters and digits, or of other marks, so that junk stuck to a word is a token of its own.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
@@ -48,8 +48,8 @@ def with_text_statistics(docs: DataFrame, window: int = 8) -> DataFrame:
     def statistics(all_words: Column) -> Column:
         counts = {
             "n_words": F.size(all_words),
-            "word_chars": F.length(without(text, SPACES)),
-            "n_symbols": F.octet_length(text) - F.octet_length(without(text, _SYMBOLS)),
+            "word_chars": F.length(F.concat_ws("", all_words)),
+            "n_symbols": F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(_SYMBOLS), 0))),
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": _repeated_words(all_words, window),
         }
@@ -74,33 +74,36 @@ def with_quality_verdict(
     """
     weights, n_words = constant_array(log_ratios), F.col("n_words")
 
-    def mean_ratio(grams: Column) -> Column:
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + weights[_bucket(gram, len(log_ratios))])
-        return total / F.greatest(F.size(grams), F.lit(1))
+    def mean_ratio(tokens: Column) -> Column:
+        def of_token(token: Column, at: Column) -> Column:
+            unigram, bigram = _gram_buckets(token, F.get(tokens, at + 1), len(log_ratios))
+            return weights[unigram] + weights[bigram]
+
+        total = F.aggregate(F.transform(tokens, of_token), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
     def judged(score: Column) -> Column:
         failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
         kept = ~failed & (score >= threshold)
         return F.struct(failed.alias("base_failed"), kept.alias("kept"), score.alias("quality_score"))
 
-    return with_fields(with_text_statistics(docs), let(let(_hashed_grams(), mean_ratio), judged))
-
+    return with_fields(with_text_statistics(docs), let(let(_tokens(), mean_ratio), judged))
 
-def _hashed_grams() -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        return F.concat(unigrams, F.transform(unigrams, lambda unigram, at: F.hash(unigram, F.get(unigrams, at + 1))))
 
-    tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_bigrams)
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
 
 
-def _bucket(gram: Column, buckets: int) -> Column:
-    return F.pmod(gram, F.lit(buckets))
+def _gram_buckets(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of the unigram and of the bigram that start at a token. The last one is followed by null."""
+    return [F.pmod(gram, F.lit(buckets)) for gram in (F.hash(token), F.hash(token, following, F.lit(2)))]
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    grams = docs.select(F.explode(_hashed_grams()).alias("gram"))
-    counts = dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
+    listed = with_fields(docs.select("text"), F.struct(_tokens().alias("tokens")))
+    tokens = listed.select("tokens", F.posexplode("tokens").alias("at", "token"))
+    grams = F.array(*_gram_buckets(F.col("token"), F.get("tokens", F.col("at") + 1), buckets))
+    counts = dict(tokens.select(F.explode(grams).alias("bucket")).groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
@@ -109,23 +112,36 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _with_later(values: Column, offset: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with the one ``offset`` further on, or with null. No index arithmetic runs per element."""
+    return let(values, lambda bound: F.zip_with(bound, F.slice(bound, offset + 1, F.size(bound)), combine))
+
+
+def _twins(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """Both of every two neighbours in sorted order that are twins."""
+    pairs = _with_later(F.sort_array(values), 1, lambda one, other: F.when(are_twins(one, other), F.array(one, other)))
+    return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+
+
 def _repeated_words(all_words: Column, window: int) -> Column:
-    """Hashes of the windows show that most texts repeat none. Only the others have their windows compared."""
-    starts = F.sequence(F.lit(0), F.size(all_words) - window)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(all_words, start + 1, window)))
+    """Hashes rule out most windows, and most texts. The windows that are left are compared word for word."""
+    hashes, span = all_words, 1
+    while span < window:
+        step = min(span, window - span)
+        hashes, span = _with_later(hashes, step, lambda one, other: F.hash(one, other)), span + step
+
+    def suspects(bound: Column) -> Column:
+        placed = F.transform(bound, lambda value, at: F.shiftleft(F.hash(value).cast("long"), 32).bitwiseOR(at))
+        shared = F.array_distinct(_twins(placed, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0))
+        return F.when(_surplus(bound) > 0, F.transform(shared, lambda value: F.pmod(value, 2**32).cast("int")))
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(all_words, start + 1, window)).alias("text"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (one["text"] == F.get(windows, at - 1)["text"]) | (one["text"] == F.get(windows, at + 1)["text"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
     def covered(repeated: Column) -> Column:
         new_words = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(window)))
         return F.aggregate(new_words, F.lit(0), lambda so_far, count: so_far + count)
 
-    exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(F.size(all_words) <= window, 0).when(let(hashes, _surplus) == 0, 0).otherwise(exact)
+    # The last few windows are cut short, each to a length of its own, so they equal no other.
+    repeated = _twins(F.transform(let(hashes, suspects), spelled), lambda one, other: one["text"] == other["text"])
+    return F.zeroifnull(let(F.sort_array(repeated["start"]), covered))
