@@ -41,7 +41,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where("NOT held_out"), recipe.LANGUAGE_MODEL_ORDER)
     scored = with_unigram_score(with_model_score(docs, model), model.vocabulary)
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    # Staging scores the texts in small batches, which leaves the workers room for the filter.
+    return stage(scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")).rows
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
