@@ -1,14 +1,12 @@
-"""Exact SentencePiece token counts by a two-tier lookup on the map side.
+"""Exact token counts by a two-tier lookup on the map side.
 
-A text is cut into *pre-tokens* before each run of spaces and before each line feed. No piece of the vocabulary spans
-such a cut, so the text's count is the sum of its pre-tokens' counts. Those of frequent pre-tokens come from a compact
-broadcast hash table. The rest are encoded where they are met and kept in a cache that lasts as long as the worker.
-No pre-token is ever shuffled.
+A text is cut into pre-tokens, which no token spans, so its count is the sum of theirs. Those of frequent pre-tokens
+come from a compact broadcast hash table. The rest are encoded where they are met and kept in a cache that lasts as long
+as the worker. No pre-token is ever shuffled.
 """
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,18 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor
 
-from quoteloom.llm.arrays import as_bytes, chunks, flat_bytes, hash_values, map_texts
+from quoteloom.llm.arrays import chunks, hash_values, map_texts
 from quoteloom.llm.columns import whole_text
+from quoteloom.llm.encoders import Encoder, encoder_factory
 from quoteloom.llm.worker_cache import HashCache, kept_in_worker
 
-# SentencePiece writes a space as this character, and so reads it as one.
-_SPACE_MARK = "▁"
-
-# A pre-token is encoded behind this word, so that the space which the model puts before a text goes there.
-_LEAD = b"a"
-
 _SAMPLE_TASKS = 4
 
 
@@ -46,73 +38,48 @@ def with_token_count(
     """Add ``n_tokens``: the length of the whole text's encoding, without begin or end tokens.
 
     A null or empty text has none. Only the text matters, so repeated rows and rows without an id count like any
-    other. The model must be a byte-fallback BPE that leaves text as it is; any other is refused. Executors need
-    neither its file nor the path.
+    other. The model must leave text as it is, and be a SentencePiece BPE with byte fallback or a byte-level BPE in a
+    ``.json`` file; any other is refused. Executors need neither its file nor the path.
 
     The table holds at most ``table_size`` pre-tokens, the most frequent in about ``sample_docs`` documents.
     It only saves encoding, so neither number can change a count.
     """
-    model = Path(model_path).read_bytes()
-    _check_cuts_are_safe(SentencePieceProcessor(model_proto=model))
-    table = _hash_table(*_frequent_lengths(docs, model, table_size, sample_docs))
-    shared = docs.sparkSession.sparkContext.broadcast({"model": model, "table": table})
+    make_encoder = encoder_factory(model_path)
+    table = _hash_table(*_frequent_lengths(docs, make_encoder, table_size, sample_docs))
+    shared = docs.sparkSession.sparkContext.broadcast({"make_encoder": make_encoder, "table": table})
     return docs.withColumn("n_tokens", map_texts(whole_text(), partial(_count_tokens, shared), "long"))
 
 
-def _check_cuts_are_safe(processor: SentencePieceProcessor) -> None:
-    pieces = processor.id_to_piece(list(range(processor.vocab_size())))
-    if any(re.search(f"[^{_SPACE_MARK}]{_SPACE_MARK}|.\n", piece, re.DOTALL) for piece in pieces):
-        raise ValueError("this model has pieces that span words, so its counts do not add up by pre-token")
-    # Padding, a capital, a ligature and a tab are what normalisers change.
-    sample = "  Aﬁ\t "
-    if processor.normalize(sample) != f" {sample}".replace(" ", _SPACE_MARK) or "<0x0A>" not in pieces:
-        raise ValueError("this model normalises its input or has no byte fallback")
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pre-tokens of all texts in a row, and where each text's begin. Each text first gets its leading space."""
-    spaced = pc.binary_join_element_wise("", pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " "), " ")
-    data, bounds = flat_bytes(spaced)
-    is_space, is_cut = data == ord(" "), np.append(data == ord("\n"), True)
-    is_cut[1:-1] |= is_space[1:] & ~is_space[:-1]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    pre_tokens = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pre_tokens.dictionary_encode(), np.searchsorted(cuts, bounds[:-1])
-
-
-def _encoded_lengths(processor: SentencePieceProcessor, pre_tokens: pa.Array) -> np.ndarray:
-    lead, *encoded = processor.encode([_LEAD, *(_LEAD + text for text in as_bytes(pre_tokens))], num_threads=1)
-    return np.fromiter(map(len, encoded), np.int64, len(encoded)) - len(lead)
-
-
 def _count_tokens(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    processor = kept_in_worker(shared, "processor", lambda: SentencePieceProcessor(model_proto=shared.value["model"]))
+    encoder = kept_in_worker(shared, "encoder", shared.value["make_encoder"])
     cache = kept_in_worker(shared, "cache", HashCache)
-    pre_tokens, firsts = _pre_tokens(texts)
+    pre_tokens, bounds = encoder.pre_tokens(texts)
     hashes = hash_values(pre_tokens.dictionary)
     lengths = _look_up(*shared.value["table"], hashes)
     lengths[lengths == 0] = cache.get(hashes[lengths == 0])
     missing = np.flatnonzero(lengths == 0)
-    lengths[missing] = _encoded_lengths(processor, pre_tokens.dictionary.take(missing))
+    lengths[missing] = encoder.lengths(pre_tokens.dictionary.take(missing))
     cache.put(hashes[missing], lengths[missing])
-    counts = np.add.reduceat(lengths[pre_tokens.indices.to_numpy()], firsts)
+    counts = np.diff(np.append(0, lengths[pre_tokens.indices.to_numpy()]).cumsum()[bounds])
     return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, counts, 0))
 
 
-def _frequent_lengths(docs: DataFrame, model: bytes, most: int, sample_docs: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_lengths(
+    docs: DataFrame, make_encoder: Callable[[], Encoder], most: int, sample_docs: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and lengths of a sample's most frequent pre-tokens. A few tasks each report ``most`` at most."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = make_encoder()
         top = pa.schema({"key": pa.binary(), "count": pa.int64()}).empty_table()
         for batch in batches:
             for part in chunks(batch["text"]):
-                pre_tokens, _ = _pre_tokens(batch["text"][part])
+                pre_tokens, _ = encoder.pre_tokens(batch["text"][part])
                 counted = pa.table({"key": pre_tokens.dictionary, "count": np.bincount(pre_tokens.indices)})
                 top = _most_frequent(pa.concat_tables([top, counted]), ["key"], most)
         top = top.filter(pc.greater(top["count"], 1))
         keys = top["key"].combine_chunks()
-        lengths, counts = _encoded_lengths(SentencePieceProcessor(model_proto=model), keys), top["count"].to_numpy()
+        lengths, counts = encoder.lengths(keys), top["count"].to_numpy()
         yield pa.record_batch({"hash": hash_values(keys).view(np.int64), "length": lengths, "count": counts})
 
     texts = docs.select(whole_text().alias("text"))

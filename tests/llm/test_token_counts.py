@@ -3,8 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from quoteloom.llm import token_counts, worker_cache
+from quoteloom.llm import encoders, worker_cache
 from quoteloom.llm.recipe import TOKENIZER
 from quoteloom.llm.token_counts import tokenizer_path, with_token_count
 from tests.compare import rows_of
@@ -31,11 +32,31 @@ def test_counts_equal_the_librarys_whatever_the_table_holds(spark, monkeypatch,
 @pytest.mark.parametrize(("piece", "normalize"), [("of▁the", str), ("the", str.strip)])
 def test_a_model_whose_counts_would_not_add_up_is_refused(spark, monkeypatch, piece, normalize):
     model = SimpleNamespace(vocab_size=lambda: 2, id_to_piece=lambda _: [piece, "<0x0A>"], normalize=normalize)
-    monkeypatch.setattr(token_counts, "SentencePieceProcessor", lambda model_proto: model)
+    monkeypatch.setattr(encoders, "SentencePieceProcessor", lambda model_proto: model)
     with pytest.raises(ValueError, match="this model"):
         with_token_count(documents(spark, []), tokenizer_path(TOKENIZER))
 
 
+@pytest.mark.parametrize("table_size", [0, 100_000])
+def test_byte_level_counts_equal_the_librarys(spark, table_size):
+    random, path = Random(5), tokenizer_path("byte_bpe_50k.json")
+    parts = [*TRICKY, "<|endoftext|>", "'s", "'", "à", "я", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+    rows = odd_rows(5_000) + numbered("".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(3_000))
+    library = Tokenizer.from_file(str(path))
+    expected = [(len(library.encode(row["text"] or "", add_special_tokens=False)),) for row in rows]
+    assert rows_of(with_token_count(documents(spark, rows), path, table_size), "n_tokens") == expected
+
+
+def test_texts_without_a_single_pre_token_count_as_none(spark):
+    counted = with_token_count(documents(spark, numbered([None, ""])), tokenizer_path("byte_bpe_50k.json"))
+    assert rows_of(counted, "n_tokens") == [(0,), (0,)]
+
+
+def test_a_json_model_that_normalises_is_refused(spark):
+    with pytest.raises(ValueError, match="this model"):
+        with_token_count(documents(spark, []), tokenizer_path("word_bpe_49k.json"))
+
+
 def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
