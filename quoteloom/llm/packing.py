@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.staging import stage
 
-_PIECE_COLUMNS = ["doc_id", "copy", "token_start", "n_tokens"]
+_PIECE_COLUMNS = ["copy", "token_start", "n_tokens"]
 _PLACE_COLUMNS = ["sequence_id", "sequence_length", "position"]
 
 
@@ -27,21 +27,24 @@ def attention_costs(lengths: Iterable[int], overhead: int = 128, doubling_length
     return {length: overhead + length + length**2 / doubling_length for length in lengths}
 
 
-def pack_sequences(docs: DataFrame, costs: Mapping[int, float], shard_pieces: int = 10_000) -> DataFrame:
+def pack_sequences(
+    docs: DataFrame, costs: Mapping[int, float], shard_pieces: int = 10_000, key: str = "doc_id"
+) -> DataFrame:
     """Place documents of ``n_tokens`` in sequences, whose permitted lengths are the keys of ``costs``.
 
     There is one row for each piece. It is ``n_tokens`` of document ``doc_id`` from ``token_start`` on, and lies at
     ``position`` in sequence ``sequence_id`` of ``sequence_length``. Repeated rows are all packed, apart where possible,
     and ``copy`` numbers them from 0. A null id is an id like any other. A document whose count is null or not positive
     gets one row with no tokens and no sequence. Other columns are ignored, and ties go to the smallest id.
+    ``key`` may name another column, of numbers, text or bytes, to stand in for ``doc_id``.
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
     costs, longest = dict(sorted(costs.items())), max(costs)
     total, copies, lane = F.col("total"), F.col("count"), F.col("lane")
     tokens = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
-    sized = docs.select(F.col("doc_id").cast("long"), tokens.alias("total"))
-    distinct = stage(sized.groupBy("doc_id", "total").count(), copies * F.greatest(F.ceil(total / longest), F.lit(1)))
+    sized = docs.select(F.col(key).alias("id"), tokens.alias("total"))
+    distinct = stage(sized.groupBy("id", "total").count(), copies * F.greatest(F.ceil(total / longest), F.lit(1)))
     shards = F.lit(max(1, ceil(distinct.size / shard_pieces))).cast("long")
 
     # A row's copies go round the shards, and those that share a shard are only told apart after the shuffle.
@@ -49,13 +52,15 @@ def pack_sequences(docs: DataFrame, costs: Mapping[int, float], shard_pieces: in
     dealt = (
         distinct.rows.withColumn("token_start", F.explode(starts))
         .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.least(copies, shards) - 1)))
-        .withColumn("shard", (F.pmod(F.xxhash64("doc_id", total, "token_start"), shards) + lane) % shards)
+        .withColumn("shard", (F.pmod(F.xxhash64("id", total, "token_start"), shards) + lane) % shards)
         .repartition("shard")
     )
     pieces = dealt.withColumn("copy", F.explode(F.sequence(lane, copies - 1, shards)))
     pieces = pieces.withColumn("n_tokens", F.least(total - F.col("token_start"), F.lit(longest)))
-    schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS + _PLACE_COLUMNS)
-    return pieces.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
+    numbers = ", ".join(f"{name} long" for name in _PIECE_COLUMNS + _PLACE_COLUMNS)
+    schema = f"id {sized.schema['id'].dataType.simpleString()}, {numbers}"
+    packed = pieces.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
+    return packed.withColumnRenamed("id", key)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -87,11 +92,12 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
 
 
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    ties = [(name, "ascending") for name in ("copy", "doc_id", "total", "token_start")]
+    ties = [(name, "ascending") for name in ("copy", "id", "total", "token_start")]
     pieces = shard.sort_by([("n_tokens", "descending"), *ties])
     sizes = pieces["n_tokens"].to_numpy()
     bins, positions, lengths = (np.array(values, np.int64) for values in best_fit(sizes[sizes > 0].tolist(), costs))
     unplaced = pa.nulls(len(sizes) - len(bins), pa.int64())
     places = ((shard["shard"][0].as_py() << 32) + bins, lengths[bins], positions)
     placed = (pa.concat_arrays([pa.array(values), unplaced]) for values in places)
-    return pa.table([*pieces.select(_PIECE_COLUMNS).columns, *placed], _PIECE_COLUMNS + _PLACE_COLUMNS)
+    own = pieces.select(["id", *_PIECE_COLUMNS])
+    return pa.table([*own.columns, *placed], own.column_names + _PLACE_COLUMNS)
