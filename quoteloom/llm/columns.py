@@ -57,10 +57,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_working_column(rows: DataFrame, name: str, value: Column) -> tuple[DataFrame, str]:
+    """Add a costly value under a spare name, and return that. The generator keeps each use from working it out anew."""
+    name = spare_name(rows, name)
+    return rows.withColumn(name, F.explode(F.array(value))), name
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add a struct's fields as columns. The generator keeps later filters from working the struct out again."""
-    name = spare_name(rows, "result_fields")
-    extended = rows.withColumn(name, F.explode(F.array(result)))
+    """Add a struct's fields as columns, working the struct out once."""
+    extended, name = with_working_column(rows, "result_fields", result)
     return extended.drop(*extended.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 

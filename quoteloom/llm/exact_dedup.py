@@ -8,53 +8,12 @@ work and never a document.
 Texts are equal if they are identical without white space. Null and blank texts are therefore one group.
 """
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.columns import SPACES, by_doc_id, first_of_groups, spare_name, whole_text, with_match, without
-from quoteloom.llm.staging import FILTER_BYTES, stage
-
-# A hash's bits all lie in one of Spark's 4 KiB bitmaps. About one unique row in 200 is taken for a repeat.
-_BLOCK_BITS = 32_768
-_BITS_PER_ROW = 16
-_BITS_SET = 3
-
-
-class RepeatFilter:
-    """A broadcast Bloom filter that holds every value of ``text_sha256`` that occurs more than once.
-
-    It never exceeds ``FILTER_BYTES``. With more rows than suit that size it lets more unique ones be shuffled.
-    """
-
-    def __init__(self, hashes: DataFrame, rows: int):
-        most_blocks = FILTER_BYTES.get(hashes.sparkSession) * 8 // _BLOCK_BITS
-        self._blocks = max(1, min(ceil(rows * _BITS_PER_ROW / _BLOCK_BITS), most_blocks))
-        value = F.col("text_sha256")
-        settings = hashes.select(self._block(value).alias("block"), F.explode(F.array(*self._bits(value))).alias("bit"))
-        twice = settings.groupBy("block", "bit").count().where("count > 1")
-        self._bitmaps = stage(twice.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))).rows
-
-    def split(self, rows: DataFrame, hash_column: str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose hash is certainly unique, and those whose hash may be repeated. Neither is shuffled."""
-        value = F.col(hash_column)
-        probed, match = with_match(rows, F.broadcast(self._bitmaps), block=self._block(value))
-        found = sum(self._bit_at(F.col(match)["bitmap"], bit) for bit in self._bits(value))
-        may_repeat = found.eqNullSafe(_BITS_SET)
-        return probed.where(~may_repeat).drop(match), probed.where(may_repeat).drop(match)
-
-    def _block(self, value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(self._blocks))
-
-    @staticmethod
-    def _bits(value: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(value, F.lit(number)), F.lit(_BLOCK_BITS)) for number in range(_BITS_SET)]
-
-    @staticmethod
-    def _bit_at(bitmap: Column, bit: Column) -> Column:
-        byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)
-        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int"))
+from quoteloom.llm.bloom import BloomFilter
+from quoteloom.llm.columns import SPACES, by_doc_id, first_of_groups, whole_text, with_working_column, without
+from quoteloom.llm.staging import stage
 
 
 def exact_copy_groups(docs: DataFrame) -> DataFrame:
@@ -65,7 +24,7 @@ def exact_copy_groups(docs: DataFrame) -> DataFrame:
     Texts are read once, and columns other than ``doc_id`` and ``text`` not at all.
     """
     hashed = stage(docs.select("doc_id", _preference().alias("preference"), _text_sha256().alias("text_sha256")))
-    unique, suspects = RepeatFilter(hashed.rows, hashed.count).split(hashed.rows, "text_sha256")
+    unique, suspects = BloomFilter.of_repeats(hashed.rows, "text_sha256").split(hashed.rows, "text_sha256")
     groups = stage(suspects.groupBy("text_sha256").agg(F.min("preference").alias("best"), F.count("*").alias("size")))
     alone = unique.withColumns({"best": F.col("preference"), "size": F.lit(1).cast("long")})
     return alone.unionByName(suspects.join(groups.lookup(), "text_sha256")).select(
@@ -82,11 +41,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Unique documents go from the scan to the output without a shuffle.
     """
-    hashes = stage(docs.select(_text_sha256().alias("text_sha256")))
-    name = spare_name(docs, "text_sha256")
-    # The generator keeps the probes from each hashing the text anew.
-    hashed = docs.withColumn(name, F.explode(F.array(_text_sha256())))
-    unique, suspects = RepeatFilter(hashes.rows, hashes.count).split(hashed, name)
+    hashed, name = with_working_column(docs, "text_sha256", _text_sha256())
+    unique, suspects = BloomFilter.of_repeats(hashed, name).split(hashed, name)
     order = F.struct(_preference(), F.xxhash64("text"))
     return unique.union(first_of_groups(suspects, F.col(name), order)).drop(name)
 

@@ -4,7 +4,9 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm.exact_dedup import RepeatFilter, drop_exact_copies, exact_copy_groups
+from quoteloom.llm.bloom import BloomFilter
+from quoteloom.llm.exact_dedup import drop_exact_copies, exact_copy_groups
+from quoteloom.llm.staging import FILTER_BYTES
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, runs_python, shuffles, utf8
 
@@ -46,7 +48,20 @@ def test_one_whole_row_of_each_group_stays(spark, rows, either_way):
 
 def test_the_filter_catches_every_repeat_and_lets_nearly_all_others_pass(spark):
     hashes = spark.range(20_000).select("id", F.sha2((F.col("id") % 19_500).cast("string"), 256).alias("text_sha256"))
-    unique, suspects = RepeatFilter(hashes, 20_000).split(hashes, "text_sha256")
+    unique, suspects = BloomFilter.of_repeats(hashes, "text_sha256").split(hashes, "text_sha256")
     suspected = {number for (number,) in rows_of(suspects, "id")}
     assert {*range(500), *range(19_500, 20_000)} <= suspected and len(suspected) < 1_200
     assert unique.count() == 20_000 - len(suspected) and shuffles(unique) == 0
+
+
+def test_unique_rows_do_not_fill_a_filter_of_bounded_size(spark, configure):
+    configure(FILTER_BYTES, 4_096)
+    values = spark.range(100_000).select((F.col("id") % 99_500).alias("value"))
+    _, suspects = BloomFilter.of_repeats(values, "value").split(values, "value")
+    assert 1_000 <= suspects.count() < 1_200
+
+
+def test_the_filter_grows_with_the_values_that_it_holds(spark):
+    held = BloomFilter.of_values(spark.range(10_000), "id")
+    absent, present = held.split(spark.range(50_000), "id")
+    assert held.blocks == 5 and absent.agg(F.min("id")).first()[0] >= 10_000 and present.count() < 10_400
