@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 
 from quoteloom.llm.arrays import as_bytes, map_texts
 from quoteloom.llm.bk_tree import BKTree, build_tree, search_tree
-from quoteloom.llm.columns import by_doc_id, first_of_groups, text_key, whole_text, with_match
+from quoteloom.llm.bloom import BloomFilter
+from quoteloom.llm.columns import by_doc_id, first_of_groups, text_key, whole_text, with_match, with_working_column
 from quoteloom.llm.components import component_roots, merge_labels
 from quoteloom.llm.staging import Staged, stage, stage_outcome
 
@@ -51,17 +52,25 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tree_size: int = 1_024
 ) -> DataFrame:
-    """One row of each of the ``near_copy_groups``: that with the smallest ``doc_id``, once even if it is repeated."""
+    """One row of each of the ``near_copy_groups``: that with the smallest ``doc_id``, once even if it is repeated.
+
+    Nearly all documents that are in no group go from the scan to the output without a shuffle, however many groups
+    there are.
+    """
 
     def grouped_texts() -> DataFrame:
         prints = _fingerprints(docs, shingle_words)
         grouped = prints.join(_groups(prints, max_distance, tree_size).lookup(), "fingerprint")
         return grouped.select("text_key", "root").distinct()
 
-    joined, match = with_match(docs, stage_outcome(docs.sparkSession, grouped_texts).lookup(), text_key=text_key())
-    group = F.col(match)["root"]
-    firsts = first_of_groups(joined.where(group.isNotNull()), group, F.struct(*by_doc_id(), F.col(match)["text_key"]))
-    return joined.where(group.isNull()).union(firsts).drop(match)
+    members = stage_outcome(docs.sparkSession, grouped_texts)
+    keyed, key = with_working_column(docs, "text_key", text_key())
+    alone, suspects = BloomFilter.of_values(members.rows, "text_key").split(keyed, key)
+    joined, match = with_match(suspects, members.lookup(), text_key=F.col(key))
+    root = F.col(match)["root"]
+    # A suspect without a group is the only row with its text, and so makes a group of one.
+    group = F.struct(root, F.when(root.isNull(), F.col(key)))
+    return alone.union(first_of_groups(joined, group, F.struct(*by_doc_id(), key)).drop(match)).drop(key)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tree_size: int) -> DataFrame:

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from quoteloom.llm import bloom
 from quoteloom.llm.bk_tree import build_tree, search_tree
 from quoteloom.llm.components import component_roots
 from quoteloom.llm.near_dedup import close_links, drop_near_copies, near_copy_groups
@@ -75,7 +76,9 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert_same_rows(near_copy_groups(documents(spark, rows)), expected)
 
 
-def test_the_first_row_of_each_group_stays(spark, rows, beyond_broadcast):
+@pytest.mark.parametrize("block_bits", [32_768, 1], ids=["sparse_filter", "full_filter"])
+def test_the_first_row_of_each_group_stays(spark, rows, beyond_broadcast, monkeypatch, block_bits):
+    monkeypatch.setattr(bloom, "_BLOCK_BITS", block_bits)
     docs = documents(spark, rows)
     kept = drop_near_copies(docs, tree_size=4)
     assert_same_rows(kept.select("doc_id"), [(least_id(rows, root),) for root in {row["root"] for row in rows}])
