@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.llm import recipe
 from quoteloom.llm.columns import whole_text, word_count
 from quoteloom.llm.exact_dedup import drop_exact_copies
-from quoteloom.llm.mixing import mix_documents, source_rates
+from quoteloom.llm.mixing import mix_to_weights
 from quoteloom.llm.near_dedup import drop_near_copies
 from quoteloom.llm.packing import pack_sequences
 from quoteloom.llm.staging import stage_outcome
@@ -37,8 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until each source, null included, has its share of the words. Copies keep their id."""
-    rates = source_rates(docs, word_count(whole_text()), recipe.SOURCE_WEIGHTS, max_repeats=recipe.MAX_REPEATS)
-    return mix_documents(docs, rates)
+    return mix_to_weights(docs, word_count(whole_text()), recipe.SOURCE_WEIGHTS, max_repeats=recipe.MAX_REPEATS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

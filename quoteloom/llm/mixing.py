@@ -2,6 +2,7 @@
 
 Sizes are summed for each source, which gives it a target and so a rate. Each document is then taken ``floor(rate)``
 times, and once more with the rate's fraction as probability. The draw is a hash, so reruns and retried tasks agree.
+A small source can miss its target widely by luck, so each may try several seeds for that hash and keep the closest.
 The table of sources stays on the cluster, since a source may be as fine as a web domain.
 """
 
@@ -17,8 +18,19 @@ from quoteloom.operators.slices import with_position
 type Weights = Mapping[str | None, float] | Sequence[float]
 
 
-def source_rates(docs: DataFrame, size: Column, weights: Weights, share: float = 1.0, max_repeats: int = 3) -> Staged:
-    """Each ``source`` with its ``source_size``, ``weight``, ``target`` and ``rate``.
+def mix_to_weights(
+    docs: DataFrame, size: Column, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """``mix_documents`` at their ``source_rates`` and ``closest_seeds``. Each document's size is worked out once."""
+    sized = stage(docs.select(_identity().alias("doc_id"), "source", size.alias("size"))).rows
+    rates = source_rates(sized, F.col("size"), weights, share, max_repeats, seed)
+    return mix_documents(docs, closest_seeds(sized, F.col("size"), rates))
+
+
+def source_rates(
+    docs: DataFrame, size: Column, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> Staged:
+    """Each ``source`` with its ``source_size``, ``weight``, ``target`` and ``rate``, and the ``seed`` of its draws.
 
     Sources divide ``share`` of all sizes by weight. No target exceeds ``max_repeats`` times its source, and what is
     cut off is divided again among the others. ``weights`` is a mapping, in which an absent source weighs nothing, or
@@ -34,33 +46,60 @@ def source_rates(docs: DataFrame, size: Column, weights: Weights, share: float =
     most = F.col("source_size") * float(max_repeats)
     target = F.least(F.col("weight") * _size_per_weight(sources.rows, share * totals.size, most), most)
     rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(max_repeats)))
-    return Staged(sources.rows.withColumns({"target": target, "rate": rate}), sources.count, sources.size)
+    rates = sources.rows.withColumns({"target": target, "rate": rate, "seed": F.lit(seed).cast("long")})
+    return Staged(rates, sources.count, sources.size)
 
 
-def with_copies(docs: DataFrame, rates: Staged, seed: int = 0) -> DataFrame:
+def closest_seeds(docs: DataFrame, size: Column, rates: Staged, tries: int = 32) -> Staged:
+    """The rates, each with that one of ``tries`` seeds whose draws bring its source closest to the target.
+
+    This is rerandomisation (Morgan and Rubin, 2012). The source's own seed is tried first and wins ties, so no source
+    gets worse. A document's chance stays its rate's fraction, unless it is large enough to decide the source's total
+    alone. All seeds are tried in one pass, which shuffles a row for each source and task.
+    """
+    if tries < 1:
+        raise ValueError(f"at least one seed must be tried, not {tries}")
+    sized = docs.select("doc_id", "source", F.zeroifnull(size).cast("long").alias("size"))
+    joined, match = with_match(sized, rates.lookup(), source=F.col("source"))
+    rated = joined.where(F.col(match).isNotNull()).select("doc_id", "size", f"{match}.*")
+    seeds = [F.col("seed"), *(F.xxhash64("seed", F.lit(attempt)) for attempt in range(1, tries))]
+    taken = F.array(*(F.sum(F.col("size") * _copies(F.col("rate"), seed)) for seed in seeds))
+    misses = F.transform(taken, lambda total: F.abs(total - F.col("target")))
+    tried = rated.groupBy(*rates.rows.columns).agg(misses.alias("misses"))
+    best = F.array_position("misses", F.array_min("misses")).cast("int")
+    return stage(tried.withColumn("seed", F.element_at(F.array(*seeds), best)).drop("misses"))
+
+
+def with_copies(docs: DataFrame, rates: Staged) -> DataFrame:
     """Add the ``source_size`` and ``target`` of each document's source, and the number of ``copies`` to take.
 
-    The draw is a hash of ``seed`` and ``doc_id``, so rows with the same id, or with none, are drawn alike.
+    The draw is a hash of the source's seed and ``doc_id``, so its rows with the same id, or with none, are drawn alike.
     A source that has no rate gives no copies.
     """
     joined, match = with_match(docs, rates.lookup(), source=F.col("source"))
-    source, rate = F.col(match), F.zeroifnull(F.col(match)["rate"])
-    drawn = F.xxhash64(F.lit(seed), "doc_id")
-    is_lucky = F.shiftrightunsigned(drawn, 11) / 2.0**53 < rate - F.floor(rate)
-    copies = (F.floor(rate) + is_lucky.cast("long")).alias("copies")
+    source = F.col(match)
+    copies = _copies(F.zeroifnull(source["rate"]), source["seed"]).alias("copies")
     fields = F.struct(source["source_size"].alias("source_size"), source["target"].alias("target"), copies)
     return with_fields(joined, fields).drop(match)
 
 
-def mix_documents(docs: DataFrame, rates: Staged, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, rates: Staged) -> DataFrame:
     """Each row as many times as ``with_copies`` says, with the input's columns.
 
     Repeated rows are each taken that often. A row without an id is drawn by its text.
     """
-    identity = F.coalesce("doc_id", F.xxhash64("text"))
-    rows = docs.select(identity.alias("doc_id"), "source", F.struct("*").alias("row"))
+    rows = docs.select(_identity().alias("doc_id"), "source", F.struct("*").alias("row"))
     times = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return with_copies(rows, rates, seed).select("row", times).select("row.*")
+    return with_copies(rows, rates).select("row", times).select("row.*")
+
+
+def _identity() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def _copies(rate: Column, seed: Column) -> Column:
+    is_lucky = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / 2.0**53 < rate - F.floor(rate)
+    return F.floor(rate) + is_lucky.cast("long")
 
 
 def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:

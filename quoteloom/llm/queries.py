@@ -7,7 +7,7 @@ from quoteloom.llm import recipe
 from quoteloom.llm.columns import whole_text, word_count
 from quoteloom.llm.exact_dedup import exact_copy_groups
 from quoteloom.llm.language_model import train_language_model, with_model_score
-from quoteloom.llm.mixing import source_rates, with_copies
+from quoteloom.llm.mixing import closest_seeds, source_rates, with_copies
 from quoteloom.llm.near_dedup import near_copy_groups
 from quoteloom.llm.packing import pack_sequences
 from quoteloom.llm.passage_dedup import with_repeats_removed
@@ -82,8 +82,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     size = word_count(whole_text()).alias("size")
     sized = stage(read_documents(spark, data_dir).select("doc_id", "source", size)).rows
     rates = source_rates(sized, F.col("size"), recipe.SOURCE_WEIGHTS, max_repeats=recipe.MAX_REPEATS)
+    drawn = with_copies(sized, closest_seeds(sized, F.col("size"), rates))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return with_copies(sized, rates).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from quoteloom.llm.columns import whole_text, word_count
-from quoteloom.llm.mixing import mix_documents, source_rates, with_copies
+from quoteloom.llm.mixing import closest_seeds, mix_documents, mix_to_weights, source_rates, with_copies
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import assert_passed_through, documents, odd_rows
 
@@ -65,7 +65,35 @@ def test_documents_are_taken_the_rate_rounded_down_or_up(spark, either_way):
         assert set(copies) == {floor(rate), ceil(rate)} and 2 * sum(copies) == pytest.approx(target, rel=0.05)
     mixed = Counter(doc_id for (doc_id,) in rows_of(mix_documents(docs.repartition(3), rates), "doc_id"))
     assert mixed == {doc_id: count for doc_id, _, count in drawn if count}
-    assert set(rows_of(with_copies(docs, rates, seed=1), "doc_id", "source", "copies")) != set(drawn)
+    reseeded = with_copies(docs, rates_of(docs, [5, 2, 1], seed=1))
+    assert set(rows_of(reseeded, "doc_id", "source", "copies")) != set(drawn)
+
+
+def test_small_sources_come_near_their_targets(spark, either_way):
+    random, sources = Random(9), [*"abcdefghijk", None]
+    texts = [f"{at} " * random.randint(1, 400) for at in range(600)]
+    rows = [{"doc_id": at if at % 7 else None, "source": sources[at % 12], "text": texts[at]} for at in range(600)]
+    docs = documents(spark, rows)
+    rates = rates_of(docs, [5, 2, 1])
+    wanted = {source: (target, rate) for source, target, rate in rows_of(rates.rows, "source", "target", "rate")}
+
+    def misses(mixed) -> list[float]:
+        copies, taken = Counter(text for (text,) in rows_of(mixed, "text")), Counter()
+        for row in rows:
+            assert abs(copies[row["text"]] - wanted[row["source"]][1]) < 1
+            taken[row["source"]] += copies[row["text"]] * len(row["text"].split())
+        return [abs(taken[source] / target - 1) for source, (target, _) in wanted.items()]
+
+    plain = misses(mix_documents(docs, rates))
+    closest = misses(mix_to_weights(docs, word_count(whole_text()), [5, 2, 1]))
+    assert max(closest) < 0.03 < max(plain)
+    assert all(better <= worse for better, worse in zip(closest, plain, strict=True))
+
+
+def test_a_single_try_keeps_the_given_seed(spark):
+    docs = documents(spark, odd_rows())
+    rates = rates_of(docs, [5, 2, 1], seed=4)
+    assert_same_rows(closest_seeds(docs, word_count(whole_text()), rates, tries=1).rows, rows_of(rates.rows))
 
 
 def test_odd_rows_are_mixed_whole(spark):
