@@ -9,7 +9,7 @@ short insult in a long text is not averaged away, and a long clean text is not c
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from itertools import repeat
+from itertools import islice, repeat
 from math import exp, log, log1p
 from operator import itemgetter
 
@@ -136,12 +136,20 @@ def _judge(text: str, log_odds: LogOdds, model: ToxicityModel) -> tuple[float, l
     segments = _segments(tokens, log_odds, model.drift)
     surprises = [(segment, model.law.surprise(segment.score, len(tokens))) for segment in segments]
     significant = [(segment, surprise) for segment, surprise in surprises if model.is_significant(surprise)]
-    spans = [match.span() for match in _TOKEN.finditer(text)] if significant else []
+    spans = _token_spans(text, {at for found, _ in significant for at in (found.start, found.stop - 1)})
     passages = [(spans[found.start][0], spans[found.stop - 1][1], exp(-surprise)) for found, surprise in significant]
     evidence = model.evidence([segment.score for segment in segments], len(tokens))
     return float(sigmoid(model.slope * evidence + model.intercept)), passages
 
 
+def _token_spans(text: str, wanted: set[int]) -> dict[int, tuple[int, int]]:
+    """The character offsets of the tokens with these numbers. Those of all tokens would dwarf a long text."""
+    matches, spans, passed = _TOKEN.finditer(text), {}, 0
+    for at in sorted(wanted):
+        spans[at], passed = next(islice(matches, at - passed, None)).span(), at + 1
+    return spans
+
+
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """The sampled texts as ``is_toxic`` and ``tokens``, less those that share a MinHash with an earlier one."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -206,7 +214,10 @@ def _fetch_log_odds(counts: DataFrame, toxic_share: float, prior: float, most: i
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[LogOdds]) -> ToxicityModel:
-    """Fit the law and the curve. ``left_out`` has the log-odds without one clean, and without one toxic, appearance."""
+    """Fit the law and the curve. ``left_out`` has the log-odds without one clean, and without one toxic, appearance.
+
+    Segments grow with a text's length and so stay on the cluster. Only one number for each example is fetched.
+    """
     shared, drift = examples.sparkSession.sparkContext.broadcast(left_out), model.drift
 
     @F.arrow_udf("array<double>")
@@ -215,10 +226,18 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[LogOdd
         found = (_segments(tokens.tolist(), shared.value[is_toxic], drift) for is_toxic, tokens in rows)
         return pa.array([[segment.score for segment in segments] for segments in found], pa.list_(pa.float64()))
 
-    scans = sorted(examples.select("is_toxic", F.size("tokens"), segment_scores("is_toxic", "tokens")).collect())
+    scanned = segment_scores("is_toxic", "tokens").alias("scores")
+    scans = stage(examples.select("is_toxic", F.size("tokens").alias("length"), scanned)).rows
     shared.destroy()
-    clean = np.array([(tokens, len(scores), sum(scores)) for is_toxic, tokens, scores in scans if not is_toxic])
-    model = replace(model, law=ExtremeValueLaw.fit(*clean.sum(axis=0).tolist()))
-    evidence = np.array([model.evidence(scores, tokens) for _, tokens, scores in scans])
-    slope, intercept = fit_curve(evidence, np.array([is_toxic for is_toxic, _, _ in scans], float))
-    return replace(model, slope=slope, intercept=intercept)
+    # A decimal sum does not depend on the order in which tasks finish.
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score).cast("decimal(24,9)")
+    clean = scans.where("NOT is_toxic").agg(F.sum("length"), F.sum(F.size("scores")), F.sum(total)).first()
+    settings = replace(model, log_odds=({}, {}), law=ExtremeValueLaw.fit(*map(float, clean)))
+
+    @F.arrow_udf("double")
+    def evidence(scores: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(settings.evidence, scores.to_pylist(), lengths.to_pylist()), pa.float64())
+
+    points = np.array(sorted(scans.select(evidence("scores", "length"), "is_toxic").collect()), float)
+    slope, intercept = fit_curve(*points.T)
+    return replace(model, law=settings.law, slope=slope, intercept=intercept)
