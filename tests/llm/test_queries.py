@@ -72,6 +72,11 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, export_d
     assert sum(gains) > 0 and sum(gain > 0 for gain in gains) > 0.8 * len(gains)
 
 
+def test_every_source_comes_near_its_target(spark, export_dir):
+    by_source = queries.source_mix(spark, export_dir).groupBy("source", "target").agg(F.sum("taken"))
+    assert max(abs(taken / target - 1) for _, target, taken in rows_of(by_source)) < 0.1
+
+
 def test_every_page_gets_a_verdict(spark, export_dir):
     judged = rows_of(queries.url_verdicts(spark, export_dir), "rule", "verdict")
     assert len(judged) == read_pages(spark, export_dir).count()
