@@ -9,12 +9,14 @@ short insult in a long text is not averaged away, and a long clean text is not c
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import islice, repeat
 from math import exp, log, log1p
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,14 @@ _STEM_LETTERS = 5
 
 _SIGNATURES = 4
 
+# Two texts are near copies if this share of all their shingles, the runs of so many tokens, is in both.
+_SHINGLE_TOKENS = 5
+_COPY_SIMILARITY = 0.8
+
 # Log-odds by token, and by stem for the tokens that are not listed.
 LogOdds = tuple[dict[str, float], dict[str, float]]
 
+_PARSED_TYPE = "tokens array<string>, n_shingles long, signatures array<long>"
 _VERDICT_TYPE = "score double, passages array<struct<start long, end long, p_value double>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "p_value": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
@@ -77,8 +84,8 @@ def train_toxicity_model(
     stem. Calibration scores each example as if it had been left out of the counts.
 
     Null ids and labels are ignored. A repeated id is one example, with its greatest text and label. Copies and near
-    copies count once, or one much-copied text would taint all its words. Unless there are examples of both classes,
-    the model scores every text as 0.
+    copies count once, or one much-copied text would taint all its words; texts that only share a passage all count.
+    Unless there are examples of both classes, the model scores every text as 0.
     """
     model = ToxicityModel(drift=drift, significance=significance)
     with scratch_scope():
@@ -151,32 +158,57 @@ def _token_spans(text: str, wanted: set[int]) -> dict[int, tuple[int, int]]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The sampled texts as ``is_toxic`` and ``tokens``, less those that share a MinHash with an earlier one."""
+    """The sampled texts as ``is_toxic`` and ``tokens``, less the copies and near copies of earlier ones."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = known.agg(F.max(F.col("toxic").cast("int") == 1).alias("is_toxic"))
     sample = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    parsed = map_texts(whole_text(), _tokens_and_signatures, "tokens array<string>, signatures array<long>")
+    parsed = map_texts(whole_text(), _tokens_and_signatures, _PARSED_TYPE)
     texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy("doc_id")
     distinct = texts.agg(F.max("is_toxic").alias("is_toxic"), F.max("text").alias("text"))
     examples = stage(with_fields(distinct, parsed).drop("text")).rows
+    return examples.join(stage(_copies(examples)).lookup(), "doc_id", "left_anti").select("is_toxic", "tokens")
+
+
+def _copies(examples: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each example whose shingles prove it a copy or near copy of an earlier one."""
+    pairs = stage(_candidates(examples)).lookup()
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - _SHINGLE_TOKENS + 1, F.lit(1)))
+    shingles = F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice("tokens", at, _SHINGLE_TOKENS))))
+    later = examples.join(pairs, "doc_id").select("doc_id", "first_id", shingles.alias("own"))
+    firsts = examples.withColumnRenamed("doc_id", "first_id").join(pairs, "first_id", "left_semi")
+    compared = later.join(firsts.select("first_id", shingles.alias("of_first")).hint("merge"), "first_id")
+    similarity = F.size(F.array_intersect("own", "of_first")) / F.size(F.array_union("own", "of_first"))
+    return compared.where(similarity >= _COPY_SIMILARITY).select("doc_id").distinct()
 
-    signed = examples.select("doc_id", F.explode("signatures").alias("signature"))
-    firsts = signed.groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    originals = stage(firsts.groupBy("doc_id").count().where(F.col("count") == _SIGNATURES))
-    return examples.join(originals.lookup(), "doc_id", "left_semi").select("is_toxic", "tokens")
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``first_id`` of each of its signatures, unless their sizes rule out a near copy."""
+    signed = examples.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
+    first = F.min("doc_id").alias("first_id"), F.min_by("n_shingles", "doc_id").alias("n_of_first")
+    pairs = signed.join(stage(signed.groupBy("signature").agg(*first)).lookup(), "signature")
+    may_match = F.least("n_shingles", "n_of_first") / F.greatest("n_shingles", "n_of_first") >= _COPY_SIMILARITY
+    return pairs.where((F.col("first_id") < F.col("doc_id")) & may_match).select("doc_id", "first_id").distinct()
 
 
 def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
-    """Each text's tokens, and the least hashes of its trigrams under several seeds."""
+    """Each text's tokens, its number of distinct shingles, and their least hashes under several seeds.
+
+    An unrelated text can be the first with any of these. So two more signatures stand for all the least hashes and
+    for all the shingles, and bring the copies of a text together even then.
+    """
     tokens = pa.array([_TOKEN.findall(text) for text in _lowered(texts)], pa.list_(pa.string()))
     distinct = tokens.flatten().dictionary_encode()
     seeds = scramble(np.arange(1, _SIGNATURES + 1, dtype=np.uint64))[:, None]
-    all_hashes, signatures = hash_values(distinct.dictionary)[distinct.indices.to_numpy()], []
+    all_hashes, sizes, signatures = hash_values(distinct.dictionary)[distinct.indices.to_numpy()], [], []
     for hashes in np.split(all_hashes, tokens.offsets[1:-1].to_numpy()):
-        hashes = np.append(hashes, np.zeros(max(0, 3 - len(hashes)), np.uint64))
-        trigrams = scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]
-        signatures.append(scramble(trigrams ^ seeds).min(axis=1).view(np.int64))
-    return pa.StructArray.from_arrays([tokens, pa.array(signatures)], ["tokens", "signatures"])
+        hashes = np.append(hashes, np.zeros(max(0, _SHINGLE_TOKENS - len(hashes)), np.uint64))
+        places = sliding_window_view(hashes, _SHINGLE_TOKENS).T
+        shingles = np.unique(reduce(lambda so_far, following: scramble(so_far) + following, places))
+        least = scramble(shingles ^ seeds).min(axis=1)
+        sizes.append(len(shingles))
+        signatures.append(np.append(least, [least.sum(), scramble(shingles).sum()]).view(np.int64))
+    fields = {"tokens": tokens, "n_shingles": pa.array(sizes), "signatures": pa.array(signatures)}
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _appearances(examples: DataFrame) -> DataFrame:

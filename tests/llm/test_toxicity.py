@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from quoteloom.llm.segments import ExtremeValueLaw, maximal_segments
 from quoteloom.llm.tables import LABELS
-from quoteloom.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
+from quoteloom.llm.toxicity import _examples, drop_toxic, train_toxicity_model, with_toxicity
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import assert_passed_through, documents, numbered, odd_rows, prose, shuffles
@@ -23,6 +23,20 @@ def insulting(random: Random, words: int) -> str:
     return " ".join(f"{prose(random, words // 2)} {random.choice(INSULTS)}{mark}" for mark in ",!")
 
 
+def own_words(label: str, count: int) -> str:
+    return " ".join(f"{number}{label}" for number in range(count))
+
+
+def labelled(spark, texts: list[str | None], toxic: int = 0) -> tuple:
+    """The texts as documents, and labels that mark the first ``toxic`` of them."""
+    labels = [{"doc_id": doc_id, "toxic": int(doc_id < toxic)} for doc_id in range(len(texts))]
+    return documents(spark, numbered(texts)), frame(spark, LABELS, labels)
+
+
+def learnt_from(spark, texts: list[str | None]) -> list[str]:
+    return sorted(" ".join(row.tokens) for row in _examples(*labelled(spark, texts), len(texts)).collect())
+
+
 def best_segments(scores: list[int], start: int, stop: int) -> list[tuple]:
     """The definition: the best and then shortest segment, and the same again on each side of it."""
     spans = [(low, high) for low in range(start, stop) for high in range(low + 1, stop + 1)]
@@ -85,3 +99,16 @@ def test_labels_of_one_class_make_nothing_toxic(spark, toxic):
     docs = documents(spark, numbered(["snarf", None]))
     model = train_toxicity_model(docs, frame(spark, LABELS, [{"doc_id": 0, "toxic": toxic}]))
     assert rows_of(with_toxicity(docs, model), "score", "passages") == [(0.0, [])] * 2
+
+
+def test_unrelated_examples_that_share_a_passage_all_count(spark, either_way):
+    texts = [f"{own_words('shared', 60)} {own_words(f'of{number}', 20)}" for number in range(30)]
+    assert learnt_from(spark, [*texts, *map(str.upper, texts)]) == sorted(texts)
+
+
+def test_an_example_is_left_out_only_from_four_fifths_of_shared_shingles(spark):
+    # A text of 100 shingles, its first 80 and its last 79.
+    words = own_words("word", 104).split()
+    whole, near, far = map(" ".join, (words, words[:84], words[-83:]))
+    texts = [whole, near, far, "you snarf", "You, snarf!", "snarf you", None, ""]
+    assert learnt_from(spark, texts) == sorted([whole, far, "you snarf", "snarf you", ""])
