@@ -6,13 +6,11 @@ document's length. The significant ones are its passages; their summed surprise
 short insult in a long text is not averaged away, and a long clean text is not condemned for its many chances.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice
 from math import exp, log, log1p
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +18,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.arrays import as_bytes, hash_values, map_texts, scramble
+from quoteloom.llm.arrays import hash_values, map_texts, scramble
 from quoteloom.llm.columns import whole_text, with_fields
+from quoteloom.llm.log_odds import (
+    STEM_LETTERS,
+    TOKEN,
+    LogOdds,
+    entry_key,
+    fetched_if_small,
+    lowered,
+    numbered_tokens,
+    with_lookups,
+)
 from quoteloom.llm.logistic import fit_curve, sigmoid
 from quoteloom.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from quoteloom.llm.staging import stage
-from quoteloom.sources.scratch import scratch_scope
-
-# Longer runs of letters are several tokens, which bounds the size of a model.
-_TOKEN = re.compile(r"[^\W_]{1,40}")
-
-# The forms of a word mostly share this many first letters, its stem.
-_STEM_LETTERS = 5
+from quoteloom.sources.scratch import scratch_folder, scratch_scope
 
 _SIGNATURES = 4
 
@@ -39,20 +41,19 @@ _SIGNATURES = 4
 _SHINGLE_TOKENS = 5
 _COPY_SIMILARITY = 0.8
 
-# Log-odds by token, and by stem for the tokens that are not listed.
-LogOdds = tuple[dict[str, float], dict[str, float]]
-
 _PARSED_TYPE = "tokens array<string>, n_shingles long, signatures array<long>"
 _VERDICT_TYPE = "score double, passages array<struct<start long, end long, p_value double>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "p_value": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_SCAN_TYPE = "length long, scores array<double>"
+_SCAN = pa.struct({"length": pa.int64(), "scores": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Token log-odds, the scan's settings, and the curve from summed surprise to a probability."""
 
-    log_odds: LogOdds = ({}, {})
+    log_odds: LogOdds | DataFrame = field(default_factory=LogOdds)
     drift: float = 1.0
     significance: float = 0.01
     law: ExtremeValueLaw = field(default_factory=ExtremeValueLaw)
@@ -72,29 +73,34 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_tokens: int = 100_000,
     prior: float = 10.0,
     drift: float = 1.0,
     significance: float = 0.01,
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    At most ``max_examples`` labels are used, chosen by hash, and the ``max_tokens`` most telling tokens are kept.
+    At most ``max_examples`` labels are used, chosen by hash, and every token and stem of the examples is kept.
     A Dirichlet prior worth ``prior`` appearances pulls a rare stem towards no evidence, and a rare token towards its
     stem. Calibration scores each example as if it had been left out of the counts.
 
     Null ids and labels are ignored. A repeated id is one example, with its greatest text and label. Copies and near
     copies count once, or one much-copied text would taint all its words; texts that only share a passage all count.
     Unless there are examples of both classes, the model scores every text as 0.
+
+    Log-odds that are too many to broadcast stay in a scratch table, which lasts as long as the caller's
+    ``scratch_scope``, or else the application.
     """
     model = ToxicityModel(drift=drift, significance=significance)
+    path = f"{scratch_folder(docs.sparkSession, 'toxicity')}/log_odds"
     with scratch_scope():
         examples = _examples(docs, labels, max_examples)
         counts = stage(_appearances(examples)).rows
         toxic, clean = counts.where("NOT is_stem").agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
             return model
-        full, *left_out = _fetch_log_odds(counts, toxic / (toxic + clean), prior, max_tokens)
+        _log_odds(counts, toxic / (toxic + clean), prior).write.parquet(path)
+        table = docs.sparkSession.read.parquet(path)
+        full, *left_out = (fetched_if_small(table.select("key", table.odds[at].alias("value"))) for at in range(3))
         return _calibrated(replace(model, log_odds=full), examples, left_out)
 
 
@@ -103,9 +109,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has character offsets from ``start`` up to ``end``, and the ``p_value`` of so high a score in clean text
     of that length. A null or empty text has no passages and the score of a text without evidence. Only the text
-    matters, so repeated rows and rows without an id are scored like any other. Nothing is shuffled.
+    matters, so repeated rows and rows without an id are scored like any other. Nothing is shuffled unless the model is
+    too large to broadcast, and the results are the same either way.
     """
-    return with_fields(docs, _verdict(docs, model))
+    settings = replace(model, log_odds=LogOdds())
+
+    def judge(texts: pa.Array, log_odds: LogOdds) -> pa.Array:
+        return pa.array([_judge(*scan, settings) for scan in _scans(texts, log_odds, settings.drift)], _VERDICT)
+
+    return with_lookups(docs, model.log_odds, judge, _VERDICT_TYPE)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -114,44 +126,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
-    log_odds = docs.sparkSession.sparkContext.broadcast(model.log_odds)
-    settings = replace(model, log_odds=({}, {}))
-
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.array([_judge(text, log_odds.value, settings) for text in _lowered(texts)], _VERDICT)
+def _scans(texts: pa.Array, log_odds: LogOdds, drift: float) -> Iterator[tuple[str, int, list[Segment]]]:
+    """Each text in lower case, with its number of tokens and its maximal segments."""
+    lower = list(lowered(texts))
+    tokens, numbered = numbered_tokens(lower)
+    by_number = log_odds.of(tokens) - drift
+    for text, numbers in zip(lower, numbered, strict=True):
+        scores = by_number[numbers]
+        # Saying a word again straight away is no further evidence.
+        scores[1:][(scores[1:] > 0) & (numbers[1:] == numbers[:-1])] = 0
+        yield text, len(numbers), maximal_segments(scores)
 
-    return map_texts(whole_text(), judge, _VERDICT_TYPE)
 
-
-def _lowered(texts: pa.Array) -> Iterator[str]:
-    """Lower case with every character in its place; only the dotted capital I would become two."""
-    return (text.decode(errors="replace").replace("İ", "i").lower() for text in as_bytes(texts))
-
-
-def _segments(tokens: list[str], log_odds: LogOdds, drift: float) -> list[Segment]:
-    by_token, by_stem = log_odds
-    of_stems = map(by_stem.get, map(itemgetter(slice(_STEM_LETTERS)), tokens), repeat(0.0))
-    scores = np.fromiter(map(by_token.get, tokens, of_stems), np.float64, len(tokens)) - drift
-    # Saying a word again straight away is no further evidence.
-    scores[[at for at in np.flatnonzero(scores > 0).tolist() if at and tokens[at] == tokens[at - 1]]] = 0
-    return maximal_segments(scores)
-
-
-def _judge(text: str, log_odds: LogOdds, model: ToxicityModel) -> tuple[float, list[tuple]]:
-    tokens = _TOKEN.findall(text)
-    segments = _segments(tokens, log_odds, model.drift)
-    surprises = [(segment, model.law.surprise(segment.score, len(tokens))) for segment in segments]
+def _judge(text: str, tokens: int, segments: list[Segment], model: ToxicityModel) -> tuple[float, list[tuple]]:
+    surprises = [(segment, model.law.surprise(segment.score, tokens)) for segment in segments]
     significant = [(segment, surprise) for segment, surprise in surprises if model.is_significant(surprise)]
     spans = _token_spans(text, {at for found, _ in significant for at in (found.start, found.stop - 1)})
     passages = [(spans[found.start][0], spans[found.stop - 1][1], exp(-surprise)) for found, surprise in significant]
-    evidence = model.evidence([segment.score for segment in segments], len(tokens))
+    evidence = model.evidence([segment.score for segment in segments], tokens)
     return float(sigmoid(model.slope * evidence + model.intercept)), passages
 
 
 def _token_spans(text: str, wanted: set[int]) -> dict[int, tuple[int, int]]:
     """The character offsets of the tokens with these numbers. Those of all tokens would dwarf a long text."""
-    matches, spans, passed = _TOKEN.finditer(text), {}, 0
+    matches, spans, passed = TOKEN.finditer(text), {}, 0
     for at in sorted(wanted):
         spans[at], passed = next(islice(matches, at - passed, None)).span(), at + 1
     return spans
@@ -196,7 +194,7 @@ def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
     An unrelated text can be the first with any of these. So two more signatures stand for all the least hashes and
     for all the shingles, and bring the copies of a text together even then.
     """
-    tokens = pa.array([_TOKEN.findall(text) for text in _lowered(texts)], pa.list_(pa.string()))
+    tokens = pa.array([TOKEN.findall(text) for text in lowered(texts)], pa.list_(pa.string()))
     distinct = tokens.flatten().dictionary_encode()
     seeds = scramble(np.arange(1, _SIGNATURES + 1, dtype=np.uint64))[:, None]
     all_hashes, sizes, signatures = hash_values(distinct.dictionary)[distinct.indices.to_numpy()], [], []
@@ -214,18 +212,18 @@ def _tokens_and_signatures(texts: pa.Array) -> pa.Array:
 def _appearances(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and how many ``clean`` examples each token and each stem appears."""
     tokens = examples.select("is_toxic", F.array_distinct("tokens").alias("tokens"))
-    stems = F.array_distinct(F.transform("tokens", lambda token: F.substring(token, 1, _STEM_LETTERS)))
+    stems = F.array_distinct(F.transform("tokens", lambda token: F.substring(token, 1, STEM_LETTERS)))
     kinds = F.stack(F.lit(2), F.lit(False), "tokens", F.lit(True), stems).alias("is_stem", "all")
     both = tokens.select("is_toxic", kinds)
     appearances = both.select("is_toxic", "is_stem", F.explode("all").alias("token")).groupBy("is_stem", "token")
     return appearances.agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("clean"))
 
 
-def _fetch_log_odds(counts: DataFrame, toxic_share: float, prior: float, most: int) -> list[LogOdds]:
-    """The ``most`` telling log-odds: from all counts, without one clean appearance, and without one toxic one."""
+def _log_odds(counts: DataFrame, toxic_share: float, prior: float) -> DataFrame:
+    """Three ``odds`` by ``key``: from all counts, without one clean appearance, and without one toxic one."""
     counts = counts.select("is_stem", "token", F.struct("toxic", "clean").alias("own"))
     stems = counts.where("is_stem").select(F.col("token").alias("stem"), F.col("own").alias("of_stem"))
-    joined = counts.join(stems, F.substring("token", 1, _STEM_LETTERS) == F.col("stem"))
+    joined = counts.join(stems, F.substring("token", 1, STEM_LETTERS) == F.col("stem"))
 
     def log_odds(less_toxic: int, less_clean: int) -> Column:
         def posterior(seen: Column, expected: Column) -> Column:
@@ -236,35 +234,30 @@ def _fetch_log_odds(counts: DataFrame, toxic_share: float, prior: float, most: i
         share = F.when(F.col("is_stem"), of_stem).otherwise(posterior(F.col("own"), of_stem))
         return F.log(share / (1 - share)) - log(toxic_share / (1 - toxic_share))
 
-    odds = joined.select("is_stem", "token", F.array(log_odds(0, 0), log_odds(0, 1), log_odds(1, 0)).alias("odds"))
-    versions: list[LogOdds] = [({}, {}) for _ in range(3)]
-    strongest = stage(odds.orderBy(F.abs(odds.odds[0]).desc(), "token", "is_stem").limit(most))
-    for is_stem, token, values in strongest.rows.collect():
-        for version, value in zip(versions, values, strict=True):
-            version[is_stem][token] = value
-    return versions
+    key = entry_key(F.col("token"), F.col("is_stem"))
+    return joined.select(key.alias("key"), F.array(log_odds(0, 0), log_odds(0, 1), log_odds(1, 0)).alias("odds"))
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[LogOdds]) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame, left_out: list[LogOdds | DataFrame]) -> ToxicityModel:
     """Fit the law and the curve. ``left_out`` has the log-odds without one clean, and without one toxic, appearance.
 
     Segments grow with a text's length and so stay on the cluster. Only one number for each example is fetched.
     """
-    shared, drift = examples.sparkSession.sparkContext.broadcast(left_out), model.drift
+    drift = model.drift
+
+    def segment_scores(texts: pa.Array, log_odds: LogOdds) -> pa.Array:
+        found = _scans(texts, log_odds, drift)
+        return pa.array([(length, [segment.score for segment in segments]) for _, length, segments in found], _SCAN)
 
-    @F.arrow_udf("array<double>")
-    def segment_scores(classes: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = zip(classes.to_pylist(), (text.values.to_numpy(zero_copy_only=False) for text in texts), strict=True)
-        found = (_segments(tokens.tolist(), shared.value[is_toxic], drift) for is_toxic, tokens in rows)
-        return pa.array([[segment.score for segment in segments] for segments in found], pa.list_(pa.float64()))
+    def scanned(is_toxic: bool) -> DataFrame:
+        texts = examples.where(F.col("is_toxic") == is_toxic).withColumn("text", F.array_join("tokens", " "))
+        return with_lookups(texts.drop("tokens"), left_out[is_toxic], segment_scores, _SCAN_TYPE).drop("text")
 
-    scanned = segment_scores("is_toxic", "tokens").alias("scores")
-    scans = stage(examples.select("is_toxic", F.size("tokens").alias("length"), scanned)).rows
-    shared.destroy()
+    scans = stage(scanned(False).union(scanned(True))).rows
     # A decimal sum does not depend on the order in which tasks finish.
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score).cast("decimal(24,9)")
     clean = scans.where("NOT is_toxic").agg(F.sum("length"), F.sum(F.size("scores")), F.sum(total)).first()
-    settings = replace(model, log_odds=({}, {}), law=ExtremeValueLaw.fit(*map(float, clean)))
+    settings = replace(model, log_odds=LogOdds(), law=ExtremeValueLaw.fit(*map(float, clean)))
 
     @F.arrow_udf("double")
     def evidence(scores: pa.Array, lengths: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 import pytest
 
-from quoteloom.llm.staging import FILTER_BYTES, LOOKUP_ENTRIES
+from quoteloom.llm.staging import FILTER_BYTES, LOG_ODDS_ENTRIES, LOOKUP_ENTRIES
 
 
 @pytest.fixture
@@ -8,6 +8,7 @@ def beyond_broadcast(configure) -> None:
     """Make a few rows take the paths of tables that are too large to broadcast."""
     configure(LOOKUP_ENTRIES, 1)
     configure(FILTER_BYTES, 1)
+    configure(LOG_ODDS_ENTRIES, 1)
 
 
 @pytest.fixture(params=["broadcast", "beyond_broadcast"])

@@ -112,3 +112,25 @@ def test_an_example_is_left_out_only_from_four_fifths_of_shared_shingles(spark):
     whole, near, far = map(" ".join, (words, words[:84], words[-83:]))
     texts = [whole, near, far, "you snarf", "You, snarf!", "snarf you", None, ""]
     assert learnt_from(spark, texts) == sorted([whole, far, "you snarf", "snarf you", ""])
+
+
+def test_every_word_of_a_large_vocabulary_is_learnt(spark):
+    texts = [" ".join(f"{word:05x}" for word in range(first, first + 1_000)) for first in range(0, 210_000, 1_000)]
+    docs, labels = labelled(spark, texts, toxic=105)
+    # One appearance gives a word log-odds of about 0.35, which shows only under a low drift.
+    scored = with_toxicity(docs, train_toxicity_model(docs, labels, drift=0.1)).orderBy("doc_id")
+    spans = [[(passage["start"], passage["end"]) for passage in found] for (found,) in rows_of(scored, "passages")]
+    assert spans == [[(0, len(texts[0]))]] * 105 + [[]] * 105
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, request):
+    random = Random(20)
+    texts = [*(insulting(random, 40) for _ in range(30)), *(prose(random, 40) for _ in range(150)), None]
+    docs = documents(spark, odd_rows(2_000) + numbered(["you snarf", "you snarf", "Blightissimo, grumblik!", "unseen"]))
+    broadcast = with_toxicity(docs, train_toxicity_model(*labelled(spark, texts, toxic=30)))
+    request.getfixturevalue("beyond_broadcast")
+    joined = with_toxicity(docs, train_toxicity_model(*labelled(spark, texts, toxic=30)))
+    assert shuffles(broadcast) == 0 < shuffles(joined)
+    assert joined.dtypes == broadcast.dtypes
+    verdicts = sorted(joined.collect(), key=repr)
+    assert verdicts == sorted(broadcast.collect(), key=repr) and any(row.passages for row in verdicts)
