@@ -6,7 +6,7 @@ the first word. Every n-gram of every training text is counted; none is pruned.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import chunks, hash_values, map_texts, ranges, scramble
 from quoteloom.llm.columns import text_key, whole_text, with_match
-from quoteloom.llm.log_bloom import PARTIAL_COUNTS, LogBloomFilter, broadcast_levels, count_of, partial_counts
-from quoteloom.llm.staging import stage, stage_outcome
+from quoteloom.llm.log_bloom import (
+    PARTIAL_COUNTS,
+    REQUESTS,
+    LogBloomFilter,
+    answered_levels,
+    broadcast_levels,
+    count_of,
+    level_requests,
+    partial_counts,
+)
+from quoteloom.llm.staging import BUNDLE_BYTES, stage, stage_outcome
 from quoteloom.llm.vocabulary import Vocabulary, count_vocabulary, tokenize
+from quoteloom.sources.scratch import measure
 
 LevelLookup = Callable[[np.ndarray], np.ndarray]
 
+# Each order adds keys about as large as the text, so it adds this many passes to keep the shuffle of one pass small.
+_PASSES_PER_ORDER = 2
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -75,7 +88,7 @@ def with_model_score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text matters, so repeated rows and rows without an id are scored like any other.
 
     A filter within ``FILTER_BYTES`` is broadcast and nothing is shuffled. For a larger one the n-grams go to its
-    shards instead. Both ways make the same probes and give the same scores.
+    shards instead, in a few passes that each read ``docs``. Both ways make the same probes and give the same scores.
     """
     smoothing = model.smoothing
     if not model.counts.can_broadcast():
@@ -112,31 +125,43 @@ def _log_probabilities(texts: pa.Array, lookup: LevelLookup, smoothing: Smoothin
 
 
 def _score_at_shards(docs: DataFrame, counts: LogBloomFilter, smoothing: Smoothing) -> DataFrame:
-    @F.arrow_udf("double")
-    def score(texts: pa.Array, found: pa.Array) -> pa.Array:
-        parts = ((texts[part], partial(_listed_levels, found[part].flatten())) for part in chunks(texts))
-        return pa.concat_arrays([_log_probabilities(some, lookup, smoothing) for some, lookup in parts])
-
-    levels = stage_outcome(docs.sparkSession, lambda: _levels_by_text(docs, counts, smoothing.order), F.size("found"))
-    joined, match = with_match(docs, levels.lookup(), text_key=text_key())
-    return joined.withColumn("score", score(whole_text(), F.col(match)["found"])).drop(match)
-
+    scores = stage_outcome(docs.sparkSession, lambda: _scores_by_text(docs, counts, smoothing))
+    joined, match = with_match(docs, scores.lookup(), text_key=text_key())
+    return joined.withColumn("score", F.col(match)["score"]).drop(match)
 
-def _levels_by_text(docs: DataFrame, counts: LogBloomFilter, order: int) -> DataFrame:
-    """For each different text, the keys and levels ``found`` for its n-grams. Each n-gram is probed once in all."""
 
-    def keys_by_text(texts: pa.Array) -> pa.Array:
-        keys, _, bounds = _gram_keys(texts, order)
-        return pa.ListArray.from_arrays((bounds * order).astype(np.int32), keys.T.ravel().view(np.int64))
+def _scores_by_text(docs: DataFrame, counts: LogBloomFilter, smoothing: Smoothing) -> DataFrame:
+    """The ``text_key`` and ``score`` of each different text.
 
-    keys = F.array_distinct(map_texts(whole_text(), keys_by_text, "array<long>"))
-    listed = stage(docs.select(text_key().alias("text_key"), keys.alias("keys")))
-    wanted = listed.rows.select("text_key", F.explode("keys").alias("key"))
-    levels = stage(counts.levels(stage(wanted.select("key").distinct())))
-    found = F.collect_set(F.struct("key", "level")).alias("found")
-    return wanted.join(levels.lookup(), "key").groupBy("text_key").agg(found)
-
-
-def _listed_levels(found: pa.StructArray, keys: np.ndarray) -> np.ndarray:
-    places = pc.index_in(keys.view(np.int64), found.field("key"))
-    return found.field("level").take(places).fill_null(0).to_numpy()
+    Texts are dealt by their hash into bundles of about ``BUNDLE_BYTES``, and the bundles into a few passes. A pass
+    keeps only its scores, so the disk holds the shuffles of one pass at a time.
+    """
+    texts = docs.select(whole_text().alias("text"))
+    # A word takes two bytes with its space, so with three more for its end a text has at most half as many tokens.
+    size = measure(texts, size=F.zeroifnull(F.sum(F.octet_length("text") + 3)))["size"]
+    bundles = max(1, ceil(size / BUNDLE_BYTES.get(docs.sparkSession)))
+    passes = min(bundles, _PASSES_PER_ORDER * smoothing.order)
+    most_keys = ceil(smoothing.order * size / 2 / passes)
+    bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("text"), F.lit(bundles)))
+    parts = (bundled.where(F.col("bundle") % passes == number) for number in range(passes))
+    return reduce(DataFrame.union, [stage(_score_bundles(part, counts, smoothing, most_keys)).rows for part in parts])
+
+
+def _score_bundles(texts: DataFrame, counts: LogBloomFilter, smoothing: Smoothing, most_keys: int) -> DataFrame:
+    """A bundle sends each of its different keys to its shard, and gets back a byte that it places by order alone."""
+    shards = counts.shards
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        keys, _, _ = _gram_keys(bundle["text"].combine_chunks(), smoothing.order)
+        return level_requests(bundle["bundle"][0].as_py(), keys, shards)
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        lookup = partial(answered_levels, answers, shards)
+        scores = _log_probabilities(bundle["text"].combine_chunks(), lookup, smoothing)
+        return pa.table({"text_key": bundle["text_key"], "score": scores})
+
+    # Copies shrink in each task before they move, so a much-repeated text does not swell its bundle.
+    different = texts.distinct().repartition("bundle")
+    answers = counts.levels(different.groupBy("bundle").applyInArrow(ask, REQUESTS), most_keys)
+    paired = different.withColumn("text_key", text_key()).groupBy("bundle").cogroup(answers.groupBy("bundle"))
+    return paired.applyInArrow(score, "text_key binary, score double")

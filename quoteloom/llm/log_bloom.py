@@ -11,15 +11,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.arrays import ranges, scramble
+from quoteloom.llm.arrays import flat_bytes, ranges, scramble
 from quoteloom.llm.staging import FILTER_BYTES, Staged, stage
 from quoteloom.llm.worker_cache import HashCache, kept_in_worker
 
 PARTIAL_COUNTS = "shard long, keys array<long>, counts array<int>"
+REQUESTS = "bundle long, shard long, keys binary"
 
 # An insertion sets five bits of one 64-bit word. At ten bits each, about one probe in sixty is wrongly positive.
 _BITS_PER_INSERTION = 10
@@ -68,10 +70,7 @@ def count_of(levels: np.ndarray) -> np.ndarray:
 def partial_counts(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """Count some occurrences of unsigned keys, as one row for each shard that they touch."""
     distinct, counts = np.unique(keys, return_counts=True)
-    shard = _shard_of(distinct, shards)
-    order = np.argsort(shard, kind="stable")
-    touched, starts = np.unique(shard[order], return_index=True)
-    bounds = np.append(starts, len(order)).astype(np.int32)
+    order, touched, bounds = _by_shard(distinct, shards)
     return pa.record_batch(
         {
             "shard": touched,
@@ -81,6 +80,24 @@ def partial_counts(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     )
 
 
+def level_requests(bundle: int, keys: np.ndarray, shards: int) -> pa.Table:
+    """Ask once for each of a bundle's unsigned keys, in one row for each shard that they touch."""
+    # With counts NumPy finds the different keys by sorting, which is faster here than its hash table.
+    distinct, _ = np.unique(keys, return_counts=True)
+    order, touched, bounds = _by_shard(distinct, shards)
+    packed = _packed(distinct[order], bounds)
+    return pa.table({"bundle": np.full(len(touched), bundle, np.int64), "shard": touched, "keys": packed})
+
+
+def answered_levels(answers: pa.Table, shards: int, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, given a bundle's answers and, in any order, all the different keys it asked for."""
+    ascending = np.argsort(keys)
+    order, _, _ = _by_shard(keys[ascending], shards)
+    levels = np.empty(len(keys), np.int64)
+    levels[ascending[order]], _ = flat_bytes(answers.sort_by("shard")["levels"].combine_chunks())
+    return levels
+
+
 @dataclass(frozen=True)
 class LogBloomFilter:
     """The filter as a table of ``shard`` and ``bits``, whose size is counted in bytes."""
@@ -106,18 +123,16 @@ class LogBloomFilter:
             bits += part
         return self.table.rows.sparkSession.sparkContext.broadcast({"bits": bits, "starts": starts, "sizes": sizes})
 
-    def levels(self, keys: Staged) -> DataFrame:
-        """Take distinct values of ``key`` to their shards, and return those that are present with their ``level``.
+    def levels(self, requests: DataFrame, most_keys: int) -> DataFrame:
+        """Answer each row of ``level_requests`` with its ``bundle``, ``shard`` and ``levels``, a byte for each key.
 
-        This serves a filter that is too large to broadcast. A shard is copied as often as its keys need.
+        This serves a filter that is too large to broadcast. A shard is copied as often as ``most_keys`` keys need.
         """
-        copies = max(1, ceil(keys.count / (self.shards * self.shard_keys)))
-        routed = keys.rows.withColumns(
-            {"shard": F.pmod("key", F.lit(self.shards)), "copy": F.pmod(F.hash("key"), F.lit(copies))}
-        )
+        copies = max(1, ceil(most_keys / (self.shards * self.shard_keys)))
+        routed = requests.withColumn("copy", F.pmod(F.hash("bundle"), F.lit(copies)))
         copied = self.table.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         paired = routed.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        return paired.applyInArrow(_probe_shard, "key long, level long").where("level > 0")
+        return paired.applyInArrow(_probe_shard, "bundle long, shard long, levels binary")
 
 
 def broadcast_levels(shared: Broadcast, keys: np.ndarray) -> np.ndarray:
@@ -137,6 +152,21 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys.view(np.int64) % shards
 
 
+def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that groups keys by shard, the shards that they touch, and the positions that bound each."""
+    # NumPy sorts narrow integers by radix, in linear time.
+    shard = _shard_of(keys, shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    touched, starts = np.unique(shard[order], return_index=True)
+    return order, touched.astype(np.int64), np.append(starts, len(order)).astype(np.int32)
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The values between each two bounds as one byte string."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _cells(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word of its shard, and the bits in that word, that stand for each key at a level."""
     mixed = keys * _MULTIPLIERS[levels]
@@ -167,8 +197,13 @@ def _build_shard(shard: tuple[pa.Scalar, ...], partials: Iterator[pa.RecordBatch
     yield pa.record_batch({"shard": [shard[0].as_py()], "bits": [words.tobytes()]})
 
 
-def _probe_shard(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-    keys = wanted["key"].to_numpy().view(np.uint64)
+def _probe_shard(requests: pa.Table, shard: pa.Table) -> pa.Table:
+    packed, bounds = flat_bytes(requests["keys"].combine_chunks())
+    keys = packed.view(np.uint64)
+    # Every bundle asks for the frequent keys, which take the most probes.
+    encoded = pc.dictionary_encode(keys)
+    distinct = encoded.dictionary.to_numpy()
     words = np.frombuffer(shard["bits"][0].as_py() if len(shard) else bytes(8), np.uint64)
-    levels = _probe(words, np.zeros_like(keys), np.full_like(keys, len(words)), keys)
-    return pa.table({"key": wanted["key"], "level": levels})
+    found = _probe(words, np.zeros_like(distinct), np.full_like(distinct, len(words)), distinct).astype(np.uint8)
+    levels = _packed(found[encoded.indices.to_numpy()], bounds // keys.itemsize)
+    return pa.table({"bundle": requests["bundle"], "shard": requests["shard"], "levels": levels})

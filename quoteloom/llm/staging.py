@@ -16,6 +16,9 @@ LOOKUP_ENTRIES = Setting("spark.quoteloom.llm.lookupEntries", 500_000)
 # The most bytes of Bloom filter that are broadcast.
 FILTER_BYTES = Setting("spark.quoteloom.llm.filterBytes", 192 * 1024 * 1024)
 
+# About the bytes of text whose n-grams are looked up together in a filter that is not broadcast.
+BUNDLE_BYTES = Setting("spark.quoteloom.llm.bundleBytes", 2 * 1024 * 1024)
+
 # The most log-odds of tokens and stems that are broadcast, of sixteen bytes each.
 LOG_ODDS_ENTRIES = Setting("spark.quoteloom.llm.logOddsEntries", 4_000_000)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.arrays import chunks
 from quoteloom.llm.columns import text_key, whole_text, with_fields, with_match
-from quoteloom.llm.staging import LOOKUP_ENTRIES, stage
+from quoteloom.llm.staging import LOOKUP_ENTRIES, stage, stage_outcome
 
 # The most frequent tokens are looked up where the text is. These bounds keep their table under 10 MB.
 _FREQUENT_TOKENS = 131_072
@@ -56,27 +56,34 @@ def with_unigram_score(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has one token, its end. Only the text matters, so ids may repeat or be null.
     Frequent tokens, which would be the hot keys of a join, are broadcast; only the rare ones are shuffled.
     """
+    by_text = stage_outcome(docs.sparkSession, lambda: _scores_by_text(docs, vocabulary))
+    joined, match = with_match(docs, by_text.lookup(), text_key=text_key())
+    return with_fields(joined, F.col(match)["scores"]).drop(match)
+
+
+def _scores_by_text(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``text_key`` and the struct ``scores`` of each different text."""
     spark = docs.sparkSession
     short = vocabulary.counts.where(F.octet_length("token") <= _FREQUENT_TOKEN_BYTES)
     frequent = short.orderBy(F.desc("count"), "token").limit(min(_FREQUENT_TOKENS, LOOKUP_ENTRIES.get(spark)))
     tally = partial(_tally, spark.sparkContext.broadcast(frequent.toArrow().combine_chunks()))
     texts = docs.select(text_key().alias("text_key"), whole_text().alias("text"))
-    tallies = stage(texts.mapInArrow(tally, _TALLIES).dropDuplicates(["text_key"])).rows
+    different = texts.mapInArrow(tally, _TALLIES).dropDuplicates(["text_key"])
+    # Every rare token names its text in two shuffles, where a serial number compresses and a digest does not.
+    tallies = stage(different.withColumn("number", F.monotonically_increasing_id())).rows
 
     # A decimal sum does not depend on the order in which tasks finish.
     log_count = F.log10(F.col("count") + 1).cast("decimal(18,14)")
-    rare = tallies.select("text_key", F.explode("rare").alias("token"))
-    known = rare.join(vocabulary.counts.hint("merge"), "token")
-    rest = known.groupBy("text_key").agg(F.count("*").alias("n_rare"), F.sum(log_count).alias("rare_log_counts"))
+    rare = tallies.select("number", F.explode("rare").alias("token"))
+    known = rare.join(vocabulary.counts.select("token", log_count.alias("log_count")).hint("merge"), "token")
+    rest = known.groupBy("number").agg(F.count("*").alias("n_rare"), F.sum("log_count").alias("rare_log_counts"))
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts").cast("double")
     scores = F.struct(
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
         (log_counts - F.col("n_tokens") * log10(vocabulary.smoothed_total)).alias("base_score"),
     )
-    by_text = stage(tallies.join(rest, "text_key", "left").select("text_key", scores.alias("scores")))
-    joined, match = with_match(docs, by_text.lookup(), text_key=text_key())
-    return with_fields(joined, F.col(match)["scores"]).drop(match)
+    return tallies.join(rest, "number", "left").select("text_key", scores.alias("scores"))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,11 @@ import pytest
 from quoteloom.llm import log_bloom
 from quoteloom.llm.arrays import scramble
 from quoteloom.llm.language_model import Smoothing, train_language_model, with_model_score
-from quoteloom.llm.staging import FILTER_BYTES
+from quoteloom.llm.staging import BUNDLE_BYTES, FILTER_BYTES, LOOKUP_ENTRIES
 from quoteloom.llm.vocabulary import count_vocabulary, with_unigram_score
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import assert_passed_through, documents, numbered, odd_rows, prose, shuffles, utf8
+from tests.llm.disk import peak_disk_bytes
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -90,6 +91,32 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, configure)
     assert_same_rows(with_model_score(docs, model).select("doc_id", "text", "score"), expected)
 
 
+@pytest.mark.parametrize("order, training", [(1, "doc_id > 9"), (2, "doc_id = 5"), (3, "doc_id > 9")])
+def test_scores_do_not_depend_on_how_texts_are_bundled(spark, configure, order, training):
+    random = Random(3)
+    rows = odd_rows(1_000) + numbered([prose(random, 20) for _ in range(60)] + [prose(random, 5)] * 100)
+    docs = documents(spark, rows)
+    model = train_language_model(docs.where(training), order, shard_keys=200)
+    expected = rows_of(with_model_score(docs, model), "doc_id", "text", "score")
+    configure(FILTER_BYTES, 1)
+    configure(LOOKUP_ENTRIES, 1)
+    configure(BUNDLE_BYTES, 500)
+    scored = with_model_score(docs, model)
+    assert Counter(rows_of(scored, "doc_id", "text", "score")) == Counter(expected)
+    assert_passed_through(scored, "score")
+
+
+def test_scoring_at_the_shards_takes_less_disk_than_twice_the_text(spark, configure):
+    # Made-up words from a wide vocabulary, so that most n-grams are rare, as in real text.
+    random = Random(4)
+    texts = [" ".join(f"{random.getrandbits(20):x}" for _ in range(200)) for _ in range(1_000)]
+    docs = documents(spark, numbered(texts))
+    model = train_language_model(docs, shard_keys=50_000)
+    configure(FILTER_BYTES, 1)
+    configure(BUNDLE_BYTES, 50_000)
+    assert peak_disk_bytes(spark, lambda: rows_of(with_model_score(docs, model), "score")) < 2 * sum(map(len, texts))
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark, either_way):
     model = train_language_model(documents(spark, []))
     assert rows_of(with_model_score(documents(spark, numbered(["a b", None])), model), "score") == [(0.0,), (0.0,)]
