legacy_tick_recovery: reuse the ticks that are already stored

Symptom: A recovery cost more than the consumer run that it corrects, though it adds only about 2% of the ticks.
Evidence: On 1.5 million messages, the event log showed every payload decoded a second time, three shuffles by id to find old means and write times, and the raw table rewritten whole and read twice for the report.
Fix: Decode only the dropped messages and replay stored ticks with their mean and write time attached, so that raw rows are appended and no join is needed; repeated or negative message numbers and delisted coins still take the full replay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2350 -> 1786 s, shuffle 5.49 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.71 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 9882 -> 7159 s, shuffle 35.83 -> 24.83 GB, spill 0.70 -> 0.56 GB, read 38.64 -> 34.61 GB, longest task 63 -> 64 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2247 -> 1534 s, shuffle 5.49 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.71 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -4,15 +4,16 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import instant, utc_date
 from quoteloom.market import MEAN_WINDOW
-from quoteloom.operators.messages import validate_ticks, without_valid_payloads
+from quoteloom.operators.messages import DECODED_COLUMNS, validate_ticks, without_valid_payloads
 from quoteloom.session import concurrently
-from quoteloom.sources.scratch import stage_measured
+from quoteloom.sources.scratch import measure, stage, stage_measured
 from quoteloom.sources.store import Change, Snapshot, Store, days_in
 from quoteloom.sources.stored import LATEST_TICKS, WRITE_TIME, replace_ticks
 from quoteloom.streaming import consumer
@@ -34,6 +35,13 @@ class Recovery:
     still_dropped: dict[str, int]
 
 
+class _Rewritten(NamedTuple):
+    """The event dates on which each tick table's stored rows were replaced."""
+
+    raw: list[str]
+    enriched: list[str]
+
+
 def recover_legacy_ticks(
     store: Store,
     messages: DataFrame,
@@ -46,34 +54,56 @@ def recover_legacy_ticks(
     ``messages`` must hold all that the consumer has handled, with its ``window`` and ``max_ahead``; later ones are left
     to it. Stored ticks keep their write times, only dates that change are rewritten, and a second run does nothing.
     """
-    before, days = store.snapshot(), []
+    before, days = store.snapshot(), _Rewritten([], [])
     with store.change() as change:
         handled = consumer.handled_messages(change)
         if handled != change.notes.get(_RECOVERED, 0):
-            consumed = messages.where(F.col("seq") <= position_of(change, CONSUMER))
-            judged = validate_ticks(consumed, listed_coins, max_ahead, accept_legacy=True)
+            pending, known, reused = messages.where(F.col("seq") <= position_of(change, CONSUMER)), None, 0
+            if _can_reuse_ticks(change, pending, listed_coins):
+                known, reused = _known_ticks(change), change.notes["written_ticks"]
+                pending = _unstored(change, pending, needs_arrival_time=max_ahead is not None)
+            judged = validate_ticks(pending, listed_coins, max_ahead, accept_legacy=True)
             validated, seen = stage_measured(without_valid_payloads(judged))
-            if seen["count"] != handled:
-                raise ValueError(f"the consumer has handled {handled} messages, but {seen['count']} of them were given")
-            days = _replay(change, validated, window)
+            given = reused + seen["count"]
+            if given != handled:
+                raise ValueError(f"the consumer has handled {handled} messages, but {given} of them were given")
+            days = _replay(change, validated, known, window)
             change.notes[_RECOVERED] = handled
             change.notes["written_ticks"] = handled - change.notes["rejected_ticks"] - change.notes["unwritten_ticks"]
     still_dropped = dict(change.read(DROPPED_TICKS).groupBy("reject_reason").count().collect())
-    log.info("recovered ticks on %d dates; still dropped: %s", len(days), still_dropped)
+    log.info("recovered ticks on %d dates; still dropped: %s", len(days.enriched), still_dropped)
     return Recovery(_changes(before, change, days), still_dropped)
 
 
-def _replay(change: Change, validated: DataFrame, window: timedelta) -> list[str]:
-    """Consume the messages afresh, put the outcome in place of the old one, and return the event dates that changed."""
-    means, now = consumer.enrich(validated, change.read(ADOPTED_QUEUES), window), instant(datetime.now(UTC))
-    ticks = consumer.storable(means.ticks, change, now).withColumn("event_date", utc_date("event_time"))
-    compared = ["id", "event_date", "vwap_1min"]
-    both = change.read(ENRICHED_TICKS).where(~_is_adopted(change)).select(compared).union(ticks.select(compared))
-    days = days_in(both.groupBy(*compared).count().where("count = 1"), "event_date")
-    on_days = ticks.where(F.col("event_date").cast("string").isin(days))
-    concurrently(
+def _can_reuse_ticks(snapshot: Snapshot, consumed: DataFrame, listed_coins: DataFrame) -> bool:
+    """Whether each stored tick stands for exactly one of the messages, and that message is still valid."""
+    # A negative number would give its tick an id among those of the adopted ticks.
+    seen = measure(consumed, numbers=F.count_distinct(F.when(F.col("seq") >= 0, F.col("seq"))))
+    unlisted = snapshot.read(LATEST_TICKS).join(listed_coins, "coin", "left_anti")
+    return seen["count"] == seen["numbers"] == consumer.handled_messages(snapshot) and unlisted.isEmpty()
+
+
+def _known_ticks(snapshot: Snapshot) -> DataFrame:
+    """The ticks that the consumer stored, with their message's ``seq`` as ``id``."""
+    consumed = snapshot.read(ENRICHED_TICKS).where(~_is_adopted(snapshot))
+    stored = F.col("vwap_1min").alias("stored_mean"), F.col("processed_at").alias("stored_at")
+    seq = (F.col("id") - id_offset(snapshot)).alias("id")
+    return consumed.select(seq, "coin", "pair", "price_usd", "event_time", *stored)
+
+
+def _unstored(snapshot: Snapshot, consumed: DataFrame, needs_arrival_time: bool) -> DataFrame:
+    """The messages that reached neither table. A rejected one was kept with its payload, but not its arrival time."""
+    dropped, is_looked_up = snapshot.read(DROPPED_TICKS), F.col("coin").isNotNull() | F.lit(needs_arrival_time)
+    looked_up = consumed.join(stage(dropped.where(is_looked_up).select("seq")), "seq", "left_semi")
+    return looked_up.unionByName(dropped.where(~is_looked_up).select("seq", "payload"), allowMissingColumns=True)
+
+
+def _replay(change: Change, validated: DataFrame, known: DataFrame | None, window: timedelta) -> _Rewritten:
+    """Consume the messages and the ``known`` ticks afresh, and put the outcome in place of the old one."""
+    means, now = consumer.enrich(validated, change.read(ADOPTED_QUEUES), window, known), instant(datetime.now(UTC))
+    days, _, _ = concurrently(
         change.store.spark,
-        *(partial(_rewrite, change, table, on_days, days) for table in (STORED_RAW_TICKS, ENRICHED_TICKS)),
+        partial(_match_by_id if known is None else _amend, change, means.ticks, now),
         partial(change.overwrite, CONSUMER_QUEUES, means.queues),
         partial(_rewrite_dropped, change, consumer.dropped(validated, means.ticks), now),
     )
@@ -81,15 +111,57 @@ def _replay(change: Change, validated: DataFrame, window: timedelta) -> list[str
     return days
 
 
+def _amend(change: Change, replayed: DataFrame, now: Column) -> _Rewritten:
+    """Store ticks that bring their stored mean and write time along, and so need no join to tell what changed.
+
+    The raw table holds no means: it gets the new ticks appended, and only a date that loses a tick is rewritten.
+    """
+    replayed = replayed.withColumn("event_date", utc_date("event_time"))
+    was_stored, is_stored = F.col("stored_at").isNotNull(), F.col("reject_reason").isNull()
+    is_restated = is_stored & ~F.col("stored_mean").eqNullSafe(F.col("vwap_1min"))
+    lost_on = F.collect_set(F.when(~is_stored, F.col("event_date").cast("string")))
+    changed, seen = stage_measured(replayed.where((was_stored != is_stored) | is_restated), lost_on=lost_on)
+    days = _Rewritten(sorted(seen["lost_on"]), days_in(changed, "event_date"))
+
+    removed = changed.where(~is_stored).select((F.col("id") + id_offset(change)).alias("id"))
+    inserted = consumer.storable(changed.where(~was_stored), change, now).select(STORED_RAW_TICKS.columns)
+    raw = change.read(STORED_RAW_TICKS, days.raw).join(removed, "id", "left_anti").union(inserted)
+    enriched = _on_days(consumer.storable(replayed, change, F.coalesce("stored_at", now)), days.enriched)
+    concurrently(
+        change.store.spark,
+        partial(replace_ticks, change, STORED_RAW_TICKS, days.raw, raw),
+        partial(_rewrite, change, ENRICHED_TICKS, enriched, days.enriched),
+    )
+    return days
+
+
+def _match_by_id(change: Change, replayed: DataFrame, now: Column) -> _Rewritten:
+    """Store ticks that were all decoded anew, looking up their stored means and write times."""
+    ticks = consumer.storable(replayed, change, now).withColumn("event_date", utc_date("event_time"))
+    compared = ["id", "event_date", "vwap_1min"]
+    both = change.read(ENRICHED_TICKS).where(~_is_adopted(change)).select(compared).union(ticks.select(compared))
+    days = days_in(both.groupBy(*compared).count().where("count = 1"), "event_date")
+
+    def rewrite(table: Table) -> None:
+        timed = _keeping(_on_days(ticks, days), change.read(table, days), "id", WRITE_TIME[table])
+        _rewrite(change, table, timed, days)
+
+    concurrently(change.store.spark, partial(rewrite, STORED_RAW_TICKS), partial(rewrite, ENRICHED_TICKS))
+    return _Rewritten(days, days)
+
+
 def _is_adopted(snapshot: Snapshot) -> Column:
     """Whether a stored tick was taken over rather than consumed, so that no message stands for it."""
     return F.lit(snapshot.has(ADOPTED_QUEUES)) & (F.col("id") < id_offset(snapshot))
 
 
+def _on_days(ticks: DataFrame, days: list[str]) -> DataFrame:
+    return ticks.where(F.col("event_date").cast("string").isin(days))
+
+
 def _rewrite(change: Change, table: Table, ticks: DataFrame, days: list[str]) -> None:
-    stored = change.read(table, days)
-    timed = _keeping(ticks, stored, "id", WRITE_TIME[table]).select(table.columns)
-    replace_ticks(change, table, days, stored.where(_is_adopted(change)).union(timed))
+    adopted = change.read(table, days).where(_is_adopted(change))
+    replace_ticks(change, table, days, adopted.union(ticks.select(table.columns)))
 
 
 def _rewrite_dropped(change: Change, dropped: DataFrame, now: Column) -> None:
@@ -104,22 +176,25 @@ def _keeping(rows: DataFrame, stored: DataFrame, key: str, time: str) -> DataFra
     return rows.join(earlier, key, "left").withColumn(time, F.coalesce("earlier", time))
 
 
-def _changes(before: Snapshot, after: Snapshot, days: list[str]) -> DataFrame:
-    def stored(snapshot: Snapshot, name: str) -> DataFrame:
-        signals = snapshot.read(ENRICHED_TICKS, days).select("id", "vwap_1min", "pct_from_vwap")
-        return snapshot.read(STORED_RAW_TICKS, days).join(signals, "id").select("id", F.struct("*").alias(name))
+def _changes(before: Snapshot, after: Snapshot, days: _Rewritten) -> DataFrame:
+    """Raw rows that were not rewritten are the same before and after, so they are read only once."""
+
+    def stored(snapshot: Snapshot, name: str, raw_days: list[str], how: str, *signals: str) -> DataFrame:
+        both = snapshot.read(ENRICHED_TICKS, days.enriched).select("id", *signals)
+        both = both.join(snapshot.read(STORED_RAW_TICKS, raw_days), "id", how)
+        return both.select("id", F.struct(*DECODED_COLUMNS, *signals).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new.isNull(), "removed")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), F.when(old["coin"].isNotNull(), "removed"))
     action = action.when(~old["vwap_1min"].eqNullSafe(new["vwap_1min"]), "restated")
     return (
-        stored(before, "old")
-        .join(stored(after, "new"), "id", "full")
+        stored(before, "old", days.raw, "left", "vwap_1min")
+        .join(stored(after, "new", days.enriched, "inner", "vwap_1min", "pct_from_vwap"), "id", "full")
         .where(action.isNotNull())
         .select(
             (F.col("id") - id_offset(after)).alias("seq"),
             action.alias("action"),
-            *(F.coalesce(new, old)[name].alias(name) for name in ("coin", "pair", "price_usd", "event_time", "source")),
+            *(F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name) for name in DECODED_COLUMNS),
             old["vwap_1min"].alias("old_vwap"),
             *(new[name].alias(name) for name in ("vwap_1min", "pct_from_vwap")),
         )

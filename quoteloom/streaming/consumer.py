@@ -100,10 +100,16 @@ def adopt_ticks(
         change.overwrite(ADOPTED_QUEUES, change.read(CONSUMER_QUEUES))
 
 
-def enrich(validated: DataFrame, queues: DataFrame, window: timedelta) -> LiveMeans:
-    """``live_means`` of the accepted messages. A tick that the tables cannot take has a ``reject_reason``."""
+def enrich(validated: DataFrame, queues: DataFrame, window: timedelta, known: DataFrame | None = None) -> LiveMeans:
+    """``live_means`` of the accepted messages. A tick that the tables cannot take has a ``reject_reason``.
+
+    ``known`` ticks were decoded before. They take their turns among the others, and keep any further columns.
+    """
     price = F.coalesce(to_price(F.col("price_usd"), _QUEUED_PRICE), F.lit(_PRICE_CEILING))
-    means = live_means(accepted_ticks(validated).drop("received_at").withColumn("price_usd", price), queues, window)
+    ticks = accepted_ticks(validated).drop("received_at").withColumn("price_usd", price)
+    if known is not None:
+        ticks = ticks.unionByName(known, allowMissingColumns=True)
+    means = live_means(ticks, queues, window)
     judged = {"reject_reason": _write_failure(), "price_usd": F.col("price_usd").try_cast(PRICE)}
     return LiveMeans(means.ticks.withColumns(judged), means.queues)
 
