@@ -9,7 +9,7 @@ from itertools import pairwise
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import PRICE, mean_price, percent_deviation
@@ -28,6 +28,9 @@ QUEUES = Table("queues", ("coin string", "clock timestamp", "ticks bigint", "pri
 
 _MOST_TIME_RANGES = 16
 
+# Stands for a null id, which sorts first.
+_LEAST_ID = -(2**63)
+
 
 class LiveMeans(NamedTuple):
     """Ticks with their means, and the coins' queues after them."""
@@ -84,6 +87,21 @@ def live_means(ticks: DataFrame, queues: DataFrame | None = None, window: timede
     return LiveMeans(enriched, queued.groupBy("coin", "clock").agg(*totals))
 
 
+def queue_candidates(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:
+    """Each coin's last ticks, from which ``live_means`` builds the same queues as from all, but not the same means.
+
+    A queue starts at the first tick, by id, that is within ``window`` of its coin's greatest event time. No earlier
+    tick stays in it or moves its clocks. Each hour's first id gives a safe bound for that start in one pass.
+    """
+    place = F.coalesce("id", F.lit(_LEAST_ID))
+    by_hour = ticks.groupBy("coin", floor_time("event_time", HOUR))
+    hours = by_hour.agg(F.min(place).alias("start"), F.max("event_time").alias("reached"))
+    hours = hours.withColumn("front", shifted(F.max("reached").over(Window.partitionBy("coin")), -window))
+    last_hours = hours.where(F.col("reached") >= F.col("front"))
+    starts, seen = stage_measured(last_hours.groupBy("coin").agg(F.min("start").alias("start")))
+    return join_lookup(ticks, starts, ["coin"], seen["count"]).where(place >= F.col("start")).select(ticks.columns)
+
+
 def restatements(ticks: DataFrame, window: timedelta = MEAN_WINDOW) -> DataFrame:
     """The ticks whose live mean differs from the mean in event-time order, with both."""
     ticks = ticks.select("id", "coin", "event_time", "price_usd")

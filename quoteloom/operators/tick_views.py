@@ -54,10 +54,13 @@ def recent_events_per_coin(ticks: DataFrame, limit: int = 40) -> DataFrame:
     return _served(newest, ticks, F.col("position").cast("long"))
 
 
-def stream_timeseries(ticks: DataFrame, as_of: datetime, coin: str | None = "BTC", minutes: int = 180) -> DataFrame:
-    """One coin's ticks, or all, from ``minutes`` before ``as_of`` on, oldest first. There is no upper bound."""
+def stream_timeseries(
+    ticks: DataFrame, as_of: datetime, coin: str | None = "BTC", minutes: int = 180, ordered: bool = True
+) -> DataFrame:
+    """One coin's ticks, or all, from ``minutes`` before ``as_of`` on, without end; oldest first if ``ordered``."""
     of_coin = ticks if coin is None else ticks.where(F.col("coin") == coin)
-    return _served_since(of_coin, in_utc(as_of) - timedelta(minutes=minutes)).orderBy("event_time", "id")
+    series = _served_since(of_coin, in_utc(as_of) - timedelta(minutes=minutes))
+    return series.orderBy("event_time", "id") if ordered else series
 
 
 def stream_timeseries_widened(ticks: DataFrame, as_of: datetime, minutes: int = 30, wider: int = 60) -> DataFrame:

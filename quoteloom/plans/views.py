@@ -53,11 +53,13 @@ class Views:
         lookback: int | None = None,
         limit: int | None = None,
         as_of: datetime | None = None,
+        ordered: bool = True,
     ) -> DataFrame:
         """One of ``VIEWS``, by default for the present. No table is changed.
 
         Without a ``coin`` or ``pair``, a series covers all of them; an unknown one, or an absent table, gives no rows.
         ``lookback`` is in minutes, but in days for rates. An option that does not apply to the view is ignored.
+        A tick series that need not be ``ordered`` is spared a second scan and a shuffle.
         """
         ticks, as_of = self.ticks, in_utc(as_of or datetime.now(UTC))
         lookback = _LOOKBACKS.get(view) if lookback is None else lookback
@@ -72,7 +74,7 @@ class Views:
                 return tick_views.stream_snapshot(ticks.latest_of_each_coin(), limit)
             case "stream_timeseries":
                 recent = ticks.happened_since(as_of - lookback * MINUTE)
-                return tick_views.stream_timeseries(recent, as_of, coin, lookback)
+                return tick_views.stream_timeseries(recent, as_of, coin, lookback, ordered)
             case "recent_events":
                 length = _TAPE_LENGTH if limit is None else limit
                 return tick_views.recent_events(ticks.newest(length, coin), length, coin)

@@ -47,7 +47,7 @@ def live_store_views(
     folder = DataFolder(spark, data_dir)
     stores = concurrently(spark, partial(_live_ticks, folder), partial(_live_rates, folder, as_of.date()))
     views = Views.of_stores(*stores, folder.read_or_empty(CROSS_FORMULAS))
-    ticks = views.serve("stream_timeseries", lookback=minutes, as_of=as_of).select(
+    ticks = views.serve("stream_timeseries", lookback=minutes, as_of=as_of, ordered=False).select(
         F.lit("tick").alias("kind"),
         F.col("coin").alias("subject"),
         F.col("event_time").alias("point_time"),

@@ -110,6 +110,10 @@ class Change(Snapshot):
                     stored[day] = [name for name in stored[day] if name not in run] + merged[day]
         return written
 
+    def read_written(self, table: Table, written: Written) -> DataFrame:
+        """Just the rows that one ``append`` added."""
+        return self._read_folders(table, written.folders)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         self.tables[table.name] = self.store.write_files(table, rows).folders

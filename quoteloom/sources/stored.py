@@ -1,7 +1,7 @@
 """The two tick tables, wherever they are kept, and what a store notes so that a view opens only the days it needs."""
 
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import epoch_micros, in_utc
 from quoteloom.operators.grouping import last_per_key
-from quoteloom.session import concurrently
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.store import Change, Snapshot, Store, Written
 from quoteloom.tables import ENRICHED_TICKS, PROCESSED_TICKS, RAW_TICKS, STORED_RAW_TICKS, Table
@@ -112,14 +111,11 @@ class Appended(NamedTuple):
 
 
 def append_ticks(change: Change, raw: DataFrame, enriched: DataFrame) -> Appended:
-    """Add rows to both tick tables, which they reach at once or not at all."""
-
-    def append_in_turn() -> list[Written]:
-        tables = {STORED_RAW_TICKS: raw, ENRICHED_TICKS: enriched}
-        return [_append_timed(change, table, ticks, last_id=F.max("id")) for table, ticks in tables.items()]
-
-    latest = LATEST_TICKS.fold(enriched.select(LATEST_TICKS.columns))
-    written, _ = concurrently(change.store.spark, append_in_turn, partial(change.append, LATEST_TICKS, latest))
+    """Add rows to both tick tables, which they reach at once or not at all. Each frame is computed only once."""
+    tables = {STORED_RAW_TICKS: raw, ENRICHED_TICKS: enriched}
+    written = [_append_timed(change, table, ticks, last_id=F.max("id")) for table, ticks in tables.items()]
+    added = change.read_written(ENRICHED_TICKS, written[1])
+    change.append(LATEST_TICKS, LATEST_TICKS.fold(added.select(LATEST_TICKS.columns)))
     return Appended(written[0].seen["count"], max(0, *(table.seen["last_id"] or 0 for table in written)))
 
 

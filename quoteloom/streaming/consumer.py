@@ -19,7 +19,7 @@ from quoteloom.functions.text import is_too_long
 from quoteloom.functions.times import instant
 from quoteloom.market import MEAN_WINDOW
 from quoteloom.operators.messages import accepted_ticks, validate_ticks, without_valid_payloads
-from quoteloom.operators.rolling import QUEUES, LiveMeans, live_means, with_rolling_mean
+from quoteloom.operators.rolling import QUEUES, LiveMeans, live_means, queue_candidates, with_rolling_mean
 from quoteloom.session import concurrently
 from quoteloom.sources.scratch import stage
 from quoteloom.sources.store import Change, Snapshot, Store
@@ -90,11 +90,13 @@ def adopt_ticks(
     with store.change() as change:
         if change.has(STORED_RAW_TICKS):
             raise FileExistsError(f"{store.path(STORED_RAW_TICKS)} exists already")
-        means = live_means(raw, window=window)
         if processed is None:
+            means = live_means(raw, window=window)
             enriched = means.ticks.withColumnRenamed("ingested_at", "processed_at")
         else:
-            enriched = stage(with_rolling_mean(processed, window))
+            queued = queue_candidates(raw.select("id", "coin", "price_usd", "event_time"), window)
+            means = live_means(stage(queued), window=window)
+            enriched = with_rolling_mean(processed, window)
         change.notes[_ID_OFFSET] = append_ticks(change, raw, enriched).last_id + 1
         change.overwrite(CONSUMER_QUEUES, means.queues)
         change.overwrite(ADOPTED_QUEUES, change.read(CONSUMER_QUEUES))
