@@ -74,9 +74,12 @@ def start_consumer(
     One tick from far in the future keeps its coin's queue from emptying; ``max_ahead`` rejects such ticks.
     The store's notes keep the totals ``written_ticks``, ``rejected_ticks`` and ``unwritten_ticks``.
     """
-    validated = without_valid_payloads(validate_ticks(messages, listed_coins, max_ahead))
-    consume = partial(_consume, window=window)
-    return start_ordered_job(CONSUMER, validated.drop("msg_key"), F.col("seq"), store, consume, every, least_batches)
+
+    def validate(arrived: DataFrame) -> DataFrame:
+        return without_valid_payloads(validate_ticks(arrived, listed_coins, max_ahead))
+
+    stream, consume = messages.drop("msg_key"), partial(_consume, window=window)
+    return start_ordered_job(CONSUMER, stream, F.col("seq"), store, consume, every, least_batches, prepare=validate)
 
 
 def adopt_ticks(
@@ -158,9 +161,10 @@ def _consume(change: Change, validated: DataFrame, window: timedelta) -> None:
     """Handle one batch."""
     means, now = enrich(validated, change.read(CONSUMER_QUEUES), window), instant(datetime.now(UTC))
     ticks, others = storable(means.ticks, change, now), dropped(validated, means.ticks).withColumn("dropped_at", now)
-    written, reported, _ = concurrently(
+    # The large writes go first: if one fails, the batch is done again, and the other tables' scans would be wasted.
+    written = append_ticks(change, ticks, ticks)
+    reported, _ = concurrently(
         change.store.spark,
-        partial(append_ticks, change, ticks, ticks),
         partial(change.append, DROPPED_TICKS, others, unwritten=F.count("coin")),
         partial(change.overwrite, CONSUMER_QUEUES, means.queues),
     )

@@ -48,12 +48,15 @@ def start_ordered_job(
     apply: Callable[[Change, DataFrame], None],
     every: timedelta | None = None,
     least_batches: int = 1,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """``start_job`` for a job that must meet its rows in order of ``place``, a whole number.
 
     Whatever has arrived is cut into batches by ranges of that order, so neither the size nor the age of any file
     matters. Each batch is committed with the place that it reached, and a stopped job goes on from there.
     A row that arrives after later ones were handled is handled too, and counted in the note ``late_rows.<name>``.
+
+    Costly work on each row belongs in ``prepare``, which unlike the stream's own steps skips rows that were committed.
     """
     position, resume_after = f"position.{name}", f"resume_after.{name}"
 
@@ -62,6 +65,8 @@ def start_ordered_job(
         is_resumed = notes.get(resume_after) is not None
         if is_resumed:
             rows = rows.where(place > notes[resume_after])
+        if prepare is not None:
+            rows = prepare(rows)
         # The late rows of resumed arrivals were counted with their first batch.
         arrivals = Arrivals(rows, place, None if is_resumed else notes.get(position))
         if arrivals.late:

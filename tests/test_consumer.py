@@ -13,6 +13,7 @@ from quoteloom.queries import steps
 from quoteloom.sources.folder import DataFolder
 from quoteloom.sources.stored import StoredTicks
 from quoteloom.sources.topic import FolderTopic
+from quoteloom.streaming import consumer
 from quoteloom.streaming.batches import Arrivals
 from quoteloom.streaming.consumer import DROPPED_TICKS, adopt_ticks, start_consumer
 from quoteloom.streaming.live_board import live_board
@@ -114,6 +115,28 @@ def test_a_stop_between_the_two_writes_shows_in_neither_table(store, consume):
     assert means(store) == [None, exact(15), exact(30)]
 
 
+def test_a_restart_decodes_only_uncommitted_messages_and_a_stop_wastes_one_write(spark, store, tmp_path, monkeypatch):
+    # Made-up messages, among them a repeated one, a null one and an empty one.
+    texts = [(1, payload(0, 10)), (2, None), (3, payload(1, 20)), (4, ""), (5, payload(2, 30)), (5, payload(2, 30))]
+    deliver(tmp_path, TICK_MESSAGES, [message(seq, text) for seq, text in texts])
+    stream, decoded = DataFolder(spark, tmp_path).arrivals(TICK_MESSAGES), []
+    stopping = StoppingStore(store, STORED_RAW_TICKS, commits=1)
+    with pytest.raises(StreamingQueryException):
+        start_consumer(stream, coins(spark), stopping, least_batches=2).awaitTermination()
+    assert [STORED_RAW_TICKS.name in folder for folder in store.unused_folders()] == [True]
+
+    def record(messages, *others):
+        decoded.extend(rows_of(messages, "seq"))
+        return validate_ticks(messages, *others)
+
+    monkeypatch.setattr(consumer, "validate_ticks", record)
+    start_consumer(stream, coins(spark), store).awaitTermination()
+    assert sorted(decoded) == [(4,), (5,), (5,)]
+    expected = [(1, None), (3, exact(15)), (5, exact(20)), (5, exact(22.5))]
+    assert_same_rows(store.read(ENRICHED_TICKS).select("id", "vwap_1min"), expected)
+    assert_same_rows(store.read(DROPPED_TICKS).select("seq", "reject_reason"), [(2, "malformed"), (4, "malformed")])
+
+
 def test_the_drill_stops_between_two_messages_or_fails(spark, store, tmp_path, monkeypatch):
     def drill(*seqs: int):
         deliver(tmp_path, TICK_MESSAGES, [message(seq, payload(seq, 10)) for seq in seqs])
